@@ -1,0 +1,76 @@
+"""Exact comparison of a score with the mean and the standard deviation of its group.
+
+Doubles decide these wrongly in everyday cases: the mean of three scores of 0.1 comes out above 0.1, and the top
+of three evenly spaced scores lies exactly on mean + SD. So scores are taken as whole numbers of billionths
+("units") and compared in decimal arithmetic, without division or square roots.
+
+No intermediate value grows faster than the group's size times a squared score. Scores between 0 and 1 are thus
+exact in groups of any size. Only where scores are so large (hundreds of millions) that 38 digits would not do
+are they compared as doubles.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DECIMALS = 9
+_WHOLE = "decimal(38,0)"
+_EXACT_LIMIT = 1e17
+
+
+def moments(score: Column) -> Column:
+    """Aggregate a group's scores into the struct that the comparisons below take."""
+    units = _units(score)
+    size, total = F.count(score), F.try_sum(units)
+    remainder = F.pmod(total, F.greatest(size, F.lit(1)))
+    floor_mean = F.call_function("div", total - remainder, F.greatest(size, F.lit(1)))
+    return F.struct(
+        size.alias("size"),
+        floor_mean.alias("floor_mean"),
+        remainder.cast("long").alias("remainder"),
+        F.try_subtract(F.try_sum(units * units), F.try_multiply(floor_mean, total + remainder)).alias("scatter"),
+        (size * F.pow(F.max(F.abs(score)), 2)).alias("magnitude"),
+        F.least(F.greatest(F.avg(score), F.min(score)), F.max(score)).alias("mean"),
+        F.stddev_samp(score).alias("sd"),
+    )
+
+
+def compare_with_mean(score: Column, group: Column) -> Column:
+    """Positive above the group's mean, 0 exactly on it, negative below it; null for a null score."""
+    offset = _units(score).cast("long") - group["floor_mean"]
+    exact = F.when(offset != 0, offset).when(offset == 0, -group["remainder"])
+    return F.when(group["magnitude"] < _EXACT_LIMIT, F.signum(exact)).otherwise(F.signum(score - group["mean"]))
+
+
+def squared_ratio(multiplier: float) -> Column:
+    """The square of an SD multiplier as a struct of whole numbers, for :func:`is_outlier`."""
+    square = Fraction(multiplier).limit_denominator(10_000) ** 2
+    return F.struct(
+        F.lit(square.numerator).cast("long").alias("numerator"),
+        F.lit(square.denominator).cast("long").alias("denominator"),
+    )
+
+
+def is_outlier(score: Column, group: Column, ratio: Column) -> Column:
+    """Whether the score is above mean + k * SD, where ``ratio`` is k squared as a / b.
+
+    Take m scores, measured from the whole part of their mean, with sum r and sum of squares S. A score y above
+    the mean is an outlier if b (m - 1) (y - r/m)^2 > a (S - r^2/m). In powers of m that is A m^2 + B m > C.
+    Where A m^2 has too many digits it outweighs the rest, and the sign of A decides.
+    """
+    a, b = ratio["numerator"], ratio["denominator"]
+    m, r = group["size"].cast(_WHOLE), group["remainder"].cast(_WHOLE)
+    y = _units(score) - group["floor_mean"]
+    quadratic = b * y * ((m - 1) * y - 2 * r) - a * group["scatter"]
+    linear = r * (2 * b * y + (a + b) * r)
+    exact = F.coalesce(F.try_multiply(quadratic, m * m) > b * r * r - linear * m, quadratic > 0)
+    return (
+        F.when(score.isNull() | (compare_with_mean(score, group) <= 0), False)
+        .when(group["magnitude"] * F.greatest(a, b) < _EXACT_LIMIT, exact)
+        .otherwise((a == 0) | (score > group["mean"] + F.sqrt(a / b) * group["sd"]))
+    )
+
+
+def _units(score: Column) -> Column:
+    return (score.try_cast(f"decimal(18,{DECIMALS})") * 10**DECIMALS).cast("decimal(18,0)")
