@@ -1,33 +1,35 @@
-"""The network lifted from genes to loci.
+"""How loci relate to each other: through the network, and along the genome.
 
-A place is a distinct locus and gene. Two places are linked if their loci differ and their genes are different
-neighbours.
+A place is a distinct locus and gene, neither of them null. Two places are linked if their loci differ and their
+genes are different neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusrank.functions.chance import draw_without_replacement
-from locusrank.operators.selection import PLACE, winners
-from locusrank.plans.groups import running
-from locusrank.plans.joins import lookup, union_all
-from locusrank.plans.scratch import materialize
-
-_BITS = 64
+from locusrank.operators.selection import PLACE
+from locusrank.plans.joins import lookup, union_all, with_group_aggregates
 
 
 def mark_places(scored: DataFrame, decisions: DataFrame) -> DataFrame:
     """Every place, and whether it ``wins``."""
-    rows = [scored.select(*PLACE, F.lit(False).alias("wins")), winners(decisions).select(*PLACE, F.lit(True).alias("wins"))]
-    return union_all(rows).dropna().groupBy(*PLACE).agg(F.bool_or("wins").alias("wins"))
+    rows = union_all([scored.select(*PLACE, F.lit(False).alias("wins")), decisions.select(*PLACE, "wins")])
+    return rows.dropna().groupBy(*PLACE).agg(F.bool_or("wins").alias("wins"))
+
+
+def pair_up(rows: DataFrame, network: DataFrame) -> DataFrame:
+    """Each two different neighbours once, with their ``rows`` as the structs ``a`` and ``b``."""
+    packed = rows.select("gene", F.struct(*(name for name in rows.columns if name != "gene")))
+    pairs = lookup(network.where(F.col("gene") < F.col("neighbour")), packed.toDF("gene", "a"), "gene")
+    return lookup(pairs, packed.toDF("neighbour", "b"), "neighbour")
 
 
 def link_loci(places: DataFrame, network: DataFrame) -> DataFrame:
     """Each two loci with linked places: how many pairs, how many of them of two winners, and the strongest."""
-    loci = F.col("a.loci"), F.col("b.loci")
     return (
-        _linked_places(places, network)
-        .groupBy(F.least(*loci).alias("locus_a"), F.greatest(*loci).alias("locus_b"))
+        pair_up(places, network)
+        .where(F.col("a.loci") != F.col("b.loci"))
+        .groupBy(F.least("a.loci", "b.loci").alias("locus_a"), F.greatest("a.loci", "b.loci").alias("locus_b"))
         .agg(
             F.count("*").alias("gene_pairs"),
             F.count_if(F.col("a.wins") & F.col("b.wins")).alias("winner_pairs"),
@@ -36,66 +38,27 @@ def link_loci(places: DataFrame, network: DataFrame) -> DataFrame:
     )
 
 
-def permute_winners(places: DataFrame, network: DataFrame, draws: int = 200, seed: int = 0) -> DataFrame:
-    """One row that tests whether the winners are linked to each other more often than chance would have it.
+def merge_nearby_loci(scored: DataFrame, distance: int = 500_000) -> DataFrame:
+    """Each locus's lead variants with their region: a run of lead variants at most ``distance`` bases apart.
 
-    Each draw picks, at every locus, as many places at random as win there. All draws are made in one pass: a
-    place carries one bit per draw, and a linked pair counts in the draws whose bit both places have.
+    Variants in one stretch of that length are bound to be in one region, so only the stretches are put in order,
+    and a chromosome has a few hundred of these however many loci there are.
     """
-    pairs = _linked_places(materialize(_with_picks(places, draws, seed)), network)
-    shared = F.array(*(F.col("a.picks")[word].bitwiseAND(F.col("b.picks")[word]) for word in range(_words(draws))))
-    per_draw = (
-        pairs.select(F.posexplode(shared).alias("word", "bits"))
-        .where(F.col("bits") != 0)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
-        .where(F.bit_get("bits", "bit") == 1)
-        .groupBy("word", "bit")
-        .count()
-    )
-    # As a decimal, the chances add up to the same number in whatever order they are summed.
-    both_picked = (F.col("a.chance") * F.col("b.chance")).cast("decimal(26,24)")
-    actual = pairs.agg(
-        F.count_if(F.col("a.wins") & F.col("b.wins")).alias("observed"),
-        F.coalesce(F.sum(both_picked), F.lit(0)).cast("double").alias("expected"),
-    )
-    summary = union_all([actual, per_draw]).agg(
-        F.max("observed").alias("observed"),
-        F.max("expected").alias("expected"),
-        F.lit(draws).alias("draws"),
-        (F.coalesce(F.sum("count"), F.lit(0)) / draws).alias("random_mean"),
-        F.collect_list("count").alias("counts"),
+    variant = r"\A([^:]+):([0-9]{1,10})\z"
+    leads = scored.where(F.col("loci").isNotNull() & F.col("cp_leadsnp").rlike(variant)).select(
+        "loci",
+        F.regexp_extract("cp_leadsnp", variant, 1).alias("chromosome"),
+        F.regexp_extract("cp_leadsnp", variant, 2).try_cast("long").alias("position"),
     )
-    # A draw without any linked pair has no count, and matches the winners only if these have none either.
-    observed = F.col("observed")
-    as_high = F.when(observed == 0, draws).otherwise(F.size(F.filter("counts", lambda count: count >= observed)))
-    return summary.withColumn("p_value", (1 + as_high) / (draws + 1)).drop("counts")
-
-
-def _linked_places(places: DataFrame, network: DataFrame) -> DataFrame:
-    """Each linked pair once, with the places' columns in the structs ``a`` and ``b``."""
-    packed = places.select("gene", F.struct(*(name for name in places.columns if name != "gene")))
-    pairs = lookup(network.where(F.col("gene") < F.col("neighbour")), packed.toDF("gene", "a"), "gene")
-    return lookup(pairs, packed.toDF("neighbour", "b"), "neighbour").where(F.col("a.loci") != F.col("b.loci"))
-
-
-def _words(draws: int) -> int:
-    return -(-draws // _BITS)
+    leads = leads.distinct().withColumn("stretch", F.floor(F.col("position") / distance))
 
+    stretches = leads.groupBy("chromosome", "stretch").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    along = Window.partitionBy("chromosome").orderBy("stretch")
+    joins_previous = F.col("first") - F.lag("last").over(along) <= distance
+    starts = stretches.withColumn("opens_at", F.when(joins_previous, None).otherwise(F.col("first")))
+    regions = starts.select("chromosome", "stretch", F.max("opens_at").over(along).alias("region_start"))
 
-def _with_picks(places: DataFrame, draws: int, seed: int) -> DataFrame:
-    """The places of loci with winners, with their ``chance`` in a draw and the bits of the draws that pick them."""
-    loci = places.groupBy("loci").agg(F.count("*").alias("size"), F.count_if("wins").alias("turns")).where("turns > 0")
-    draw = F.col("draw")
-    key = F.xxhash64(F.lit(seed), "loci", draw)
-    position = draw_without_replacement(F.col("turn"), F.col("turns"), F.col("size"), key) + 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw % _BITS)
-    words = [F.bit_or(F.when(F.floor(draw / _BITS) == word, bit)) for word in range(_words(draws))]
-    picks = (
-        loci.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
-        .groupBy("loci", position.alias("position"))
-        .agg(F.array(*words).alias("picks"))
+    placed = lookup(leads, regions, ["chromosome", "stretch"]).drop("stretch")
+    return with_group_aggregates(
+        placed, ["chromosome", "region_start"], region_end=F.max("position"), region_loci=F.count_distinct("loci")
     )
-    numbered = running(places, ["loci"], ["gene"], position=F.lit(1))
-    chances = loci.select("loci", (F.col("turns") / F.col("size")).alias("chance"))
-    return lookup(lookup(numbered, chances, "loci"), picks, ["loci", "position"], "left").drop("position")

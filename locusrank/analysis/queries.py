@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusrank.analysis import findings, history, loci, scorers, sensitivity
+from locusrank.analysis import findings, history, loci, permutation, scorers, sensitivity
 from locusrank.functions.evidence import qualifies
 from locusrank.operators.network import gene_pairs
 from locusrank.operators.proximity import COUNTS, count_neighbours, with_counts
@@ -41,6 +41,18 @@ def as_written_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
     return sensitivity.compare_counts(data.contenders(), {"intended": data.counts, "as_written": as_written})
 
 
+def flaw_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The winners that each flaw of older results changes by itself, to tell which flaws mattered."""
+    data = Workspace(spark, folder)
+    return sensitivity.isolate_flaws(data.contenders(), data.scored, data.links, materialize(data.mapping))
+
+
+def winner_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each gene wins when the model scores are slightly off, to tell firm winners from lucky ones."""
+    data = Workspace(spark, folder)
+    return sensitivity.perturb_scores(data.candidates(), data.listed_counts)
+
+
 def leave_locus_out_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The winners when a locus's own known genes are hidden, so that none can vouch for itself."""
     data = Workspace(spark, folder)
@@ -104,10 +116,15 @@ def linked_loci(spark: SparkSession, folder: str) -> DataFrame:
     return loci.link_loci(materialize(loci.mark_places(data.scored, data.decisions())), data.network)
 
 
+def locus_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The loci grouped into genomic regions, to find those that may be one signal reported several times."""
+    return loci.merge_nearby_loci(Workspace(spark, folder).scored)
+
+
 def winner_connectivity_test(spark: SparkSession, folder: str) -> DataFrame:
     """A permutation test of whether winners interact with each other more than random picks from their loci."""
     data = Workspace(spark, folder)
-    return loci.permute_winners(materialize(loci.mark_places(data.scored, data.decisions())), data.network)
+    return permutation.permute_winners(materialize(loci.mark_places(data.scored, data.decisions())), data.network)
 
 
 def winner_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,26 +1,40 @@
-"""The selection repeated under other assumptions.
-
-Every analysis here reads its inputs once and decides all its variants together, with the variant as one more key.
-"""
+"""The selection repeated under other assumptions, to see which winners depend on them."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.functions.evidence import qualifies
-from locusrank.functions.moments import squared_ratio
-from locusrank.operators.network import gene_pairs
-from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, count_marked, neighbour_marks, with_counts
-from locusrank.operators.selection import PLACE, best_tier, decide, find_contenders, winners, with_locus_moments
+from locusrank.analysis.variants import (
+    BASELINE,
+    changes_from_baseline,
+    winners_per_counts,
+    winners_per_network,
+    winners_per_score,
+    winners_per_variant,
+)
+from locusrank.operators.network import build_network, to_lists
+from locusrank.operators.places import at_common_loci
+from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, count_neighbours, known_genes, with_counts
+from locusrank.operators.selection import PLACE, decide, find_contenders, winners, with_best_tier
+from locusrank.operators.text_lists import count_in_text, glued_lists
 from locusrank.plans.joins import flag_members, lookup, union_all
+from locusrank.plans.parallel import concurrently
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import SCORERS
 
 CUTOFFS = (1, 150, 400, 700, 900)
 SD_MULTIPLIERS = (0.0, 0.5, 1.0, 1.5, 2.0)
+FLAWS = {
+    "no_cutoff": Rules(min_strength=None),
+    "glued_lists": Rules(glued_lists=True),
+    "substring_matches": Rules(substring_matches=True),
+    "null_matches": Rules(null_matches=True),
+    "count_repeats": Rules(count_repeats=True),
+}
 
 
 def sweep_cutoffs(
@@ -35,9 +49,9 @@ def sweep_cutoffs(
     usual = rules.min_strength
     if usual not in cutoffs:
         raise ValueError(f"the cut-offs must include {usual}, which the others are compared with")
-    variants = [replace(rules, min_strength=cutoff) for cutoff in cutoffs]
-    won = _winners_per_network(contenders, links, mapping, known, variants)
-    run = F.struct(F.get(F.lit(list(cutoffs)), "variant").alias("cutoff"), *COUNTS)
+    variants = {cutoff: replace(rules, min_strength=cutoff) for cutoff in cutoffs}
+    won = winners_per_network(contenders, links, mapping, known, variants)
+    run = F.struct(F.col("variant").alias("cutoff"), *COUNTS)
     places = won.groupBy(*PLACE, "tier").agg(F.collect_set(run).alias("runs"))
     also_usually = F.array_contains("runs.cutoff", usual).alias(f"wins_at_{usual}")
     return places.select("*", F.inline("runs")).select("cutoff", *PLACE, "tier", *COUNTS, also_usually)
@@ -47,13 +61,9 @@ def ablate_channels(
     contenders: DataFrame, links: DataFrame, mapping: DataFrame, known: DataFrame, rules: Rules = INTENDED
 ) -> DataFrame:
     """The places that are ``gained`` or ``lost`` as winners when one evidence channel is ``left_out``."""
-    reduced = [replace(rules, channels=tuple(c for c in rules.channels if c != left_out)) for left_out in rules.channels]
-    won = _winners_per_network(contenders, links, mapping, known, [*reduced, rules])
-    places = won.groupBy(*PLACE, "tier").agg(F.collect_set("variant").alias("won_in"))
-    runs = places.select("*", F.posexplode(F.lit(list(rules.channels))).alias("variant", "left_out"))
-    wins_without, wins_with_all = F.array_contains("won_in", F.col("variant")), F.array_contains("won_in", len(reduced))
-    change = F.when(wins_without, "gained").otherwise("lost")
-    return runs.where(wins_without != wins_with_all).select("left_out", *PLACE, change.alias("change"), "tier")
+    reduced = {name: replace(rules, channels=tuple(it for it in rules.channels if it != name)) for name in rules.channels}
+    won = winners_per_network(contenders, links, mapping, known, {**reduced, BASELINE: rules})
+    return changes_from_baseline(won, list(reduced)).withColumnRenamed("variant", "left_out")
 
 
 def sweep_sd_multipliers(
@@ -62,14 +72,8 @@ def sweep_sd_multipliers(
     """Per outlier threshold and tier: loci, winners, ties, and the loci whose winning genes are not the usual ones."""
     if usual not in multipliers:
         raise ValueError(f"the multipliers must include {usual}, which the others are compared with")
-    thresholds = [F.struct(F.lit(float(k)).alias("sd_multiplier"), squared_ratio(k).alias("ratio")) for k in multipliers]
-    contenders = (
-        with_counts(with_locus_moments(candidates), counts.select("gene", *COUNTS))
-        .select("*", F.inline(F.array(*thresholds)))
-        .select("sd_multiplier", *PLACE, *COUNTS, best_tier("rf_score", F.col("ratio")).alias("best_tier"))
-        .where(F.col("best_tier").isNotNull())
-    )
-    won = winners(decide(contenders, ["sd_multiplier"]))
+    contenders = with_best_tier(candidates, multipliers).where(F.col("best_tier").isNotNull())
+    won = winners(decide(with_counts(contenders, counts.select("gene", *COUNTS)), ["sd_multiplier"]))
 
     runs = [F.col("sd_multiplier") == k for k in multipliers]
     places = won.groupBy(*PLACE).agg(
@@ -96,45 +100,41 @@ def sweep_sd_multipliers(
 
 def compare_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
     """The places that win under exactly one of the named ways of counting, with their counts under each."""
-    columns = {name: (f"direct_{name}", f"secondary_{name}") for name in counts}
-    all_columns = [column for pair in columns.values() for column in pair]
-    named = [table.select("gene", *COUNTS).toDF("gene", *columns[name]) for name, table in counts.items()]
-    side_by_side = union_all(named).groupBy("gene").agg(*(F.max(column).alias(column) for column in all_columns))
-
-    runs = {name: (F.col(direct), F.col(secondary)) for name, (direct, secondary) in columns.items()}
-    won = _winners_per_variant(with_counts(contenders, side_by_side), runs)
-    places = won.groupBy(*PLACE, "tier", *all_columns).agg(F.collect_set("variant").alias("won_in"))
-    return places.where(F.size("won_in") == 1).select(
-        *PLACE, F.get("won_in", 0).alias("wins_under"), "tier", *all_columns
-    )
+    won = winners_per_counts(contenders, counts)
+    side_by_side = [f"{kind}_{name}" for name in counts for kind in ("direct", "secondary")]
+    places = won.groupBy(*PLACE, "tier", *side_by_side).agg(F.collect_set("variant").alias("won_in"))
+    return places.where(F.size("won_in") == 1).select(*PLACE, F.get("won_in", 0).alias("wins_under"), "tier", *side_by_side)
+
+
+def isolate_flaws(contenders: DataFrame, scored: DataFrame, links: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The places that each ``flaw`` of older results, by itself, makes ``gained`` or ``lost`` as winners."""
+    known, network = known_genes(scored), materialize(build_network(links, mapping))
+    clean_lists = materialize(to_lists(network))
+
+    def counts_under(rules: Rules) -> DataFrame:
+        if not rules.counts_from_text:
+            return count_neighbours(materialize(build_network(links, mapping, rules)), known)
+        return count_in_text(scored, glued_lists(links, mapping, rules) if rules.glued_lists else clean_lists, rules)
+
+    flawed = concurrently(scored.sparkSession, (partial(counts_under, rules) for rules in FLAWS.values()))
+    won = winners_per_counts(contenders, {**dict(zip(FLAWS, flawed)), BASELINE: count_neighbours(network, known)})
+    return changes_from_baseline(won, list(FLAWS)).withColumnRenamed("variant", "flaw")
 
 
 def leave_locus_out(contenders: DataFrame, scored: DataFrame, network: DataFrame, known: DataFrame) -> DataFrame:
     """The winning places when each locus is judged without the known genes that stand at it.
 
-    The counts are not taken anew for each locus. What a locus hides is worked out and subtracted: its own known
-    genes, and the neighbours that no known gene shares but these.
+    The counts are not taken anew for each locus. What a locus hides is worked out and subtracted.
     """
-    marks = materialize(neighbour_marks(network, known))
-    contenders = materialize(with_counts(contenders, count_marked(network, marks).select("gene", *COUNTS)))
-    own_known = lookup(scored.select(*PLACE).distinct(), known, "gene", "semi")
-
-    all_sharers = marks.select("neighbour", F.col("known_sharers").alias("all_sharers"))
-    only_shared_here = F.col("known_sharers") == F.col("all_sharers")
-    hidden = lookup(neighbour_marks(network, own_known), all_sharers, "neighbour").select(
-        "loci", "neighbour", "neighbour_known", F.when(only_shared_here, F.col("known_sharers")).alias("known_sharers")
-    )
-    affected = lookup(contenders.select(*PLACE).distinct(), own_known.select("loci").distinct(), "loci", "semi")
-    losses = count_marked(lookup(network, affected, "gene"), hidden, by=["loci"])
-    losses = losses.select(*PLACE, F.col(DIRECT).alias("direct_lost"), F.col(SECONDARY).alias("secondary_lost"))
-
+    contenders = with_counts(contenders, count_neighbours(network, known).select("gene", *COUNTS))
+    losses = _hidden_by_own_locus(materialize(scored.select(*PLACE).distinct()), network, known)
     runs = {
         "normal": (F.col(DIRECT), F.col(SECONDARY)),
         "blind": (F.col(DIRECT) - F.col("direct_lost"), F.col(SECONDARY) - F.col("secondary_lost")),
     }
     blind = F.col("variant") == "blind"
     places = (
-        _winners_per_variant(with_counts(contenders, losses, by=["loci"]), runs)
+        winners_per_variant(with_counts(contenders, losses, by=["loci"]), runs)
         .groupBy(*PLACE, "tier")
         .agg(*(F.max(F.when(blind, F.col(name))).alias(name) for name in COUNTS), F.bool_or(~blind).alias("wins_normally"))
         .where(F.col(DIRECT).isNotNull())
@@ -144,46 +144,60 @@ def leave_locus_out(contenders: DataFrame, scored: DataFrame, network: DataFrame
 
 def compare_scorers(candidates: DataFrame, counts: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """The places that win by at least one of the four scoring methods, with a flag for each and their ``votes``."""
-    scores = candidates.unpivot(list(PLACE), list(SCORERS), "scorer", "score")
-    contenders = with_counts(find_contenders(scores, rules, "score", ["scorer"]), counts.select("gene", *COUNTS))
-    flags = {f"wins_{scorer.split('_')[0]}": F.bool_or(F.col("scorer") == scorer) for scorer in SCORERS}
+    won = winners_per_score(candidates.unpivot(list(PLACE), list(SCORERS), "variant", "score"), counts, rules)
+    flags = {f"wins_{scorer.split('_')[0]}": F.bool_or(F.col("variant") == scorer) for scorer in SCORERS}
     votes = sum(flag.cast("int") for flag in flags.values())
-    won = winners(decide(contenders, ["scorer"]))
     return won.groupBy(*PLACE).agg(*(flag.alias(name) for name, flag in flags.items()), votes.alias("votes"))
 
 
-def _winners_per_variant(contenders: DataFrame, counts: Mapping[int | str, tuple[Column, Column]]) -> DataFrame:
-    """The winners under each ``variant``, given its direct and secondary count as expressions of a contender."""
-    runs = [
-        F.struct(F.lit(name).alias("variant"), direct.alias(DIRECT), secondary.alias(SECONDARY))
-        for name, (direct, secondary) in counts.items()
-    ]
-    others = [name for name in contenders.columns if name not in (*COUNTS, "counts_by_variant")]
-    return winners(decide(contenders.select(*others, F.inline(F.array(*runs))), ["variant"]))
+def fill_scores(candidates: DataFrame, counts: DataFrame, stand_ins: DataFrame, rules: Rules = INTENDED) -> DataFrame:
+    """The places ``gained`` or ``lost`` as winners once unscored candidates take their gene's score in ``stand_ins``."""
+    both = lookup(candidates.select(*PLACE, "rf_score"), stand_ins.toDF("gene", "stand_in"), "gene", "left")
+    both = both.withColumns({BASELINE: F.col("rf_score"), "filled": F.coalesce("rf_score", "stand_in")})
+    won = winners_per_score(both.unpivot(list(PLACE), [BASELINE, "filled"], "variant", "score"), counts, rules)
+    return changes_from_baseline(won, ["filled"]).drop("variant")
 
 
-def _winners_per_network(
-    contenders: DataFrame, links: DataFrame, mapping: DataFrame, known: DataFrame, variants: Sequence[Rules]
+def perturb_scores(
+    candidates: DataFrame, counts: DataFrame, noise: float = 0.05, trials: int = 20, rules: Rules = INTENDED
 ) -> DataFrame:
-    """The winners on the network of each numbered ``variant``.
+    """Each place that ever wins, with its ``win_share`` of trials in which all scores are off by up to ``noise``.
 
-    The networks are held as one, with a bit per variant on each pair, so more variants shuffle no more links.
+    A gene's error in a trial is uniform and comes from a digest of both, so a rerun gives the same shares.
     """
-    admitted = sum(qualifies(rules).cast("long") * (1 << bit) for bit, rules in enumerate(variants))
-    network = materialize(gene_pairs(links.where(admitted != 0), mapping, variants[0], linked_in=F.bit_or(admitted)))
-    themselves = known.select(F.col("gene").alias("neighbour"), F.lit(-1).cast("long").alias("known_in"))
-    their_neighbours = lookup(network, known, "gene", "semi").select("neighbour", F.col("linked_in").alias("shared_in"))
-    marks = (
-        union_all([themselves, their_neighbours])
-        .groupBy("neighbour")
-        .agg(F.bit_or("known_in").alias("known_in"), F.bit_or("shared_in").alias("shared_in"))
+    trial = F.col("variant")
+    uniform = F.conv(F.left(F.md5(F.concat_ws("|", trial, "gene")), F.lit(8)), 16, 10).cast("long") / 2**32
+    error = F.when(trial > 0, noise * (2 * uniform - 1)).otherwise(0.0)
+    repeated = candidates.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(trials))))
+    won = winners_per_score(repeated.select(*PLACE, trial, (F.col("rf_score") + error).alias("score")), counts, rules)
+    return won.groupBy(*PLACE).agg(
+        F.bool_or(trial == 0).alias("wins_normally"),
+        (F.size(F.collect_set(F.when(trial > 0, trial))) / trials).alias("win_share"),
     )
 
-    def count(mark: str, bit: int) -> Column:
-        return F.sum(F.bit_get(F.col("linked_in").bitwiseAND(F.col(mark)), F.lit(bit)))
 
-    bits = range(len(variants))
-    by_variant = F.array(*(F.array(count("known_in", bit), count("shared_in", bit)) for bit in bits))
-    counts = lookup(network, marks, "neighbour").groupBy("gene").agg(by_variant.alias("counts_by_variant"))
-    runs = {bit: tuple(F.coalesce(F.col("counts_by_variant")[bit][kind], F.lit(0)) for kind in (0, 1)) for bit in bits}
-    return _winners_per_variant(lookup(contenders, counts, "gene", "left"), runs)
+def _hidden_by_own_locus(places: DataFrame, network: DataFrame, known: DataFrame) -> DataFrame:
+    """How much of each place's counts rests only on known genes at the same locus.
+
+    Every unit of a count has a ``voucher`` without which it cannot be hidden: the neighbour itself for the direct
+    count, and for the secondary count the neighbour's sharer with the fewest loci. Only where a gene meets a
+    voucher are the neighbour's other sharers looked at, if it has any.
+    """
+    sharers = lookup(network, known, "gene", "semi").select("gene", "neighbour")
+    shared = (
+        lookup(sharers, places.groupBy("gene").count(), "gene")
+        .groupBy("neighbour")
+        .agg(F.min(F.struct("count", "gene"))["gene"].alias("voucher"), F.count("*").alias("sharers"))
+    )
+    vouchers = union_all([shared, known.select("gene", "gene").toDF("neighbour", "voucher")])
+    stakes = (
+        lookup(network, vouchers, "neighbour")
+        .groupBy("gene", "voucher", F.when(F.col("sharers") > 1, F.col("neighbour")).alias("neighbour"))
+        .agg(F.count_if(F.col("sharers").isNull()).alias("direct_lost"), F.count("sharers").alias("secondary_lost"))
+    )
+    at_risk = materialize(at_common_loci(stakes, places, "gene", "voucher"))
+
+    in_doubt = at_risk.where(F.col("neighbour").isNotNull()).select("loci", "neighbour").distinct()
+    outside = lookup(lookup(sharers, in_doubt, "neighbour"), places, PLACE, "anti").drop("gene").distinct()
+    hidden = lookup(at_risk, outside, ["loci", "neighbour"], "anti")
+    return hidden.groupBy(*PLACE).agg(*(F.sum(name).alias(name) for name in ("direct_lost", "secondary_lost")))

@@ -8,7 +8,7 @@ from locusrank.plans.groups import max_group_rows
 from locusrank.plans.joins import flag_members, lookup
 from locusrank.plans.scratch import materialize_measured
 
-_EDGES_PER_TASK = (20_000, 5_000_000)
+_MOST_EDGES_PER_TASK = 5_000_000
 
 
 class Graph:
@@ -39,8 +39,8 @@ class Graph:
         edges = lookup(network.select("gene", "neighbour"), self.nodes.select("gene", "id", shards), "gene")
         edges = lookup(edges, self.nodes.select("gene", "id").toDF("neighbour", "to"), "neighbour")
         edges = edges.select("id", F.pmod(F.xxhash64("to"), "shards").alias("shard"), "to")
-        fewest, most = _EDGES_PER_TASK
-        tasks = max(min(self.edge_count // fewest, spark.sparkContext.defaultParallelism), self.edge_count // most + 1)
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(min(2 * self.edge_count // limit, cores), self.edge_count // _MOST_EDGES_PER_TASK + 1)
         self._edges = edges.repartition(tasks, "id", "shard").sortWithinPartitions("id", "shard")
 
     def __enter__(self) -> "Graph":

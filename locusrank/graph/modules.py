@@ -14,13 +14,13 @@ from locusrank.plans.scratch import materialize, materialize_measured, release
 
 # Early levels ask for denser modules than the last ones. Otherwise a hub's module would swallow its neighbours
 # before they have found each other.
-_WARM_UP_RESOLUTIONS = (16.0, 4.0)
+_WARM_UP_RESOLUTIONS = (4.0, 2.0)
 
 # If all nodes moved at once, neighbours would keep swapping modules. Each sits a sweep out by chance.
-_MOVING_PERCENT = 70
+_MOVING_PERCENT = 80
 
 
-def find_modules(network: DataFrame, sweeps: int = 4, min_gain: float = 0.02, seed: int = 0) -> DataFrame:
+def find_modules(network: DataFrame, sweeps: int = 4, min_gain: float = 0.01, seed: int = 0) -> DataFrame:
     """The ``module`` of every gene of a stored network, named by its first symbol. A rerun gives the same partition.
 
     On each level the nodes move, ``sweeps`` times, to the neighbouring module that raises the modularity most.
@@ -85,14 +85,19 @@ def _move_nodes(placed: DataFrame, edges: DataFrame, penalty: float, sweep: int)
     offers = lookup(edges, placed.select(F.col("id").alias("to"), "module"), "to").drop("to")
     staying = movers.select("id", F.col("home").alias("module"), F.lit(0).alias("weight"))
     options = offers.unionByName(staying).groupBy("id", "module").agg(F.sum("weight").alias("weight"))
-    totals = placed.groupBy("module").agg(F.sum("volume").alias("module_volume"), F.max("tag").alias("module_tag"))
+    totals = placed.groupBy("module").agg(
+        F.sum("volume").alias("module_volume"), F.max("tag").alias("module_tag"), (F.count("*") == 1).alias("lone")
+    )
 
     at_home = F.col("module") == F.col("home")
     others = F.col("module_volume") - F.when(at_home, F.col("volume")).otherwise(0)
     worth = F.col("weight") - penalty * F.col("volume") * others
-    best = F.max(F.struct(worth, at_home, "module_tag", "module"))["module"]
+    best = F.max(F.struct(worth, at_home, "module_tag", "module", "lone"))
+    # Of two lone nodes that want each other, one has to wait, or they would only trade places.
+    waits = F.bool_or(at_home & F.col("lone")) & best["lone"] & (best["module_tag"] < F.col("tag"))
+    choice = F.when(waits, F.max("home")).otherwise(best["module"])
     rated = lookup(lookup(options, movers, "id"), totals, "module")
-    return rated.groupBy("id", "volume", "tag").agg(best.alias("module")).unionByName(placed.where(~moves))
+    return rated.groupBy("id", "volume", "tag").agg(choice.alias("module")).unionByName(placed.where(~moves))
 
 
 def _merge_modules(placed: DataFrame, edges: DataFrame, total: int) -> tuple[DataFrame, DataFrame, float]:

@@ -52,11 +52,11 @@ def score_enrichment(network: DataFrame, known: DataFrame) -> DataFrame:
     return tested.select("gene", "degree", "known_neighbours", expected.alias("expected"), "p_value", "q_value")
 
 
-def estimate_reach(network: DataFrame, known: DataFrame, precision: int = 12) -> DataFrame:
+def estimate_reach(network: DataFrame, known: DataFrame, precision: int = 11) -> DataFrame:
     """Estimates of how many genes, and how many known genes, lie within two steps of each gene.
 
     Every gene gets a HyperLogLog sketch of itself and its neighbours, and the union of its neighbours' sketches is
-    its reach. A sketch has at most ``2 ** precision`` bytes, also a hub's; the default errs by about 1.6%.
+    its reach. A sketch has at most ``2 ** precision`` bytes, also a hub's; the default errs by about 2.3%.
     """
     selves = degrees(network).select("gene", F.col("gene").alias("neighbour"))
     members = flag_members(network.select("gene", "neighbour").union(selves), known.toDF("neighbour"), "known")

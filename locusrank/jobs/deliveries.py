@@ -1,10 +1,13 @@
 """Jobs on delivered text files, which set bad lines aside and go on with the rest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.jobs.lists import count_written_neighbours, write_neighbours
 from locusrank.operators.mapping import map_identifiers
 from locusrank.operators.selection import PLACE, distinct_candidates, select_genes, winning_places
+from locusrank.plans.parallel import concurrently
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import deliveries, readers, writers
@@ -36,8 +39,9 @@ def select_from_deliveries(
     columns, so only its locus, gene, label and score tell candidates apart here.
     """
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
-    links = deliveries.accepted(ingest_links(spark, link_files, output, rules))
-    scored = deliveries.accepted(ingest_scores(spark, scored_files, output)).select(*PLACE, "training_score", "rf_score")
+    ingestions = [partial(ingest_links, spark, link_files, output, rules), partial(ingest_scores, spark, scored_files, output)]
+    links, scored = map(deliveries.accepted, concurrently(spark, ingestions))
+    scored = scored.select(*PLACE, "training_score", "rf_score")
     write_neighbours(links, mapping, output, rules)
 
     decisions = select_genes(distinct_candidates(scored), count_written_neighbours(scored, output, rules), rules)

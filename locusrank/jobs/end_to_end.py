@@ -5,7 +5,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from locusrank.jobs.lists import build_lists, count_written_neighbours
+from locusrank.jobs.lists import build_lists, count_written_neighbours, neighbour_table
 from locusrank.jobs.selection import Selection
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import files, readers
@@ -41,5 +41,4 @@ def _first_stage_marks(spark: SparkSession, inputs: list[str], output: str, rule
     settings = (rules.species, rules.channels, rules.min_strength, rules.glued_lists)
     sources = [files.fingerprint(spark, path) for path in inputs]
     digest = hashlib.sha256(repr((settings, sources)).encode()).hexdigest()[:32]
-    folders = ["lists", "interactors"] if rules.glued_lists else ["network", "lists", "interactors"]
-    return [f"{output}/{folder}/_MADE_FROM_{digest}" for folder in folders]
+    return [f"{output}/{folder}/_MADE_FROM_{digest}" for folder in (neighbour_table(rules), "interactors")]

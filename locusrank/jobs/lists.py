@@ -6,7 +6,7 @@ from locusrank.operators import list_files
 from locusrank.operators.mapping import map_identifiers
 from locusrank.operators.network import build_network, to_lists
 from locusrank.operators.proximity import count_neighbours, known_genes
-from locusrank.operators.text_lists import count_in_text, glued_lists
+from locusrank.operators.text_lists import build_text_lists, count_in_text
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import readers, writers
 
@@ -16,8 +16,7 @@ def build_lists(
 ) -> DataFrame:
     """Turn a gene list, protein aliases and protein links into one neighbour list per gene.
 
-    Writes the list file to ``interactors``, the same rows as Parquet to ``lists`` and, unless the lists are glued
-    text, the pairs of neighbours to ``network``.
+    Writes the list file to ``interactors``, and beside it the Parquet table that a selection can count from.
     """
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
     return write_neighbours(readers.read_links(spark, links, rules.channels), mapping, output, rules)
@@ -25,21 +24,26 @@ def build_lists(
 
 def write_neighbours(links: DataFrame, mapping: DataFrame, output: str, rules: Rules = INTENDED) -> DataFrame:
     """The outputs of :func:`build_lists`, from tables that are already at hand."""
-    if rules.glued_lists:
-        lists = glued_lists(links, mapping, rules)
+    table = f"{output}/{neighbour_table(rules)}"
+    if rules.counts_from_text:
+        lists = writers.write_table(build_text_lists(links, mapping, rules), table)
     else:
-        lists = to_lists(writers.write_table(build_network(links, mapping, rules), f"{output}/network"))
-    lists = writers.write_table(lists, f"{output}/lists")
+        lists = to_lists(writers.write_table(build_network(links, mapping, rules), table))
     writers.write_interactor_lists(lists, f"{output}/interactors")
     return lists
 
 
+def neighbour_table(rules: Rules) -> str:
+    """The name of the table that holds the neighbours: as ``lists`` if their text matters, or else as pairs."""
+    return "lists" if rules.counts_from_text else "network"
+
+
 def count_written_neighbours(scored: DataFrame, output: str, rules: Rules = INTENDED) -> DataFrame:
     """Each gene's counts, from what :func:`write_neighbours` wrote to ``output`` under the same rules."""
-    spark = scored.sparkSession
+    neighbours = scored.sparkSession.read.parquet(f"{output}/{neighbour_table(rules)}")
     if rules.counts_from_text:
-        return count_in_text(scored, spark.read.parquet(f"{output}/lists"), rules)
-    return count_neighbours(spark.read.parquet(f"{output}/network"), known_genes(scored, rules))
+        return count_in_text(scored, neighbours, rules)
+    return count_neighbours(neighbours, known_genes(scored, rules))
 
 
 def ingest_lists(spark: SparkSession, lists: str, output: str) -> DataFrame:

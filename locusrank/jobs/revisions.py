@@ -21,7 +21,7 @@ from locusrank.sources.versioned import VersionedTable
 def merge_links(spark: SparkSession, links: str, revisions: str, output: str) -> DataFrame:
     """Apply corrections and withdrawals to the table ``merged_links``, and return its live links."""
     delivered, feed = readers.read_links(spark, links), readers.read_link_revisions(spark, revisions)
-    return revise.live_links(_merge_link_table(delivered, feed, output))
+    return revise.live_links(_merge_link_table(delivered, feed, f"{output}/merged_links"))
 
 
 def merge_scores(spark: SparkSession, scored: str, revisions: str, output: str) -> DataFrame:
@@ -43,7 +43,8 @@ def refresh_lists(
     """Bring the table ``stored_lists`` up to date with link revisions, and return the lists that changed.
 
     Only the revised protein pairs are looked at again, and only the lists that differ are put together anew.
-    The pairs behind the lists are kept in ``stored_network``.
+    For that the job keeps the pairs behind the lists in ``stored_network``, and the links that have been revised so
+    far in ``revised_links``.
     """
     delivered, feed = readers.read_links(spark, links), readers.read_link_revisions(spark, revisions)
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
@@ -54,8 +55,8 @@ def refresh_lists(
     if not lists.exists():
         lists.create(to_lists(network.read()).select("gene", "interactors"))
 
-    old, merged = network.read(), _merge_link_table(delivered, feed, output)
-    changes, change_count = materialize_counted(revise.network_changes(old, merged, mapping, rules))
+    old, revised = network.read(), _merge_link_table(delivered.limit(0), feed, f"{output}/revised_links")
+    changes, change_count = materialize_counted(revise.network_changes(old, delivered, revised, mapping, rules))
 
     touched = lookup(old, changes.select("gene").distinct(), "gene", "semi")
     kept = lookup(touched, changes.select("gene", "neighbour"), ["gene", "neighbour"], "anti")
@@ -69,8 +70,8 @@ def refresh_lists(
     return refreshed
 
 
-def _merge_link_table(delivered: DataFrame, feed: DataFrame, output: str) -> DataFrame:
-    table = VersionedTable(delivered.sparkSession, f"{output}/merged_links", revise.LINK)
+def _merge_link_table(delivered: DataFrame, feed: DataFrame, path: str) -> DataFrame:
+    table = VersionedTable(delivered.sparkSession, path, revise.LINK)
     table.create(revise.revisable_links(delivered))
     table.upsert(revise.revised_links(table.read(), feed))
     return table.read()

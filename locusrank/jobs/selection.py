@@ -1,7 +1,7 @@
 """The job that selects each locus's genes and writes the report and its companions."""
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from locusrank.operators.selection import distinct_candidates, select_genes
 from locusrank.operators.statistics import describe_loci
 from locusrank.operators.text_lists import count_in_text
 from locusrank.plans.joins import lookup
+from locusrank.plans.parallel import concurrently
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import readers, schemas, writers
@@ -54,9 +55,11 @@ class Selection:
 
     def write(self, output: str, names: Iterable[str] = OUTPUTS) -> None:
         """Write the named results as CSV, each to the folder of its name under ``output``."""
-        for name in names:
-            write = writers.write_report if name == "report" else writers.write_csv
-            write(getattr(self, name), f"{output}/{name}")
+        concurrently(self.decisions.sparkSession, (partial(self._write, output, name) for name in names))
+
+    def _write(self, output: str, name: str) -> None:
+        write = writers.write_report if name == "report" else writers.write_csv
+        write(getattr(self, name), f"{output}/{name}")
 
 
 def select_and_report(

@@ -1,9 +1,8 @@
 """Out-of-fold prediction with Spark's linear models."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -11,6 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusrank.plans.parallel import concurrently
+
 FOLDS = range(5)
 
 # Gives the predictors of the model that holds out a fold. They may differ by fold, to keep its labels out of them.
@@ -46,6 +47,5 @@ def _out_of_fold(rows: DataFrame, label: str, predictors: Predictors, estimator:
         terms = (float(weight) * column for weight, column in zip(model.coefficients.toArray(), columns.values()))
         return sum(terms, F.lit(model.intercept))
 
-    with ThreadPoolExecutor(len(FOLDS)) as pool:
-        fits = [pool.submit(inheritable_thread_target(rows.sparkSession)(linear_term), fold) for fold in FOLDS]
-        return F.coalesce(*(F.when(F.col("fold") == fold, fit.result()) for fold, fit in zip(FOLDS, fits)))
+    terms = concurrently(rows.sparkSession, (partial(linear_term, fold) for fold in FOLDS))
+    return F.coalesce(*(F.when(F.col("fold") == fold, term) for fold, term in zip(FOLDS, terms)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from locusrank.analysis.sensitivity import fill_scores
 from locusrank.learning import calibration, embeddings, models
 from locusrank.workspace import Workspace
 
@@ -22,6 +23,13 @@ def impute_missing_scores(spark: SparkSession, folder: str) -> DataFrame:
     return models.impute_scores(Workspace(spark, folder).scored)
 
 
+def imputed_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The winners that come or go when genes without any model score compete with their predicted one."""
+    data = Workspace(spark, folder)
+    stand_ins = models.impute_scores(data.scored).where("imputed").select("gene", "predicted_score")
+    return fill_scores(data.candidates(), data.listed_counts, stand_ins)
+
+
 def predict_link_support(spark: SparkSession, folder: str) -> DataFrame:
     """How well supported each protein pair looks by the ignored channels, to rank dropped links for a second look."""
     return models.classify_links(Workspace(spark, folder).links)

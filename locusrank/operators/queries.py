@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.operators import network, proximity, report, selection, statistics, text_lists
 from locusrank.plans.scratch import materialize
+from locusrank.sources.schemas import SCORED_GENES
 from locusrank.workspace import Workspace
 
 
@@ -47,6 +48,14 @@ def locus_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.describe_loci(materialize(Workspace(spark, folder).candidates()))
 
 
+def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate with all that the selection goes by: its columns, its counts and its locus's statistics."""
+    data = Workspace(spark, folder)
+    candidates = materialize(data.candidates(*SCORED_GENES))
+    counted = proximity.with_counts(candidates, data.listed_counts.select("gene", *proximity.COUNTS))
+    return statistics.with_locus_statistics(counted, candidates)
+
+
 def locus_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The winning candidates of each locus, with the tier and the counts that chose them."""
     return selection.winners(Workspace(spark, folder).listed_decisions()).select(*selection.WINNER_COLUMNS)

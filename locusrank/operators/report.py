@@ -6,13 +6,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.functions.moments import DECIMALS
 from locusrank.functions.values import or_zero
 from locusrank.operators.proximity import COUNTS, with_counts
 from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
+from locusrank.operators.thresholds import DECIMALS
 from locusrank.plans.groups import running
 from locusrank.plans.joins import lookup, with_group_aggregates
-from locusrank.plans.scratch import materialize
+from locusrank.plans.scratch import materialize, materialize_measured
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import ANNOTATIONS
 
@@ -74,7 +74,7 @@ def count_stages(decisions: DataFrame) -> DataFrame:
 
 def explain_candidates(candidates: DataFrame, counts: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """Every candidate of a stored table with its standing by score, and the ``outcome`` that says why it lost."""
-    decisions = decide(with_counts(with_best_tier(candidates, rules), counts.select("gene", *COUNTS)))
+    decisions = decide(with_counts(with_best_tier(candidates, [rules.sd_multiplier]), counts.select("gene", *COUNTS)))
     outcome = (
         F.when(F.col("wins"), "selected")
         .when(F.col("rf_score").isNull(), "no_score")
@@ -95,11 +95,13 @@ def score_histogram(rows: DataFrame, score: str = "rf_score", bins: int = 30) ->
     if bins < 2:
         raise ValueError(f"a histogram needs at least two bins, got {bins}")
     scores = rows.where(F.col(score).isNotNull()).select(F.round(score, DECIMALS).alias("score"))
-    borders = _bin_borders(*scores.agg(F.min("score"), F.max("score")).first(), bins)
+    scores, extent = materialize_measured(scores, lowest=F.min("score"), highest=F.max("score"))
+    borders = _bin_borders(extent["lowest"], extent["highest"], bins)
 
     unit = 10**DECIMALS
-    passed = [(F.col("score") > math.floor(border * unit) / unit).cast("int") for border in borders[1:-1]]
-    counts = scores.groupBy(sum(passed, F.lit(0)).alias("bin")).agg(F.count("*").alias("gene_count"))
+    highest_in_bin = F.lit([math.floor(border * unit) / unit for border in borders[1:-1]]).cast("array<double>")
+    bins_below = F.size(F.filter(highest_in_bin, lambda highest: highest < F.col("score")))
+    counts = scores.groupBy(bins_below.alias("bin")).agg(F.count("*").alias("gene_count"))
     bounds = F.lit([float(border) for border in borders]).cast("array<double>")
     all_bins = rows.sparkSession.range(0, len(borders) - 1, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(

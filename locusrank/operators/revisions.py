@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.functions.evidence import qualifies, unordered_pair
+from locusrank.functions.evidence import qualifies
 from locusrank.functions.values import finite
 from locusrank.operators.network import gene_pairs
 from locusrank.operators.selection import PLACE, with_finite_numbers
@@ -47,15 +47,18 @@ def live_links(table: DataFrame) -> DataFrame:
     return table.where(~F.col("withdrawn")).select(*LINK, *CHANNELS, "revision_id", "change")
 
 
-def network_changes(network: DataFrame, table: DataFrame, mapping: DataFrame, rules: Rules = INTENDED) -> DataFrame:
-    """The pairs of genes that a revisable link table has ``linked``, or no longer links, unlike ``network``.
+def network_changes(
+    network: DataFrame, delivered: DataFrame, revised: DataFrame, mapping: DataFrame, rules: Rules = INTENDED
+) -> DataFrame:
+    """The pairs of genes that are ``linked``, or no longer are, once the ``revised`` rows replace delivered ones.
 
-    Only revised protein pairs can differ. Each is judged by all its rows, since either direction is enough.
+    Only revised protein pairs can differ from ``network``. Either direction is enough to link them, so the
+    delivered rows of a direction that was not revised are looked at too.
     """
-    rows = table.select("*", *unordered_pair())
-    revised = rows.where(F.col("revision_id").isNotNull()).select("protein_a", "protein_b").distinct()
-    affected = lookup(rows, revised, revised.columns, "semi")
-    pairs = gene_pairs(affected, mapping, rules, linked=F.bool_or(qualifies(rules) & ~F.col("withdrawn")))
+    turned_around = revised.select(*LINK[::-1]).toDF(*LINK).join(revised, list(LINK), "anti")
+    standing = lookup(delivered.where(qualifies(rules)), turned_around, LINK, "semi")
+    rows = revised.unionByName(revisable_links(standing))
+    pairs = gene_pairs(rows, mapping, rules, linked=F.bool_or(qualifies(rules) & ~F.col("withdrawn")))
     compared = flag_members(pairs, network.select("gene", "neighbour"), "was_linked")
     return compared.where(F.col("linked") != F.col("was_linked")).drop("was_linked")
 

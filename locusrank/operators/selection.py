@@ -15,13 +15,13 @@ a locus may be of any size. ``by`` names columns that set apart independent sele
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.functions.moments import compare_with_mean, is_outlier, moments, squared_ratio
 from locusrank.functions.values import finite
 from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, with_counts
-from locusrank.plans.joins import lookup, with_group_aggregates
+from locusrank.operators.thresholds import in_units, score_thresholds
+from locusrank.plans.joins import lookup
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import quoted
@@ -41,31 +41,24 @@ def distinct_candidates(scored: DataFrame) -> DataFrame:
     return with_finite_numbers(scored).distinct()
 
 
-def with_locus_moments(candidates: DataFrame, score: str = "rf_score", by: Sequence[str] = ()) -> DataFrame:
-    """Add the ``locus_size`` and ``locus_scores`` that :func:`best_tier` compares a candidate with."""
-    return with_group_aggregates(candidates, [*by, "loci"], locus_size=F.count("*"), locus_scores=moments(F.col(score)))
-
-
-def best_tier(score: str, ratio: Column) -> Column:
-    """The first tier whose pool the candidate's score would admit it to; null if none would."""
-    value, group = F.col(score), F.col("locus_scores")
-    side = compare_with_mean(value, group)
-    return F.when((F.col("locus_size") == 1) | is_outlier(value, group, ratio), 1).when(side > 0, 2).when(side == 0, 3)
-
-
 def with_best_tier(
-    candidates: DataFrame, rules: Rules = INTENDED, score: str = "rf_score", by: Sequence[str] = ()
+    candidates: DataFrame, multipliers: Sequence[float], score: str = "rf_score", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each candidate's :func:`best_tier`."""
-    tier = best_tier(score, squared_ratio(rules.sd_multiplier))
-    return with_locus_moments(candidates, score, by).withColumn("best_tier", tier).drop("locus_size", "locus_scores")
+    """Each candidate once per ``sd_multiplier``, with the first tier whose pool would admit it, if any."""
+    keys, units = [*by, "loci"], in_units(score)
+    above_mean = units > F.col("mean_floor")
+    stands_out = (F.col("group_size") == 1) | (above_mean & (units > F.col("outlier_floor")))
+    best_tier = F.when(stands_out, 1).when(above_mean, 2).when(units >= F.col("mean_ceiling"), 3)
+    compared = lookup(candidates, score_thresholds(candidates, keys, score, multipliers), keys)
+    return compared.select(*map(quoted, candidates.columns), "sd_multiplier", best_tier.alias("best_tier"))
 
 
 def find_contenders(
     candidates: DataFrame, rules: Rules = INTENDED, score: str = "rf_score", by: Sequence[str] = ()
 ) -> DataFrame:
     """The candidates that some tier would admit, with their ``best_tier``."""
-    return with_best_tier(candidates, rules, score, by).where(F.col("best_tier").isNotNull())
+    ranked = with_best_tier(candidates, [rules.sd_multiplier], score, by)
+    return ranked.where(F.col("best_tier").isNotNull()).drop("sd_multiplier")
 
 
 def locus_outcomes(contenders: DataFrame, by: Sequence[str] = ()) -> DataFrame:

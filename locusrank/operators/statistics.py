@@ -40,6 +40,11 @@ def describe_loci(candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     )
 
 
+def with_locus_statistics(rows: DataFrame, candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
+    """Add the numeric statistics of each row's locus. The member list is left out: its size would be squared."""
+    return lookup(rows, describe_loci(candidates, rules).drop("candidates", "scored", "locus_genes"), "loci")
+
+
 def _mergeable_aggregates() -> list[Column]:
     return [
         F.count("*").alias("candidates"),

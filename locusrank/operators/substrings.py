@@ -5,6 +5,8 @@ position. Here the texts are cut into short pieces, the distinct pieces' substri
 the pieces' counts are added up again. Neither the words nor the texts need to fit anywhere.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _describe(words: DataFrame) -> tuple[list[int], list[str]]:
 
 def _safe_cuts(before_commas: list[str]) -> str:
     """A pattern for the positions in front of a comma that no word can reach across."""
-    guarded = "".join(f"\\x{{{ord(character):x}}}" for character in before_commas)
+    guarded = re.escape("".join(before_commas))
     return f"(?=,)(?<![{guarded}])" if guarded else "(?=,)"
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from locusrank.functions import lists as text
 from locusrank.functions.evidence import qualifies
 from locusrank.functions.values import or_zero
-from locusrank.operators.network import name_links
+from locusrank.operators.network import build_network, name_links, to_lists
 from locusrank.operators.proximity import DIRECT, SECONDARY, count_neighbours, is_known
 from locusrank.operators.substrings import count_occurrences
 from locusrank.plans.groups import join_items
@@ -19,6 +19,13 @@ from locusrank.plans.scratch import materialize
 from locusrank.rules import AS_WRITTEN, Rules
 
 
+def build_text_lists(links: DataFrame, mapping: DataFrame, rules: Rules) -> DataFrame:
+    """Each gene's ``interactors``, glued or clean as ``rules`` says."""
+    if rules.glued_lists:
+        return glued_lists(links, mapping, rules)
+    return to_lists(materialize(build_network(links, mapping, rules)))
+
+
 def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
     """Each gene's ``interactors``: its incoming and its outgoing list, in protein order, glued by a bare comma."""
 

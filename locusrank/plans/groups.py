@@ -18,7 +18,7 @@ MAX_GROUP_ROWS = "spark.locusrank.maxGroupRows"
 
 Plan = Callable[[DataFrame], DataFrame]
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _RUNNING = {
     "sum": (F.sum, lambda before, within: F.coalesce(before + within, before, within)),
     "min": (F.min, F.least),
@@ -55,10 +55,10 @@ def running(
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return part.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
 
-    def in_slices(part: DataFrame) -> DataFrame:
+    def sliced(part: DataFrame) -> DataFrame:
         return _running_in_slices(part, keys, order, how, values)
 
-    return by_group_size(rows, keys, in_one_window, in_slices) if keys else in_slices(rows)
+    return by_group_size(rows, keys, in_one_window, sliced) if keys else sliced(rows)
 
 
 def joined_in_order(item: Column | str, order: Sequence[str] = (), separator: str = SEPARATOR) -> Column:
@@ -83,11 +83,11 @@ def join_items_in_slices(rows: DataFrame, keys: Sequence[str], item: str, order:
     distinct_items = rows.groupBy(*keys, *order, item).agg(F.count("*").alias("items"))
     copies = F.concat(F.repeat(F.concat(item, F.lit(SEPARATOR)), (F.col("items") - 1).cast("int")), item)
     pieces = (
-        _in_slices(distinct_items, keys, [*order, item])
-        .groupBy(*keys, _SLICE)
+        in_slices(distinct_items, keys, [*order, item])
+        .groupBy(*keys, SLICE)
         .agg(joined_in_order(copies, [*order, item]).alias("text"), F.sum("items").alias("items"))
     )
-    return pieces.groupBy(*keys).agg(joined_in_order("text", [_SLICE]).alias("text"), F.sum("items").alias("items"))
+    return pieces.groupBy(*keys).agg(joined_in_order("text", [SLICE]).alias("text"), F.sum("items").alias("items"))
 
 
 def collect_items(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
@@ -96,12 +96,12 @@ def collect_items(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
     def collected(part: DataFrame, *more_keys: str) -> DataFrame:
         return part.groupBy(*keys, *more_keys).agg(F.sort_array(F.collect_list(item)).alias("items"))
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        pieces = collected(_in_slices(part, keys, [item]), _SLICE)
-        in_order = F.sort_array(F.collect_list(F.struct(_SLICE, "items")))
+    def sliced(part: DataFrame) -> DataFrame:
+        pieces = collected(in_slices(part, keys, [item]), SLICE)
+        in_order = F.sort_array(F.collect_list(F.struct(SLICE, "items")))
         return pieces.groupBy(*keys).agg(F.flatten(in_order["items"]).alias("items"))
 
-    return by_group_size(rows, keys, collected, in_slices)
+    return by_group_size(rows, keys, collected, sliced)
 
 
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
@@ -120,26 +120,26 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], **shares: float)
     return placed.groupBy(*keys).agg(*(quantile(share).alias(name) for name, share in shares.items()))
 
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number balanced, ordered ranges of the rows. The ranges come from a sample, so they are written down."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def _running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], how: str, values: Mapping[str, Column]
 ) -> DataFrame:
     aggregate, combine = _RUNNING[how]
-    sliced = _in_slices(rows, keys, order)
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = in_slices(rows, keys, order)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     before = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(*keys, SLICE)
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(*keys, _SLICE, *(aggregate(name).over(earlier_slices).alias(f"_{name}_before") for name in values))
+        .select(*keys, SLICE, *(aggregate(name).over(earlier_slices).alias(f"_{name}_before") for name in values))
     )
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
     return (
-        lookup(within, before, [*keys, _SLICE])
+        lookup(within, before, [*keys, SLICE])
         .withColumns({name: combine(F.col(f"_{name}_before"), F.col(name)) for name in values})
-        .drop(_SLICE, *(f"_{name}_before" for name in values))
+        .drop(SLICE, *(f"_{name}_before" for name in values))
     )

@@ -23,6 +23,17 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    On a single machine, shuffles are cut to fit its cores unless that has been configured.
+    """
     builder = SparkSession.builder.appName("locusrank").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        single_machine = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        }
+        for name, value in single_machine.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark

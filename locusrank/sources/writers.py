@@ -15,6 +15,8 @@ REPORT_HEADINGS = {"loci": "Loci", "gene": "Gene", "rf_score": "RF Score", "locu
 
 _TEXT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_OPTIONS = {**_TEXT_OPTIONS, "nullValue": MISSING, "escape": '"'}
+# Spark quotes a line that starts with the comment character, so that is set to one that no symbol starts with.
+_UNQUOTED_OPTIONS = {**_TEXT_OPTIONS, "sep": "\t", "quote": "", "escapeQuotes": False, "emptyValue": "", "comment": "\t"}
 
 # Names that are neither hidden nor start with "part-".
 _FOREIGN_NAMES = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
@@ -46,7 +48,7 @@ def write_report(report: DataFrame, path: str) -> None:
 def write_interactor_lists(lists: DataFrame, path: str) -> None:
     """Write the list file: tab-separated and unquoted, with the header ``Gene``, ``interactors``."""
     lines = lists.select(_on_one_line("gene").alias("Gene"), _on_one_line("interactors").alias("interactors"))
-    _replacing(lines, path).csv(path, sep="\t", quote="", escapeQuotes=False, emptyValue="", **_TEXT_OPTIONS)
+    _replacing(lines, path).options(**_UNQUOTED_OPTIONS).csv(path)
 
 
 def _on_one_line(name: str) -> Column:

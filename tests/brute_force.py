@@ -1,6 +1,7 @@
 """Slow, obvious versions of the computations that have no SQL definition."""
 
 import math
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import count
@@ -97,17 +98,44 @@ def pool(scores, multiplier=1):
     return (2, above) if len(above) == 1 else (3, [index for index, score in exact.items() if score >= mean])
 
 
+def counts(genes, neighbours, known):
+    shared = {other for gene in known for other in neighbours.get(gene, ())}
+    around = {gene: neighbours.get(gene, ()) for gene in genes}
+    return {
+        gene: (sum(it in known and it is not None for it in others), sum(it in shared for it in others))
+        for gene, others in around.items()
+    }
+
+
+def best(genes, counts_by_gene):
+    highest = max(counts_by_gene[gene] for gene in genes)
+    return {gene for gene in genes if counts_by_gene[gene] == highest}
+
+
+def occurrences(text, words) -> int:
+    pattern = "|".join(re.escape(word) for word in sorted(words) if word)
+    return len(re.findall(pattern, text)) if pattern else 0
+
+
+def glue(ordered_edges):
+    """The items of each gene's glued list."""
+    sides = defaultdict(lambda: ([], []))
+    for source, target in ordered_edges:
+        sides[target][0].append(source)
+        sides[source][1].append(target)
+    texts = {gene: ",".join(", ".join(side).replace("NA,", "") or "NA" for side in both) for gene, both in sides.items()}
+    return {gene: set(text.split(", ")) for gene, text in texts.items()}
+
+
 def grow_known_set(pools, neighbours, known):
     members = {gene: (0, None) for gene in known}
     for number in count(1):
-        shared = {other for gene in members for other in neighbours.get(gene, ())}
+        current = counts({gene for genes in pools.values() for gene in genes}, neighbours, members)
         entering = {}
         for locus, genes in sorted(pools.items()):
-            around = {gene: neighbours.get(gene, set()) for gene in genes}
-            counts = {gene: (len(others & members.keys()), len(others & shared)) for gene, others in around.items()}
-            best = [gene for gene in counts if counts[gene] == max(counts.values())]
-            if len(best) == 1 and best[0] is not None and best[0] not in members:
-                entering.setdefault(best[0], (number, locus))
+            winner, *rivals = best(genes, current)
+            if not rivals and winner is not None and winner not in members:
+                entering.setdefault(winner, (number, locus))
         if not entering:
             return members
         members |= entering

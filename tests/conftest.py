@@ -1,14 +1,10 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from locusrank.plans.groups import MAX_GROUP_ROWS
 from locusrank.session import build_session
-
-# With these, small tables take the paths meant for large ones: sliced groups, sharded hubs and shuffled joins.
-LARGE_DATA_SETTINGS = {MAX_GROUP_ROWS: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import LARGE_DATA_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,19 +27,8 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def settings(spark):
-    """A context manager that changes session settings and puts them back."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-    return changed
+@pytest.fixture(params=["small", "large"])
+def either_plan(spark, request):
+    """Runs a test with the plans for small data, and again with those for large data."""
+    with settings(spark, LARGE_DATA_SETTINGS if request.param == "large" else {}):
+        yield

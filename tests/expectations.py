@@ -1,36 +1,30 @@
 """What each query must return on a given data folder."""
 
-import inspect
 import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from functools import cached_property
-from importlib import import_module
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from locusrank.catalogue import all_queries
 from locusrank.definitions import is_defined, sql_definition
 from locusrank.rules import CHANNELS
 from locusrank.sources.schemas import LINK_SCORES, SCORERS
 from tests import brute_force
 from tests.support import assert_same_rows, connect
 
-PACKAGES = ("graph", "streaming", "learning", "analysis", "jobs", "audits", "operators")
-QUERIES = {
-    name: query
-    for module in (import_module(f"locusrank.{package}.queries") for package in PACKAGES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 class Expectations:
     """Checks a query's rows against its SQL definition or, if it has none, with the method of its name."""
 
-    def __init__(self, folder) -> None:
+    def __init__(self, spark, folder) -> None:
+        self.spark, self.folder = spark, folder
         self.database = connect(folder)
 
     def check(self, name: str, columns: list[str], rows: list) -> None:
@@ -168,6 +162,33 @@ class Expectations:
         members = brute_force.grow_known_set(dict(pools), self.sets("listed_network"), self.known)
         assert_same_rows(rows, [(gene, *entry) for gene, entry in members.items()])
 
+    def flaw_winner_changes(self, rows):
+        repeats = dict(self.select("gene, count(*)", "finite_scored_genes", "GROUP BY gene"))
+        uncut = defaultdict(set)
+        for a, b in self.select("gene1, gene2", "gene_edges", "WHERE has_evidence"):
+            uncut[a].add(b)
+            uncut[b].add(a)
+        glued = brute_force.glue(self.select("gene1, gene2", "gene_edges", "WHERE confident ORDER BY protein1, protein2, 1, 2"))
+        with_null = {gene: self.neighbours.get(gene, [None]) for gene in repeats}
+        labelled = {gene for (gene,) in self.select("gene", "finite_scored_genes", "WHERE training_score = 1")}
+
+        usual = brute_force.counts(repeats, self.neighbours, self.known)
+        texts = {gene: ", ".join(sorted(self.neighbours.get(gene, ()))) for gene in repeats}
+        flawed = {
+            "no_cutoff": brute_force.counts(repeats, uncut, self.known),
+            "glued_lists": brute_force.counts(repeats, glued, self.known),
+            "substring_matches": {g: (brute_force.occurrences(texts[g], self.known), usual[g][1]) for g in repeats},
+            "null_matches": brute_force.counts(repeats, with_null, labelled),
+            "count_repeats": {gene: (direct, secondary * repeats[gene]) for gene, (direct, secondary) in usual.items()},
+        }
+        expected = []
+        for locus, tier, genes in self.select("loci, tier, list(gene)", "linked_decisions", "WHERE in_pool GROUP BY ALL"):
+            before = brute_force.best(genes, usual)
+            for flaw, counts in flawed.items():
+                after = brute_force.best(genes, counts)
+                expected += [(flaw, locus, gene, "gained" if gene in after else "lost", tier) for gene in before ^ after]
+        assert_same_rows(rows, expected)
+
     def winner_connectivity_test(self, rows):
         named = "WHERE loci IS NOT NULL AND gene IS NOT NULL GROUP BY ALL ORDER BY ALL"
         places = self.select("loci, gene, bool_or(wins)", "linked_decisions", named)
@@ -248,6 +269,20 @@ class Expectations:
             baseline = np.linalg.lstsq(predictors, result.rf_score)[1][0]
             assert ((result.predicted_score - result.rf_score) ** 2).sum() <= 1.03**2 * baseline
 
+    def imputed_winner_changes(self, rows):
+        stand_ins = QUERIES["impute_missing_scores"](self.spark, str(self.folder)).where("imputed")
+        self.database.register("stand_ins", stand_ins.select("gene", "predicted_score").toArrow())
+        filled = self.database.sql(
+            f"""WITH candidates AS (SELECT loci, gene, coalesce(rf_score, predicted_score) AS rf_score
+                                    FROM ({sql_definition("distinct_candidates")}) LEFT JOIN stand_ins USING (gene)),
+                     counts AS ({sql_definition("listed_counts")})
+                SELECT loci, gene, tier FROM ({sql_definition("winning_places")})"""
+        ).fetchall()
+        before = {(locus, gene): tier for locus, gene, tier in self.select("loci, gene, tier", "locus_winners")}
+        after = {(locus, gene): tier for locus, gene, tier in filled}
+        gained = [(*place, "gained", after[place]) for place in after.keys() - before.keys()]
+        assert_same_rows(rows, gained + [(*place, "lost", before[place]) for place in before.keys() - after.keys()])
+
     def predict_link_support(self, rows):
         ignored = " + ".join(f"coalesce(max({name}), 0)" for name in LINK_SCORES[:-1] if name not in CHANNELS)
         pairs = self.database.sql(

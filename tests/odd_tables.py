@@ -77,6 +77,7 @@ def _scored(rng) -> list:
             "source": rng.choice(["alpha", "alpha", "alpha", "Alpha", "", None, "a/b, c=%"]),
             "mintrait": rng.choice(["SBP", "SBP", "sbp", "PP ", None]),
             "min_pvalue": rng.choice([0.0, 1e-300, 2e-8, None, NAN]),
+            "cp_leadsnp": rng.choice([f"{rng.choice('1X')}:{rng.randrange(120) * 250_000}"] * 5 + ["1:", "7", None]),
             "cps": rng.choice(['1:5, 1:"9"', " NA", None]),
         }
 

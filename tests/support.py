@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -8,8 +9,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from locusrank.plans.groups import MAX_GROUP_ROWS
 from locusrank.sources import schemas
 
+# With these, small tables take the paths meant for large ones: sliced groups, sharded hubs and shuffled joins.
+LARGE_DATA_SETTINGS = {
+    MAX_GROUP_ROWS: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 SCHEMAS = {
     "gene_list": schemas.GENE_LIST,
     "protein_aliases": schemas.ALIASES,
@@ -32,6 +41,22 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(schema, rows) -> pa.Table:
     """Rows are dicts, or tuples for the leading columns. Columns that a row leaves out are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
@@ -57,6 +82,25 @@ def write_folder(folder: Path, **tables) -> Path:
     return folder
 
 
+def write_text(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def read_text(folder: Path) -> list[str]:
+    """The header and the other lines of an output's part files, in the order of their names."""
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("part-*"))]
+    assert len({lines[0] for lines in parts}) == 1
+    return [parts[0][0], *(line for lines in parts for line in lines[1:])]
+
+
+def final_plan(rows) -> str:
+    """The physical plan after adaptive execution has had its say."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(folder: Path):
     """An in-process DuckDB connection with a view of each table of a data folder."""
     database = duckdb.connect()
