@@ -14,7 +14,7 @@ _LEVELS = ("trait_source", "trait", "source", "all")
 
 def summarise_traits(reported: DataFrame, known: DataFrame) -> DataFrame:
     """The reported winners by trait and study, by each of the two alone, and all together."""
-    return (
+    summary = (
         flag_members(reported, known, "known")
         .cube("mintrait", "source")
         .agg(
@@ -26,8 +26,8 @@ def summarise_traits(reported: DataFrame, known: DataFrame) -> DataFrame:
             F.avg("rf_score").alias("mean_score"),
             F.min("min_pvalue").alias("best_pvalue"),
         )
-        .transform(lambda summary: summary.select("level", *(name for name in summary.columns if name != "level")))
     )
+    return summary.select("level", *summary.drop("level").columns)
 
 
 def shortlist_novel_genes(reported: DataFrame, known: DataFrame, size: int = 20) -> DataFrame:
@@ -38,8 +38,8 @@ def shortlist_novel_genes(reported: DataFrame, known: DataFrame, size: int = 20)
     )
     # Spark applies a limit on the rank in each task before the shuffle, so a large trait is not gathered.
     order = Window.partitionBy("mintrait").orderBy(*map(F.desc, ("best_score", *COUNTS)))
-    ranked = genes.select("mintrait", "gene", F.rank().over(order).alias("trait_rank"), "best_score", "loci_won", *COUNTS)
-    return ranked.where(F.col("trait_rank") <= size)
+    shortlist = genes.withColumn("trait_rank", F.rank().over(order)).where(F.col("trait_rank") <= size)
+    return shortlist.select("mintrait", "gene", "trait_rank", "best_score", "loci_won", *COUNTS)
 
 
 def recover_known_genes(candidates: DataFrame, decisions: DataFrame, known: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def replay_winners(scored: DataFrame, revisions: DataFrame, counts: DataFrame, r
     """The month in which each place was ``gained`` or ``lost`` as a winner through score revisions.
 
     A locus is decided before the first revision and again for each month that revises it, all in one selection.
-    A winner counts +1 in its own month and -1 in the locus's next, and what does not cancel out is a change.
+    Each winner is entered under its own month and under the locus's next, where it meets that month's winners.
     """
     monthly = materialize(_monthly_scores(revisions))
     months = F.array_prepend(F.sort_array(F.collect_set("since")), _BEFORE)
@@ -35,17 +35,13 @@ def replay_winners(scored: DataFrame, revisions: DataFrame, counts: DataFrame, r
     contenders = find_contenders(materialize(candidates.drop("since", "until")), rules, by=["month"])
     won = winners(decide(with_counts(contenders, counts.select("gene", *COUNTS)), ["month"]))
 
-    marks = won.select(*PLACE, F.posexplode(F.array("month", "next_month")).alias("is_next", "month"))
+    entries = won.select(*PLACE, F.posexplode(F.array("month", "next_month")).alias("months_back", "month"))
     return (
-        marks.where(F.col("month") > _BEFORE)
-        .groupBy("month", *PLACE)
-        .agg(F.min("is_next").alias("only_before"), F.max("is_next").alias("also_before"))
-        .where(F.col("only_before") == F.col("also_before"))
-        .select(
-            F.date_from_unix_date("month").alias("month_start"),
-            *PLACE,
-            F.when(F.col("only_before") == 1, "lost").otherwise("gained").alias("change"),
-        )
+        entries.where(F.col("month") > _BEFORE)
+        .groupBy(F.date_from_unix_date("month").alias("month_start"), *PLACE)
+        .agg((F.min("months_back") == 0).alias("wins"), (F.max("months_back") == 1).alias("won_before"))
+        .where(F.col("wins") != F.col("won_before"))
+        .select("month_start", *PLACE, F.when(F.col("wins"), "gained").otherwise("lost").alias("change"))
     )
 
 
@@ -68,7 +64,8 @@ def grow_known_set(contenders: DataFrame, network: DataFrame, known: DataFrame)
         if not added:
             return union_all(members)
         members.append(entering)
-        counted = with_counts(contested, count_marked(pairs, neighbour_marks(network, union_all(members).select("gene"))))
+        marks = neighbour_marks(network, union_all(members).select("gene"))
+        counted = with_counts(contested, count_marked(pairs, marks))
 
 
 def _sole_winners(pools: DataFrame) -> DataFrame:
@@ -87,7 +84,8 @@ def _monthly_scores(revisions: DataFrame) -> DataFrame:
         .groupBy(*PLACE, month.alias("since"))
         .agg(finite(latest_revision("rf_score")["rf_score"]).alias("rf_score"))
     )
-    return latest.withColumn("until", F.lead("since", default=_FOREVER).over(Window.partitionBy(*PLACE).orderBy("since")))
+    months_of_place = Window.partitionBy(*PLACE).orderBy("since")
+    return latest.withColumn("until", F.lead("since", default=_FOREVER).over(months_of_place))
 
 
 def _candidate_spans(scored: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusrank.operators.selection import PLACE
-from locusrank.plans.joins import lookup, union_all, with_group_aggregates
+from locusrank.plans.joins import attach, lookup, union_all, with_group_aggregates
 
 
 def mark_places(scored: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -52,13 +52,14 @@ def merge_nearby_loci(scored: DataFrame, distance: int = 500_000) -> DataFrame:
     )
     leads = leads.distinct().withColumn("stretch", F.floor(F.col("position") / distance))
 
-    stretches = leads.groupBy("chromosome", "stretch").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    extent = F.min("position").alias("first"), F.max("position").alias("last")
+    stretches = leads.groupBy("chromosome", "stretch").agg(*extent)
     along = Window.partitionBy("chromosome").orderBy("stretch")
     joins_previous = F.col("first") - F.lag("last").over(along) <= distance
     starts = stretches.withColumn("opens_at", F.when(joins_previous, None).otherwise(F.col("first")))
     regions = starts.select("chromosome", "stretch", F.max("opens_at").over(along).alias("region_start"))
 
-    placed = lookup(leads, regions, ["chromosome", "stretch"]).drop("stretch")
+    placed = attach(leads, regions, ["chromosome", "stretch"]).drop("stretch")
     return with_group_aggregates(
         placed, ["chromosome", "region_start"], region_end=F.max("position"), region_loci=F.count_distinct("loci")
     )

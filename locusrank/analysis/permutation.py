@@ -5,14 +5,16 @@ carries one bit per draw, in an array of 64-bit words, and a linked pair counts
 places have. Bit 0 stands for the real selection.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.analysis.loci import pair_up
-from locusrank.functions.chance import draw_without_replacement
+from locusrank.functions.chance import rotated, shuffled
 from locusrank.operators.places import at_common_loci
 from locusrank.plans.groups import running
-from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.joins import attach, lookup, union_all
 from locusrank.plans.scratch import materialize
 
 _BITS = 64
@@ -59,15 +61,18 @@ def _pick_places(places: DataFrame, draws: int, seed: int) -> DataFrame:
     """The places with their ``chance`` in a draw, and the bits of the draws that pick them as ``picks``."""
     loci = places.groupBy("loci").agg(F.count("*").alias("size"), F.count_if("wins").alias("turns"))
     # The winners take the first positions of their locus. A draw moves each of them to another position.
-    numbered = materialize(lookup(running(places, ["loci"], [F.desc("wins"), "gene"], position=F.lit(1)), loci, "loci"))
-    position, key = F.col("position"), F.xxhash64(F.lit(seed), "loci", "draw")
-    moved = draw_without_replacement(position - 1, F.col("turns"), F.col("size"), key) + 1
-    picks = (
-        numbered.where("wins")
-        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-        .groupBy("loci", F.when(F.col("draw") > 0, moved).otherwise(position).alias("position"))
-        .agg(_pack(draws))
-    )
+    numbered = materialize(attach(running(places, ["loci"], [F.desc("wins"), "gene"], position=F.lit(1)), loci, "loci"))
+    drawn = numbered.where("wins").withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
+    drawn = drawn.withColumn("key", F.xxhash64(F.lit(seed), "loci", "draw"))
+
+    def moved(winners: DataFrame, permutation: Callable[..., Column]) -> DataFrame:
+        position = F.col("position")
+        at_random = permutation(position - 1, F.col("size"), F.col("key")) + 1
+        return winners.withColumn("position", F.when(F.col("draw") > 0, at_random).otherwise(position))
+
+    needs_shuffle = (F.col("turns") > 1) & (F.col("turns") < F.col("size") - 1)
+    moves = moved(drawn.where(needs_shuffle), shuffled).union(moved(drawn.where(~needs_shuffle), rotated))
+    picks = moves.groupBy("loci", "position").agg(_pack(draws))
     picked = lookup(numbered, picks, ["loci", "position"], "left")
     return picked.select("loci", "gene", (F.col("turns") / F.col("size")).alias("chance"), "picks")
 

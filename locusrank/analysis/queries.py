@@ -19,13 +19,13 @@ from locusrank.workspace import Workspace
 def cutoff_sweep_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The winners at five confidence cut-offs, to see which of them depend on weak links."""
     data = Workspace(spark, folder)
-    return sensitivity.sweep_cutoffs(data.contenders(), data.links, data.mapping, data.known)
+    return sensitivity.sweep_cutoffs(data.contenders(), data.species_links, data.mapping, data.known)
 
 
 def channel_ablation_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The winners that come or go when one of the three kinds of evidence is left out."""
     data = Workspace(spark, folder)
-    return sensitivity.ablate_channels(data.contenders(), data.links, data.mapping, data.known)
+    return sensitivity.ablate_channels(data.contenders(), data.species_links, data.mapping, data.known)
 
 
 def sd_multiplier_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,14 +37,14 @@ def sd_multiplier_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def as_written_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The winners that differ between the intended rules and the flawed ones of older results."""
     data = Workspace(spark, folder)
-    as_written = count_in_text(data.scored, glued_lists(data.links, data.mapping))
+    as_written = count_in_text(data.scored, glued_lists(data.species_links, data.mapping))
     return sensitivity.compare_counts(data.contenders(), {"intended": data.counts, "as_written": as_written})
 
 
 def flaw_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The winners that each flaw of older results changes by itself, to tell which flaws mattered."""
     data = Workspace(spark, folder)
-    return sensitivity.isolate_flaws(data.contenders(), data.scored, data.links, materialize(data.mapping))
+    return sensitivity.isolate_flaws(data.contenders(), data.scored, data.species_links, materialize(data.mapping))
 
 
 def winner_stability(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,8 @@ def scorer_known_gene_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well each score and each count tells known genes from the others."""
     data = Workspace(spark, folder)
     genes = with_counts(scorers.best_scores(data.scored), data.listed_counts)
-    return scorers.area_under_roc(genes, "known", [*SCORERS, *COUNTS]).toDF("scorer", "known_genes", "other_genes", "auc")
+    areas = scorers.area_under_roc(genes, "known", [*SCORERS, *COUNTS])
+    return areas.toDF("scorer", "known_genes", "other_genes", "auc")
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def winner_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """The known genes that each winner interacts with, and the evidence for each interaction."""
     data = Workspace(spark, folder)
     highest = {channel: F.max(channel) for channel in CHANNELS}
-    evidence = materialize(gene_pairs(data.links.where(qualifies()), data.mapping, **highest))
+    evidence = materialize(gene_pairs(data.species_links.where(qualifies()), data.mapping, **highest))
     decisions = select_genes(data.candidates(), count_neighbours(evidence, data.known))
     return findings.cite_evidence(decisions, data.scored, evidence, data.known)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from locusrank.functions.values import finite
 from locusrank.operators.proximity import is_known
 from locusrank.plans.groups import running
-from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.joins import attach, union_all
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import SCORERS
@@ -39,9 +39,9 @@ def correlate_scorers(candidates: DataFrame) -> DataFrame:
     mean_rank = F.col("upto") - (F.col("count") - 1) / 2
     for index, axis in enumerate("xy"):
         of_axis = ranks.where(F.col("axis") == index).select("pair", "value", mean_rank)
-        points = lookup(points, of_axis.toDF("pair", axis, f"{axis}_rank"), ["pair", axis])
+        points = attach(points, of_axis.toDF("pair", axis, f"{axis}_rank"), ["pair", axis])
 
-    every_pair = candidates.sparkSession.range(0, len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
+    every_pair = candidates.sparkSession.tvf.explode(F.lit(list(range(len(pairs))))).toDF("pair")
     names = [F.get(F.lit(list(side)), "pair") for side in zip(*pairs)]
     return (
         union_all([points, every_pair])

@@ -18,7 +18,7 @@ from locusrank.analysis.variants import (
 from locusrank.operators.network import build_network, to_lists
 from locusrank.operators.places import at_common_loci
 from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, count_neighbours, known_genes, with_counts
-from locusrank.operators.selection import PLACE, decide, find_contenders, winners, with_best_tier
+from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
 from locusrank.operators.text_lists import count_in_text, glued_lists
 from locusrank.plans.joins import flag_members, lookup, union_all
 from locusrank.plans.parallel import concurrently
@@ -61,7 +61,10 @@ def ablate_channels(
     contenders: DataFrame, links: DataFrame, mapping: DataFrame, known: DataFrame, rules: Rules = INTENDED
 ) -> DataFrame:
     """The places that are ``gained`` or ``lost`` as winners when one evidence channel is ``left_out``."""
-    reduced = {name: replace(rules, channels=tuple(it for it in rules.channels if it != name)) for name in rules.channels}
+    reduced = {
+        left_out: replace(rules, channels=tuple(name for name in rules.channels if name != left_out))
+        for left_out in rules.channels
+    }
     won = winners_per_network(contenders, links, mapping, known, {**reduced, BASELINE: rules})
     return changes_from_baseline(won, list(reduced)).withColumnRenamed("variant", "left_out")
 
@@ -103,7 +106,8 @@ def compare_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -> Da
     won = winners_per_counts(contenders, counts)
     side_by_side = [f"{kind}_{name}" for name in counts for kind in ("direct", "secondary")]
     places = won.groupBy(*PLACE, "tier", *side_by_side).agg(F.collect_set("variant").alias("won_in"))
-    return places.where(F.size("won_in") == 1).select(*PLACE, F.get("won_in", 0).alias("wins_under"), "tier", *side_by_side)
+    disputed = places.where(F.size("won_in") == 1)
+    return disputed.select(*PLACE, F.get("won_in", 0).alias("wins_under"), "tier", *side_by_side)
 
 
 def isolate_flaws(contenders: DataFrame, scored: DataFrame, links: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -133,10 +137,11 @@ def leave_locus_out(contenders: DataFrame, scored: DataFrame, network: DataFrame
         "blind": (F.col(DIRECT) - F.col("direct_lost"), F.col(SECONDARY) - F.col("secondary_lost")),
     }
     blind = F.col("variant") == "blind"
+    blind_counts = [F.max(F.when(blind, F.col(name))).alias(name) for name in COUNTS]
     places = (
         winners_per_variant(with_counts(contenders, losses, by=["loci"]), runs)
         .groupBy(*PLACE, "tier")
-        .agg(*(F.max(F.when(blind, F.col(name))).alias(name) for name in COUNTS), F.bool_or(~blind).alias("wins_normally"))
+        .agg(*blind_counts, F.bool_or(~blind).alias("wins_normally"))
         .where(F.col(DIRECT).isNotNull())
     )
     return flag_members(places, known, "known").select(*PLACE, "tier", *COUNTS, "known", "wins_normally")
@@ -151,7 +156,7 @@ def compare_scorers(candidates: DataFrame, counts: DataFrame, rules: Rules = INT
 
 
 def fill_scores(candidates: DataFrame, counts: DataFrame, stand_ins: DataFrame, rules: Rules = INTENDED) -> DataFrame:
-    """The places ``gained`` or ``lost`` as winners once unscored candidates take their gene's score in ``stand_ins``."""
+    """The places ``gained`` or ``lost`` once unscored candidates take their gene's score in ``stand_ins``."""
     both = lookup(candidates.select(*PLACE, "rf_score"), stand_ins.toDF("gene", "stand_in"), "gene", "left")
     both = both.withColumns({BASELINE: F.col("rf_score"), "filled": F.coalesce("rf_score", "stand_in")})
     won = winners_per_score(both.unpivot(list(PLACE), [BASELINE, "filled"], "variant", "score"), counts, rules)

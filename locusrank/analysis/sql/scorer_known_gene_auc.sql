@@ -10,5 +10,6 @@ scorers AS (
     SELECT unnest(['rf_score', 'gprior_score', 'toppgene_score', 'mantis_probability', 'direct_ppi_count',
                    'secondary_ppi_count']) AS scorer)
 SELECT scorer, count(*) FILTER (known) AS known_genes, count(*) FILTER (NOT known) AS other_genes,
-       (sum(mean_rank) FILTER (known) - known_genes * (known_genes + 1) / 2) / nullif(known_genes * other_genes, 0) AS auc
+       (sum(mean_rank) FILTER (known) - known_genes * (known_genes + 1) / 2)
+           / nullif(known_genes * other_genes, 0) AS auc
 FROM scorers LEFT JOIN ranked USING (scorer) GROUP BY scorer

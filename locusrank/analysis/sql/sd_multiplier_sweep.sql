@@ -8,6 +8,7 @@ runs AS (
 per_locus AS (
     SELECT k, loci, tier, count(*) AS won, list_sort(list(DISTINCT gene)) AS genes FROM runs WHERE wins GROUP BY ALL)
 SELECT run.k / 2 AS sd_multiplier, run.tier, count(*) AS locus_count, CAST(sum(run.won) AS BIGINT) AS winner_rows,
-       count(*) FILTER (run.won > 1) AS tied_loci, count(*) FILTER (run.genes IS DISTINCT FROM usual.genes) AS changed_loci
+       count(*) FILTER (run.won > 1) AS tied_loci,
+       count(*) FILTER (run.genes IS DISTINCT FROM usual.genes) AS changed_loci
 FROM per_locus run JOIN per_locus usual ON usual.k = 2 AND run.loci IS NOT DISTINCT FROM usual.loci
 GROUP BY ALL

@@ -30,7 +30,8 @@ def winners_per_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -
     """The winners under each ``variant``'s table of counts. Every row also carries the counts of all variants."""
     columns = {name: (f"direct_{name}", f"secondary_{name}") for name in counts}
     named = [table.select("gene", *COUNTS).toDF("gene", *columns[name]) for name, table in counts.items()]
-    side_by_side = union_all(named).groupBy("gene").agg(*(F.max(it).alias(it) for pair in columns.values() for it in pair))
+    filled = [F.max(column).alias(column) for pair in columns.values() for column in pair]
+    side_by_side = union_all(named).groupBy("gene").agg(*filled)
     runs = {name: (F.col(direct), F.col(secondary)) for name, (direct, secondary) in columns.items()}
     return winners_per_variant(with_counts(contenders, side_by_side), runs)
 
@@ -49,8 +50,7 @@ def winners_per_network(
     The networks are held as one, with a bit per variant on each pair, so more variants shuffle no more links.
     """
     admitted = sum(qualifies(rules).cast("long") * (1 << bit) for bit, rules in enumerate(variants.values()))
-    any_rules = next(iter(variants.values()))
-    network = materialize(gene_pairs(links.where(admitted != 0), mapping, any_rules, linked_in=F.bit_or(admitted)))
+    network = materialize(gene_pairs(links.where(admitted != 0), mapping, linked_in=F.bit_or(admitted)))
     themselves = known.select(F.col("gene").alias("neighbour"), F.lit(-1).cast("long").alias("known_in"))
     their_neighbours = lookup(network, known, "gene", "semi").select("neighbour", F.col("linked_in").alias("shared_in"))
     marks = (

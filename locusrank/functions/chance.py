@@ -1,9 +1,12 @@
 """Probabilities and repeatable random draws."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SWAP_STEPS = 40
+# Each step halves the chance that two positions still move in step with each other.
+_SWAP_STEPS = 20
 
 
 def hypergeometric_tail(hits: Column, draws: Column, marked: Column, population: Column) -> Column:
@@ -13,7 +16,7 @@ def hypergeometric_tail(hits: Column, draws: Column, marked: Column, population:
     outcome. That keeps full precision in a population of billions, where differences of log-factorials would
     not. Outcomes beyond ``reach`` weigh less than a double can hold.
     """
-    n, k = draws.cast("double"), marked.cast("double")
+    n, k, population = (count.cast("double") for count in (draws, marked, population))
     spare = population - k - n
     mode = F.floor((n + 1) * (k + 1) / (population + 2))
     reach = F.ceil(40 * F.sqrt(mode + 1) + 800)
@@ -21,7 +24,7 @@ def hypergeometric_tail(hits: Column, draws: Column, marked: Column, population:
     def sums(weight: Column, total: Column, tail: Column) -> Column:
         return F.struct(weight.alias("weight"), total.alias("total"), tail.alias("tail"))
 
-    def walk(last: Column, direction: int, ratio) -> Column:
+    def walk(last: Column, direction: int, ratio: Callable[[Column], Column]) -> Column:
         def step(so_far: Column, j: Column) -> Column:
             weight = so_far["weight"] * ratio(j)
             in_tail = F.when(j + direction >= hits, weight).otherwise(0.0)
@@ -34,18 +37,20 @@ def hypergeometric_tail(hits: Column, draws: Column, marked: Column, population:
     return (up["tail"] + (mode >= hits).cast("double") + down["tail"]) / (up["total"] + 1 + down["total"])
 
 
-def draw_without_replacement(turn: Column, turns: Column, size: Column, key: Column) -> Column:
-    """The position, below ``size``, that a draw of ``turns`` positions takes on its ``turn``, counted from 0.
+def rotated(position: Column, size: Column, key: Column) -> Column:
+    """Where a random rotation of the positions below ``size`` takes one of them. Enough to draw a single one."""
+    return F.pmod(F.pmod(key, size) + position, size)
+
+
+def shuffled(position: Column, size: Column, key: Column) -> Column:
+    """Where a pseudo-random permutation of the positions below ``size``, chosen by ``key``, takes one of them.
 
-    ``key`` picks a pseudo-random permutation of the positions, and each turn looks up its own entry with no
-    knowledge of the others: a random rotation, followed for more than one turn by the swap-or-not shuffle of
-    Hoang, Morris and Rogaway (2012).
+    Each position is followed by itself, so several can be drawn without replacement, and without a sort. This is
+    the swap-or-not shuffle of Hoang, Morris and Rogaway (2012).
     """
 
-    def swap_or_not(position: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - position, size)
-        return F.when(F.xxhash64(key, step, F.greatest(position, partner)) < 0, partner).otherwise(position)
+    def swap_or_not(at: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - at, size)
+        return F.when(F.xxhash64(key, step, F.greatest(at, partner)) < 0, partner).otherwise(at)
 
-    rotated = F.pmod(F.pmod(key, size) + turn, size)
-    shuffled = F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_STEPS)), rotated, swap_or_not)
-    return F.when((turns > 1) & (turns < size - 1), shuffled).otherwise(rotated)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_STEPS)), rotated(position, size, key), swap_or_not)

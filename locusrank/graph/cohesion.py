@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from locusrank.functions.values import or_zero
 from locusrank.graph.messages import Graph
 from locusrank.operators.network import degrees
-from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.groups import max_group_rows
+from locusrank.plans.joins import attach, lookup, union_all
 from locusrank.plans.scratch import materialize, materialize_counted, release
 
+_FEW = 0.02
+
 
 def count_triangles(network: DataFrame) -> DataFrame:
     """Each gene's ``degree``, its number of ``triangles``, and their share of all that could be: its ``clustering``.
@@ -18,8 +21,8 @@ def count_triangles(network: DataFrame) -> DataFrame:
     """
     nodes = materialize(degrees(network).withColumn("id", F.monotonically_increasing_id()))
     ranks = nodes.select("gene", F.struct("degree", "id"))
-    pairs = lookup(network.where(F.col("gene") < F.col("neighbour")), ranks.toDF("gene", "a"), "gene")
-    pairs = lookup(pairs, ranks.toDF("neighbour", "b"), "neighbour")
+    pairs = attach(network.where(F.col("gene") < F.col("neighbour")), ranks.toDF("gene", "a"), "gene")
+    pairs = attach(pairs, ranks.toDF("neighbour", "b"), "neighbour")
     upward = pairs.groupBy(F.least("a", "b")["id"].alias("low"))
     upward = materialize(upward.agg(F.collect_list(F.greatest("a", "b")["id"]).alias("above_low")))
 
@@ -46,21 +49,34 @@ def find_core_numbers(network: DataFrame) -> DataFrame:
     hub's task sees its few distinct values and not its neighbours.
     """
     with Graph(network) as graph:
-        state, moving = graph.nodes.select("id", F.col("degree").alias("core")), True
-        while moving:
+        state = graph.nodes.select("id", F.col("degree").alias("core"), F.lit(True).alias("lowered"))
+        lowered = graph.node_count
+        # Finding the genes that can still move takes extra stages, which pay off only if they spare many edges.
+        is_large = graph.node_count > max_group_rows(network.sparkSession)
+        while lowered:
+            step = _lower_near_changes if is_large and lowered < _FEW * graph.node_count else _lower_everywhere
             earlier = state
-            state, moving = materialize_counted(_lower_cores(graph, earlier.select("id", "core")), F.col("lowered"))
+            state, lowered = materialize_counted(step(graph, earlier), F.col("lowered"))
             release(earlier)
     return graph.nodes.join(state, "id").select("gene", "degree", F.col("core").cast("int").alias("core_number"))
 
 
-def _lower_cores(graph: Graph, state: DataFrame) -> DataFrame:
-    heard = union_all([graph.send(state), state.withColumn("own", F.lit(True))])
-    tallies = heard.groupBy("id", "core").agg(F.count_if(F.col("own").isNull()).alias("votes"), F.max("own").alias("own"))
-    reaching = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("core")))
+def _lower_everywhere(graph: Graph, state: DataFrame) -> DataFrame:
+    return _lower(state, graph.send(state.select("id", "core")))
+
+
+def _lower_near_changes(graph: Graph, state: DataFrame) -> DataFrame:
+    """Only the neighbours of genes that have just dropped ask for their own neighbours' values."""
+    affected = graph.send(state.where("lowered").select("id")).distinct()
+    answers = attach(graph.send(affected.withColumn("asker", F.col("id"))), state, "id")
+    updated = _lower(state.join(affected, "id", "semi"), answers.select(F.col("asker").alias("id"), "core"))
+    return updated.unionByName(state.join(affected, "id", "anti").withColumn("lowered", F.lit(False)))
+
+
+def _lower(own: DataFrame, of_neighbours: DataFrame) -> DataFrame:
+    values = union_all([of_neighbours.withColumn("votes", F.lit(1)), own.select("id", F.col("core").alias("before"))])
+    tallies = values.groupBy("id", "core").agg(F.sum("votes").alias("votes"), F.max("before").alias("before"))
+    reaching = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc_nulls_first("core")))
     supported = F.max(F.least("core", "reaching"))
-    return (
-        tallies.withColumn("reaching", reaching)
-        .groupBy("id")
-        .agg(supported.alias("core"), (supported < F.max(F.when(F.col("own"), F.col("core")))).alias("lowered"))
-    )
+    genes = tallies.withColumn("reaching", reaching).groupBy("id")
+    return genes.agg(supported.alias("core"), (supported < F.max("before")).alias("lowered"))

@@ -5,62 +5,58 @@ from pyspark.sql import functions as F
 
 from locusrank.operators.network import degrees
 from locusrank.plans.groups import max_group_rows
-from locusrank.plans.joins import flag_members, lookup
+from locusrank.plans.joins import attach, flag_members
 from locusrank.plans.scratch import materialize_measured
 
 _MOST_EDGES_PER_TASK = 5_000_000
 
 
 class Graph:
-    """A stored, symmetric network with numbers in place of symbols. Use it in a ``with`` block.
+    """A stored, symmetric network with numbers in place of symbols. Call :meth:`send` inside a ``with`` block.
 
-    The edges are partitioned by sender once and cached, so a step shuffles only the genes' values and the partly
-    summed messages. A hub's edges are spread over as many shards as its degree needs, and only hubs' values are
-    copied to more than one.
+    There the edges are partitioned by sender once and cached, so a step shuffles only the genes' values and the
+    partly summed messages. A hub's edges are spread over as many shards as its degree needs, and only the hubs'
+    values are copied to more than one.
 
     Attributes:
         nodes: ``id``, ``gene``, ``degree`` and, if known genes are given, ``known``. Ids sort as the symbols do.
+        edges: Every edge in both directions, from ``id`` to ``to``.
     """
 
     def __init__(self, network: DataFrame, known: DataFrame | None = None) -> None:
-        spark = network.sparkSession
         nodes = degrees(network) if known is None else flag_members(degrees(network), known, "known")
+        limit = max_group_rows(network.sparkSession)
         self.nodes, sizes = materialize_measured(
             nodes.orderBy("gene").withColumn("id", F.monotonically_increasing_id()),
+            nodes=F.count("*"),
             edges=F.coalesce(F.sum("degree"), F.lit(0)),
-            top_degree=F.coalesce(F.max("degree"), F.lit(0)),
+            hubs=F.count_if(F.col("degree") > limit),
         )
+        self.node_count: int = sizes["nodes"]
         self.edge_count: int = sizes["edges"]
 
-        limit = max_group_rows(spark)
         shards = F.ceil(F.col("degree") / limit).alias("shards")
-        self._hubs = self.nodes.where(F.col("degree") > limit).select("id", shards) if sizes["top_degree"] > limit else None
+        edges = attach(network.select("gene", "neighbour"), self.nodes.select("gene", "id", shards), "gene")
+        edges = attach(edges, self.nodes.select("gene", "id").toDF("neighbour", "to"), "neighbour")
+        self.edges = edges.select("id", "to")
 
-        edges = lookup(network.select("gene", "neighbour"), self.nodes.select("gene", "id", shards), "gene")
-        edges = lookup(edges, self.nodes.select("gene", "id").toDF("neighbour", "to"), "neighbour")
-        edges = edges.select("id", F.pmod(F.xxhash64("to"), "shards").alias("shard"), "to")
-        cores = spark.sparkContext.defaultParallelism
+        self._hubs = self.nodes.where(F.col("degree") > limit).select("id", shards)
+        self._keys = ["id", "shard"] if sizes["hubs"] else ["id"]
+        cores = network.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(2 * self.edge_count // limit, cores), self.edge_count // _MOST_EDGES_PER_TASK + 1)
-        self._edges = edges.repartition(tasks, "id", "shard").sortWithinPartitions("id", "shard")
+        sharded = edges.withColumn("shard", F.pmod(F.xxhash64("to"), "shards")).select(*self._keys, "to")
+        self._by_sender = sharded.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> "Graph":
-        self._edges.persist()
+        self._by_sender.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self._edges.unpersist()
-
-    @property
-    def edges(self) -> DataFrame:
-        """Every edge in both directions, from ``id`` to ``to``."""
-        return self._edges.drop("shard")
+        self._by_sender.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Give each row of ``values`` to all neighbours of its ``id``. In the result ``id`` is the receiver."""
-        if self._hubs is None:
-            # Every shard is 0, but a constant would be folded out of the join and its partitioning lost.
-            sharded = values.withColumn("shard", F.pmod("id", F.lit(1)))
-        else:
+        if "shard" in self._keys:
             every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
-            sharded = values.join(self._hubs, "id", "left").withColumn("shard", every_shard).drop("shards")
-        return self._edges.join(sharded, ["id", "shard"]).drop("id", "shard").withColumnRenamed("to", "id")
+            values = values.join(self._hubs, "id", "left").withColumn("shard", every_shard).drop("shards")
+        return self._by_sender.join(values, self._keys).drop(*self._keys).withColumnRenamed("to", "id")

@@ -9,7 +9,7 @@ from locusrank.functions.chance import hypergeometric_tail
 from locusrank.functions.values import or_zero
 from locusrank.graph.messages import Graph
 from locusrank.operators.network import degrees, without_self_links
-from locusrank.plans.joins import flag_members, lookup, union_all, with_group_aggregates
+from locusrank.plans.joins import attach, flag_members, lookup, with_group_aggregates
 from locusrank.plans.scratch import materialize, materialize_measured, release
 
 # Early levels ask for denser modules than the last ones. Otherwise a hub's module would swallow its neighbours
@@ -44,7 +44,7 @@ def find_modules(network: DataFrame, sweeps: int = 4, min_gain: float = 0.01, se
         nodes, edges, reached = _merge_modules(placed, edges, graph.edge_count)
         gain, modularity = reached - modularity, reached
         if gain > 0 or warming_up:
-            members = lookup(members, placed.select("id", "module"), "id").select("gene", F.col("module").alias("id"))
+            members = attach(members, placed.select("id", "module"), "id").select("gene", F.col("module").alias("id"))
         if gain < min_gain and not warming_up:
             break
 
@@ -58,8 +58,8 @@ def describe_modules(modules: DataFrame, network: DataFrame, known: DataFrame, w
     ``known_p_value`` is the chance that a random set of genes of the module's size holds as many known ones.
     """
     modules = materialize(modules)
-    pairs = lookup(without_self_links(network), modules, "gene")
-    pairs = lookup(pairs, modules.toDF("neighbour", "other_module"), "neighbour")
+    pairs = attach(without_self_links(network), modules, "gene")
+    pairs = attach(pairs, modules.toDF("neighbour", "other_module"), "neighbour")
     inside = F.col("module") == F.col("other_module")
     links = pairs.groupBy("module").agg(
         F.count_if(inside & (F.col("gene") < F.col("neighbour"))).alias("internal_links"),
@@ -69,20 +69,23 @@ def describe_modules(modules: DataFrame, network: DataFrame, known: DataFrame, w
     genes = flag_members(flag_members(modules, known, "known"), winners.select("gene").distinct(), "winner")
     genes, totals = materialize_measured(genes, genes=F.count("*"), known=F.count_if("known"))
     summary = genes.groupBy("module").agg(
-        F.count("*").alias("module_size"), F.count_if("known").alias("known_genes"), F.count_if("winner").alias("winners")
+        F.count("*").alias("module_size"),
+        F.count_if("known").alias("known_genes"),
+        F.count_if("winner").alias("winners"),
     )
-    p_value = hypergeometric_tail(F.col("known_genes"), F.col("module_size"), F.lit(totals["known"]), F.lit(totals["genes"]))
+    all_known, all_genes = F.lit(totals["known"]), F.lit(totals["genes"])
+    p_value = hypergeometric_tail(F.col("known_genes"), F.col("module_size"), all_known, all_genes)
     summary = summary.join(links, "module", "left").select(
         *summary.columns, or_zero("internal_links"), or_zero("external_links"), p_value.alias("known_p_value")
     )
-    return lookup(genes, summary, "module")
+    return attach(genes, summary, "module")
 
 
 def _move_nodes(placed: DataFrame, edges: DataFrame, penalty: float, sweep: int) -> DataFrame:
     """One sweep: a module is worth its links to the node, less those that their volumes would give by chance."""
     moves = F.pmod(F.xxhash64("tag", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
     movers = placed.where(moves).withColumnRenamed("module", "home")
-    offers = lookup(edges, placed.select(F.col("id").alias("to"), "module"), "to").drop("to")
+    offers = attach(edges, placed.select(F.col("id").alias("to"), "module"), "to").drop("to")
     staying = movers.select("id", F.col("home").alias("module"), F.lit(0).alias("weight"))
     options = offers.unionByName(staying).groupBy("id", "module").agg(F.sum("weight").alias("weight"))
     totals = placed.groupBy("module").agg(
@@ -96,7 +99,7 @@ def _move_nodes(placed: DataFrame, edges: DataFrame, penalty: float, sweep: int)
     # Of two lone nodes that want each other, one has to wait, or they would only trade places.
     waits = F.bool_or(at_home & F.col("lone")) & best["lone"] & (best["module_tag"] < F.col("tag"))
     choice = F.when(waits, F.max("home")).otherwise(best["module"])
-    rated = lookup(lookup(options, movers, "id"), totals, "module")
+    rated = attach(lookup(options, movers, "id"), totals, "module")
     return rated.groupBy("id", "volume", "tag").agg(choice.alias("module")).unionByName(placed.where(~moves))
 
 

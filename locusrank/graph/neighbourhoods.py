@@ -9,7 +9,7 @@ from locusrank.functions.chance import hypergeometric_tail
 from locusrank.functions.values import or_zero
 from locusrank.operators.network import degrees, without_self_links
 from locusrank.plans.groups import running
-from locusrank.plans.joins import flag_members, lookup
+from locusrank.plans.joins import attach, flag_members, lookup
 from locusrank.plans.scratch import materialize, materialize_measured
 
 
@@ -38,7 +38,8 @@ def score_enrichment(network: DataFrame, known: DataFrame) -> DataFrame:
     """
     pairs = flag_members(without_self_links(network), known.toDF("neighbour"), "to_known")
     genes = pairs.groupBy("gene").agg(F.count("*").alias("degree"), F.count_if("to_known").alias("known_neighbours"))
-    genes, totals = materialize_measured(flag_members(genes, known, "known"), genes=F.count("*"), known=F.count_if("known"))
+    genes = flag_members(genes, known, "known")
+    genes, totals = materialize_measured(genes, genes=F.count("*"), known=F.count_if("known"))
 
     degree, hits = F.col("degree"), F.col("known_neighbours")
     others, known_others = F.lit(totals["genes"] - 1), totals["known"] - F.col("known").cast("long")
@@ -47,7 +48,7 @@ def score_enrichment(network: DataFrame, known: DataFrame) -> DataFrame:
     cases = materialize(genes.groupBy(*case).count().withColumn("p_value", p_value))
 
     q_values = _adjust_p_values(cases.groupBy("p_value").agg(F.sum("count").alias("count")), totals["genes"])
-    tested = lookup(genes, lookup(cases, q_values, "p_value"), case)
+    tested = attach(genes, attach(cases, q_values, "p_value"), case)
     expected = degree * (known_others / others)
     return tested.select("gene", "degree", "known_neighbours", expected.alias("expected"), "p_value", "q_value")
 
@@ -61,10 +62,11 @@ def estimate_reach(network: DataFrame, known: DataFrame, precision: int = 11) ->
     selves = degrees(network).select("gene", F.col("gene").alias("neighbour"))
     members = flag_members(network.select("gene", "neighbour").union(selves), known.toDF("neighbour"), "known")
     sketches = members.groupBy("gene").agg(
-        F.hll_sketch_agg("neighbour", precision), F.hll_sketch_agg(F.when(F.col("known"), F.col("neighbour")), precision)
+        F.hll_sketch_agg("neighbour", precision),
+        F.hll_sketch_agg(F.when(F.col("known"), F.col("neighbour")), precision),
     )
     return (
-        lookup(network, sketches.toDF("neighbour", "reach", "known_reach"), "neighbour")
+        attach(network, sketches.toDF("neighbour", "reach", "known_reach"), "neighbour")
         .groupBy("gene")
         .agg(
             F.count("*").alias("degree"),
@@ -77,8 +79,8 @@ def find_similar_pairs(network: DataFrame, similarity: float = 0.5, min_shared:
     """All pairs of genes whose neighbour sets have ``min_shared`` members in common and this Jaccard ``similarity``.
 
     With each set ordered from its rarest member on, two similar sets must meet within their first few members
-    (Xiao, Wang, Lin and Yu 2008). Only those are joined. A hub comes last in every set, so that sharing one never
-    makes a candidate pair, and still no similar pair is missed.
+    (Xiao, Wang, Lin and Yu 2008). Only those are joined. Hubs come last in every set, so a hub's neighbours are
+    not paired up for sharing it, and still no similar pair is missed.
     """
     threshold = Fraction(similarity).limit_denominator(1000)
     sizes = materialize(degrees(network))

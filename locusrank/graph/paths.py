@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.graph.messages import Graph
-from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.joins import attach, lookup, union_all
 from locusrank.plans.scratch import materialize, materialize_counted
 
 
@@ -16,7 +16,7 @@ def nearest_known_genes(network: DataFrame, known: DataFrame) -> DataFrame:
         start = graph.nodes.where("known").select("id", F.col("id").alias("nearest"))
         levels = _breadth_first(graph, start, [], F.min("nearest").alias("nearest"))
     reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    named = lookup(reached, graph.nodes.where("known").select("id", "gene").toDF("nearest", "nearest_known"), "nearest")
+    named = attach(reached, graph.nodes.where("known").select("id", "gene").toDF("nearest", "nearest_known"), "nearest")
     return graph.nodes.join(named, "id", "left").select("gene", "hops", "nearest_known")
 
 
@@ -50,7 +50,8 @@ def estimate_betweenness(network: DataFrame, known: DataFrame, sources: int = 32
     scale = max(known_count / sources, 1.0)
     totals = union_all(shares).groupBy("id").agg((F.sum("share") * scale).alias("betweenness"))
     path_share = F.col("betweenness") / max(known_count * (known_count - 1) / 2, 1.0)
-    return graph.nodes.join(totals, "id").select("gene", "known", "degree", "betweenness", path_share.alias("path_share"))
+    genes = graph.nodes.join(totals, "id").select("gene", "known", "degree", "betweenness")
+    return genes.withColumn("path_share", path_share)
 
 
 def _breadth_first(graph: Graph, start: DataFrame, searches: Sequence[str], combine: Column) -> list[DataFrame]:

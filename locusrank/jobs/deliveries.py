@@ -39,7 +39,10 @@ def select_from_deliveries(
     columns, so only its locus, gene, label and score tell candidates apart here.
     """
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
-    ingestions = [partial(ingest_links, spark, link_files, output, rules), partial(ingest_scores, spark, scored_files, output)]
+    ingestions = [
+        partial(ingest_links, spark, link_files, output, rules),
+        partial(ingest_scores, spark, scored_files, output),
+    ]
     links, scored = map(deliveries.accepted, concurrently(spark, ingestions))
     scored = scored.select(*PLACE, "training_score", "rf_score")
     write_neighbours(links, mapping, output, rules)

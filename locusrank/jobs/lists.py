@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.operators import list_files
-from locusrank.operators.mapping import map_identifiers
+from locusrank.operators.mapping import map_identifiers, within_species
 from locusrank.operators.network import build_network, to_lists
 from locusrank.operators.proximity import count_neighbours, known_genes
 from locusrank.operators.text_lists import build_text_lists, count_in_text
@@ -24,7 +24,7 @@ def build_lists(
 
 def write_neighbours(links: DataFrame, mapping: DataFrame, output: str, rules: Rules = INTENDED) -> DataFrame:
     """The outputs of :func:`build_lists`, from tables that are already at hand."""
-    table = f"{output}/{neighbour_table(rules)}"
+    links, table = within_species(links, rules), f"{output}/{neighbour_table(rules)}"
     if rules.counts_from_text:
         lists = writers.write_table(build_text_lists(links, mapping, rules), table)
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.operators import revisions as revise
-from locusrank.operators.mapping import map_identifiers
+from locusrank.operators.mapping import map_identifiers, within_species
 from locusrank.operators.network import build_network, to_lists
 from locusrank.operators.selection import PLACE
 from locusrank.plans.joins import lookup
@@ -51,7 +51,7 @@ def refresh_lists(
     mapping = materialize(mapping.select("gene", "protein_id"))
     network = VersionedTable(spark, f"{output}/stored_network", ["gene", "neighbour"])
     lists = VersionedTable(spark, f"{output}/stored_lists", ["gene"])
-    network.create(build_network(delivered, mapping, rules).drop("strength"))
+    network.create(build_network(within_species(delivered, rules), mapping, rules).drop("strength"))
     if not lists.exists():
         lists.create(to_lists(network.read()).select("gene", "interactors"))
 

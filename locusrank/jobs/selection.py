@@ -9,9 +9,8 @@ from locusrank.operators import report
 from locusrank.operators.network import from_lists
 from locusrank.operators.proximity import count_neighbours, known_genes
 from locusrank.operators.selection import distinct_candidates, select_genes
-from locusrank.operators.statistics import describe_loci
+from locusrank.operators.statistics import describe_loci, with_locus_statistics
 from locusrank.operators.text_lists import count_in_text
-from locusrank.plans.joins import lookup
 from locusrank.plans.parallel import concurrently
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
@@ -28,14 +27,10 @@ class Selection:
         self._candidates = materialize(distinct_candidates(scored).select(*schemas.SCORED_GENES))
         self.decisions = select_genes(self._candidates, counts, rules)
 
-    @cached_property
-    def statistics(self) -> DataFrame:
-        return describe_loci(self._candidates, self._rules)
-
     @cached_property
     def report(self) -> DataFrame:
         """The winners with their annotations and the statistics of their loci."""
-        return materialize(report.format_report(self.decisions, self.statistics))
+        return materialize(report.format_report(self.decisions, describe_loci(self._candidates, self._rules)))
 
     @cached_property
     def histogram(self) -> DataFrame:
@@ -49,9 +44,8 @@ class Selection:
 
     @cached_property
     def tied_loci(self) -> DataFrame:
-        """The winners that no step could tell apart, with all that a curator needs to choose among them."""
-        tied = lookup(report.tied_winners(self.decisions), self.statistics, "loci")
-        return materialize(tied.select(*report.REPORT_COLUMNS, "tier", "winner_rows"))
+        """The winners that no step could tell apart, with their annotations and locus statistics."""
+        return materialize(with_locus_statistics(report.tied_winners(self.decisions), self._candidates, self._rules))
 
     def write(self, output: str, names: Iterable[str] = OUTPUTS) -> None:
         """Write the named results as CSV, each to the folder of its name under ``output``."""

@@ -9,7 +9,8 @@ split AS (
            parts[1] AS names, parts[2] AS fields
     FROM marked),
 picked AS (
-    SELECT *, [fields[list_position(names, name)] FOR name IN ['loci', 'Gene', 'Training_Score']] || [fields[4]] AS found
+    SELECT *, [fields[list_position(names, name)] FOR name IN ['loci', 'Gene', 'Training_Score']]
+              || [fields[4]] AS found
     FROM split),
 judged AS (
     SELECT *, CASE
@@ -17,8 +18,8 @@ judged AS (
         WHEN text = header THEN 'repeated_header'
         WHEN NOT regexp_full_match(text || mark, '(' || field_pattern || ')*') OR len(fields) <> len(names)
             THEN 'bad_shape'
-        WHEN NOT regexp_full_match(found[1], '-?[0-9]+') OR found[1] IS NOT NULL AND TRY_CAST(found[1] AS BIGINT) IS NULL
-            THEN 'bad_number'
+        WHEN NOT regexp_full_match(found[1], '-?[0-9]+')
+             OR found[1] IS NOT NULL AND TRY_CAST(found[1] AS BIGINT) IS NULL THEN 'bad_number'
         WHEN len([s FOR s IN found[3:4] IF NOT regexp_full_match(s, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                   OR NOT isfinite(TRY_CAST(s AS DOUBLE))]) > 0 THEN 'bad_number'
         ELSE 'ok' END AS status

@@ -25,7 +25,7 @@ def fold_of(*keys: str) -> Column:
 
 def predict_probability(rows: DataFrame, label: str, predictors: Predictors) -> Column:
     """Fit a logistic regression without each ``fold`` of a stored table; the expression applies it to that fold."""
-    margin = _out_of_fold(rows, label, predictors, LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5))
+    margin = _out_of_fold(rows, label, predictors, LogisticRegression(regParam=0.01, tol=1e-4))
     return 1 / (1 + F.exp(-margin))
 
 

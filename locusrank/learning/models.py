@@ -1,6 +1,7 @@
 """The three predictive models: known genes, missing model scores and link support."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def classify_genes(scored: DataFrame, network: DataFrame, rules: Rules = INTENDE
     def predictors(held_out: int) -> list[Column]:
         visible = sum(F.col(f"known_{fold}") for fold in FOLDS if fold != held_out)
         network_terms = [F.log1p("degree"), F.log1p(visible), visible / (F.col("degree") + 1)]
-        return [*_score_terms(SCORERS), *network_terms]
+        return [*_filled_scores(SCORERS), *network_terms]
 
     return genes.select("gene", "known", "fold", predict_probability(genes, "known", predictors).alias("probability"))
 
@@ -41,7 +42,10 @@ def classify_genes(scored: DataFrame, network: DataFrame, rules: Rules = INTENDE
 def impute_scores(scored: DataFrame) -> DataFrame:
     """Each scored gene's held-out ``predicted_score`` from the other methods; ``imputed`` where it has no own."""
     genes = materialize(best_scores(scored).withColumn("fold", fold_of("gene")))
-    predicted = predict_value(genes, "rf_score", lambda _: _score_terms(SCORERS[1:]))
+    others = SCORERS[1:]
+    predictors = [*_filled_scores(others), *(F.col(name).isNull() for name in others)]
+    predictors += [F.coalesce(name, F.lit(0.0)) for name in others]
+    predicted = predict_value(genes, "rf_score", lambda _: predictors)
     return genes.select(
         "gene",
         "rf_score",
@@ -58,7 +62,8 @@ def classify_links(links: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """
     ignored = [name for name in LINK_SCORES if name not in (*rules.channels, "combined_score")]
     pairs = links.groupBy(*unordered_pair()).agg(
-        F.bool_or(qualifies(rules)).alias("supported"), *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ignored)
+        F.bool_or(qualifies(rules)).alias("supported"),
+        *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ignored),
     )
     pairs = materialize(pairs.withColumn("fold", fold_of("protein_a", "protein_b")))
     probability = predict_probability(pairs, "supported", lambda _: [F.col(name) for name in ignored])
@@ -67,14 +72,13 @@ def classify_links(links: DataFrame, rules: Rules = INTENDED) -> DataFrame:
 
 def held_out_auc(predictions: DataFrame, label: str) -> float | None:
     """Log and return the area under the ROC curve of the held-out probabilities; ``None`` without both classes."""
-    result = area_under_roc(predictions, label, ["probability"]).first()
-    logger.info("held-out AUC for %s: %s (%d positive, %d negative)", label, result.auc, result.positives, result.negatives)
-    return result.auc
+    _, positives, negatives, auc = area_under_roc(predictions, label, ["probability"]).first()
+    logger.info("held-out AUC for %s: %s (%d positive, %d negative)", label, auc, positives, negatives)
+    return auc
 
 
-def _score_terms(scorers: tuple[str, ...]) -> list[Column]:
-    """Each score and whether it is there, and the mean of those that are, which stands in for the missing ones."""
-    values = [F.coalesce(name, F.lit(0.0)) for name in scorers]
-    present = [F.col(name).isNotNull().cast("int") for name in scorers]
-    mean = sum(values) / F.greatest(sum(present), F.lit(1))
-    return [*values, *present, mean, sum(present) == 0]
+def _filled_scores(scorers: Sequence[str]) -> list[Column]:
+    """Each score, with the mean of the gene's others where it is missing, and whether the gene has none at all."""
+    present = sum(F.col(name).isNotNull().cast("int") for name in scorers)
+    mean = sum(F.coalesce(name, F.lit(0.0)) for name in scorers) / F.greatest(present, F.lit(1))
+    return [*(F.coalesce(name, mean) for name in scorers), present == 0]

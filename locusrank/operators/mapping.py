@@ -16,6 +16,11 @@ def of_species(protein_id: str, rules: Rules = INTENDED) -> Column:
     return F.col(protein_id).startswith(f"{rules.species}.")
 
 
+def within_species(links: DataFrame, rules: Rules = INTENDED) -> DataFrame:
+    """The links that could have a mapped gene at both ends. The scan drops the others before any shuffle."""
+    return links.where(of_species("protein1", rules) & of_species("protein2", rules))
+
+
 def protein_names(aliases: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """The species' aliases as upper-case ``name`` and ``protein_id``."""
     usable = aliases.where(of_species("protein_id", rules) & F.col("alias").isNotNull())

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.evidence import has_evidence, qualifies, strength, unordered_pair
 from locusrank.functions.lists import is_symbol
-from locusrank.operators.mapping import of_species
 from locusrank.plans.groups import join_items
 from locusrank.plans.joins import lookup, union_all
 from locusrank.rules import INTENDED, Rules
@@ -53,21 +52,15 @@ def links_by_gene(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED)
 
 def build_network(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """The distinct ``gene``, ``neighbour`` pairs that a qualifying link connects, with their highest ``strength``."""
-    return gene_pairs(links.where(qualifies(rules)), mapping, rules, strength=F.max(strength(rules.channels)))
+    return gene_pairs(links.where(qualifies(rules)), mapping, strength=F.max(strength(rules.channels)))
 
 
-def gene_pairs(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED, **aggregates: Column) -> DataFrame:
+def gene_pairs(links: DataFrame, mapping: DataFrame, **aggregates: Column) -> DataFrame:
     """The distinct ``gene``, ``neighbour`` pairs of the given links, with aggregates of the rows behind each.
 
-    Mirrored and repeated rows are merged before anything is joined. As a gene has one protein, distinct protein
-    pairs then give distinct gene pairs, with no second aggregation.
+    As a gene has one protein, distinct protein pairs give distinct gene pairs, with no second aggregation.
     """
-    merged = (
-        links.where(of_species("protein1", rules) & of_species("protein2", rules))
-        .groupBy(*unordered_pair())
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    )
-    named = _name_end(_name_end(merged, mapping, "protein_a", "gene_a"), mapping, "protein_b", "gene_b")
+    named = name_protein_pairs(links, mapping, **aggregates)
     forward = F.struct(F.col("gene_a").alias("gene"), F.col("gene_b").alias("neighbour"))
     backward = F.struct(F.col("gene_b").alias("gene"), F.col("gene_a").alias("neighbour"))
     # The joins have already given both directions between the genes of a self-linked protein.
@@ -76,6 +69,12 @@ def gene_pairs(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED, **
     return named.select(F.inline(directions), *aggregates)
 
 
+def name_protein_pairs(links: DataFrame, mapping: DataFrame, **aggregates: Column) -> DataFrame:
+    """Merge the mirrored and repeated rows of each pair of proteins, and only then join their genes to them."""
+    merged = links.groupBy(*unordered_pair()).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return _name_end(_name_end(merged, mapping, "protein_a", "gene_a"), mapping, "protein_b", "gene_b")
+
+
 def without_self_links(network: DataFrame) -> DataFrame:
     return network.where(F.col("gene") != F.col("neighbour"))
 
@@ -87,7 +86,7 @@ def degrees(network: DataFrame) -> DataFrame:
 
 def to_lists(network: DataFrame) -> DataFrame:
     """One row per gene: its ``interactors`` as sorted text, and their ``interactor_count``."""
-    return join_items(network, ["gene"], "neighbour").toDF("gene", "interactors", "interactor_count")
+    return join_items(network, ["gene"], ["neighbour"]).toDF("gene", "interactors", "interactor_count")
 
 
 def mentions(lists: DataFrame) -> DataFrame:

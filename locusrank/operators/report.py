@@ -11,7 +11,7 @@ from locusrank.operators.proximity import COUNTS, with_counts
 from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
 from locusrank.operators.thresholds import DECIMALS
 from locusrank.plans.groups import running
-from locusrank.plans.joins import lookup, with_group_aggregates
+from locusrank.plans.joins import attach, with_group_aggregates
 from locusrank.plans.scratch import materialize, materialize_measured
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import ANNOTATIONS
@@ -39,7 +39,7 @@ def reported_winners(decisions: DataFrame) -> DataFrame:
 
 def format_report(decisions: DataFrame, statistics: DataFrame) -> DataFrame:
     """The 25-column report. The member lists, which can be long, are joined last and to the winners only."""
-    return lookup(reported_winners(decisions), statistics, "loci").select(*REPORT_COLUMNS)
+    return attach(reported_winners(decisions), statistics, "loci").select(*REPORT_COLUMNS)
 
 
 def tied_winners(decisions: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def explain_candidates(candidates: DataFrame, counts: DataFrame, rules: Rules =
         .when(F.col("in_pool"), "fewer_direct")
         .otherwise("low_score")
     )
-    placed = lookup(decisions, _score_standings(candidates), ["loci", "rf_score"])
+    placed = attach(decisions, _score_standings(candidates), ["loci", "rf_score"])
     return placed.select(*PLACE, "rf_score", "tier", "gap_to_top", "score_rank", outcome.alias("outcome"))
 
 
@@ -102,14 +102,9 @@ def score_histogram(rows: DataFrame, score: str = "rf_score", bins: int = 30) ->
     highest_in_bin = F.lit([math.floor(border * unit) / unit for border in borders[1:-1]]).cast("array<double>")
     bins_below = F.size(F.filter(highest_in_bin, lambda highest: highest < F.col("score")))
     counts = scores.groupBy(bins_below.alias("bin")).agg(F.count("*").alias("gene_count"))
-    bounds = F.lit([float(border) for border in borders]).cast("array<double>")
-    all_bins = rows.sparkSession.range(0, len(borders) - 1, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
-    return all_bins.join(counts, "bin", "left").select(
-        "bin",
-        F.get(bounds, F.col("bin")).alias("bin_lower"),
-        F.get(bounds, F.col("bin") + 1).alias("bin_upper"),
-        or_zero("gene_count"),
-    )
+    lower, upper = (F.lit(list(map(float, ends))).cast("array<double>") for ends in (borders[:-1], borders[1:]))
+    all_bins = rows.sparkSession.tvf.posexplode(lower).toDF("bin", "bin_lower").join(counts, "bin", "left")
+    return all_bins.select("bin", "bin_lower", F.get(upper, "bin").alias("bin_upper"), or_zero("gene_count"))
 
 
 def _bin_borders(lowest: float | None, highest: float | None, bins: int) -> list[Fraction]:
@@ -129,7 +124,7 @@ def _score_standings(candidates: DataFrame) -> DataFrame:
     scores = materialize(candidates.groupBy("loci", "rf_score").agg(F.count("*").alias("holders")))
     ranked = running(scores, ["loci"], [score.desc_nulls_last()], at_least=F.col("holders"))
     tops = scores.groupBy("loci").agg(F.when(F.bool_and(score.isNotNull()), F.max(score)).alias("top"))
-    return lookup(ranked, tops, "loci").select(
+    return attach(ranked, tops, "loci").select(
         "loci",
         "rf_score",
         (F.col("top") - score).alias("gap_to_top"),

@@ -58,7 +58,7 @@ def network_changes(
     turned_around = revised.select(*LINK[::-1]).toDF(*LINK).join(revised, list(LINK), "anti")
     standing = lookup(delivered.where(qualifies(rules)), turned_around, LINK, "semi")
     rows = revised.unionByName(revisable_links(standing))
-    pairs = gene_pairs(rows, mapping, rules, linked=F.bool_or(qualifies(rules) & ~F.col("withdrawn")))
+    pairs = gene_pairs(rows, mapping, linked=F.bool_or(qualifies(rules) & ~F.col("withdrawn")))
     compared = flag_members(pairs, network.select("gene", "neighbour"), "was_linked")
     return compared.where(F.col("linked") != F.col("was_linked")).drop("was_linked")
 

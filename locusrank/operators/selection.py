@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from locusrank.functions.values import finite
 from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, with_counts
 from locusrank.operators.thresholds import in_units, score_thresholds
-from locusrank.plans.joins import lookup
+from locusrank.plans.joins import attach
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import quoted
@@ -49,7 +49,7 @@ def with_best_tier(
     above_mean = units > F.col("mean_floor")
     stands_out = (F.col("group_size") == 1) | (above_mean & (units > F.col("outlier_floor")))
     best_tier = F.when(stands_out, 1).when(above_mean, 2).when(units >= F.col("mean_ceiling"), 3)
-    compared = lookup(candidates, score_thresholds(candidates, keys, score, multipliers), keys)
+    compared = attach(candidates, score_thresholds(candidates, keys, score, multipliers), keys)
     return compared.select(*map(quoted, candidates.columns), "sd_multiplier", best_tier.alias("best_tier"))
 
 
@@ -77,7 +77,7 @@ def decide(contenders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     in_pool = F.col("best_tier") <= F.col("tier")
     most_direct = in_pool & (F.col(DIRECT) == F.col("winning")[DIRECT])
     wins = most_direct & (F.col(SECONDARY) == F.col("winning")[SECONDARY])
-    decided = lookup(contenders, locus_outcomes(contenders, by), [*by, "loci"])
+    decided = attach(contenders, locus_outcomes(contenders, by), [*by, "loci"])
     return decided.withColumns({"in_pool": in_pool, "most_direct": most_direct, "wins": wins}).drop("winning")
 
 

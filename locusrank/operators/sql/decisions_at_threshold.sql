@@ -8,7 +8,8 @@ centred AS (
            m * sum(x * x) OVER locus - sum(x) OVER locus * sum(x) OVER locus AS spread
     FROM counted WINDOW locus AS (PARTITION BY loci)),
 tested AS (
-    SELECT *, size = 1 OR gap > 0 AND 4 * gap * gap * (m - 1) > (SELECT k * k FROM half_deviations) * m * spread AS clear
+    SELECT *, size = 1
+              OR gap > 0 AND 4 * gap * gap * (m - 1) > (SELECT k * k FROM half_deviations) * m * spread AS clear
     FROM centred),
 pooled AS (
     SELECT *, CASE WHEN bool_or(clear) OVER locus THEN 1

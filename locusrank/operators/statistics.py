@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.lists import MISSING
 from locusrank.plans.groups import by_group_size, join_items_in_slices, joined_in_order, quantiles_of_counts
-from locusrank.plans.joins import lookup
+from locusrank.plans.joins import attach, lookup
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 
@@ -42,7 +42,7 @@ def describe_loci(candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
 
 def with_locus_statistics(rows: DataFrame, candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """Add the numeric statistics of each row's locus. The member list is left out: its size would be squared."""
-    return lookup(rows, describe_loci(candidates, rules).drop("candidates", "scored", "locus_genes"), "loci")
+    return attach(rows, describe_loci(candidates, rules).drop("candidates", "scored", "locus_genes"), "loci")
 
 
 def _mergeable_aggregates() -> list[Column]:
@@ -70,6 +70,6 @@ def _summarise_in_slices(members: DataFrame) -> DataFrame:
     scores = members.where(F.col("rf_score").isNotNull()).groupBy("loci", F.col("rf_score").alias("value"))
     scores = materialize(scores.agg(F.count("*").alias("rows")))
     quartiles = quantiles_of_counts(scores, ["loci"], first_quartile=0.25, third_quartile=0.75)
-    genes = join_items_in_slices(members, ["loci"], "gene").select("loci", F.col("text").alias("locus_genes"))
+    genes = join_items_in_slices(members, ["loci"], ["gene"]).select("loci", F.col("gene").alias("locus_genes"))
     summary = members.groupBy("loci").agg(*_mergeable_aggregates())
     return lookup(lookup(summary, quartiles, "loci", "left"), genes, "loci")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from locusrank.functions import lists as text
 from locusrank.functions.evidence import qualifies
 from locusrank.functions.values import or_zero
-from locusrank.operators.network import build_network, name_links, to_lists
+from locusrank.operators.network import build_network, name_protein_pairs, to_lists
 from locusrank.operators.proximity import DIRECT, SECONDARY, count_neighbours, is_known
 from locusrank.operators.substrings import count_occurrences
 from locusrank.plans.groups import join_items
@@ -28,30 +28,27 @@ def build_text_lists(links: DataFrame, mapping: DataFrame, rules: Rules) -> Data
 
 def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
     """Each gene's ``interactors``: its incoming and its outgoing list, in protein order, glued by a bare comma."""
-
-    def entry(owner: int, other: int) -> Column:
+    pairs = name_protein_pairs(
+        links.where(qualifies(rules)),
+        mapping,
+        from_a=F.count_if(F.col("protein1") <= F.col("protein2")),
+        from_b=F.count_if(F.col("protein1") >= F.col("protein2")),
+    )
+
+    def entry(own: str, other: str) -> Column:
         return F.struct(
-            F.col(f"gene{owner}").alias("gene"),
-            F.lit(owner == 1).alias("outgoing"),
-            F.col(f"protein{other}").alias("protein"),
-            F.col(f"gene{other}").alias("neighbour"),
+            F.col(f"gene_{own}").alias("gene"),
+            F.col(f"protein_{other}").alias("protein"),
+            F.col(f"gene_{other}").alias("neighbour"),
+            _run_of(F.col(f"gene_{other}"), F.col(f"from_{other}")).alias("incoming"),
+            _run_of(F.col(f"gene_{other}"), F.col(f"from_{own}")).alias("outgoing"),
         )
 
-    edges = name_links(links.where(qualifies(rules)), mapping, rules)
-    copies = edges.groupBy("protein1", "gene1", "protein2", "gene2").count()
-    entries = materialize(copies.select(F.inline(F.array(entry(1, 2), entry(2, 1))), "count"))
-
-    # In a run of one symbol only the first and last can be altered by what stands next to them, and the others
-    # collapse into one. Only a symbol ending in NA fuses with its own repeats, so that each of them shows.
-    shown = F.when(F.col("neighbour").endswith(text.MISSING), F.col("count")).otherwise(F.least("count", F.lit(3)))
-    runs = entries.withColumn("run", F.array_join(F.array_repeat("neighbour", shown.cast("int")), text.SEPARATOR))
-    sides = join_items(runs, ["gene", "outgoing"], "run", order=["protein", "neighbour"])
-
-    def side(outgoing: bool) -> Column:
-        return text.strip_missing_marker(F.max(F.when(F.col("outgoing") == outgoing, F.col("text"))))
-
-    glued = text.drop_repeated_items(text.glue_lists(side(outgoing=False), side(outgoing=True)))
-    return sides.groupBy("gene").agg(glued.alias("interactors"))
+    ends = F.when(F.col("protein_a") == F.col("protein_b"), 1).otherwise(2)
+    entries = materialize(pairs.select(F.inline(F.slice(F.array(entry("a", "b"), entry("b", "a")), 1, ends))))
+    sides = join_items(entries, ["gene"], ["incoming", "outgoing"], order=["protein", "neighbour"])
+    glued = text.glue_lists(text.strip_missing_marker(F.col("incoming")), text.strip_missing_marker(F.col("outgoing")))
+    return sides.select("gene", text.drop_repeated_items(glued).alias("interactors"))
 
 
 def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
@@ -70,3 +67,13 @@ def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN
         counts = lookup(counts.drop(DIRECT), found, "gene", "left")
     secondary = F.coalesce(SECONDARY, F.lit(0)) * (F.col("scored_rows") if rules.count_repeats else 1)
     return counts.select("gene", or_zero(DIRECT), secondary.alias(SECONDARY))
+
+
+def _run_of(symbol: Column, link_rows: Column) -> Column:
+    """The symbol once per link row, as far as that can show in a glued list; null for no rows.
+
+    In a run only the first and the last can be altered by what stands next to them, and those between collapse
+    into one. Only a symbol ending in NA fuses with its own repeats, so that all of them show.
+    """
+    shown = F.when(symbol.endswith(text.MISSING), link_rows).otherwise(F.least(link_rows, F.lit(3)))
+    return F.when(link_rows > 0, F.array_join(F.array_repeat(symbol, shown.cast("int")), text.SEPARATOR))

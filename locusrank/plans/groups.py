@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusrank.functions.lists import SEPARATOR
-from locusrank.plans.joins import lookup
+from locusrank.plans.joins import attach, lookup
 from locusrank.plans.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.locusrank.maxGroupRows"
@@ -36,8 +36,6 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, oversize
     hot = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
     if hot.isEmpty():
         return ordinary(rows)
-    if not keys:
-        return oversized(rows)
     hot = materialize(hot.select(*keys))
     return ordinary(lookup(rows, hot, keys, "anti")).unionByName(oversized(lookup(rows, hot, keys, "semi")))
 
@@ -47,8 +45,10 @@ def running(
 ) -> DataFrame:
     """Add the running ``sum``, ``min`` or ``max`` of each value, up to and including the row.
 
-    ``order`` must tell the rows of a group apart; aggregate equal ones first.
+    ``order`` must tell the rows of a group apart; aggregate equal ones first. Without ``keys`` all rows are one.
     """
+    if not keys:
+        return _running_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, how, values).drop("_all")
     aggregate, _ = _RUNNING[how]
 
     def in_one_window(part: DataFrame) -> DataFrame:
@@ -58,36 +58,41 @@ def running(
     def sliced(part: DataFrame) -> DataFrame:
         return _running_in_slices(part, keys, order, how, values)
 
-    return by_group_size(rows, keys, in_one_window, sliced) if keys else sliced(rows)
+    return by_group_size(rows, keys, in_one_window, sliced)
 
 
-def joined_in_order(item: Column | str, order: Sequence[str] = (), separator: str = SEPARATOR) -> Column:
-    """Aggregate a group of bounded size into one text, sorted by ``order`` and then by the item."""
-    if not order:
-        return F.array_join(F.sort_array(F.collect_list(item)), separator)
-    item = F.col(item) if isinstance(item, str) else item
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, item.alias("_item"))))["_item"], separator)
+def joined_in_order(item: str, order: Sequence[str] = ()) -> Column:
+    """Aggregate the non-null items of a group of bounded size into one text, sorted by ``order`` or by themselves."""
+    if order:
+        in_order = F.sort_array(F.collect_list(F.when(F.col(item).isNotNull(), F.struct(F.struct(*order), item))))[item]
+    else:
+        in_order = F.sort_array(F.collect_list(item))
+    return F.when(F.count(item) > 0, F.array_join(in_order, SEPARATOR)).alias(item)
 
 
-def join_items(rows: DataFrame, keys: Sequence[str], item: str, order: Sequence[str] = ()) -> DataFrame:
-    """One row per group: its items as one sorted ``text``, and the number of ``items``."""
+def join_items(rows: DataFrame, keys: Sequence[str], items: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One row per group: each of the ``items`` columns as one sorted text, and the group's number of ``rows``."""
 
     def at_once(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys).agg(joined_in_order(item, order).alias("text"), F.count("*").alias("items"))
+        return part.groupBy(*keys).agg(*(joined_in_order(item, order) for item in items), F.count("*").alias("rows"))
 
-    return by_group_size(rows, keys, at_once, lambda part: join_items_in_slices(part, keys, item, order))
+    return by_group_size(rows, keys, at_once, lambda part: join_items_in_slices(part, keys, items, order))
 
 
-def join_items_in_slices(rows: DataFrame, keys: Sequence[str], item: str, order: Sequence[str] = ()) -> DataFrame:
+def join_items_in_slices(
+    rows: DataFrame, keys: Sequence[str], items: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
     """:func:`join_items` for oversized groups. The last step sees a few finished pieces of text, never rows."""
-    distinct_items = rows.groupBy(*keys, *order, item).agg(F.count("*").alias("items"))
-    copies = F.concat(F.repeat(F.concat(item, F.lit(SEPARATOR)), (F.col("items") - 1).cast("int")), item)
-    pieces = (
-        in_slices(distinct_items, keys, [*order, item])
-        .groupBy(*keys, SLICE)
-        .agg(joined_in_order(copies, [*order, item]).alias("text"), F.sum("items").alias("items"))
-    )
-    return pieces.groupBy(*keys).agg(joined_in_order("text", [SLICE]).alias("text"), F.sum("items").alias("items"))
+    copies = F.col("rows").cast("int")
+    repeated = {item: F.concat(item, F.repeat(F.concat(F.lit(SEPARATOR), item), copies - 1)) for item in items}
+    runs = rows.groupBy(*keys, *order, *items).agg(F.count("*").alias("rows"))
+    runs = runs.withColumn("_order", F.struct(*order or items)).withColumns(repeated)
+
+    def joined(part: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
+        texts = [joined_in_order(item, [order_by]) for item in items]
+        return part.groupBy(*by).agg(*texts, F.sum("rows").alias("rows"))
+
+    return joined(joined(in_slices(runs, keys, ["_order"]), [*keys, SLICE], "_order"), keys, SLICE)
 
 
 def collect_items(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
@@ -107,7 +112,7 @@ def collect_items(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Exact, linearly interpolated quantiles per group, from each distinct ``value`` and its number of ``rows``."""
     placed = running(counts, keys, ["value"], upto=F.col("rows"))
-    placed = lookup(placed, counts.groupBy(*keys).agg(F.sum("rows").alias("total")), keys)
+    placed = attach(placed, counts.groupBy(*keys).agg(F.sum("rows").alias("total")), keys)
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("upto") > position, F.col("value").cast("double")))
@@ -139,7 +144,7 @@ def _running_in_slices(
     so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
     return (
-        lookup(within, before, [*keys, SLICE])
+        attach(within, before, [*keys, SLICE])
         .withColumns({name: combine(F.col(f"_{name}_before"), F.col(name)) for name in values})
         .drop(SLICE, *(f"_{name}_before" for name in values))
     )

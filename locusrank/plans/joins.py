@@ -22,6 +22,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def attach(rows: DataFrame, per_group: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Add the columns of a table that has a row for every group.
+
+    The join is a left one although every row finds a match. With an inner join Spark may choose to broadcast
+    ``rows``, and would then do all further work on a hot group in the one task that holds the group's row.
+    """
+    return lookup(rows, per_group, keys, "left")
+
+
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column that says whether the row is among ``members``, a table of distinct keys."""
     marked = members.withColumn(flag, F.lit(True))
@@ -31,7 +40,7 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never sends a whole group to one task."""
     per_group = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return lookup(rows, per_group, keys)
+    return attach(rows, per_group, keys)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

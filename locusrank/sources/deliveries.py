@@ -5,14 +5,14 @@ and joined back to the lines, so a single huge file is parsed by as many tasks a
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusrank.functions.delimited import present, quoted_fields, strip_line, to_integer, to_number, unquote
-from locusrank.plans.joins import lookup
+from locusrank.plans.joins import attach
 from locusrank.plans.scratch import materialize
 from locusrank.rules import CHANNELS
 from locusrank.sources import files, readers, schemas
@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("file_id", "block").agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = blocks.select("file_id", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    numbered = lookup(lines, shifts, ["file_id", "block"])
+    numbered = attach(lines, shifts, ["file_id", "block"])
     return numbered.select("file_id", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
@@ -56,16 +56,11 @@ def parse_link_lines(lines: DataFrame, channels: tuple[str, ...] = CHANNELS) ->
     layouts = layouts.withColumns({"width": F.size(headings), "at": _indexes(headings, {c: c for c in channels})})
     body = _below_headers(lines, layouts).withColumn("fields", F.split("text", delimiter))
 
-    proteins = {"protein1": present(F.get("fields", 0)), "protein2": present(F.get("fields", 1))}
-    texts = {name: present(F.get("fields", F.col("at")[name])) for name in channels}
-    scores = {name: to_integer(text, "int") for name, text in texts.items()}
-    status = (
-        _layout_status(_any(F.col("at")[name] < 0 for name in channels), F.size("fields") != F.col("width"))
-        .when(_any(protein.isNull() for protein in proteins.values()), "missing_id")
-        .when(_any(texts[name].isNotNull() & scores[name].isNull() for name in channels), "bad_number")
-        .otherwise(OK)
-    )
-    return _judged(body, status, {**proteins, **scores})
+    indexes = {"protein1": 0, "protein2": 1, **{name: F.col("at")[name] for name in channels}}
+    body = body.withColumns({name: present(F.get("fields", index)) for name, index in indexes.items()})
+    status = _layout_status(_any(F.col("at")[name] < 0 for name in channels), F.size("fields") != F.col("width"))
+    status = status.when(F.col("protein1").isNull() | F.col("protein2").isNull(), "missing_id")
+    return _judged(body, status, {name: schemas.LINKS[name] for name in indexes}, strict=channels)
 
 
 def parse_scored_lines(lines: DataFrame) -> DataFrame:
@@ -88,29 +83,23 @@ def parse_scored_lines(lines: DataFrame) -> DataFrame:
             ),
         }
     ).drop("headings")
-    body = _below_headers(lines, layouts).withColumn("fields", _scored_fields(F.col("text")))
+    body = _below_headers(lines, layouts).withColumn("raw_fields", _scored_fields(F.col("text")))
+    body = body.withColumn("fields", F.transform("raw_fields", unquote))
 
     def field(index: Column | int) -> Column:
-        return present(unquote(F.get("fields", index)))
+        return present(F.get("fields", index))
 
     texts = {name: field(F.col("at")[name]) for name in _SCORED_HEADINGS}
     texts["rf_score"] = field(_SCORE_INDEX)
     texts.update({name: field(F.col("annotation_at")[name]) for name in schemas.ANNOTATIONS})
-    body = body.withColumns(texts)
-
-    values = {name: _typed(F.col(name), data_type) for name, data_type in schemas.SCORED_GENES.items()}
     extras = F.transform("extras", lambda it: F.struct(it["name"].alias("name"), field(it["index"]).alias("value")))
-    values["extra_columns"] = F.filter(extras, lambda it: it["value"].isNotNull())
+    body = body.withColumns({**texts, "extra_columns": F.filter(extras, lambda it: it["value"].isNotNull())})
 
     lacks_column = _any(F.col("at")[name] < 0 for name in _SCORED_HEADINGS) | (F.col("width") <= _SCORE_INDEX)
-    unclosed_quote = F.length(F.array_join("fields", ",")) != F.length("text")
-    numbers = ("loci", "training_score", "rf_score")
-    status = (
-        _layout_status(lacks_column, unclosed_quote | (F.size("fields") != F.col("width")))
-        .when(_any(F.col(name).isNotNull() & values[name].isNull() for name in numbers), "bad_number")
-        .otherwise(OK)
-    )
-    return _judged(body, status, values)
+    unclosed_quote = F.length(F.array_join("raw_fields", ",")) != F.length("text")
+    status = _layout_status(lacks_column, unclosed_quote | (F.size("fields") != F.col("width")))
+    columns = {**schemas.SCORED_GENES, "extra_columns": "array"}
+    return _judged(body, status, columns, strict=("loci", "training_score", "rf_score"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -144,7 +133,7 @@ def _indexes(headings: Column, wanted: Mapping[str, str]) -> Column:
 
 def _below_headers(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     filled = lines.where(~F.col("line").isin("", "\r", "\ufeff", "\ufeff\r"))
-    body = lookup(filled, layouts, "file_id").where(F.col("line_no") > F.col("header_no"))
+    body = attach(filled, layouts, "file_id").where(~F.col("line_no").eqNullSafe(F.col("header_no")))
     return body.withColumn("text", strip_line(F.col("line")))
 
 
@@ -152,12 +141,6 @@ def _scored_fields(text: Column) -> Column:
     return F.when(F.col("delimiter") == "\t", quoted_fields(text, "\t")).otherwise(quoted_fields(text, ","))
 
 
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return text
-    return to_number(text) if data_type == "double" else to_integer(text, data_type)
-
-
 def _layout_status(lacks_column: Column, misshapen: Column) -> Column:
     return (
         F.when(lacks_column, "missing_column")
@@ -166,16 +149,28 @@ def _layout_status(lacks_column: Column, misshapen: Column) -> Column:
     )
 
 
-def _judged(body: DataFrame, status: Column, values: Mapping[str, Column]) -> DataFrame:
+def _judged(body: DataFrame, status: Column, columns: schemas.Schema, strict: Sequence[str]) -> DataFrame:
+    """Convert the numbers and settle the status. Junk in a ``strict`` column rejects a line; elsewhere it is null."""
+    numbers = {
+        name: to_number(F.col(name)) if data_type == "double" else to_integer(F.col(name), data_type)
+        for name, data_type in columns.items()
+        if data_type in ("int", "bigint", "double")
+    }
+    values = {name: F.col(f"{name}_number" if name in numbers else name) for name in columns}
+    junk = _any(F.col(name).isNotNull() & values[name].isNull() for name in strict)
     is_ok = F.col("status") == OK
-    return body.withColumn("status", status).select(
-        "file_id",
-        "line_no",
-        "status",
-        F.when(~is_ok, F.col("line")).alias("rejected_text"),
-        *(F.when(is_ok, value).alias(name) for name, value in values.items()),
+    return (
+        body.withColumns({f"{name}_number": number for name, number in numbers.items()})
+        .withColumn("status", status.when(junk, "bad_number").otherwise(OK))
+        .select(
+            "file_id",
+            "line_no",
+            "status",
+            F.when(~is_ok, F.col("line")).alias("rejected_text"),
+            *(F.when(is_ok, value).alias(name) for name, value in values.items()),
+        )
     )
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)

@@ -14,9 +14,9 @@ from locusrank.sources import files
 REPORT_HEADINGS = {"loci": "Loci", "gene": "Gene", "rf_score": "RF Score", "locus_genes": "LocusGene(s)"}
 
 _TEXT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_OPTIONS = {**_TEXT_OPTIONS, "nullValue": MISSING, "escape": '"'}
+_CSV_OPTIONS = dict(_TEXT_OPTIONS, nullValue=MISSING, escape='"')
 # Spark quotes a line that starts with the comment character, so that is set to one that no symbol starts with.
-_UNQUOTED_OPTIONS = {**_TEXT_OPTIONS, "sep": "\t", "quote": "", "escapeQuotes": False, "emptyValue": "", "comment": "\t"}
+_UNQUOTED_OPTIONS = dict(_TEXT_OPTIONS, sep="\t", quote="", escapeQuotes=False, emptyValue="", comment="\t")
 
 # Names that are neither hidden nor start with "part-".
 _FOREIGN_NAMES = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.functions.evidence import qualifies
-from locusrank.operators.mapping import map_identifiers
+from locusrank.operators.mapping import map_identifiers, within_species
 from locusrank.operators.network import build_network
 from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, labelled_genes
 from locusrank.operators.revisions import LINK
@@ -61,7 +61,7 @@ def follow_counts(
         totals = [(F.col(name) + F.col(f"{name}_gained")).alias(name) for name in _ALL_COUNTS]
         counts.upsert(old_counts.join(gains, "gene").select("gene", *totals), version=version)
 
-    return keep_table(feed.where(qualifies(rules)), counts, apply_batch, pace)
+    return keep_table(within_species(feed, rules).where(qualifies(rules)), counts, apply_batch, pace)
 
 
 def _gains(

@@ -1,8 +1,9 @@
 """Starting a stream from a feed of files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,6 +53,20 @@ def read_feed(spark: SparkSession, path: str, schema: schemas.Schema, pace: Pace
     return reader.parquet(path)
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row when it first arrives, given that rows with equal ``keys`` are copies.
+
+    A stream's ``dropDuplicates`` has no step before the shuffle, so a flood of copies would all reach one task.
+    Each batch of rows is therefore made distinct where it is read.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_batches, stream.schema).dropDuplicates(list(keys))
+
+
 def keep_aggregate(aggregate: DataFrame, table: VersionedTable, pace: Pace) -> LiveTable:
     """Mirror a streaming aggregate in a table whose keys are the aggregate's."""
 

@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.functions.values import MICROS_PER_DAY, finite, utc_date
-from locusrank.operators.revisions import LINK, latest_revision, names_a_place
+from locusrank.operators.revisions import LINK, latest_revision
+from locusrank.operators.selection import PLACE
 from locusrank.plans.joins import union_all
 from locusrank.rules import CHANNELS
 from locusrank.sources import schemas
 from locusrank.sources.versioned import VersionedTable
-from locusrank.streaming.feeds import LiveTable, Pace, keep_aggregate, read_feed
+from locusrank.streaming.feeds import LiveTable, Pace, first_arrivals, keep_aggregate, read_feed
 
 
 def follow_link_state(spark: SparkSession, link_revisions: str, output: str, pace: Pace = Pace()) -> LiveTable:
     """Keep ``link_state``: the latest revision of each directed pair, and how often and since when it was revised."""
-    feed = read_feed(spark, link_revisions, schemas.LINK_REVISIONS, pace).dropDuplicates(["revision_id"])
+    feed = first_arrivals(read_feed(spark, link_revisions, schemas.LINK_REVISIONS, pace), ["revision_id"])
     pairs = feed.groupBy(*LINK).agg(
         latest_revision(*CHANNELS, "withdrawn").alias("latest"),
         F.count("*").alias("revisions"),
@@ -31,13 +32,13 @@ def follow_revision_days(
     """Keep ``revision_days``: per feed and day of issue, the revisions, late ones, removals and pairs touched."""
     links = read_feed(spark, link_revisions, schemas.LINK_REVISIONS, pace)
     scores = read_feed(spark, score_revisions, schemas.SCORE_REVISIONS, pace)
-    place = F.when(names_a_place(), F.array(F.col("loci").cast("string"), "gene"))
-    events = _events(links, "links", F.array(*LINK), F.col("withdrawn")).union(
-        _events(scores, "scores", place, finite(F.col("rf_score")).isNull())
-    )
+    retracted = finite(F.col("rf_score")).isNull()
+    events = _events(links, "links", LINK, F.col("withdrawn")).union(_events(scores, "scores", PLACE, retracted))
+
     # A stream cannot count distinct values, so revisions and pairs are each made distinct and then counted.
-    revisions = events.drop("pair").dropDuplicates(["feed", "revision_id"])
-    pairs = events.select("feed", "issue_day", "pair").where(F.col("pair").isNotNull()).dropDuplicates()
+    revisions = first_arrivals(events.drop("first", "second"), ["feed", "revision_id"])
+    daily_pair = ["feed", "issue_day", "first", "second"]
+    pairs = first_arrivals(events.select(*daily_pair).dropna(), daily_pair)
     days = (
         union_all([revisions, pairs])
         .groupBy("feed", "issue_day")
@@ -45,18 +46,19 @@ def follow_revision_days(
             F.count("revision_id").alias("revisions"),
             F.count_if("late").alias("late_revisions"),
             F.count_if("removal").alias("removals"),
-            F.count("pair").alias("pairs_touched"),
+            F.count("first").alias("pairs_touched"),
         )
     )
     return keep_aggregate(days, VersionedTable(spark, f"{output}/revision_days", ["feed", "issue_day"]), pace)
 
 
-def _events(feed: DataFrame, name: str, pair: Column, removal: Column) -> DataFrame:
+def _events(feed: DataFrame, name: str, pair: tuple[str, str], removal: Column) -> DataFrame:
     return feed.select(
         F.lit(name).alias("feed"),
         "revision_id",
         utc_date(F.col("issued_at")).alias("issue_day"),
         (F.unix_micros("received_at") - F.unix_micros("issued_at") > MICROS_PER_DAY).alias("late"),
         removal.alias("removal"),
-        pair.alias("pair"),
+        F.col(pair[0]).cast("string").alias("first"),
+        F.col(pair[1]).alias("second"),
     )

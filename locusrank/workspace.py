@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.operators import network, proximity, selection
-from locusrank.operators.mapping import map_identifiers
+from locusrank.operators.mapping import map_identifiers, within_species
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.folder import DataFolder
@@ -26,9 +26,13 @@ class Workspace(DataFolder):
     def mapping(self) -> DataFrame:
         return map_identifiers(self.genes, self.aliases, self.rules)
 
+    @cached_property
+    def species_links(self) -> DataFrame:
+        return within_species(self.links, self.rules)
+
     @cached_property
     def network(self) -> DataFrame:
-        return materialize(network.build_network(self.links, self.mapping, self.rules))
+        return materialize(network.build_network(self.species_links, self.mapping, self.rules))
 
     @cached_property
     def listed_network(self) -> DataFrame:

@@ -78,7 +78,8 @@ def modularity(neighbours, module):
 
 
 def hypergeometric_tail(hits, draws, marked, population) -> float:
-    ways = sum(math.comb(marked, k) * math.comb(population - marked, draws - k) for k in range(hits, min(draws, marked) + 1))
+    outcomes = range(hits, min(draws, marked) + 1)
+    ways = sum(math.comb(marked, k) * math.comb(population - marked, draws - k) for k in outcomes)
     return ways / math.comb(population, draws)
 
 
@@ -123,8 +124,8 @@ def glue(ordered_edges):
     for source, target in ordered_edges:
         sides[target][0].append(source)
         sides[source][1].append(target)
-    texts = {gene: ",".join(", ".join(side).replace("NA,", "") or "NA" for side in both) for gene, both in sides.items()}
-    return {gene: set(text.split(", ")) for gene, text in texts.items()}
+    texts = {gene: [", ".join(side).replace("NA,", "") or "NA" for side in both] for gene, both in sides.items()}
+    return {gene: set(",".join(both).split(", ")) for gene, both in texts.items()}
 
 
 def grow_known_set(pools, neighbours, known):
@@ -154,4 +155,5 @@ def isotonic(totals, hits):
 def auc(values, labels) -> float:
     labels = np.asarray(labels, dtype=bool)
     positives, negatives = labels.sum(), (~labels).sum()
-    return (pd.Series(list(values)).rank().to_numpy()[labels].sum() - positives * (positives + 1) / 2) / positives / negatives
+    rank_sum = pd.Series(list(values)).rank().to_numpy()[labels].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives

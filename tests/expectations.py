@@ -136,13 +136,13 @@ class Expectations:
     def network_modules(self, rows):
         module = {row.gene: row.module for row in rows}
         winners = {gene for (gene,) in self.select("gene", "linked_decisions", "WHERE wins")}
-        members, expected = defaultdict(set), []
+        members, expected, all_known = defaultdict(set), [], len(self.known & module.keys())
         for gene in self.neighbours:
             members[module[gene]].add(gene)
         for genes in members.values():
             inside = Counter(other in genes for gene in genes for other in self.others.get(gene, ()))
             counts = len(genes), len(genes & self.known), len(genes & winners), inside[True] // 2, inside[False]
-            p_value = brute_force.hypergeometric_tail(counts[1], len(genes), len(self.known & module.keys()), len(module))
+            p_value = brute_force.hypergeometric_tail(counts[1], len(genes), all_known, len(module))
             expected += [(gene, min(genes), gene in self.known, gene in winners, *counts, p_value) for gene in genes]
         assert_same_rows(rows, expected)
         assert not rows or brute_force.modularity(self.neighbours, module) > (0.55 if len(rows) > 1000 else 0.3)
@@ -168,7 +168,7 @@ class Expectations:
         for a, b in self.select("gene1, gene2", "gene_edges", "WHERE has_evidence"):
             uncut[a].add(b)
             uncut[b].add(a)
-        glued = brute_force.glue(self.select("gene1, gene2", "gene_edges", "WHERE confident ORDER BY protein1, protein2, 1, 2"))
+        confident = self.select("gene1, gene2", "gene_edges", "WHERE confident ORDER BY protein1, protein2, 1, 2")
         with_null = {gene: self.neighbours.get(gene, [None]) for gene in repeats}
         labelled = {gene for (gene,) in self.select("gene", "finite_scored_genes", "WHERE training_score = 1")}
 
@@ -176,17 +176,19 @@ class Expectations:
         texts = {gene: ", ".join(sorted(self.neighbours.get(gene, ()))) for gene in repeats}
         flawed = {
             "no_cutoff": brute_force.counts(repeats, uncut, self.known),
-            "glued_lists": brute_force.counts(repeats, glued, self.known),
+            "glued_lists": brute_force.counts(repeats, brute_force.glue(confident), self.known),
             "substring_matches": {g: (brute_force.occurrences(texts[g], self.known), usual[g][1]) for g in repeats},
             "null_matches": brute_force.counts(repeats, with_null, labelled),
             "count_repeats": {gene: (direct, secondary * repeats[gene]) for gene, (direct, secondary) in usual.items()},
         }
+        pools = self.select("loci, tier, list(gene)", "linked_decisions", "WHERE in_pool GROUP BY ALL")
         expected = []
-        for locus, tier, genes in self.select("loci, tier, list(gene)", "linked_decisions", "WHERE in_pool GROUP BY ALL"):
+        for locus, tier, genes in pools:
             before = brute_force.best(genes, usual)
             for flaw, counts in flawed.items():
                 after = brute_force.best(genes, counts)
-                expected += [(flaw, locus, gene, "gained" if gene in after else "lost", tier) for gene in before ^ after]
+                expected += [(flaw, locus, gene, "gained", tier) for gene in after - before]
+                expected += [(flaw, locus, gene, "lost", tier) for gene in before - after]
         assert_same_rows(rows, expected)
 
     def winner_connectivity_test(self, rows):
@@ -228,12 +230,13 @@ class Expectations:
         expected = [(*key, percent, len(found)) for key, found in values.items() for percent in (5, 25, 50, 75, 95, 99)]
         assert_same_rows([row[:4] for row in rows], expected)
         for trait, scorer, percent, size, estimate in rows:
-            first, last = bisect_left(values[trait, scorer], estimate) + 1, bisect_right(values[trait, scorer], estimate)
-            slack = size / 2000 + 1
+            ordered, slack = values[trait, scorer], size / 2000 + 1
+            first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
             assert first <= last and first - slack <= size * percent / 100 <= last + slack
 
     def approx_hub_proteins(self, rows):
-        ends = Counter(end for link in self.database.sql("SELECT protein1, protein2 FROM protein_links").fetchall() for end in link)
+        links = self.database.sql("SELECT protein1, protein2 FROM protein_links").fetchall()
+        ends = Counter(end for link in links for end in link)
         total, reported = ends.total(), {row.protein_id for row in rows}
         assert len(reported) == len(rows)
         assert {protein for protein, count in ends.items() if count >= 0.0005 * total} <= reported

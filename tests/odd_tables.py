@@ -11,8 +11,9 @@ NAN, INF = float("nan"), float("inf")
 
 # Prefixes of each other, twins in case, endings in NA, padding, pattern characters, and two symbols that sort
 # differently by code point than by UTF-16 unit.
-ODD_SYMBOLS = ["QX", "QX2", "BQX1", "qx", "LMNA", "NANA", "PAD ", " PAD", "A.B", "A+B", "X,Y", "Tα", "ＡZ", "\U0001d400Z"]
-SYMBOLS = ["HUB", *ODD_SYMBOLS, *(f"G{number}" for number in range(45))]
+ODD_SYMBOLS = ["QX", "QX2", "BQX1", "qx", "LMNA", "NANA", "PAD ", " PAD", "A.B", "A+B", "X,Y", "Tα"]
+WIDE_SYMBOLS = ["\uff21Z", "\U0001d400Z"]
+SYMBOLS = ["HUB", *ODD_SYMBOLS, *WIDE_SYMBOLS, *(f"G{number}" for number in range(45))]
 PROTEINS = [f"9606.P{number * 37 % 101:03d}" for number in range(len(SYMBOLS))]
 SCORES = [0.0, -0.0, 0.1, 0.1, 0.2, 0.25, 0.3, 0.5, 0.5, 0.75, 0.9, 0.9000000001, 1.0, -0.4, 12.5, None, NAN, INF]
 
@@ -83,9 +84,11 @@ def _scored(rng) -> list:
 
     genes = [*SYMBOLS, None, None, "", "NA", "UNMAPPED", "UNLISTED"]
     sizes = {1: 40, None: 7, 0: 5, -3: 2, **{locus: rng.randint(1, 6) for locus in range(10, 40)}}
-    rows = [candidate(locus, rng.choice(genes), rng.choice(SCORES)) for locus, size in sizes.items() for _ in range(size)]
-    on_borders = [[0.1] * 6, [0.75, 0.5, 0.25], [0.3, 0.2, 0.1], [0.75, 0.75, 0.5, 0.0], [None, NAN], [None], [0.6, None]]
-    for locus, scores in enumerate(on_borders, start=50):
+    loci = [locus for locus, size in sizes.items() for _ in range(size)]
+    rows = [candidate(locus, rng.choice(genes), rng.choice(SCORES)) for locus in loci]
+    on_borders = [[0.1] * 6, [0.75, 0.5, 0.25], [0.3, 0.2, 0.1], [0.75, 0.75, 0.5, 0.0]]
+    unscored = [[None, NAN], [None], [0.6, None]]
+    for locus, scores in enumerate(on_borders + unscored, start=50):
         rows += [candidate(locus, rng.choice(genes), score) for score in scores]
     rows += [{**row, "curator_note": 'see "notes", p. 2'} for row in rng.sample(rows[:140], 12)]
     rows += [{**row, "rf_score": 0.95} for row in rng.sample(rows[:140], 12)]
@@ -97,7 +100,8 @@ def _lists(rng) -> list:
         items = rng.choices([*SYMBOLS, "NA", "NA", "", "STRANGER"], k=size)
         return "".join(item + rng.choice([", "] * 8 + [",", " ", ",  "]) for item in items)[: rng.choice([-2, None])]
 
-    rows = [(gene, rng.choice([None, "", "NA", *[text(rng.randint(1, 7))] * 12])) for gene in [*SYMBOLS[1:55], "", "NA"]]
+    owners = [*SYMBOLS[1:55], "", "NA"]
+    rows = [(gene, rng.choice([None, "", "NA", *[text(rng.randint(1, 7))] * 12])) for gene in owners]
     return [("HUB", text(80)), ("SELF", "SELF,SELF"), *rows]
 
 
@@ -118,27 +122,33 @@ def _link_lines(rng, links: list) -> list:
         junk = ["2147483648", "-2147483648", "+5", "1.0", "٣", "007", "", "-"]
         lines += [mark.join([PROTEINS[1], PROTEINS[2], *[value] * len(names)]) for value in junk]
         lines += [header, "", lines[0] + mark, "short", mark.join(["NA", "x", *["junk"] * len(names)])]
-        files.append([line + end for line in ["﻿" + header, *lines]])
-    return _number_lines(rng, [*files, ["a b coexpression Experiments database", "x y 1 2 3"], ["only a header"], ["", "x"]])
+        files.append([line + end for line in ["\ufeff" + header, *lines]])
+    files += [["a b coexpression Experiments database", "x y 1 2 3"], ["only a header"], ["", "x"]]
+    return _number_lines(rng, files)
 
 
 def _scored_lines(rng, scored: list) -> list:
     def field(value) -> str:
-        return "NA" if value is None else '"' + value.replace('"', '""') + '"' if isinstance(value, str) else repr(value)
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        return "NA" if value is None else repr(value)
 
-    files = []
+    files, reordered = [], ("gene", "curator_note", "loci", "rf_score", "training_score")
     for mark, headings, names in [
         (",", '"loci","Gene",Training_Score,any name,CPs', ("loci", "gene", "training_score", "rf_score", "cps")),
-        ("\t", "Gene\tnote\t loci \tscore\tTraining_Score", ("gene", "curator_note", "loci", "rf_score", "training_score")),
+        ("\t", "Gene\tnote\t loci \tscore\tTraining_Score", reordered),
     ]:
         lines = [mark.join(field(row.get(name)) for name in names) for row in rng.sample(scored, 80)]
-        files.append(["﻿" + headings + "\r", *lines, headings, "\r", lines[0] + mark, lines[1] + mark + '"open'])
-    files[0] += ["9223372036854775808,A,1,1,", "1.0,A,1,1,", "7,A,1e999,1,", "7,A,1,1d,", '7, A ,+1.,.5e-1,"x""', "7,,,,"]
-    return _number_lines(rng, [*files, ["loci,gene,Training_Score,s", "1,A,1,1"], ["loci,Gene,Training_Score", "1,A,1"]])
+        files.append(["\ufeff" + headings + "\r", *lines, headings, "\r", lines[0] + mark, lines[1] + mark + '"open'])
+    files[0] += ["9223372036854775808,A,1,1,", "1.0,A,1,1,", "7,A,1e999,1,", "7,A,1,1d,"]
+    files[0] += ['7, A ,+1.,.5e-1,"x""', "7,,,,"]
+    files += [["loci,gene,Training_Score,s", "1,A,1,1"], ["loci,Gene,Training_Score", "1,A,1"]]
+    return _number_lines(rng, files)
 
 
 def _times(rng) -> dict:
-    issued = datetime(2024, rng.choice([1, 2, 2, 5]), 1, tzinfo=timezone.utc) + timedelta(microseconds=rng.choice([-1, 0, 9]))
+    issued = datetime(2024, rng.choice([1, 2, 2, 5]), 1, tzinfo=timezone.utc)
+    issued += timedelta(microseconds=rng.choice([-1, 0, 9]))
     delay = rng.choice([timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=200)])
     return {"issued_at": issued, "received_at": issued + delay}
 
@@ -160,9 +170,15 @@ def _link_revisions(rng, links: list) -> list:
 
 
 def _score_revisions(rng, scored: list) -> list:
-    places = [(row["loci"], row["gene"]) for row in rng.sample(scored, 60)] + [(99, "G3"), (99, "NEW"), (1, "NEW"), (5, None)]
+    places = [(row["loci"], row["gene"]) for row in rng.sample(scored, 60)]
+    places += [(99, "G3"), (99, "NEW"), (1, "NEW"), (5, None)]
     rows = [
-        {"revision_id": number, **dict(zip(("loci", "gene"), rng.choice(places))), "rf_score": rng.choice(SCORES), **_times(rng)}
+        {
+            "revision_id": number,
+            **dict(zip(("loci", "gene"), rng.choice(places))),
+            "rf_score": rng.choice(SCORES),
+            **_times(rng),
+        }
         for number in range(120)
     ]
     return _with_repeats(rng, rows)

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from locusrank.functions.chance import draw_without_replacement, hypergeometric_tail
+from locusrank.functions.chance import hypergeometric_tail, rotated, shuffled
 from locusrank.graph import cohesion, connectivity, modules, neighbourhoods, paths
 from locusrank.plans.scratch import materialize
 from tests import brute_force
@@ -44,7 +44,15 @@ def test_strongest_paths_on_a_sparse_network_with_many_ties(spark):
     known = {f"G{number}" for number in range(6)}
     best = brute_force.path_strengths(strengths, known)
     found = connectivity.strongest_paths(network_of(spark, strengths), genes(spark, known))
-    assert_same_rows(found.drop("direct_strength"), {(gene, best.get(gene)) for gene, _ in strengths if gene not in known})
+    expected = {(gene, best.get(gene)) for gene, _ in strengths if gene not in known}
+    assert_same_rows(found.drop("direct_strength"), expected)
+
+
+def test_core_numbers_when_only_a_few_genes_still_move(spark, either_plan):
+    ring = [(f"R{number}", f"R{(number + 1) % 300}") for number in range(300)]
+    network = network_of(spark, [*ring, *combinations("ABCD", 2), ("A", "R0"), "AS", "ST", "TU", "UV", "UW"])
+    cores = cohesion.find_core_numbers(network).select("gene", "core_number")
+    assert_same_rows(cores, [*((gene, 2) for gene, _ in ring), *zip("ABCDSTUVW", [3] * 4 + [1] * 5)])
 
 
 def test_betweenness_is_shared_between_equally_short_paths(spark):
@@ -71,15 +79,16 @@ def test_planted_modules_are_found_despite_a_hub(spark):
 
 
 def test_the_hypergeometric_tail_is_precise_in_huge_populations_and_far_tails(spark):
-    cases = [(1, 1, 1, 1), (3, 5, 9, 10), (0, 4, 0, 9), (2, 7, 10**8, 10**10), (140, 150, 900, 30_000), (420, 8000, 1400, 24_000)]
+    cases = [(1, 1, 1, 1), (3, 5, 9, 10), (0, 4, 0, 9)]
+    cases += [(2, 7, 10**8, 10**10), (140, 150, 900, 30_000), (420, 8000, 1400, 24_000)]
     table = frame(spark, "hits bigint, draws bigint, marked bigint, population bigint", cases)
     tails = table.withColumn("tail", hypergeometric_tail(*map(F.col, table.columns)))
     assert_same_rows(tails, [(*case, brute_force.hypergeometric_tail(*case)) for case in cases], tolerance=1e-12)
 
 
-@pytest.mark.parametrize("turns", [1, 2, 3, 4])
-def test_every_subset_is_drawn_equally_often(spark, turns):
-    position = draw_without_replacement(F.col("turn"), F.lit(turns), F.lit(5), F.xxhash64("id"))
+@pytest.mark.parametrize(("turns", "permutation"), [(1, rotated), (2, shuffled), (3, shuffled), (4, rotated)])
+def test_every_subset_is_drawn_equally_often(spark, turns, permutation):
+    position = permutation(F.col("turn"), F.lit(5), F.xxhash64("id"))
     picks = spark.range(6000).withColumn("turn", F.explode(F.lit(list(range(turns))))).select("id", position)
     subsets = defaultdict(set)
     for draw, picked in picks.collect():

@@ -100,8 +100,9 @@ def test_folders_of_deliveries_give_winners_and_a_quarantine(spark, study, tmp_p
     # The bad lines are made up for the test.
     links = [" ".join(map(str, row.values())) for row in small_study.tables()["protein_links"]]
     scored = [",".join("NA" if value is None else str(value) for value in row) for row in small_study.SCORED]
-    write_text(tmp_path / "links/1.txt", "a b coexpression experiments database", *links[:5], "cut off")
-    write_text(tmp_path / "links/2.tsv", *(it.replace(" ", "\t") for it in ["x y coexpression experiments database", *links[5:]]))
+    header = "a b coexpression experiments database"
+    write_text(tmp_path / "links/1.txt", header, *links[:5], "cut off")
+    write_text(tmp_path / "links/2.tsv", *(line.replace(" ", "\t") for line in [header, *links[5:]]))
     write_text(tmp_path / "scored/1.csv", "loci,Gene,Training_Score,prediction", "3,JUNK,NA,n/a", *scored, scored[0])
 
     folders = str(tmp_path / "links"), str(tmp_path / "scored"), str(output)
@@ -132,7 +133,8 @@ def test_rerunning_a_study_replaces_only_its_folder(spark, study, output):
     sources = ["one", "One", "", None, "a/../b"]
     assert run(dict.fromkeys(sources, (0.9, 0.1))) == [[(name, "A")] for name in ("", "NA", "One", "a/../b", "one")]
     changed = {**dict.fromkeys(sources, (0.1, 0.9)), "One": (None, None)}
-    assert run(changed, studies=["one", "One", None]) == [[], [("", "A")], [("NA", "B")], [("a/../b", "A")], [("one", "B")]]
+    after = run(changed, studies=["one", "One", None])
+    assert after == [[], [("", "A")], [("NA", "B")], [("a/../b", "A")], [("one", "B")]]
 
 
 def feed_in_parts(tmp_path, table, rows):
@@ -171,12 +173,13 @@ def test_refreshed_lists_equal_a_full_rebuild(spark, study, tmp_path, output):
     tables = odd_tables()
     data = study(**tables)
     feeds = feed_in_parts(tmp_path, "link_revisions", tables["link_revisions"])
-    changes = [revisions.refresh_lists(spark, *data.paths(*NETWORK_INPUTS), feed, str(output)).count() for feed in feeds]
+    inputs = data.paths(*NETWORK_INPUTS)
+    changes = [revisions.refresh_lists(spark, *inputs, feed, str(output)).count() for feed in feeds]
     assert changes[0] > 0 and changes[1] > 0 and changes[2] == 0
 
     merged = revisions.merge_links(spark, *data.paths("protein_links", "link_revisions"), str(tmp_path / "merge"))
     writers.write_table(merged, str(tmp_path / "links"))
-    rebuilt = lists.build_lists(spark, *data.paths(*NETWORK_INPUTS[:2]), str(tmp_path / "links"), str(tmp_path / "full"))
+    rebuilt = lists.build_lists(spark, *inputs[:2], str(tmp_path / "links"), str(tmp_path / "full"))
     stored = VersionedTable(spark, str(output / "stored_lists"), ["gene"]).read()
     assert_same_rows(stored, rebuilt.select("gene", "interactors").collect())
 
@@ -190,4 +193,5 @@ def test_a_link_holds_until_both_directions_are_withdrawn(spark, study, tmp_path
         return revisions.refresh_lists(spark, *inputs, feed, str(output))
 
     assert_same_rows(withdraw(1, "SEED2", "AAA"), [])
-    assert_same_rows(withdraw(2, "AAA", "SEED2"), [("SEED2", "removed", None, 0, 1), ("AAA", "changed", "BBB, SEED1", 0, 1)])
+    expected = [("SEED2", "removed", None, 0, 1), ("AAA", "changed", "BBB, SEED1", 0, 1)]
+    assert_same_rows(withdraw(2, "AAA", "SEED2"), expected)

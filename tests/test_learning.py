@@ -20,7 +20,8 @@ def test_a_folds_labels_do_not_reach_its_probabilities(spark, data_root):
         models.classify_genes(scored, data.listed_network)
         for scored in (data.scored, data.scored.withColumn("training_score", relabelled))
     )
-    assert_same_rows(*(it.where("fold = 0").select("gene", "probability").collect() for it in (before, after)), tolerance=1e-6)
+    held_out = [result.where("fold = 0").select("gene", "probability").collect() for result in (before, after)]
+    assert_same_rows(*held_out, tolerance=1e-6)
     _, known, _, probability = zip(*before.collect())
     assert np.isclose(models.held_out_auc(before, "known"), brute_force.auc(probability, known))
 

@@ -20,7 +20,10 @@ from tests.support import assert_same_rows, frame, write_folder
 
 @pytest.fixture
 def study(spark, tmp_path):
-    return lambda rules=Rules(), **tables: Workspace(spark, write_folder(tmp_path, **small_study.tables(**tables)), rules)
+    def workspace(rules=Rules(), **tables):
+        return Workspace(spark, write_folder(tmp_path, **small_study.tables(**tables)), rules)
+
+    return workspace
 
 
 def test_mapping_ignores_case_and_takes_the_smallest_id_of_the_species(spark):

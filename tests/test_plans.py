@@ -45,7 +45,7 @@ def test_running_minimum_over_all_rows(rows, grouped, either_plan):
 def test_joined_and_collected_items(rows, grouped, either_plan):
     twice = rows.union(rows).withColumn("value", F.col("value").cast("string"))
     expected = [(key, ", ".join(sorted(map(str, values * 2))), 2 * len(values)) for key, values in grouped.items()]
-    assert_same_rows(groups.join_items(twice, ["key"], "value"), expected)
+    assert_same_rows(groups.join_items(twice, ["key"], ["value"]), expected)
     assert_same_rows(groups.collect_items(rows, ["key"], "value"), grouped.items())
 
 
@@ -73,7 +73,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.shuffle.partitions": "40",
     }
-    skewed = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS value")
+    skewed = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS value")
     with settings(spark, {**LARGE_DATA_SETTINGS, **eager_to_split}):
         assert "skew=true" in final_plan(with_group_aggregates(skewed, ["key"], size=F.count("*")))
 
@@ -81,7 +81,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
 def test_links_are_scanned_once_pruned_and_filtered(spark, data_root):
     data = Workspace(spark, data_root / "sf0.001")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = final_plan(build_network(data.links, data.mapping))
+        plan = final_plan(build_network(data.species_links, data.mapping))
     (scan,) = [line for line in plan.splitlines() if "protein_links" in line]
     assert "GreaterThanOrEqual(experiments,150)" in scan and "StringStartsWith(protein1,9606.)" in scan
     assert "textmining" not in scan
@@ -103,8 +103,8 @@ def test_a_graph_spreads_a_hub_and_shuffles_only_the_values(spark):
     spokes = [("hub", f"g{number}") for number in range(400)]
     network = frame(spark, "gene string, neighbour string", spokes + [pair[::-1] for pair in spokes])
     with settings(spark, LARGE_DATA_SETTINGS), Graph(network) as graph:
-        per_task = graph.edges.groupBy(F.spark_partition_id()).count().collect()
-        plan = final_plan(graph.send(graph.nodes.select("id", "degree")))
+        messages = graph.send(graph.nodes.select("id", "degree"))
+        per_task, plan = messages.groupBy(F.spark_partition_id()).count().collect(), final_plan(messages)
     assert max(size for _, size in per_task) < 300
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 

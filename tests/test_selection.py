@@ -33,7 +33,8 @@ LOCI = {
 @pytest.fixture(scope="module")
 def candidates(spark):
     rows = [(locus, f"{locus}{name}", *row) for locus, (rows, *_) in LOCI.items() for name, row in zip("abcdef", rows)]
-    return frame(spark, "loci bigint, gene string, rf_score double, direct_ppi_count bigint, secondary_ppi_count bigint", rows)
+    columns = "loci bigint, gene string, rf_score double, direct_ppi_count bigint, secondary_ppi_count bigint"
+    return frame(spark, columns, rows)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +98,8 @@ def assert_exact_pools(spark, loci, multipliers):
 def test_pools_are_exact_on_grids_of_scores(spark):
     """Few, evenly spaced values put many scores exactly on a threshold, or a single unit away from it."""
     rng = random.Random(0)
-    grids = [(0, 1), (10**8, 10**8), (-7 * 10**8, 333_333_333), (999_999_990, 1), (10**13, 10**13 + 7), (-(10**14), 5 * 10**13)]
+    grids = [(0, 1), (10**8, 10**8), (-7 * 10**8, 333_333_333), (999_999_990, 1)]
+    grids += [(10**13, 10**13 + 7), (-(10**14), 5 * 10**13)]
     loci = [
         [(start + step * rng.randrange(4) + (rng.random() < 0.05)) / 10**9 for _ in range(rng.randint(1, 9))]
         for start, step in grids * 500

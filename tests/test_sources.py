@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, frame, read_text, settings, write_ro
 
 @pytest.mark.parametrize("delimiter", [" ", "\t", ","])
 def test_links_are_read_by_position_and_heading(spark, tmp_path, delimiter):
-    lines = ["﻿a b DATABASE extra experiments coexpression", "9606.1 9606.2 900 007 NA 5"]
+    lines = ["\ufeffa b DATABASE extra experiments coexpression", "9606.1 9606.2 900 007 NA 5"]
     links = readers.read_links(spark, write_text(tmp_path / "links.txt", *(it.replace(" ", delimiter) for it in lines)))
     assert links.first().asDict() == dict(
         protein1="9606.1", protein2="9606.2", database=900, extra="007", experiments=None, coexpression=5

@@ -77,8 +77,8 @@ def test_a_stream_survives_stops_before_and_after_its_write(spark, tmp_path, mon
 def test_a_running_stream_raises_the_count_of_a_gene_at_neither_end(spark, tmp_path):
     data, feed = DataFolder(spark, write_folder(tmp_path / "data", **small_study.tables())), tmp_path / "links"
     feed.mkdir()
-    locations = *data.paths("gene_list", "protein_aliases"), str(feed), data.path("scored_genes"), str(tmp_path / "output")
-    live = follow_counts(spark, *locations, pace=Pace(interval="0 seconds"))
+    locations = *data.paths("gene_list", "protein_aliases"), str(feed), data.path("scored_genes")
+    live = follow_counts(spark, *locations, str(tmp_path / "output"), pace=Pace(interval="0 seconds"))
 
     def counts_after(*ends):
         write_rows(tmp_path / "arriving.parquet", "protein_links", [small_study.link(*ends, 500, 0, 0)])
