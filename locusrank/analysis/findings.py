@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from locusrank.functions.values import clean_mean
 from locusrank.operators.proximity import COUNTS
 from locusrank.operators.selection import PLACE, winners
 from locusrank.plans.joins import flag_members, lookup, union_all
@@ -23,7 +24,7 @@ def summarise_traits(reported: DataFrame, known: DataFrame) -> DataFrame:
             (F.count_distinct("loci") + F.max(F.col("loci").isNull().cast("int"))).alias("locus_count"),
             F.count_distinct("gene").alias("gene_count"),
             F.count_distinct(F.when(F.col("known"), F.col("gene"))).alias("known_genes"),
-            F.avg("rf_score").alias("mean_score"),
+            clean_mean("rf_score").alias("mean_score"),
             F.min("min_pvalue").alias("best_pvalue"),
         )
     )

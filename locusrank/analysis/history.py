@@ -33,7 +33,7 @@ def replay_winners(scored: DataFrame, revisions: DataFrame, counts: DataFrame, r
     )
     candidates = lookup(_candidate_spans(scored, monthly), states, "loci").where("since <= month AND month < until")
     contenders = find_contenders(materialize(candidates.drop("since", "until")), rules, by=["month"])
-    won = winners(decide(with_counts(contenders, counts.select("gene", *COUNTS)), ["month"]))
+    won = winners(decide(with_counts(contenders, counts), ["month"]))
 
     entries = won.select(*PLACE, F.posexplode(F.array("month", "next_month")).alias("months_back", "month"))
     return (
@@ -51,7 +51,7 @@ def grow_known_set(contenders: DataFrame, network: DataFrame, known: DataFrame)
     Each gene comes with the ``added_round`` in which it entered, 0 if it was known before, and the first locus it
     had won by then. Pools never change, so after the first pass only loci with rivals in the pool are looked at.
     """
-    decisions = decide(with_counts(contenders, count_neighbours(network, known).select("gene", *COUNTS)))
+    decisions = decide(with_counts(contenders, count_neighbours(network, known)))
     counted = decisions.where(F.col("in_pool") & F.col("loci").isNotNull()).select(*PLACE, *COUNTS).distinct()
     contested = with_group_aggregates(counted.select(*PLACE), ["loci"], rivals=F.count("*")).where("rivals > 1")
     contested = materialize(contested.select(*PLACE))

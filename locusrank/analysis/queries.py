@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusrank.analysis import findings, history, loci, permutation, scorers, sensitivity
+from locusrank.analysis import findings, history, holdout, loci, permutation, scorers, sensitivity
 from locusrank.functions.evidence import qualifies
 from locusrank.operators.network import gene_pairs
 from locusrank.operators.proximity import COUNTS, count_neighbours, with_counts
@@ -56,7 +56,7 @@ def winner_stability(spark: SparkSession, folder: str) -> DataFrame:
 def leave_locus_out_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The winners when a locus's own known genes are hidden, so that none can vouch for itself."""
     data = Workspace(spark, folder)
-    return sensitivity.leave_locus_out(data.contenders(), data.scored, materialize(data.listed_network), data.known)
+    return holdout.leave_locus_out(data.contenders(), data.scored, materialize(data.listed_network), data.known)
 
 
 def scorer_consensus(spark: SparkSession, folder: str) -> DataFrame:

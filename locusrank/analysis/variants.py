@@ -9,7 +9,7 @@ from locusrank.functions.evidence import qualifies
 from locusrank.operators.network import gene_pairs
 from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, with_counts
 from locusrank.operators.selection import PLACE, decide, find_contenders, winners
-from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.joins import lookup, lookup_counts, union_all
 from locusrank.plans.scratch import materialize
 from locusrank.rules import Rules
 
@@ -33,13 +33,13 @@ def winners_per_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -
     filled = [F.max(column).alias(column) for pair in columns.values() for column in pair]
     side_by_side = union_all(named).groupBy("gene").agg(*filled)
     runs = {name: (F.col(direct), F.col(secondary)) for name, (direct, secondary) in columns.items()}
-    return winners_per_variant(with_counts(contenders, side_by_side), runs)
+    return winners_per_variant(lookup_counts(contenders, side_by_side, ["gene"]), runs)
 
 
 def winners_per_score(scores: DataFrame, counts: DataFrame, rules: Rules) -> DataFrame:
     """The winners of each ``variant``, given one row per variant and candidate with its ``score``."""
     contenders = find_contenders(scores, rules, "score", ["variant"])
-    return winners(decide(with_counts(contenders, counts.select("gene", *COUNTS)), ["variant"]))
+    return winners(decide(with_counts(contenders, counts), ["variant"]))
 
 
 def winners_per_network(

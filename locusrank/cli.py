@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.catalogue import all_queries
 from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection, studies
-from locusrank.rules import AS_WRITTEN, INTENDED, Rules
+from locusrank.rules import AS_WRITTEN, INTENDED, Rules, RulesError
 from locusrank.session import build_session
 from locusrank.sources.readers import MissingColumnError
 from locusrank.sources.schemas import LINK_SCORES
@@ -56,13 +56,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("locusrank").setLevel(logging.INFO)
 
-    if "as_written" in options:
-        options["rules"] = _rules(options.pop("as_written"), **{name: options.pop(name) for name in _RULE_OPTIONS})
-    if "interval" in options:
-        options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     try:
+        if "as_written" in options:
+            options["rules"] = _rules(options.pop("as_written"), **{name: options.pop(name) for name in _RULE_OPTIONS})
+        if "interval" in options:
+            options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
         result = job(build_session(), **options)
-    except (MissingColumnError, FileExistsError) as error:
+    except (RulesError, MissingColumnError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if isinstance(result, LiveTable):
         result.query.awaitTermination()

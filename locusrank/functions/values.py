@@ -11,6 +11,13 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def clean_mean(name: str) -> Column:
+    """Aggregate a mean that is exact where noise would show: for equal values, and for values that cancel out."""
+    mean, lowest, highest = F.avg(name), F.min(name), F.max(name)
+    cancels = F.abs(mean) < 1e-15 * F.least(-lowest, highest)
+    return F.when(lowest == highest, lowest).when(cancels, 0.0).otherwise(mean)
+
+
 def or_zero(name: str) -> Column:
     """The named count, with 0 where an outer join left it null."""
     return F.coalesce(name, F.lit(0)).alias(name)

@@ -43,7 +43,7 @@ class Graph:
         self._hubs = self.nodes.where(F.col("degree") > limit).select("id", shards)
         self._keys = ["id", "shard"] if sizes["hubs"] else ["id"]
         cores = network.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(2 * self.edge_count // limit, cores), self.edge_count // _MOST_EDGES_PER_TASK + 1)
+        tasks = max(min(2 * self.edge_count // limit, cores), self.edge_count // _MOST_EDGES_PER_TASK + 2)
         sharded = edges.withColumn("shard", F.pmod(F.xxhash64("to"), "shards")).select(*self._keys, "to")
         self._by_sender = sharded.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys)
 

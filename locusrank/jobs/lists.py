@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.operators import list_files
 from locusrank.operators.mapping import map_identifiers, within_species
-from locusrank.operators.network import build_network, to_lists
+from locusrank.operators.network import LONGEST_LIST, build_network, to_lists
 from locusrank.operators.proximity import count_neighbours, known_genes
 from locusrank.operators.text_lists import build_text_lists, count_in_text
 from locusrank.rules import INTENDED, Rules
@@ -28,7 +28,7 @@ def write_neighbours(links: DataFrame, mapping: DataFrame, output: str, rules: R
     if rules.counts_from_text:
         lists = writers.write_table(build_text_lists(links, mapping, rules), table)
     else:
-        lists = to_lists(writers.write_table(build_network(links, mapping, rules), table))
+        lists = to_lists(writers.write_table(build_network(links, mapping, rules), table), LONGEST_LIST)
     writers.write_interactor_lists(lists, f"{output}/interactors")
     return lists
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from locusrank.operators import revisions as revise
 from locusrank.operators.mapping import map_identifiers, within_species
-from locusrank.operators.network import build_network, to_lists
+from locusrank.operators.network import LONGEST_LIST, PAIR, build_network, to_lists
 from locusrank.operators.selection import PLACE
-from locusrank.plans.joins import lookup
+from locusrank.plans.joins import flag_members, lookup
 from locusrank.plans.scratch import materialize, materialize_counted
-from locusrank.rules import INTENDED, Rules
+from locusrank.rules import CHANNELS, INTENDED, Rules, RulesError
 from locusrank.sources import readers
 from locusrank.sources.versioned import VersionedTable
 
@@ -46,27 +46,33 @@ def refresh_lists(
     For that the job keeps the pairs behind the lists in ``stored_network``, and the links that have been revised so
     far in ``revised_links``.
     """
+    rules.require_whole_symbols()
+    if not set(rules.channels) <= set(CHANNELS):
+        raise RulesError(f"revisions carry only {', '.join(CHANNELS)}")
     delivered, feed = readers.read_links(spark, links), readers.read_link_revisions(spark, revisions)
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
     mapping = materialize(mapping.select("gene", "protein_id"))
-    network = VersionedTable(spark, f"{output}/stored_network", ["gene", "neighbour"])
+    network = VersionedTable(spark, f"{output}/stored_network", PAIR)
     lists = VersionedTable(spark, f"{output}/stored_lists", ["gene"])
     network.create(build_network(within_species(delivered, rules), mapping, rules).drop("strength"))
     if not lists.exists():
-        lists.create(to_lists(network.read()).select("gene", "interactors"))
+        lists.create(to_lists(network.read(), LONGEST_LIST).select("gene", "interactors"))
 
-    old, revised = network.read(), _merge_link_table(delivered.limit(0), feed, f"{output}/revised_links")
-    changes, change_count = materialize_counted(revise.network_changes(old, delivered, revised, mapping, rules))
+    revised = _merge_link_table(delivered.limit(0), feed, f"{output}/revised_links")
+    # The lists are written last, under the network's version. A later version of the network is from a stopped run.
+    old = network.read(lists.version())
+    pairs = flag_members(revise.revised_gene_pairs(delivered, revised, mapping, rules), old, "was_linked")
+    differs = F.col("linked") != F.col("was_linked")
+    pairs, change_count = materialize_counted(pairs, differs)
+    changes = pairs.where(differs)
 
     touched = lookup(old, changes.select("gene").distinct(), "gene", "semi")
-    kept = lookup(touched, changes.select("gene", "neighbour"), ["gene", "neighbour"], "anti")
-    new = materialize(kept.unionByName(changes.where("linked").drop("linked")))
-    refreshed = materialize(_describe_changes(changes, to_lists(new)))
+    new = materialize(lookup(touched, changes, PAIR, "anti").unionByName(changes.where("linked").select(*PAIR)))
+    refreshed = materialize(_describe_changes(changes, to_lists(new, LONGEST_LIST)))
     if change_count:
-        # The lists go first: if the run stops in between, the next one finds the same changes again.
-        remaining = refreshed.where(F.col("interactors").isNotNull()).select("gene", "interactors")
-        lists.upsert(remaining, deleted=refreshed.where(F.col("interactors").isNull()))
-        network.upsert(changes.where("linked").drop("linked"), deleted=changes.where(~F.col("linked")))
+        network.upsert(pairs.where("linked").select(*PAIR), deleted=pairs.where("NOT linked"))
+        remaining = refreshed.where("change != 'removed'").select("gene", "interactors")
+        lists.upsert(remaining, deleted=refreshed.where("change = 'removed'"), version=network.version())
     return refreshed
 
 

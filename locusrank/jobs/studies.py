@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.operators.network import from_lists
-from locusrank.operators.proximity import COUNTS, count_marked, known_genes, neighbour_marks, with_counts
+from locusrank.operators.proximity import count_marked, known_genes, neighbour_marks, with_counts
 from locusrank.operators.selection import PLACE, decide, distinct_candidates, find_contenders, winning_places
 from locusrank.plans.joins import lookup
 from locusrank.plans.scratch import materialize
@@ -25,7 +25,7 @@ def study_winners(scored: DataFrame, network: DataFrame, rules: Rules = INTENDED
     contenders = materialize(find_contenders(candidates, rules, by=_STUDY))
     pairs = lookup(network, contenders.select(*_STUDY, "gene").distinct(), "gene")
     counts = count_marked(pairs, neighbour_marks(network, known_genes(scored, rules, _STUDY)), _STUDY)
-    counted = with_counts(contenders, counts.select(*_STUDY, "gene", *COUNTS), _STUDY)
+    counted = with_counts(contenders, counts, _STUDY)
     return winning_places(decide(counted, _STUDY), _STUDY)
 
 
@@ -41,8 +41,7 @@ def select_per_study(
 
     A run replaces the folders of the studies it covers, which are all in the input unless ``studies`` names some.
     """
-    if rules.counts_from_text:
-        raise ValueError("studies are selected by whole symbols only; the text-handling switches do not apply")
+    rules.require_whole_symbols()
     rows = readers.read_scored_genes(spark, scored)
     if studies:
         named = F.col("source").isin([study for study in studies if study is not None])

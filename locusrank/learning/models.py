@@ -11,8 +11,8 @@ from locusrank.functions.evidence import qualifies, unordered_pair
 from locusrank.functions.values import finite
 from locusrank.learning.folds import FOLDS, fold_of, predict_probability, predict_value
 from locusrank.operators.network import without_self_links
-from locusrank.operators.proximity import known_genes, with_counts
-from locusrank.plans.joins import flag_members
+from locusrank.operators.proximity import known_genes
+from locusrank.plans.joins import flag_members, lookup_counts
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import LINK_SCORES, SCORERS
@@ -29,7 +29,7 @@ def classify_genes(scored: DataFrame, network: DataFrame, rules: Rules = INTENDE
     pairs = flag_members(without_self_links(network), known_genes(scored, rules).toDF("neighbour"), "to_known")
     by_fold = [F.count_if(F.col("to_known") & (fold_of("neighbour") == fold)).alias(f"known_{fold}") for fold in FOLDS]
     counts = pairs.groupBy("gene").agg(F.count("*").alias("degree"), *by_fold)
-    genes = materialize(with_counts(best_scores(scored, rules), counts).withColumn("fold", fold_of("gene")))
+    genes = materialize(lookup_counts(best_scores(scored, rules), counts, ["gene"]).withColumn("fold", fold_of("gene")))
 
     def predictors(held_out: int) -> list[Column]:
         visible = sum(F.col(f"known_{fold}") for fold in FOLDS if fold != held_out)

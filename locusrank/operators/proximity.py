@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.values import or_false, or_zero
-from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.joins import lookup, lookup_counts, union_all
 from locusrank.rules import INTENDED, Rules
 
 DIRECT, SECONDARY = COUNTS = ("direct_ppi_count", "secondary_ppi_count")
@@ -66,10 +66,8 @@ def count_neighbours(network: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def with_counts(rows: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each row its gene's counts, which are 0 for a gene that ``counts`` lacks."""
-    keys = [*by, "gene"]
-    counted = lookup(rows, counts, keys, "left")
-    return counted.withColumns({name: or_zero(name) for name in counts.columns if name not in keys})
+    """Give each row its gene's direct and secondary count, which are 0 for a gene without neighbours."""
+    return lookup_counts(rows, counts.select(*by, "gene", *COUNTS), [*by, "gene"])
 
 
 def explain_counts(genes: DataFrame, network: DataFrame, known: DataFrame) -> DataFrame:

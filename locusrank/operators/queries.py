@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.operators import network, proximity, report, selection, statistics, text_lists
+from locusrank.plans.joins import lookup_counts
 from locusrank.plans.scratch import materialize
 from locusrank.sources.schemas import SCORED_GENES
 from locusrank.workspace import Workspace
@@ -28,7 +29,7 @@ def links_of_listed_genes(spark: SparkSession, folder: str) -> DataFrame:
 def network_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each scored gene's number of neighbours, of known ones, and of those it shares with a known gene."""
     data = Workspace(spark, folder)
-    return proximity.with_counts(proximity.labelled_genes(data.scored), data.listed_counts)
+    return lookup_counts(proximity.labelled_genes(data.scored), data.listed_counts, ["gene"])
 
 
 def network_counts_as_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate with all that the selection goes by: its columns, its counts and its locus's statistics."""
     data = Workspace(spark, folder)
     candidates = materialize(data.candidates(*SCORED_GENES))
-    counted = proximity.with_counts(candidates, data.listed_counts.select("gene", *proximity.COUNTS))
+    counted = proximity.with_counts(candidates, data.listed_counts)
     return statistics.with_locus_statistics(counted, candidates)
 
 

@@ -74,7 +74,7 @@ def count_stages(decisions: DataFrame) -> DataFrame:
 
 def explain_candidates(candidates: DataFrame, counts: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """Every candidate of a stored table with its standing by score, and the ``outcome`` that says why it lost."""
-    decisions = decide(with_counts(with_best_tier(candidates, [rules.sd_multiplier]), counts.select("gene", *COUNTS)))
+    decisions = decide(with_counts(with_best_tier(candidates, [rules.sd_multiplier]), counts))
     outcome = (
         F.when(F.col("wins"), "selected")
         .when(F.col("rf_score").isNull(), "no_score")

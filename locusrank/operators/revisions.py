@@ -13,7 +13,7 @@ from locusrank.functions.evidence import qualifies
 from locusrank.functions.values import finite
 from locusrank.operators.network import gene_pairs
 from locusrank.operators.selection import PLACE, with_finite_numbers
-from locusrank.plans.joins import flag_members, lookup, union_all
+from locusrank.plans.joins import lookup, union_all
 from locusrank.rules import CHANNELS, INTENDED, Rules
 
 LINK = ("protein1", "protein2")
@@ -47,20 +47,17 @@ def live_links(table: DataFrame) -> DataFrame:
     return table.where(~F.col("withdrawn")).select(*LINK, *CHANNELS, "revision_id", "change")
 
 
-def network_changes(
-    network: DataFrame, delivered: DataFrame, revised: DataFrame, mapping: DataFrame, rules: Rules = INTENDED
+def revised_gene_pairs(
+    delivered: DataFrame, revised: DataFrame, mapping: DataFrame, rules: Rules = INTENDED
 ) -> DataFrame:
-    """The pairs of genes that are ``linked``, or no longer are, once the ``revised`` rows replace delivered ones.
+    """Each pair of genes that the ``revised`` link rows are about, and whether it is now ``linked``.
 
-    Only revised protein pairs can differ from ``network``. Either direction is enough to link them, so the
-    delivered rows of a direction that was not revised are looked at too.
+    Either direction is enough to link a pair, so the delivered rows of an unrevised direction are looked at too.
     """
     turned_around = revised.select(*LINK[::-1]).toDF(*LINK).join(revised, list(LINK), "anti")
     standing = lookup(delivered.where(qualifies(rules)), turned_around, LINK, "semi")
     rows = revised.unionByName(revisable_links(standing))
-    pairs = gene_pairs(rows, mapping, linked=F.bool_or(qualifies(rules) & ~F.col("withdrawn")))
-    compared = flag_members(pairs, network.select("gene", "neighbour"), "was_linked")
-    return compared.where(F.col("linked") != F.col("was_linked")).drop("was_linked")
+    return gene_pairs(rows, mapping, linked=F.bool_or(qualifies(rules) & ~F.col("withdrawn")))
 
 
 def names_a_place() -> Column:

@@ -83,7 +83,7 @@ def decide(contenders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def select_genes(candidates: DataFrame, counts: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """The whole selection: the decision on every contender among the candidates, given each gene's counts."""
-    return decide(with_counts(find_contenders(candidates, rules), counts.select("gene", *COUNTS)))
+    return decide(with_counts(find_contenders(candidates, rules), counts))
 
 
 def winners(decisions: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT loci, count(*) AS candidates, count(rf_score) AS scored, avg(rf_score) AS avgscore_per_locus,
+SELECT loci, count(*) AS candidates, count(rf_score) AS scored,
+       avg(CAST(rf_score AS DECIMAL(38, 14))) AS avgscore_per_locus,
        CASE WHEN scored > 1 THEN if(min(rf_score) = max(rf_score), 0, var_samp(rf_score)) END AS variance_per_locus,
        sqrt(variance_per_locus) AS sd_per_locus, avgscore_per_locus + sd_per_locus AS upper_sd_threshold,
        if(quantile_disc(rf_score, 0) = quantile_disc(rf_score, 1), 0,

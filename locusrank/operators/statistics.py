@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.lists import MISSING
+from locusrank.functions.values import clean_mean
 from locusrank.plans.groups import by_group_size, join_items_in_slices, joined_in_order, quantiles_of_counts
 from locusrank.plans.joins import attach, lookup
 from locusrank.plans.scratch import materialize
@@ -19,12 +20,8 @@ def describe_loci(candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     members = candidates.select("loci", F.coalesce("gene", F.lit(MISSING)).alias("gene"), "rf_score")
     summary = by_group_size(members, ["loci"], _summarise_at_once, _summarise_in_slices)
 
-    def unless_all_equal(value: Column, otherwise: Column | float = 0.0) -> Column:
-        return F.when(F.col("lowest") == F.col("highest"), otherwise).otherwise(value)
-
-    size, scored = F.col("candidates"), F.col("scored")
-    mean = unless_all_equal(F.col("mean"), F.col("highest"))
-    variance = F.when(scored > 1, unless_all_equal(F.col("variance")))
+    size, scored, mean = F.col("candidates"), F.col("scored"), F.col("mean")
+    variance = F.when(scored > 1, F.when(F.col("lowest") == F.col("highest"), 0.0).otherwise(F.col("variance")))
     mean_gap = F.when((size > 1) & (scored == size), (F.col("highest") - mean) * size / (size - 1))
     return summary.select(
         "loci",
@@ -51,7 +48,7 @@ def _mergeable_aggregates() -> list[Column]:
         F.count("rf_score").alias("scored"),
         F.min("rf_score").alias("lowest"),
         F.max("rf_score").alias("highest"),
-        F.avg("rf_score").alias("mean"),
+        clean_mean("rf_score").alias("mean"),
         F.var_samp("rf_score").alias("variance"),
     ]
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.functions.values import or_false
+from locusrank.functions.values import or_false, or_zero
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,6 +37,12 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return lookup(rows, marked, members.columns, "left").withColumn(flag, or_false(flag))
 
 
+def lookup_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the other columns of ``counts``, which are 0 for a key that it lacks."""
+    counted = lookup(rows, counts, keys, "left")
+    return counted.withColumns({name: or_zero(name) for name in counts.columns if name not in keys})
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never sends a whole group to one task."""
     per_group = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))

@@ -5,6 +5,10 @@ from dataclasses import dataclass
 CHANNELS = ("coexpression", "experiments", "database")
 
 
+class RulesError(ValueError):
+    """The rules make no sense, or the job cannot follow them."""
+
+
 @dataclass(frozen=True)
 class Rules:
     """How links become neighbours, neighbours become counts, and scores become tiers.
@@ -36,15 +40,20 @@ class Rules:
 
     def __post_init__(self) -> None:
         if not self.channels:
-            raise ValueError("at least one evidence channel is needed")
+            raise RulesError("at least one evidence channel is needed")
         if self.sd_multiplier < 0:
-            raise ValueError(f"sd_multiplier must not be negative, got {self.sd_multiplier}")
+            raise RulesError(f"sd_multiplier must not be negative, got {self.sd_multiplier}")
 
     @property
     def counts_from_text(self) -> bool:
         """Whether the counts depend on the text of the lists, and not only on who neighbours whom."""
         return self.glued_lists or self.substring_matches or self.null_matches or self.count_repeats
 
+    def require_whole_symbols(self) -> None:
+        """For jobs that only work on pairs of neighbours."""
+        if self.counts_from_text:
+            raise RulesError("this job cannot reproduce the flaws of handling lists as text")
+
 
 INTENDED = Rules()
 AS_WRITTEN = Rules(min_strength=None, glued_lists=True, substring_matches=True, null_matches=True, count_repeats=True)

@@ -94,6 +94,8 @@ def read_table(
             raise MissingColumnError(f"{path} lacks {', '.join(missing)}; it has {', '.join(stored) or 'no header'}")
         return names
 
+    if not files.has_data(spark, path):
+        raise FileNotFoundError(f"there are no data files at {path}")
     if files.holds_parquet(spark, path):
         table = spark.read.parquet(path)
         table = table.toDF(*final_names(table.columns))

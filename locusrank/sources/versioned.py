@@ -35,11 +35,12 @@ class VersionedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
-    def exists(self) -> bool:
-        return bool(self._live_versions())
+    def version(self) -> int:
+        """The number of the latest finished version, or -1 if there is none."""
+        return max((it.number for it in self._live_versions()), default=-1)
 
-    def has_version(self, version: int) -> bool:
-        return any(it.number >= version for it in self._live_versions())
+    def exists(self) -> bool:
+        return self.version() >= 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.evidence import qualifies
 from locusrank.operators.mapping import map_identifiers, within_species
-from locusrank.operators.network import build_network
+from locusrank.operators.network import PAIR, build_network
 from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, labelled_genes
 from locusrank.operators.revisions import LINK
 from locusrank.plans.joins import lookup, union_all
@@ -15,7 +15,6 @@ from locusrank.sources import readers, schemas
 from locusrank.sources.versioned import VersionedTable
 from locusrank.streaming.feeds import LiveTable, Pace, keep_table, read_feed
 
-_PAIR = ("gene", "neighbour")
 _ALL_COUNTS = ("neighbour_count", *COUNTS)
 
 
@@ -34,13 +33,14 @@ def follow_counts(
     A batch adds to the stored counts what its new pairs contribute; nothing is counted twice or from scratch. To
     tell what is new, the job also keeps ``seen_pairs`` and ``shared_neighbours``.
     """
+    rules.require_whole_symbols()
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
     genes = labelled_genes(readers.read_scored_genes(spark, scored), rules)
     feed = read_feed(spark, links, {name: schemas.LINKS[name] for name in (*LINK, *rules.channels)}, pace)
     mapping, genes = materialize(mapping.select("gene", "protein_id")), materialize(genes)
     known = genes.where("known").select("gene")
 
-    pairs = VersionedTable(spark, f"{output}/seen_pairs", _PAIR)
+    pairs = VersionedTable(spark, f"{output}/seen_pairs", PAIR)
     shared = VersionedTable(spark, f"{output}/shared_neighbours", ["neighbour"])
     counts = VersionedTable(spark, f"{output}/gene_counts", ["gene"])
     pairs.create(genes.select("gene", F.col("gene").alias("neighbour")).limit(0))
@@ -50,8 +50,8 @@ def follow_counts(
     def apply_batch(arrived: DataFrame, version: int) -> None:
         # All three tables are read as they were before this batch, which a stopped run may have half applied.
         old_pairs, old_shared, old_counts = (table.read(version - 1) for table in (pairs, shared, counts))
-        linked = build_network(arrived, mapping, rules).select(*_PAIR)
-        new_pairs = materialize(linked.join(old_pairs, list(_PAIR), "anti"))
+        linked = build_network(arrived, mapping, rules).select(*PAIR)
+        new_pairs = materialize(linked.join(old_pairs, list(PAIR), "anti"))
         near_known = lookup(new_pairs, known, "gene", "semi").select("neighbour").distinct()
         new_shared = materialize(near_known.join(old_shared, "neighbour", "anti"))
 

@@ -71,7 +71,7 @@ def keep_aggregate(aggregate: DataFrame, table: VersionedTable, pace: Pace) -> L
     """Mirror a streaming aggregate in a table whose keys are the aggregate's."""
 
     def write_batch(updated: DataFrame, version: int) -> None:
-        if table.has_version(version):
+        if version <= table.version():
             # The batch is a replay. It still has to run, for that is what commits the aggregate's state.
             updated.write.format("noop").mode("append").save()
         else:
@@ -88,7 +88,7 @@ def keep_table(feed: DataFrame, table: VersionedTable, apply_batch: BatchWriter,
     """
 
     def write_batch(arrived: DataFrame, version: int) -> None:
-        if not table.has_version(version):
+        if version > table.version():
             with temporary_tables():
                 apply_batch(materialize(arrived, read_in=table.spark), version)
 

@@ -28,8 +28,7 @@ def follow_winners(
     A batch is merged into ``revised_scores``, and only the loci that it changes are decided again. Revisions that
     name no locus or no gene go to ``rejected_revisions``.
     """
-    if rules.counts_from_text:
-        raise ValueError("winners are followed by whole symbols only; the text-handling switches do not apply")
+    rules.require_whole_symbols()
     delivered, texts = readers.read_scored_genes(spark, scored), readers.read_interactor_lists(spark, lists)
     feed = read_feed(spark, score_revisions, schemas.SCORE_REVISIONS, pace)
     counts = materialize(count_neighbours(from_lists(texts), known_genes(delivered, rules)))

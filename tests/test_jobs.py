@@ -2,12 +2,14 @@
 
 import csv
 from datetime import datetime, timezone
+from itertools import count
 
 import pytest
 
 from locusrank import AS_WRITTEN, Rules
 from locusrank.definitions import sql_definition
 from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection, studies
+from locusrank.rules import RulesError
 from locusrank.sources import writers
 from locusrank.sources.folder import DataFolder
 from locusrank.sources.readers import MissingColumnError
@@ -184,14 +186,44 @@ def test_refreshed_lists_equal_a_full_rebuild(spark, study, tmp_path, output):
     assert_same_rows(stored, rebuilt.select("gene", "interactors").collect())
 
 
-def test_a_link_holds_until_both_directions_are_withdrawn(spark, study, tmp_path, output):
-    inputs, now = study().paths(*NETWORK_INPUTS), datetime.now(timezone.utc)
-
-    def withdraw(number, *ends):
-        revision = {**small_study.link(*ends), "revision_id": number, "withdrawn": True, "issued_at": now}
-        feed = write_rows(tmp_path / f"{number}.parquet", "link_revisions", [revision])
+@pytest.fixture
+def revise_link(spark, study, tmp_path, output):
+    """Refreshes the small study's lists with one revision. Without scores, that is a withdrawal."""
+    inputs, numbers, now = study().paths(*NETWORK_INPUTS), count(), datetime.now(timezone.utc)
+
+    def refresh(source, target, *scores):
+        number = next(numbers)
+        stamp = {"revision_id": number, "withdrawn": not scores, "issued_at": now}
+        rows = [small_study.link(source, target, *scores) | stamp]
+        feed = write_rows(tmp_path / f"{number}.parquet", "link_revisions", rows)
         return revisions.refresh_lists(spark, *inputs, feed, str(output))
 
-    assert_same_rows(withdraw(1, "SEED2", "AAA"), [])
+    return refresh
+
+
+def test_a_link_holds_until_both_directions_are_withdrawn(revise_link):
+    assert_same_rows(revise_link("SEED2", "AAA"), [])
     expected = [("SEED2", "removed", None, 0, 1), ("AAA", "changed", "BBB, SEED1", 0, 1)]
-    assert_same_rows(withdraw(2, "AAA", "SEED2"), expected)
+    assert_same_rows(revise_link("AAA", "SEED2"), expected)
+
+
+def test_a_refresh_that_stops_between_its_tables_leaves_no_trace(spark, revise_link, output, monkeypatch):
+    upsert = VersionedTable.upsert
+
+    def upsert_all_but_lists(table, *arguments, **options):
+        (stop if table.path.endswith("stored_lists") else upsert)(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "upsert", upsert_all_but_lists)
+        revise_link("LONE", "SEED2", 900, 0, 0)
+    assert_same_rows(revise_link("LONE", "SEED2"), [])
+    revise_link("DDD", "SEED2", 900, 0, 0)
+    stored = VersionedTable(spark, str(output / "stored_lists"), ["gene"]).read()
+    assert_same_rows(stored, (dict(small_study.LISTS) | {"SEED2": "AAA, DDD", "DDD": "SEED2"}).items())
+
+
+def test_jobs_refuse_rules_that_they_cannot_follow(spark, study, output):
+    inputs = study().paths(*NETWORK_INPUTS, "link_revisions")
+    for rules in (AS_WRITTEN, Rules(channels=("fusion",))):
+        with pytest.raises(RulesError):
+            revisions.refresh_lists(spark, *inputs, str(output), rules)

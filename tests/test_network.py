@@ -8,14 +8,14 @@ import pytest
 from locusrank import AS_WRITTEN, Rules
 from locusrank.operators.list_files import repair_lists
 from locusrank.operators.mapping import map_identifiers
-from locusrank.operators.network import name_links, to_lists
+from locusrank.operators.network import from_lists, name_links, to_lists
 from locusrank.operators.substrings import count_occurrences
 from locusrank.operators.text_lists import count_in_text, glued_lists
 from locusrank.workspace import Workspace
 from tests import brute_force, small_study
 from tests.odd_tables import odd_tables
 from tests.small_study import link
-from tests.support import assert_same_rows, frame, write_folder
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, frame, settings, write_folder
 
 
 @pytest.fixture
@@ -40,6 +40,14 @@ def test_lists_and_counts_of_the_small_study(study):
     assert_same_rows(data.counts, [("SEED1", 2, 0, 2), ("SEED2", 1, 0, 1), ("AAA", 3, 2, 1), ("BBB", 2, 1, 1)])
 
 
+def test_a_list_that_is_too_long_continues_on_further_rows(spark):
+    pairs = [*(("HUB", f"G{number}") for number in range(300)), ("G1", "HUB")]
+    with settings(spark, LARGE_DATA_SETTINGS):
+        lists = to_lists(frame(spark, "gene string, neighbour string", pairs), longest=100)
+    assert_same_rows(lists.drop("interactors"), [("HUB", 300)] * 3 + [("G1", 1)])
+    assert_same_rows(from_lists(lists), pairs)
+
+
 def test_without_a_cutoff_a_weak_link_breaks_the_tie(study):
     decisions = study(Rules(min_strength=None)).decisions()
     assert_same_rows(decisions.where("wins AND loci = 4").select("gene", "secondary_ppi_count"), [("CCC", 1)])
