@@ -1,6 +1,6 @@
 """Shortest paths from the known genes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ def nearest_known_genes(network: DataFrame, known: DataFrame) -> DataFrame:
     with Graph(network, known) as graph:
         start = graph.nodes.where("known").select("id", F.col("id").alias("nearest"))
         levels = _breadth_first(graph, start, [], F.min("nearest").alias("nearest"))
-    reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    reached = union_all(levels)
     named = attach(reached, graph.nodes.where("known").select("id", "gene").toDF("nearest", "nearest_known"), "nearest")
     return graph.nodes.join(named, "id", "left").select("gene", "hops", "nearest_known")
 
@@ -24,27 +24,17 @@ def estimate_betweenness(network: DataFrame, known: DataFrame, sources: int = 32
     """Each gene's ``betweenness``: the sum, over pairs of other known genes, of its share of their shortest paths.
 
     Paths are followed from a random sample of ``sources`` known genes to all the others (Brandes 2001), so the
-    work is that many searches however many genes are known. The estimate is unbiased, and exact if no more genes
-    than that are known. A path counts the less for a gene the nearer that lies to the source (Geisberger, Sanders
-    and Schultes 2008), which keeps the sources' own neighbours from being overrated. ``path_share`` is the
-    betweenness as a share of all pairs of known genes.
+    work is that many searches however many genes are known. The result is exact if no more genes
+    than that are known. A path counts only for its far part, since the search from its other end stands for the
+    near one (Geisberger, Sanders and Schultes 2008). So the surroundings of every known gene are seen from all the
+    sources, and those of a source are not overrated. ``path_share`` is the share of all pairs of known genes.
     """
     with Graph(network, known) as graph:
         targets = graph.nodes.where("known")
         sample = targets.orderBy(F.xxhash64("gene", F.lit(seed)), "gene").limit(sources)
         start = materialize(sample.select("id", F.col("id").alias("source"), F.lit(1.0).alias("paths")))
         levels = _breadth_first(graph, start, ["source"], F.sum("paths").alias("paths"))
-
-        # Going back from the deepest level, a gene's ``onward`` is the weight of the targets behind it per path.
-        shares = [graph.nodes.select("id", F.lit(0.0).alias("share"))]
-        passed_on = []
-        for hops in range(len(levels) - 1, 1, -1):
-            ends = lookup(levels[hops], targets.select("id"), "id", "semi")
-            weights = union_all([ends.withColumn("onward", 1 / (F.col("paths") * hops)), *passed_on]).drop("paths")
-            received = graph.send(weights).groupBy("id", "source").agg(F.sum("onward").alias("onward"))
-            on_paths = materialize(levels[hops - 1].join(received, ["id", "source"]))
-            shares.append(on_paths.select("id", (F.col("paths") * (hops - 1) * F.col("onward")).alias("share")))
-            passed_on = [on_paths]
+        shares = [graph.nodes.select("id", F.lit(0.0).alias("share")), *_trace_back(graph, levels, targets)]
 
     known_count = targets.count()
     scale = max(known_count / sources, 1.0)
@@ -54,8 +44,30 @@ def estimate_betweenness(network: DataFrame, known: DataFrame, sources: int = 32
     return genes.withColumn("path_share", path_share)
 
 
+def _trace_back(graph: Graph, levels: list[DataFrame], targets: DataFrame) -> Iterator[DataFrame]:
+    """Level by level from the deepest, each gene's ``share`` of the far parts of the shortest paths to targets.
+
+    A path is divided in the middle, moved away from whichever end is more remote from the sources. A chain that
+    leads to a known gene is then credited by all the searches that end there, not by the one that starts there.
+    A gene's ``onward`` is what each path that arrives at it is worth to the targets with that ``border``.
+    """
+    ends = lookup(union_all(levels), targets.select("id"), "id", "semi")
+    remoteness = ends.groupBy("id").agg(F.rint(F.avg("hops")).alias("target_remoteness"))
+    ends = attach(attach(ends, remoteness, "id"), remoteness.toDF("source", "source_remoteness"), "source")
+    border = (F.col("hops") + F.col("source_remoteness") - F.col("target_remoteness")) / 2
+    ends = materialize(ends.select("id", "source", "hops", border.alias("border"), (1 / F.col("paths")).alias("onward")))
+
+    keys, trail = ["id", "source", "border"], ends.limit(0)
+    for hops in range(len(levels) - 2, 0, -1):
+        behind = union_all([trail, ends.where(F.col("hops") == hops + 1)]).where(F.col("border") <= hops)
+        received = graph.send(behind.select(*keys, "onward")).groupBy(*keys).agg(F.sum("onward").alias("onward"))
+        trail = materialize(received.join(levels[hops], ["id", "source"]))
+        weight = F.when(F.col("border") == hops, 0.5).otherwise(1.0)
+        yield trail.select("id", (weight * F.col("paths") * F.col("onward")).alias("share"))
+
+
 def _breadth_first(graph: Graph, start: DataFrame, searches: Sequence[str], combine: Column) -> list[DataFrame]:
-    """The genes first reached after 0, 1, 2, ... steps, apart for each value of the ``searches`` columns.
+    """The genes first reached after 0, 1, 2, ... ``hops``, apart for each value of the ``searches`` columns.
 
     In an undirected graph a step leads back one level at most, so only two levels are ever checked against.
     """
@@ -66,5 +78,5 @@ def _breadth_first(graph: Graph, start: DataFrame, searches: Sequence[str], comb
         arrivals = union_all([graph.send(levels[-1]), *seen]).groupBy(*keys).agg(combine, F.max("seen").alias("seen"))
         level, size = materialize_counted(arrivals.where(F.col("seen").isNull()).drop("seen"))
         if not size:
-            return levels
+            return [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
         levels.append(level)

@@ -27,21 +27,20 @@ def propagate_known_genes(
     relaxation = 2 / (1 + math.sqrt(1 - (1 - restart) ** 2))
     estimate, proximity = F.col("estimate"), F.col("proximity")
 
+    own = F.col("known").cast("double") * restart
+    part = (estimate / F.col("degree")).alias("part")
+    carried = [F.max(name).alias(name) for name in ("degree", "own", "estimate", "before")]
+    updated = (F.max("own") + (1 - restart) * F.coalesce(F.sum("part"), F.lit(0.0))).alias("proximity")
+    is_moving = F.abs(proximity - estimate) > tolerance * proximity + _SMALLEST
+    relaxed = (relaxation * proximity + (1 - relaxation) * F.col("before")).alias("estimate")
+
     with Graph(network, known) as graph:
-        own = F.col("known").cast("double") * restart
         state = graph.nodes.select("id", "degree", own.alias("own"), own.alias("estimate"), F.lit(0.0).alias("before"))
-        stored = state
-        while True:
-            parts = graph.send(state.select("id", (estimate / F.col("degree")).alias("part")).where("part != 0"))
-            updated = F.max("own") + (1 - restart) * F.coalesce(F.sum("part"), F.lit(0.0))
-            kept = [F.max(name).alias(name) for name in state.columns if name != "id"]
-            step = union_all([state, parts]).groupBy("id").agg(*kept, updated.alias("proximity"))
-
-            earlier = stored
-            stored, moving = materialize_counted(step, F.abs(proximity - estimate) > tolerance * proximity + _SMALLEST)
+        stored, moving = state, True
+        while moving:
+            earlier, parts = stored, graph.send(state.select("id", part).where("part != 0"))
+            step = union_all([state, parts]).groupBy("id").agg(*carried, updated)
+            stored, moving = materialize_counted(step, is_moving)
+            state = stored.select("id", "degree", "own", relaxed, estimate.alias("before"))
             release(earlier)
-            if not moving:
-                break
-            relaxed = relaxation * proximity + (1 - relaxation) * F.col("before")
-            state = stored.select("id", "degree", "own", relaxed.alias("estimate"), estimate.alias("before"))
     return graph.nodes.join(stored.select("id", "proximity"), "id").select("gene", "known", "degree", "proximity")

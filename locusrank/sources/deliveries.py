@@ -27,6 +27,7 @@ _SCORE_INDEX = 3
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a folder of text files, whose ``file_id`` is their path, or of a table of lines."""
+    files.require_data(spark, path)
     if files.holds_parquet(spark, path):
         return readers.read_table(spark, path, schemas.LINES)
     # A task reads a block's lines in order, so their ids are consecutive.

@@ -1,6 +1,5 @@
 """File listings and small marker files, on whatever storage Spark is configured for."""
 
-import hashlib
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
@@ -48,6 +47,11 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return next(_data_files(spark, path), None) is not None
 
 
+def require_data(spark: SparkSession, path: str) -> None:
+    if not has_data(spark, path):
+        raise FileNotFoundError(f"there are no data files at {path}")
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is named like Parquet, or the first data file under it is."""
     if path.rstrip("/").endswith(".parquet"):
@@ -56,13 +60,12 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return first is not None and first.getPath().getName().endswith(".parquet")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest that changes when a data file under ``path`` is added, removed or written again."""
-    states = sorted(
-        (status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in _data_files(spark, path)
-    )
-    return hashlib.sha256(repr(states).encode()).hexdigest()
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes when a data file under the paths is added, removed or written again. None is opened."""
+    for path in paths:
+        require_data(spark, path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def _data_files(spark: SparkSession, pattern: str) -> Iterator[Any]:

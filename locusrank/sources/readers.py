@@ -7,7 +7,7 @@ malformed value fails the run. Files that are known to hold bad lines go through
 import csv
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.functions.lists import MISSING
@@ -94,22 +94,28 @@ def read_table(
             raise MissingColumnError(f"{path} lacks {', '.join(missing)}; it has {', '.join(stored) or 'no header'}")
         return names
 
-    if not files.has_data(spark, path):
-        raise FileNotFoundError(f"there are no data files at {path}")
+    files.require_data(spark, path)
     if files.holds_parquet(spark, path):
         table = spark.read.parquet(path)
         table = table.toDF(*final_names(table.columns))
-        mistyped = [name for name, stored_type in table.dtypes if schema.get(name, stored_type) != stored_type]
-        return table.withColumns({name: F.col(name).cast(schema[name]) for name in mistyped}) if mistyped else table
+    else:
+        table = _read_text(spark, path, schema, final_names, delimiter, quote)
+    mistyped = [name for name, stored_type in table.dtypes if schema.get(name, stored_type) != stored_type]
+    return table.withColumns({name: _converted(name, schema[name]) for name in mistyped}) if mistyped else table
 
+
+def _read_text(
+    spark: SparkSession, path: str, schema: schemas.Schema, naming: Naming, delimiter: str | None, quote: str
+) -> DataFrame:
     header = _first_line(spark, path)
     delimiter = delimiter or next((character for character in "\t, " if character in header), "\t")
     stored = next(csv.reader([header], delimiter=delimiter))
-    names = final_names(stored)
-    declared = {stored_name: schema.get(name, "string") for stored_name, name in zip(stored, names)}
+    names = naming(stored)
+    # Doubles are converted afterwards: the CSV source knows only one spelling each of NaN and infinity.
+    types = [schema.get(name, "string").replace("double", "string") for name in names]
     return spark.read.csv(
         path,
-        schema=schemas.ddl(declared),
+        schema=schemas.ddl(dict(zip(stored, types))),
         sep=delimiter,
         quote=quote,
         escape='"',
@@ -120,6 +126,12 @@ def read_table(
     ).toDF(*names)
 
 
+def _converted(name: str, data_type: str) -> Column:
+    value = F.col(name)
+    complaint = F.concat(F.lit(f"{name} must be {data_type}, but holds "), value.cast("string"))
+    return F.coalesce(value.try_cast(data_type), F.when(value.isNotNull(), F.raise_error(complaint)))
+
+
 def _first_line(spark: SparkSession, path: str) -> str:
     starts = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
     first = starts.first()

@@ -130,6 +130,7 @@ class Expectations:
         assert sorted(estimate.index) == sorted(exact.index) and len(rows) == len(exact)
         assert estimate.sum() == pytest.approx(exact.sum(), rel=0.2)
         assert estimate.idxmax() == exact.idxmax()
+        assert len(estimate.nlargest(50).index.intersection(exact.nlargest(50).index)) >= 40
         assert estimate.rank().corr(exact.rank()) > 0.85
         assert not estimate[exact == 0].any()
 

@@ -34,6 +34,16 @@ def test_the_fourth_column_is_the_score_unless_another_is_named(spark, tmp_path)
     assert readers.read_scored_genes(spark, path, score_column="RF_Score").first().rf_score == 0.5
 
 
+def test_scores_may_be_spelled_as_other_tools_do_but_may_not_be_junk(spark, tmp_path):
+    def scores(name, *texts):
+        path = write_text(tmp_path / name, "score", *texts)
+        return [str(row.score) for row in readers.read_table(spark, path, {"score": "double"}).collect()]
+
+    assert scores("good.txt", "nan", "NaN", "-inf", "Inf", "1e-08", "NA") == "nan nan -inf inf 1e-08 None".split()
+    with pytest.raises(Exception, match="score must be double, but holds n/a"):
+        scores("bad.txt", "n/a")
+
+
 def test_a_missing_column_fails_before_any_rows_are_read(spark, tmp_path):
     with pytest.raises(MissingColumnError, match="lacks experiments"):
         readers.read_links(spark, write_text(tmp_path / "links.txt", "a b coexpression database"))
