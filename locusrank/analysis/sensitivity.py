@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +16,14 @@ from locusrank.analysis.variants import (
 from locusrank.operators.network import build_network, to_lists
 from locusrank.operators.proximity import COUNTS, count_neighbours, known_genes, with_counts
 from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
-from locusrank.operators.text_lists import count_in_text, glued_lists
+from locusrank.operators.text_lists import count_in_pairs, count_in_text, glued_lists, with_substring_counts
 from locusrank.plans.joins import lookup
-from locusrank.plans.parallel import concurrently
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import SCORERS
 
 CUTOFFS = (1, 150, 400, 700, 900)
 SD_MULTIPLIERS = (0.0, 0.5, 1.0, 1.5, 2.0)
-FLAWS = {
-    "no_cutoff": Rules(min_strength=None),
-    "glued_lists": Rules(glued_lists=True),
-    "substring_matches": Rules(substring_matches=True),
-    "null_matches": Rules(null_matches=True),
-    "count_repeats": Rules(count_repeats=True),
-}
 
 
 def sweep_cutoffs(
@@ -111,16 +102,16 @@ def compare_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -> Da
 def isolate_flaws(contenders: DataFrame, scored: DataFrame, links: DataFrame, mapping: DataFrame) -> DataFrame:
     """The places that each ``flaw`` of older results, by itself, makes ``gained`` or ``lost`` as winners."""
     known, network = known_genes(scored), materialize(build_network(links, mapping))
-    clean_lists = materialize(to_lists(network))
-
-    def counts_under(rules: Rules) -> DataFrame:
-        if not rules.counts_from_text:
-            return count_neighbours(materialize(build_network(links, mapping, rules)), known)
-        return count_in_text(scored, glued_lists(links, mapping, rules) if rules.glued_lists else clean_lists, rules)
-
-    flawed = concurrently(scored.sparkSession, (partial(counts_under, rules) for rules in FLAWS.values()))
-    won = winners_per_counts(contenders, {**dict(zip(FLAWS, flawed)), BASELINE: count_neighbours(network, known)})
-    return changes_from_baseline(won, list(FLAWS)).withColumnRenamed("variant", "flaw")
+    usual, glued = count_neighbours(network, known), Rules(glued_lists=True)
+    flaws = {
+        "no_cutoff": count_neighbours(materialize(build_network(links, mapping, Rules(min_strength=None))), known),
+        "glued_lists": count_in_text(scored, glued_lists(links, mapping, glued), glued),
+        "substring_matches": with_substring_counts(usual, materialize(to_lists(network)), known),
+        "null_matches": count_in_pairs(scored, network, Rules(null_matches=True)),
+        "count_repeats": count_in_pairs(scored, network, Rules(count_repeats=True)),
+    }
+    won = winners_per_counts(contenders, {**flaws, BASELINE: usual})
+    return changes_from_baseline(won, list(flaws)).withColumnRenamed("variant", "flaw")
 
 
 def compare_scorers(candidates: DataFrame, counts: DataFrame, rules: Rules = INTENDED) -> DataFrame:

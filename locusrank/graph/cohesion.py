@@ -52,7 +52,7 @@ def find_core_numbers(network: DataFrame) -> DataFrame:
         state = graph.nodes.select("id", F.col("degree").alias("core"), F.lit(True).alias("lowered"))
         lowered = graph.node_count
         # Finding the genes that can still move takes extra stages, which pay off only if they spare many edges.
-        is_large = graph.node_count > max_group_rows(network.sparkSession)
+        is_large = graph.edge_count > 100 * max_group_rows(network.sparkSession)
         while lowered:
             step = _lower_near_changes if is_large and lowered < _FEW * graph.node_count else _lower_everywhere
             earlier = state

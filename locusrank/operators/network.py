@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from locusrank.functions.evidence import has_evidence, qualifies, strength, unordered_pair
 from locusrank.functions.lists import is_symbol
 from locusrank.plans.groups import by_group_size, join_items, join_items_in_slices, joined_in_order
-from locusrank.plans.joins import lookup, union_all, with_group_aggregates
+from locusrank.plans.joins import attach, lookup, union_all
+from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 
 PAIR = ("gene", "neighbour")
@@ -105,7 +106,7 @@ def to_lists(network: DataFrame, longest: int | None = None) -> DataFrame:
 
     def in_lines(hubs: DataFrame) -> DataFrame:
         line = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / longest))
-        lines = with_group_aggregates(hubs, ["gene"], degree=F.count("*")).withColumn("line", line)
+        lines = attach(hubs, materialize(degrees(hubs)), "gene").withColumn("line", line)
         joined = join_items_in_slices(lines, ["gene", "degree", "line"], ["neighbour"])
         return joined.select("gene", "neighbour", "degree").toDF(*_LIST_COLUMNS)
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from locusrank.functions import lists as text
 from locusrank.functions.evidence import qualifies
-from locusrank.functions.values import or_zero
 from locusrank.operators.network import build_network, name_protein_pairs, to_lists
 from locusrank.operators.proximity import DIRECT, SECONDARY, count_neighbours, is_known
 from locusrank.operators.substrings import count_occurrences
 from locusrank.plans.groups import join_items
-from locusrank.plans.joins import lookup
+from locusrank.plans.joins import lookup_counts, union_all
 from locusrank.plans.scratch import materialize
 from locusrank.rules import AS_WRITTEN, Rules
 
@@ -53,20 +52,36 @@ def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN)
 
 def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
     """Both counts of every distinct scored gene, the null gene included, with the flaws that ``rules`` asks for."""
-    genes = scored.groupBy("gene").agg(F.count("*").alias("scored_rows"), F.bool_or(is_known(rules)).alias("known"))
-    genes = materialize(genes.join(lists.where(F.col("interactors") != ""), "gene", "left"))
-    known = genes.where("known").select("gene")
-
+    genes = materialize(_scored_genes(scored, rules).join(lists.where(F.col("interactors") != ""), "gene", "left"))
     split = text.plain_items if rules.glued_lists else text.symbols_in
     explode = F.explode_outer if rules.null_matches else F.explode
-    items = genes.select("gene", explode(split(F.col("interactors"))).alias("neighbour"))
-    counts = lookup(genes.select("gene", "scored_rows"), count_neighbours(items, known), "gene", "left")
-
+    counts = _count_items(genes, genes.select("gene", explode(split(F.col("interactors"))).alias("neighbour")), rules)
     if rules.substring_matches:
-        found = count_occurrences(genes, "gene", "interactors", known).withColumnRenamed("occurrences", DIRECT)
-        counts = lookup(counts.drop(DIRECT), found, "gene", "left")
-    secondary = F.coalesce(SECONDARY, F.lit(0)) * (F.col("scored_rows") if rules.count_repeats else 1)
-    return counts.select("gene", or_zero(DIRECT), secondary.alias(SECONDARY))
+        return with_substring_counts(counts, genes, genes.where("known").select("gene"))
+    return counts
+
+
+def count_in_pairs(scored: DataFrame, network: DataFrame, rules: Rules) -> DataFrame:
+    """The same on a network, with only the two flaws that need no text: ``null_matches`` and ``count_repeats``."""
+    genes = _scored_genes(scored, rules)
+    unlinked = genes.select("gene").join(network.select("gene").distinct(), "gene", "anti")
+    return _count_items(genes, union_all([network, unlinked]) if rules.null_matches else network, rules)
+
+
+def with_substring_counts(counts: DataFrame, lists: DataFrame, known: DataFrame) -> DataFrame:
+    """The counts with the direct one replaced by how often a known symbol occurs anywhere in the gene's list."""
+    found = count_occurrences(lists, "gene", "interactors", known).toDF("gene", DIRECT)
+    return lookup_counts(counts.drop(DIRECT), found, ["gene"]).select("gene", DIRECT, SECONDARY)
+
+
+def _scored_genes(scored: DataFrame, rules: Rules) -> DataFrame:
+    return scored.groupBy("gene").agg(F.count("*").alias("scored_rows"), F.bool_or(is_known(rules)).alias("known"))
+
+
+def _count_items(genes: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    counts = lookup_counts(genes, count_neighbours(items, genes.where("known").select("gene")), ["gene"])
+    repeats = F.col("scored_rows") if rules.count_repeats else 1
+    return counts.select("gene", DIRECT, (F.col(SECONDARY) * repeats).alias(SECONDARY))
 
 
 def _run_of(symbol: Column, link_rows: Column) -> Column:

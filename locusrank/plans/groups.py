@@ -112,7 +112,7 @@ def collect_items(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Exact, linearly interpolated quantiles per group, from each distinct ``value`` and its number of ``rows``."""
     placed = running(counts, keys, ["value"], upto=F.col("rows"))
-    placed = attach(placed, counts.groupBy(*keys).agg(F.sum("rows").alias("total")), keys)
+    placed = attach(placed, materialize(counts.groupBy(*keys).agg(F.sum("rows").alias("total"))), keys)
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("upto") > position, F.col("value").cast("double")))

@@ -27,6 +27,7 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: str | Sequence[str]) ->
 
     The join is a left one although every row finds a match. With an inner join Spark may choose to broadcast
     ``rows``, and would then do all further work on a hot group in the one task that holds the group's row.
+    If there are only a few groups, pass a stored table: its size is known before ``rows`` is shuffled by them.
     """
     return lookup(rows, per_group, keys, "left")
 

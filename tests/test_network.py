@@ -6,9 +6,11 @@ from dataclasses import replace
 import pytest
 
 from locusrank import AS_WRITTEN, Rules
+from locusrank.analysis.sensitivity import isolate_flaws
 from locusrank.operators.list_files import repair_lists
 from locusrank.operators.mapping import map_identifiers
 from locusrank.operators.network import from_lists, name_links, to_lists
+from locusrank.operators.selection import find_contenders
 from locusrank.operators.substrings import count_occurrences
 from locusrank.operators.text_lists import count_in_text, glued_lists
 from locusrank.workspace import Workspace
@@ -102,6 +104,15 @@ def test_each_flaw_by_itself(spark, flaw, expected):
     assert_same_rows(counts, [(gene, *values) for gene, values in expected.items()])
 
 
+def test_a_padded_symbol_is_not_blamed_on_a_flaw_that_has_nothing_to_do_with_text(spark):
+    mapping = frame(spark, "gene string, protein_id string", [("A", "1"), ("K ", "2"), ("K", "3"), ("X", "4")])
+    strong = {"coexpression": 900, "experiments": 0, "database": 0}
+    links = frame(spark, "protein_links", [{"protein1": a, "protein2": b, **strong} for a, b in ("12", "34")])
+    scored = frame(spark, "scored_genes", [(1, "A", None, 0.5), (1, "B", None, 0.5), (2, "K", 1.0, 0.5)])
+    changes = isolate_flaws(find_contenders(scored), scored, links, mapping)
+    assert_same_rows(changes, [("substring_matches", 1, "B", "lost", 3)])
+
+
 def test_without_known_genes_all_counts_are_zero(study):
     data = study()
     counts = count_in_text(data.scored, data.lists, replace(AS_WRITTEN, known_label=5.0))
