@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from locusrank.graph.messages import Graph
 from locusrank.plans.joins import attach, lookup, union_all
-from locusrank.plans.scratch import materialize, materialize_counted
+from locusrank.plans.scratch import materialize, materialize_counted, materialize_measured
 
 
 def nearest_known_genes(network: DataFrame, known: DataFrame) -> DataFrame:
@@ -55,10 +55,11 @@ def _trace_back(graph: Graph, levels: list[DataFrame], targets: DataFrame) -> It
     remoteness = ends.groupBy("id").agg(F.rint(F.avg("hops")).alias("target_remoteness"))
     ends = attach(attach(ends, remoteness, "id"), remoteness.toDF("source", "source_remoteness"), "source")
     border = (F.col("hops") + F.col("source_remoteness") - F.col("target_remoteness")) / 2
-    ends = materialize(ends.select("id", "source", "hops", border.alias("border"), (1 / F.col("paths")).alias("onward")))
+    ends = ends.select("id", "source", "hops", border.alias("border"), (1 / F.col("paths")).alias("onward"))
+    ends, extent = materialize_measured(ends, deepest=F.coalesce(F.max("hops"), F.lit(0)))
 
     keys, trail = ["id", "source", "border"], ends.limit(0)
-    for hops in range(len(levels) - 2, 0, -1):
+    for hops in range(extent["deepest"] - 1, 0, -1):
         behind = union_all([trail, ends.where(F.col("hops") == hops + 1)]).where(F.col("border") <= hops)
         received = graph.send(behind.select(*keys, "onward")).groupBy(*keys).agg(F.sum("onward").alias("onward"))
         trail = materialize(received.join(levels[hops], ["id", "source"]))

@@ -61,10 +61,9 @@ def refresh_lists(
     revised = _merge_link_table(delivered.limit(0), feed, f"{output}/revised_links")
     # The lists are written last, under the network's version. A later version of the network is from a stopped run.
     old = network.read(lists.version())
-    pairs = flag_members(revise.revised_gene_pairs(delivered, revised, mapping, rules), old, "was_linked")
-    differs = F.col("linked") != F.col("was_linked")
-    pairs, change_count = materialize_counted(pairs, differs)
-    changes = pairs.where(differs)
+    pairs = materialize(revise.revised_gene_pairs(delivered, materialize(revised), mapping, rules))
+    compared = flag_members(pairs, lookup(old, pairs, PAIR, "semi"), "was_linked")
+    changes, change_count = materialize_counted(compared.where(F.col("linked") != F.col("was_linked")))
 
     touched = lookup(old, changes.select("gene").distinct(), "gene", "semi")
     new = materialize(lookup(touched, changes, PAIR, "anti").unionByName(changes.where("linked").select(*PAIR)))

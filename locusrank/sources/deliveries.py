@@ -1,7 +1,8 @@
 """Delivered text files: each has its own header, delimiter and column order, and any line may be bad.
 
 Files are taken as a table of ``file_id``, ``line_no`` and ``line``. The headers are reduced to one row per file
-and joined back to the lines, so a single huge file is parsed by as many tasks as any other data.
+and joined back to the lines, so a single huge file is parsed by as many tasks as any other data. The headers are
+stored first: if Spark finds them small, it parses the lines where they are read, with no shuffle.
 """
 
 import operator
@@ -42,7 +43,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("file_id", "block").agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = blocks.select("file_id", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    numbered = attach(lines, shifts, ["file_id", "block"])
+    numbered = attach(lines, materialize(shifts), ["file_id", "block"])
     return numbered.select("file_id", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
@@ -61,7 +62,7 @@ def parse_link_lines(lines: DataFrame, channels: tuple[str, ...] = CHANNELS) ->
     body = body.withColumns({name: present(F.get("fields", index)) for name, index in indexes.items()})
     status = _layout_status(_any(F.col("at")[name] < 0 for name in channels), F.size("fields") != F.col("width"))
     status = status.when(F.col("protein1").isNull() | F.col("protein2").isNull(), "missing_id")
-    return _judged(body, status, {name: schemas.LINKS[name] for name in indexes}, strict=channels)
+    return _with_status(body, status, {name: schemas.LINKS[name] for name in indexes}, strict=channels)
 
 
 def parse_scored_lines(lines: DataFrame) -> DataFrame:
@@ -70,21 +71,7 @@ def parse_scored_lines(lines: DataFrame) -> DataFrame:
     The fourth field is the score under any heading, and fields may be quoted. Annotations are aligned by heading,
     in any case; columns that the schema does not know are kept in ``extra_columns`` as names and values.
     """
-    layouts = _headers(lines).withColumn("delimiter", _first_in_header("\t", otherwise=","))
-    layouts = layouts.withColumn("headings", F.transform(_scored_fields(F.col("header")), unquote))
-    folded = F.transform("headings", lambda heading: F.lower(heading))
-    numbered = F.transform(folded, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
-    layouts = layouts.withColumns(
-        {
-            "width": F.size("headings"),
-            "at": _indexes(F.col("headings"), _SCORED_HEADINGS),
-            "annotation_at": _indexes(folded, {name: name for name in schemas.ANNOTATIONS}),
-            "extras": F.sort_array(
-                F.filter(numbered, lambda it: ~it["name"].isin(*schemas.SCORED_GENES) & (it["index"] != _SCORE_INDEX))
-            ),
-        }
-    ).drop("headings")
-    body = _below_headers(lines, layouts).withColumn("raw_fields", _scored_fields(F.col("text")))
+    body = _below_headers(lines, _scored_layouts(lines)).withColumn("raw_fields", _scored_fields(F.col("text")))
     body = body.withColumn("fields", F.transform("raw_fields", unquote))
 
     def field(index: Column | int) -> Column:
@@ -100,7 +87,7 @@ def parse_scored_lines(lines: DataFrame) -> DataFrame:
     unclosed_quote = F.length(F.array_join("raw_fields", ",")) != F.length("text")
     status = _layout_status(lacks_column, unclosed_quote | (F.size("fields") != F.col("width")))
     columns = {**schemas.SCORED_GENES, "extra_columns": "array"}
-    return _judged(body, status, columns, strict=("loci", "training_score", "rf_score"))
+    return _with_status(body, status, columns, strict=("loci", "training_score", "rf_score"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -121,6 +108,24 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _scored_layouts(lines: DataFrame) -> DataFrame:
+    """Per scored file: its delimiter, its width, and where its needed, known and other columns are."""
+    layouts = _headers(lines).withColumn("delimiter", _first_in_header("\t", otherwise=","))
+    layouts = layouts.withColumn("headings", F.transform(_scored_fields(F.col("header")), unquote))
+    folded = F.transform("headings", lambda heading: F.lower(heading))
+    numbered = F.transform(folded, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
+    return layouts.withColumns(
+        {
+            "width": F.size("headings"),
+            "at": _indexes(F.col("headings"), _SCORED_HEADINGS),
+            "annotation_at": _indexes(folded, {name: name for name in schemas.ANNOTATIONS}),
+            "extras": F.sort_array(
+                F.filter(numbered, lambda it: ~it["name"].isin(*schemas.SCORED_GENES) & (it["index"] != _SCORE_INDEX))
+            ),
+        }
+    ).drop("headings")
+
+
 def _first_in_header(*delimiters: str, otherwise: str) -> Column:
     return F.coalesce(*(F.when(F.col("header").contains(it), it) for it in delimiters), F.lit(otherwise))
 
@@ -134,7 +139,7 @@ def _indexes(headings: Column, wanted: Mapping[str, str]) -> Column:
 
 def _below_headers(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     filled = lines.where(~F.col("line").isin("", "\r", "\ufeff", "\ufeff\r"))
-    body = attach(filled, layouts, "file_id").where(~F.col("line_no").eqNullSafe(F.col("header_no")))
+    body = attach(filled, materialize(layouts), "file_id").where(~F.col("line_no").eqNullSafe(F.col("header_no")))
     return body.withColumn("text", strip_line(F.col("line")))
 
 
@@ -150,7 +155,7 @@ def _layout_status(lacks_column: Column, misshapen: Column) -> Column:
     )
 
 
-def _judged(body: DataFrame, status: Column, columns: schemas.Schema, strict: Sequence[str]) -> DataFrame:
+def _with_status(body: DataFrame, status: Column, columns: schemas.Schema, strict: Sequence[str]) -> DataFrame:
     """Convert the numbers and settle the status. Junk in a ``strict`` column rejects a line; elsewhere it is null."""
     numbers = {
         name: to_number(F.col(name)) if data_type == "double" else to_integer(F.col(name), data_type)

@@ -53,10 +53,11 @@ class VersionedTable:
             return rows
         reader = self.spark.read.schema(rows.withColumn("_deleted", F.lit(False)).schema)
         changes = union_all(reader.parquet(it.path).withColumn("_version", F.lit(it.number)) for it in later)
+        untouched = self._without_keys_of(changes, rows)
         if len(later) > 1:
             changes = with_group_aggregates(changes, self.keys, _newest=F.max("_version"))
             changes = changes.where(F.col("_version") == F.col("_newest"))
-        return self._apply(rows, changes)
+        return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", "_version", "_newest"))
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
@@ -76,13 +77,12 @@ class VersionedTable:
         if not versions:
             self._commit(rows, version, _SNAPSHOT)
         elif len(versions) >= self.snapshot_every:
-            self._commit(self._apply(self.read(), changes), version, _SNAPSHOT)
+            self._commit(self._without_keys_of(changes, self.read()).unionByName(rows), version, _SNAPSHOT)
         else:
             self._commit(changes, version, _CHANGES)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = lookup(rows, changes.select(*self.keys).distinct(), self.keys, "anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", "_version", "_newest"))
+    def _without_keys_of(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        return lookup(rows, changes.select(*self.keys).distinct(), self.keys, "anti")
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:8]}"

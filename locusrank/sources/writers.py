@@ -35,8 +35,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_csv_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Write CSV to one subfolder per value of ``column``, replacing only the subfolders that get rows."""
-    writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).csv(path, **_CSV_OPTIONS)
+    writer = _replacing(rows.hint("rebalance", column), f"{path}/{column}=*")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).csv(path, **_CSV_OPTIONS)
 
 
 def write_report(report: DataFrame, path: str) -> None:

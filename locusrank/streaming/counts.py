@@ -50,8 +50,9 @@ def follow_counts(
     def apply_batch(arrived: DataFrame, version: int) -> None:
         # All three tables are read as they were before this batch, which a stopped run may have half applied.
         old_pairs, old_shared, old_counts = (table.read(version - 1) for table in (pairs, shared, counts))
-        linked = build_network(arrived, mapping, rules).select(*PAIR)
-        new_pairs = materialize(linked.join(old_pairs, list(PAIR), "anti"))
+        linked = materialize(build_network(arrived, mapping, rules).select(*PAIR))
+        # The stored pairs are narrowed down first, so that a small batch does not make Spark shuffle them all.
+        new_pairs = materialize(lookup(linked, lookup(old_pairs, linked, PAIR, "semi"), PAIR, "anti"))
         near_known = lookup(new_pairs, known, "gene", "semi").select("neighbour").distinct()
         new_shared = materialize(near_known.join(old_shared, "neighbour", "anti"))
 

@@ -15,6 +15,8 @@ from locusrank.graph.neighbourhoods import strongest_neighbours
 from locusrank.operators.network import build_network
 from locusrank.plans import groups, scratch
 from locusrank.plans.joins import lookup, with_group_aggregates
+from locusrank.sources.deliveries import parse_link_lines
+from locusrank.sources.versioned import VersionedTable
 from locusrank.workspace import Workspace
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, final_plan, frame, settings
 
@@ -95,6 +97,18 @@ def test_the_selection_has_no_window_cross_join_or_python(spark, data_root):
         assert unwanted not in plans
 
 
+def test_a_large_table_is_not_shuffled_to_meet_its_headers_or_a_few_changes(spark, tmp_path):
+    lines = spark.range(50_000).selectExpr("id % 3 AS file_id", "id AS line_no", "sha2(string(id), 256) AS line")
+    table = VersionedTable(spark, str(tmp_path), ["line_no"])
+    table.create(lines)
+    for line_no in (1, 2):
+        table.upsert(lines.where(F.col("line_no") == line_no))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        for rows in (parse_link_lines(table.read(0)), table.read()):
+            plan = final_plan(rows)
+            assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
 def test_top_neighbours_are_cut_before_the_shuffle(spark, data_root):
     assert "10, Partial" in final_plan(strongest_neighbours(Workspace(spark, data_root / "sf0.001").network))
 

@@ -84,6 +84,12 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
     assert (tmp_path / name).exists()
 
 
+def test_a_partition_with_other_files_is_not_replaced(spark, tmp_path):
+    write_text(tmp_path / "id=0/notes.txt", "keep me")
+    with pytest.raises(FileExistsError):
+        writers.write_csv_partitions(spark.range(1).withColumn("value", F.lit(1)), str(tmp_path), "id")
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"a.txt": [f"line {number}\r" if number % 7 else "" for number in range(900)], "day 2/b.txt": ["x", "y"]}
     for name, lines in files.items():
