@@ -53,7 +53,11 @@ def hops_to_known_gene(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gene_betweenness(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of how many shortest paths between known genes lead through each gene."""
+    """An estimate of how many shortest paths between known genes lead through each gene.
+
+    One row per gene of the network, with ``known``, ``degree``, ``betweenness`` and ``path_share``. A high
+    betweenness at a low degree marks a bottleneck that the neighbour counts miss.
+    """
     data = Workspace(spark, folder)
     return paths.estimate_betweenness(data.network, data.known)
 
@@ -77,7 +81,11 @@ def known_gene_propagation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_modules(spark: SparkSession, folder: str) -> DataFrame:
-    """The densely linked module of each gene, and how many known genes and winners that module gathers."""
+    """The densely linked module of each gene, and how many known genes and winners that module gathers.
+
+    One row per gene of the network: its ``module``, whether it is ``known`` and a ``winner``, and the module's
+    ``module_size``, ``known_genes``, ``winners``, ``internal_links``, ``external_links`` and ``known_p_value``.
+    """
     data = Workspace(spark, folder)
     partition = modules.find_modules(data.network)
     return modules.describe_modules(partition, data.network, data.known, winners(data.decisions()))

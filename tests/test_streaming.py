@@ -1,5 +1,7 @@
 """The streams give the batch result whatever the order of arrival, the borders of batches and the stops."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -93,6 +95,20 @@ def test_a_running_stream_raises_the_count_of_a_gene_at_neither_end(spark, tmp_p
         live.query.stop()
 
 
+def test_a_batch_rewrites_only_its_loci_and_sets_unusable_revisions_aside(spark, tmp_path):
+    now = datetime.now(timezone.utc)
+    feed = [(1, 4, "CCC", None), (2, 4, "DDD", None), (3, 2, "NOMAP", 0.9), (4, None, "AAA", 0.1), (5, 3, None, 0.1)]
+    tables = small_study.tables(score_revisions=[(*revision, now, now) for revision in feed * 2])
+    data = DataFolder(spark, write_folder(tmp_path / "data", **tables))
+    live = follow_winners(spark, *data.paths("scored_genes", "interactor_lists", "score_revisions"), str(tmp_path))
+
+    assert_same_rows(live.result().select("loci", "gene"), [(1, "SEED1"), (2, "NOMAP"), (3, "AAA")])
+    rewritten = spark.read.parquet(f"{live.table.path}/*-changes-*")
+    assert_same_rows(rewritten.select("loci").distinct(), [(2,), (4,)])
+    rejected = VersionedTable(spark, str(tmp_path / "rejected_revisions"), ["revision_id"]).read()
+    assert_same_rows(rejected.select("revision_id", "reason"), [(4, "missing_locus"), (5, "missing_gene")])
+
+
 def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
     with pytest.raises(MissingColumnError):
         follow_link_state(spark, write_rows(tmp_path / "feed.parquet", "score_revisions", []), str(tmp_path / "output"))
