@@ -5,14 +5,14 @@ Groups of ordinary size take the one-shuffle plan, a window or a collecting aggr
 from one summary row each. The functions here read their input more than once, so pass a stored table.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusrank.functions.lists import SEPARATOR
 from locusrank.plans.joins import attach, lookup
-from locusrank.plans.scratch import materialize
+from locusrank.plans.scratch import materialize, materialize_counted, release
 
 MAX_GROUP_ROWS = "spark.locusrank.maxGroupRows"
 
@@ -48,7 +48,7 @@ def running(
     ``order`` must tell the rows of a group apart; aggregate equal ones first. Without ``keys`` all rows are one.
     """
     if not keys:
-        return _running_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, how, values).drop("_all")
+        return running_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, how, **values).drop("_all")
     aggregate, _ = _RUNNING[how]
 
     def in_one_window(part: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def running(
         return part.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
 
     def sliced(part: DataFrame) -> DataFrame:
-        return _running_in_slices(part, keys, order, how, values)
+        return running_in_slices(part, keys, order, how, **values)
 
     return by_group_size(rows, keys, in_one_window, sliced)
 
@@ -126,13 +126,21 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], **shares: float)
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number balanced, ordered ranges of the rows. The ranges come from a sample, so they are written down."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    """Number ordered ranges of the rows, as many as it takes for each to fit a task.
+
+    The ranges come from a sample, so they aim at half of ``maxGroupRows`` and are written down.
+    """
+    stored, count = materialize_counted(rows)
+    slices = 2 * count // max_group_rows(rows.sparkSession) + 1
+    sliced = materialize(stored.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    release(stored)
+    return sliced
 
 
-def _running_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], how: str, values: Mapping[str, Column]
+def running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], how: str = "sum", **values: Column
 ) -> DataFrame:
+    """:func:`running` for groups of any size."""
     aggregate, combine = _RUNNING[how]
     sliced = in_slices(rows, keys, order)
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,11 +2,23 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.functions.values import or_false, or_zero
 
+MAX_BROADCAST_BYTES = "spark.locusrank.maxBroadcastBytes"
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes are within ``spark.locusrank.maxBroadcastBytes``, which is 32 MiB unless set."""
+    return size <= int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+
+
+def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    """Have a table broadcast if its measured ``size`` in bytes allows it. A larger one is joined by a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``table``. Null keys match each other.

@@ -5,7 +5,7 @@ size, so Spark broadcasts it only if it really is small, and its readers skip th
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -67,12 +67,22 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Release, at the end of the block, every table that this thread materializes inside it."""
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, at the end of the block, every table that this thread materializes inside it.
+
+    The block gets a function that spares the table given to it, and returns it.
+    """
     tables: list[DataFrame] = []
+    outer = _temporary.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        tables.remove(table)
+        outer.append(table)
+        return table
+
     token = _temporary.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _temporary.reset(token)
         release(*tables)

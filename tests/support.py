@@ -10,11 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from locusrank.plans.groups import MAX_GROUP_ROWS
+from locusrank.plans.joins import MAX_BROADCAST_BYTES
 from locusrank.sources import schemas
 
 # With these, small tables take the paths meant for large ones: sliced groups, sharded hubs and shuffled joins.
 LARGE_DATA_SETTINGS = {
     MAX_GROUP_ROWS: "4",
+    MAX_BROADCAST_BYTES: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
