@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.catalogue import all_queries
 from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection, studies
+from locusrank.plans.groups import TextTooLongError
 from locusrank.rules import AS_WRITTEN, INTENDED, Rules, RulesError
 from locusrank.session import build_session
 from locusrank.sources.readers import MissingColumnError
@@ -62,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "interval" in options:
             options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
         result = job(build_session(), **options)
-    except (RulesError, MissingColumnError, FileExistsError, FileNotFoundError) as error:
+    except (RulesError, MissingColumnError, TextTooLongError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if isinstance(result, LiveTable):
         result.query.awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from locusrank.operators import revisions as revise
 from locusrank.operators.mapping import map_identifiers, within_species
-from locusrank.operators.network import LONGEST_LIST, PAIR, build_network, to_lists
+from locusrank.operators.network import PAIR, build_network, to_lists
 from locusrank.operators.selection import PLACE
 from locusrank.plans.joins import flag_members, lookup
 from locusrank.plans.scratch import materialize, materialize_counted
@@ -56,7 +56,7 @@ def refresh_lists(
     lists = VersionedTable(spark, f"{output}/stored_lists", ["gene"])
     network.create(build_network(within_species(delivered, rules), mapping, rules).drop("strength"))
     if not lists.exists():
-        lists.create(to_lists(network.read(), LONGEST_LIST).select("gene", "interactors"))
+        lists.create(to_lists(network.read()).select("gene", "interactors"))
 
     revised = _merge_link_table(delivered.limit(0), feed, f"{output}/revised_links")
     # The lists are written last, under the network's version. A later version of the network is from a stopped run.
@@ -67,7 +67,7 @@ def refresh_lists(
 
     touched = lookup(old, changes.select("gene").distinct(), "gene", "semi")
     new = materialize(lookup(touched, changes, PAIR, "anti").unionByName(changes.where("linked").select(*PAIR)))
-    refreshed = materialize(_describe_changes(changes, to_lists(new, LONGEST_LIST)))
+    refreshed = materialize(_describe_changes(changes, to_lists(new)))
     if change_count:
         network.upsert(pairs.where("linked").select(*PAIR), deleted=pairs.where("NOT linked"))
         remaining = refreshed.where("change != 'removed'").select("gene", "interactors")

@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.evidence import has_evidence, qualifies, strength, unordered_pair
 from locusrank.functions.lists import is_symbol
-from locusrank.plans.groups import by_group_size, join_items, join_items_in_slices, joined_in_order
-from locusrank.plans.joins import attach, lookup, union_all
-from locusrank.plans.scratch import materialize
+from locusrank.plans.groups import join_items
+from locusrank.plans.joins import lookup, union_all
 from locusrank.rules import INTENDED, Rules
 
 PAIR = ("gene", "neighbour")
 
-# The most neighbours that the jobs put on one line of a list file: a few hundred megabytes of text.
-LONGEST_LIST = 20_000_000
-
-_LIST_COLUMNS = ("gene", "interactors", "interactor_count")
-
 
 def name_links(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """The link rows with a listed gene at both ends, as delivered, with the genes and a verdict on the evidence."""
@@ -92,25 +86,9 @@ def degrees(network: DataFrame) -> DataFrame:
     return network.groupBy("gene").agg(F.count("*").alias("degree"))
 
 
-def to_lists(network: DataFrame, longest: int | None = None) -> DataFrame:
-    """One row per gene of a stored network: its ``interactors`` as sorted text, and their ``interactor_count``.
-
-    A text cannot exceed 2 GB. With ``longest``, a gene that has more neighbours gets as many rows of about that
-    length as it needs, each with its full count; :func:`from_lists` reads them as one list.
-    """
-    if longest is None:
-        return join_items(network, ["gene"], ["neighbour"]).toDF(*_LIST_COLUMNS)
-
-    def at_once(part: DataFrame) -> DataFrame:
-        return part.groupBy("gene").agg(joined_in_order("neighbour"), F.count("*")).toDF(*_LIST_COLUMNS)
-
-    def in_lines(hubs: DataFrame) -> DataFrame:
-        line = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / longest))
-        lines = attach(hubs, materialize(degrees(hubs)), "gene").withColumn("line", line)
-        joined = join_items_in_slices(lines, ["gene", "degree", "line"], ["neighbour"])
-        return joined.select("gene", "neighbour", "degree").toDF(*_LIST_COLUMNS)
-
-    return by_group_size(network, ["gene"], at_once, in_lines)
+def to_lists(network: DataFrame) -> DataFrame:
+    """One row per gene of a stored network: its ``interactors`` as sorted text, and their ``interactor_count``."""
+    return join_items(network, ["gene"], ["neighbour"]).toDF("gene", "interactors", "interactor_count")
 
 
 def mentions(lists: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from locusrank.plans.joins import attach, lookup
 from locusrank.plans.scratch import materialize, materialize_counted, release
 
 MAX_GROUP_ROWS = "spark.locusrank.maxGroupRows"
+# What one Spark row can hold, with some room for its other columns.
+MAX_TEXT_BYTES = 2**31 - 2**20
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +28,10 @@ _RUNNING = {
 }
 
 
+class TextTooLongError(ValueError):
+    """A group's items do not fit in one value."""
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
@@ -82,7 +88,15 @@ def join_items(rows: DataFrame, keys: Sequence[str], items: Sequence[str], order
 def join_items_in_slices(
     rows: DataFrame, keys: Sequence[str], items: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`join_items` for oversized groups. The last step sees a few finished pieces of text, never rows."""
+    """:func:`join_items` for oversized groups. The last step sees a few finished pieces of text, never rows.
+
+    A group whose text would exceed ``MAX_TEXT_BYTES`` is named in an error, before any text is put together.
+    """
+    size = sum(F.coalesce(F.sum(F.octet_length(item) + len(SEPARATOR)), F.lit(0)) for item in items)
+    too_long = rows.groupBy(*keys).agg(size.alias("bytes")).where(F.col("bytes") > MAX_TEXT_BYTES).first()
+    if too_long:
+        raise TextTooLongError(f"the list of {too_long.asDict()} exceeds the {MAX_TEXT_BYTES} bytes of one value")
+
     copies = F.col("rows").cast("int")
     repeated = {item: F.concat(item, F.repeat(F.concat(F.lit(SEPARATOR), item), copies - 1)) for item in items}
     runs = rows.groupBy(*keys, *order, *items).agg(F.count("*").alias("rows"))

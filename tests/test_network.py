@@ -9,10 +9,11 @@ from locusrank import AS_WRITTEN, Rules
 from locusrank.analysis.sensitivity import isolate_flaws
 from locusrank.operators.list_files import repair_lists
 from locusrank.operators.mapping import map_identifiers
-from locusrank.operators.network import from_lists, name_links, to_lists
+from locusrank.operators.network import name_links, to_lists
 from locusrank.operators.selection import find_contenders
 from locusrank.operators.substrings import count_occurrences
 from locusrank.operators.text_lists import count_in_text, glued_lists
+from locusrank.plans import groups
 from locusrank.workspace import Workspace
 from tests import brute_force, small_study
 from tests.odd_tables import odd_tables
@@ -42,12 +43,14 @@ def test_lists_and_counts_of_the_small_study(study):
     assert_same_rows(data.counts, [("SEED1", 2, 0, 2), ("SEED2", 1, 0, 1), ("AAA", 3, 2, 1), ("BBB", 2, 1, 1)])
 
 
-def test_a_list_that_is_too_long_continues_on_further_rows(spark):
-    pairs = [*(("HUB", f"G{number}") for number in range(300)), ("G1", "HUB")]
+def test_a_hub_has_one_sorted_list_or_is_named_in_an_error(spark, monkeypatch):
+    names = [f"G{number}" for number in range(100)]
+    pairs = frame(spark, "gene string, neighbour string", [*(("HUB", name) for name in names), ("G1", "HUB")])
     with settings(spark, LARGE_DATA_SETTINGS):
-        lists = to_lists(frame(spark, "gene string, neighbour string", pairs), longest=100)
-    assert_same_rows(lists.drop("interactors"), [("HUB", 300)] * 3 + [("G1", 1)])
-    assert_same_rows(from_lists(lists), pairs)
+        assert_same_rows(to_lists(pairs), [("HUB", ", ".join(sorted(names)), 100), ("G1", "HUB", 1)])
+        monkeypatch.setattr(groups, "MAX_TEXT_BYTES", 100)
+        with pytest.raises(groups.TextTooLongError, match="HUB"):
+            to_lists(pairs)
 
 
 def test_without_a_cutoff_a_weak_link_breaks_the_tie(study):
