@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from locusrank.functions.values import or_zero
 from locusrank.operators.proximity import COUNTS, with_counts
 from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
-from locusrank.operators.thresholds import DECIMALS
+from locusrank.operators.thresholds import DECIMALS, in_units
 from locusrank.plans.groups import running
 from locusrank.plans.joins import attach, with_group_aggregates
 from locusrank.plans.scratch import materialize, materialize_measured
@@ -94,23 +94,23 @@ def score_histogram(rows: DataFrame, score: str = "rf_score", bins: int = 30) ->
     """
     if bins < 2:
         raise ValueError(f"a histogram needs at least two bins, got {bins}")
-    scores = rows.where(F.col(score).isNotNull()).select(F.round(score, DECIMALS).alias("score"))
+    scores = rows.where(F.col(score).isNotNull()).select(in_units(score).alias("score"))
     scores, extent = materialize_measured(scores, lowest=F.min("score"), highest=F.max("score"))
     borders = _bin_borders(extent["lowest"], extent["highest"], bins)
 
-    unit = 10**DECIMALS
-    highest_in_bin = F.lit([math.floor(border * unit) / unit for border in borders[1:-1]]).cast("array<double>")
+    highest_in_bin = F.lit([math.floor(border) for border in borders[1:-1]]).cast("array<long>")
     bins_below = F.size(F.filter(highest_in_bin, lambda highest: highest < F.col("score")))
     counts = scores.groupBy(bins_below.alias("bin")).agg(F.count("*").alias("gene_count"))
-    lower, upper = (F.lit(list(map(float, ends))).cast("array<double>") for ends in (borders[:-1], borders[1:]))
+    as_scores = [float(border / 10**DECIMALS) for border in borders]
+    lower, upper = (F.lit(ends).cast("array<double>") for ends in (as_scores[:-1], as_scores[1:]))
     all_bins = rows.sparkSession.tvf.posexplode(lower).toDF("bin", "bin_lower").join(counts, "bin", "left")
     return all_bins.select("bin", "bin_lower", F.get(upper, "bin").alias("bin_upper"), or_zero("gene_count"))
 
 
-def _bin_borders(lowest: float | None, highest: float | None, bins: int) -> list[Fraction]:
+def _bin_borders(lowest: int | None, highest: int | None, bins: int) -> list[Fraction]:
     if lowest is None:
         return []
-    lowest, highest = Fraction(repr(lowest)), Fraction(repr(highest))
+    lowest, highest = Fraction(lowest), Fraction(highest)
     if lowest == highest:
         return [lowest, highest]
     width = (highest - lowest) / (bins - 1)

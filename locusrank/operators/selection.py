@@ -45,11 +45,12 @@ def with_best_tier(
     candidates: DataFrame, multipliers: Sequence[float], score: str = "rf_score", by: Sequence[str] = ()
 ) -> DataFrame:
     """Each candidate once per ``sd_multiplier``, with the first tier whose pool would admit it, if any."""
-    keys, units = [*by, "loci"], in_units(score)
+    keys, units = [*by, "loci"], F.col("_units")
     above_mean = units > F.col("mean_floor")
     stands_out = (F.col("group_size") == 1) | (above_mean & (units > F.col("outlier_floor")))
     best_tier = F.when(stands_out, 1).when(above_mean, 2).when(units >= F.col("mean_ceiling"), 3)
     compared = attach(candidates, score_thresholds(candidates, keys, score, multipliers), keys)
+    compared = compared.withColumn("_units", in_units(score))
     return compared.select(*map(quoted, candidates.columns), "sd_multiplier", best_tier.alias("best_tier"))
 
 

@@ -5,8 +5,8 @@ and the top of three evenly spaced scores lies exactly on mean + SD. So scores a
 billionths, "units", and each threshold is turned into the whole number next to it by integer arithmetic. That is
 done once per locus; a candidate then needs only plain comparisons.
 
-No intermediate value grows faster than the size of a locus times a squared score, so scores between 0 and 1 are
-exact in loci of any size. A locus with scores beyond ``EXACT_RANGE`` is decided in floating point.
+No intermediate value grows faster than the size of a locus times a squared score, so scores between 0 and 1 can be
+decided in loci of any size, and scores of a billion in small ones. What exceeds Spark's 38 digits raises an error.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DECIMALS = 9
-EXACT_RANGE = 1e5
-
-_UNITS_IN_RANGE = EXACT_RANGE * 10**DECIMALS
 
 # A locus has m scores. Measured from the whole part of their mean, they have the sum r and the sum of squares s.
 # With k^2 = a / b, a value y from the mean upwards is beyond mean + k * SD if
@@ -28,11 +25,26 @@ _LEADING = "(b * y * ((m - 1) * y - 2 * r) - a * s)"
 _IS_BEYOND = f"""
     y > 0 AND coalesce(try_multiply({_LEADING}, m * m) > r * (b * r - m * (2 * b * y + (a + b) * r)), {_LEADING} > 0)
 """
+# A floating-point estimate puts the last value that is not beyond between `low` and `high`. Mostly they are the same;
+# otherwise the comparison above finds it by bisection.
+_LAST_WITHIN = f"""
+    if(high > low,
+       aggregate(
+           sequence(int(log2(high - low)) + 1, 0, -1),
+           CAST(low AS DECIMAL(19, 0)),
+           (found, bit) -> transform(
+               array(CAST(found + shiftleft(1L, bit) AS DECIMAL(19, 0))), y -> if({_IS_BEYOND}, found, y))[0],
+           found -> bigint(found)),
+       low)
+"""
 
 
 def in_units(score: str) -> Column:
-    """The score rounded to ``DECIMALS`` places, as a whole number held in a double."""
-    return F.rint(F.col(score) * 10**DECIMALS)
+    """The score rounded to ``DECIMALS`` places, halves away from zero, as a whole number. Raises if it is too large."""
+    value = F.col(score)
+    units = (value.try_cast(f"decimal(19, {DECIMALS})") * 10**DECIMALS).try_cast("long")
+    complaint = F.format_string("the score %s is too large to be compared exactly", value)
+    return F.coalesce(units, F.when(value.isNotNull(), F.raise_error(complaint)))
 
 
 def score_thresholds(candidates: DataFrame, keys: Sequence[str], score: str, multipliers: Sequence[float]) -> DataFrame:
@@ -43,30 +55,22 @@ def score_thresholds(candidates: DataFrame, keys: Sequence[str], score: str, mul
     """
     squares = [Fraction(k).limit_denominator(10_000) ** 2 for k in multipliers]
     ratios = ", ".join(f"({float(k)}D, {it.numerator}L, {it.denominator}L)" for k, it in zip(multipliers, squares))
-    whole = f"CAST(CAST(if(abs(x) <= {_UNITS_IN_RANGE}D, x, 0) AS BIGINT) AS DECIMAL(15, 0))"
+    complaint = f"concat('the scores of ', to_json(struct({', '.join(keys)})), ' are too large to be compared exactly')"
     aggregates = {
         "group_size": "count(*)",
         "m": "CAST(greatest(count(x), 1) AS DECIMAL(18, 0))",
-        "total": f"try_sum(CAST({whole} AS DECIMAL(28, 0)))",
-        "squares": f"try_sum({whole} * {whole})",
-        "largest": "max(abs(x))",
-        "mean": "least(greatest(avg(x), min(x)), max(x))",
-        "sd": f"stddev_samp(x / 1e{DECIMALS}) * 1e{DECIMALS}",
+        "total": "sum(CAST(x AS DECIMAL(28, 0)))",
+        "squares": "try_sum(CAST(x AS DECIMAL(19, 0)) * CAST(x AS DECIMAL(19, 0)))",
     }
     steps = {
-        "exact": f"largest <= {_UNITS_IN_RANGE}D AND largest * largest * group_size * greatest(a, b) < 1e37",
         "r": "CAST(pmod(total, m) AS DECIMAL(18, 0))",
         "base": "(total - r) DIV m",
-        "s": "if(exact, squares - base * (total + r), NULL)",
+        "centred": "squares - try_multiply(base, total + r)",
+        "s": f"if(total IS NULL OR double(centred) * greatest(a, b) < 1e37, centred, raise_error({complaint}))",
         "estimate": "double(r) / double(m) + sqrt(try_divide(a / b * (double(s) - double(r) * r / m), double(m) - 1))",
-        "y": "CAST(CAST(rint(estimate) AS BIGINT) AS DECIMAL(19, 0))",
+        "low": "floor(estimate * (1 - 1e-14) - 1e-6)",
+        "high": "floor(estimate * (1 + 1e-14) + 1e-6)",
     }
-    # The estimate is within a hair of the threshold, which matters only if it is that close to a whole number.
-    outlier_floor = f"""
-        CASE WHEN NOT exact THEN mean + if(a = 0, 0, sd_multiplier * sd)
-             WHEN abs(estimate - rint(estimate)) > 1e-6 + estimate * 1e-14 THEN base + floor(estimate)
-             ELSE base + rint(estimate) - if({_IS_BEYOND}, 1, 0) END
-    """
     return (
         candidates.select(*keys, in_units(score).alias("x"))
         .groupBy(*keys)
@@ -77,8 +81,8 @@ def score_thresholds(candidates: DataFrame, keys: Sequence[str], score: str, mul
             *keys,
             "sd_multiplier",
             "group_size",
-            "if(exact, base, mean) AS mean_floor",
-            "if(exact, base + sign(r), mean) AS mean_ceiling",
-            f"{outlier_floor} AS outlier_floor",
+            "base AS mean_floor",
+            "base + int(r > 0) AS mean_ceiling",
+            f"base + {_LAST_WITHIN} AS outlier_floor",
         )
     )

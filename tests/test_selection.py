@@ -120,8 +120,27 @@ def test_a_locus_of_millions_is_still_exact(spark):
     assert_same_rows(find_contenders(scores).groupBy("best_tier").count(), [(2, size // 2), (3, 1)])
 
 
-def test_absurd_scores_are_still_decided(spark):
-    assert_exact_pools(spark, [[1e150, 0.1, 0.2, 0.3], [3e20] * 3, [1e12, 1.0], [-1e30, 0.5, 0.5]], [0.0, 1.0])
+def test_large_scores_on_the_outlier_threshold_are_decided_exactly(spark):
+    triples = [
+        [(offset * 10**9 + turn * step) / 10**9 for turn in range(3)]
+        for offset in (10**5, 5 * 10**6)
+        for step in range(1, 10**9, 3_333_331)
+    ]
+    wide = [[-spread, nudge, spread] for spread in (1e5, 7e7, 1e9) for nudge in (-1e-9, 0, 1e-9)]
+    assert {brute_force.pool(scores)[0] for scores in triples} == {2}
+    assert_exact_pools(spark, [*triples, *wide, [4e9] * 3, [2e9, 0.1, 0.2, 0.3]], [0.0, 1.0])
+
+
+@pytest.mark.parametrize("scores", [[1e150, 0.1], [9e9, 9e9], [-4e9, 0.0, 4e9]])
+def test_scores_that_cannot_be_compared_exactly_raise(spark, scores):
+    with pytest.raises(Exception, match="too large to be compared exactly"):
+        find_contenders(frame(spark, "loci bigint, rf_score double", [(1, score) for score in scores])).collect()
+
+
+def test_the_selection_and_the_histogram_round_alike(spark):
+    scores = frame(spark, "loci bigint, rf_score double", [(1, 0.5009765625), (1, 0.500976563)])
+    assert_same_rows(find_contenders(scores).select("best_tier"), [(3,), (3,)])
+    assert_same_rows(score_histogram(scores), [(0, 0.500976563, 0.500976563, 2)])
 
 
 def test_rules_are_checked():
