@@ -5,9 +5,12 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusrank.functions.values import or_zero
+from locusrank.graph.connectivity import label_components
 from locusrank.graph.messages import Graph
-from locusrank.plans.joins import attach, lookup, union_all
-from locusrank.plans.scratch import materialize, materialize_counted, materialize_measured
+from locusrank.plans.groups import running
+from locusrank.plans.joins import attach, flag_members, lookup, union_all
+from locusrank.plans.scratch import materialize, materialize_counted, materialize_measured, release, temporary_tables
 
 
 def nearest_known_genes(network: DataFrame, known: DataFrame) -> DataFrame:
@@ -20,41 +23,90 @@ def nearest_known_genes(network: DataFrame, known: DataFrame) -> DataFrame:
     return graph.nodes.join(named, "id", "left").select("gene", "hops", "nearest_known")
 
 
-def estimate_betweenness(network: DataFrame, known: DataFrame, sources: int = 32, seed: int = 0) -> DataFrame:
+def estimate_betweenness(
+    network: DataFrame, known: DataFrame, tolerance: float = 0.0075, batch: int = 192, seed: int = 0
+) -> DataFrame:
     """Each gene's ``betweenness``: the sum, over pairs of other known genes, of its share of their shortest paths.
 
-    Paths are followed from a random sample of ``sources`` known genes to all the others (Brandes 2001), so the
-    work is that many searches however many genes are known. The result is exact if no more genes
-    than that are known. A path counts only for its far part, since the search from its other end stands for the
-    near one (Geisberger, Sanders and Schultes 2008). So the surroundings of every known gene are seen from all the
-    sources, and those of a source are not overrated. ``path_share`` is the share of all pairs of known genes.
+    Paths are followed from randomly drawn known genes to all the others (Brandes 2001). Every component with two known
+    genes draws its own, ``batch`` in each pass, and the components share the passes. A component goes on until its
+    genes' ``standard_error`` adds up to at most ``tolerance`` of their betweenness. Once all its known genes are
+    drawn, its result is exact and the error 0. ``sources`` is the number drawn, and ``path_share`` the betweenness as
+    a share of all pairs of known genes.
+
+    A path counts only for its far part, since the search from its other end stands for the near one (Geisberger,
+    Sanders and Schultes 2008). So the surroundings of every known gene are seen from all the sources, and those of a
+    source are not overrated.
     """
+    if batch < 2:
+        raise ValueError("an error can only be estimated from two or more sources a pass")
     with Graph(network, known) as graph:
-        targets = graph.nodes.where("known")
-        sample = targets.orderBy(F.xxhash64("gene", F.lit(seed)), "gene").limit(sources)
-        start = materialize(sample.select("id", F.col("id").alias("source"), F.lit(1.0).alias("paths")))
-        levels = _breadth_first(graph, start, ["source"], F.sum("paths").alias("paths"))
-        shares = [graph.nodes.select("id", F.lit(0.0).alias("share")), *_trace_back(graph, levels, targets)]
-
-    known_count = targets.count()
-    scale = max(known_count / sources, 1.0)
-    totals = union_all(shares).groupBy("id").agg((F.sum("share") * scale).alias("betweenness"))
-    path_share = F.col("betweenness") / max(known_count * (known_count - 1) / 2, 1.0)
-    genes = graph.nodes.join(totals, "id").select("gene", "known", "degree", "betweenness")
-    return genes.withColumn("path_share", path_share)
-
-
-def _trace_back(graph: Graph, levels: list[DataFrame], targets: DataFrame) -> Iterator[DataFrame]:
-    """Level by level from the deepest, each gene's ``share`` of the far parts of the shortest paths to targets.
+        nodes = materialize(graph.nodes.join(label_components(graph.nodes, network, known), "gene"))
+        targets = nodes.where("known AND known_genes > 1").select("id", "gene", "component")
+        queue = materialize(running(targets, ["component"], [F.xxhash64("gene", F.lit(seed)), "id"], turn=F.lit(1)))
+        totals = nodes.withColumns({"sources": F.lit(0), "total": F.lit(0.0), "squares": F.lit(0.0)})
+        unsettled, left = materialize_counted(targets.select("component").distinct())
+        drawn, remoteness = 0, None
+        while left:
+            earlier = totals
+            with temporary_tables() as keep:
+                sources = lookup(queue.where(F.col("turn").between(drawn + 1, drawn + batch)), unsettled, "component")
+                start = materialize(sources.select("id", F.col("id").alias("source"), F.lit(1.0).alias("paths")))
+                levels = _breadth_first(graph, start, ["source"], F.sum("paths").alias("paths"))
+                ends = lookup(union_all(levels), targets.select("id"), "id", "semi")
+                # Both ends of a path must divide it at the same place, so the first pass settles this for all.
+                remoteness = remoteness or keep(materialize(ends.groupBy("id").agg(F.rint(F.avg("hops")).alias("far"))))
+                drawn += batch
+                shares = _trace_back(graph, levels, ends, remoteness)
+                totals = keep(materialize(_add_pass(earlier, shares, unsettled, drawn)))
+            release(earlier, unsettled)
+            excess = totals.groupBy("component").agg(F.sum(_error() - tolerance * _estimate()).alias("excess"))
+            unsettled, left = materialize_counted(excess.where("excess > 0").select("component"))
+
+    known_count = nodes.where("known").count()
+    return totals.select(
+        *("gene", "known", "degree"),
+        _estimate().alias("betweenness"),
+        (_estimate() / max(known_count * (known_count - 1) / 2, 1.0)).alias("path_share"),
+        _error().alias("standard_error"),
+        F.col("sources").cast("long"),
+    )
+
+
+def _estimate() -> Column:
+    return F.when(F.col("sources") > 0, F.col("total") * (F.col("known_genes") / F.col("sources"))).otherwise(0.0)
+
+
+def _error() -> Column:
+    """The standard error of a total that is estimated from a sample drawn without replacement."""
+    drawn, known = F.col("sources"), F.col("known_genes")
+    variance = F.greatest(F.col("squares") - F.col("total") ** 2 / drawn, F.lit(0.0)) / (drawn - 1)
+    return F.when((drawn > 1) & (drawn < known), F.sqrt(variance * known * (known - drawn) / drawn)).otherwise(0.0)
+
+
+def _add_pass(totals: DataFrame, shares: Iterator[DataFrame], components: DataFrame, drawn: int) -> DataFrame:
+    """Add what each source of a pass gives to each gene, and its square, and count the components' sources."""
+    nothing = totals.select("id", F.col("id").alias("source"), F.lit(0.0).alias("share")).limit(0)
+    per_source = union_all([nothing, *shares]).groupBy("id", "source").agg(F.sum("share").alias("share"))
+    gains = per_source.groupBy("id").agg(F.sum("share").alias("gain"), F.sum(F.col("share") ** 2).alias("square"))
+    updated = {
+        "sources": F.when(F.col("searched"), F.least("known_genes", F.lit(drawn))).otherwise(F.col("sources")),
+        "total": F.col("total") + or_zero("gain"),
+        "squares": F.col("squares") + or_zero("square"),
+    }
+    gained = flag_members(totals.join(gains, "id", "left"), components, "searched")
+    return gained.withColumns(updated).select(*totals.columns)
+
+
+def _trace_back(graph: Graph, levels: list[DataFrame], ends: DataFrame, remoteness: DataFrame) -> Iterator[DataFrame]:
+    """Level by level from the deepest, each gene's ``share`` of the far parts of each source's paths to its ``ends``.
 
     A path is divided in the middle, moved away from whichever end is more remote from the sources. A chain that
     leads to a known gene is then credited by all the searches that end there, not by the one that starts there.
     A gene's ``onward`` is what each path that arrives at it is worth to the targets with that ``border``.
     """
-    ends = lookup(union_all(levels), targets.select("id"), "id", "semi")
-    remoteness = ends.groupBy("id").agg(F.rint(F.avg("hops")).alias("target_remoteness"))
-    ends = attach(attach(ends, remoteness, "id"), remoteness.toDF("source", "source_remoteness"), "source")
-    border = (F.col("hops") + F.col("source_remoteness") - F.col("target_remoteness")) / 2
+    ends = attach(attach(ends, remoteness.toDF("id", "far"), "id"), remoteness.toDF("source", "source_far"), "source")
+    border = (F.col("hops") + F.col("source_far") - F.col("far")) / 2
     ends = ends.select("id", "source", "hops", border.alias("border"), (1 / F.col("paths")).alias("onward"))
     ends, extent = materialize_measured(ends, deepest=F.coalesce(F.max("hops"), F.lit(0)))
 
@@ -64,7 +116,7 @@ def _trace_back(graph: Graph, levels: list[DataFrame], targets: DataFrame) -> It
         received = graph.send(behind.select(*keys, "onward")).groupBy(*keys).agg(F.sum("onward").alias("onward"))
         trail = materialize(received.join(levels[hops], ["id", "source"]))
         weight = F.when(F.col("border") == hops, 0.5).otherwise(1.0)
-        yield trail.select("id", (weight * F.col("paths") * F.col("onward")).alias("share"))
+        yield trail.select("id", "source", (weight * F.col("paths") * F.col("onward")).alias("share"))
 
 
 def _breadth_first(graph: Graph, start: DataFrame, searches: Sequence[str], combine: Column) -> list[DataFrame]:

@@ -55,8 +55,9 @@ def hops_to_known_gene(spark: SparkSession, folder: str) -> DataFrame:
 def gene_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many shortest paths between known genes lead through each gene.
 
-    One row per gene of the network, with ``known``, ``degree``, ``betweenness`` and ``path_share``. A high
-    betweenness at a low degree marks a bottleneck that the neighbour counts miss.
+    One row per gene of the network, with ``known``, ``degree``, ``betweenness``, ``path_share``, the
+    ``standard_error`` of the betweenness and the ``sources`` behind it. A high betweenness at a low degree marks a
+    bottleneck that the neighbour counts miss.
     """
     data = Workspace(spark, folder)
     return paths.estimate_betweenness(data.network, data.known)

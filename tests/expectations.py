@@ -123,9 +123,10 @@ class Expectations:
 
     def gene_betweenness(self, rows):
         exact = brute_force.betweenness(self.neighbours, self.known)
-        if len(self.known & self.neighbours.keys()) <= 32:
+        if not any(row.standard_error for row in rows):
             assert_same_rows([(row.gene, row.betweenness) for row in rows], exact.items())
             return
+        assert sum(abs(row.betweenness - exact[row.gene]) for row in rows) < 2 * sum(row.standard_error for row in rows)
         estimate, exact = pd.Series({row.gene: row.betweenness for row in rows}), pd.Series(exact)
         assert sorted(estimate.index) == sorted(exact.index) and len(rows) == len(exact)
         assert estimate.sum() == pytest.approx(exact.sum(), rel=0.2)

@@ -61,6 +61,26 @@ def test_betweenness_is_shared_between_equally_short_paths(spark):
     assert_same_rows(estimate, dict(K=0.0, A=1.0, B=1.0, C=2.0, L=1.0, M=0.0, X=0.0).items())
 
 
+def test_every_component_gets_its_own_sources(spark):
+    network = network_of(spark, [(f"{end}{number}", f"B{number}") for number in range(200) for end in "KL"])
+    known = genes(spark, [f"{end}{number}" for number in range(200) for end in "KL"])
+    bridges = paths.estimate_betweenness(network, known, batch=2).where("NOT known")
+    assert_same_rows(bridges.select("betweenness", "standard_error", "sources"), [(1.0, 0.0, 2)] * 200)
+
+
+def test_sources_are_added_until_the_error_is_within_the_tolerance(spark):
+    rng, neighbours = random.Random(2), defaultdict(set)
+    pairs = [(f"G{number}", f"G{rng.randrange(number)}") for number in range(1, 300) for _ in range(3)]
+    for gene, other in both_ways(dict.fromkeys(pairs)):
+        neighbours[gene].add(other)
+    exact = brute_force.betweenness(neighbours, neighbours)
+    rows = paths.estimate_betweenness(network_of(spark, pairs), genes(spark, neighbours), 0.07, batch=50).collect()
+    assert 50 < rows[0].sources < 300
+    stated = sum(row.standard_error for row in rows)
+    assert sum(abs(row.betweenness - exact[row.gene]) for row in rows) < stated
+    assert stated <= 0.07 * sum(row.betweenness for row in rows)
+
+
 def test_hubs_neither_hide_triangles_nor_make_similar_pairs(spark):
     """Listing the pairs of either hub's 30,000 neighbours would take 450 million rows."""
     spokes = [f"G{number}" for number in range(30_000)]
