@@ -1,5 +1,6 @@
 """Densely linked modules of the network, by a parallel form of the Louvain method (Blondel et al. 2008)."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.chance import hypergeometric_tail
 from locusrank.functions.values import or_zero
+from locusrank.graph.connectivity import label_components
 from locusrank.graph.messages import Graph
 from locusrank.operators.network import degrees, without_self_links
 from locusrank.plans.joins import attach, flag_members, lookup, with_group_aggregates
@@ -20,36 +22,32 @@ _WARM_UP_RESOLUTIONS = (4.0, 2.0)
 _MOVING_PERCENT = 80
 
 
-def find_modules(network: DataFrame, sweeps: int = 4, min_gain: float = 0.01, seed: int = 0) -> DataFrame:
+def find_modules(network: DataFrame, min_gain: float = 5e-4, seed: int = 0) -> DataFrame:
     """The ``module`` of every gene of a stored network, named by its first symbol. A rerun gives the same partition.
 
-    On each level the nodes move, ``sweeps`` times, to the neighbouring module that raises the modularity most.
-    The modules then become the nodes of the next level, until a level gains less than ``min_gain``.
+    On each level the nodes move to the neighbouring module that raises the modularity most, until a sweep gains less
+    than ``min_gain``. The modules then become the nodes of the next level, until a level gains less than that. Then
+    single genes may move once more, and a module that has fallen apart is split, so that every module is connected.
     """
     graph = Graph(without_self_links(network))
-    edges = materialize(graph.edges.withColumn("weight", F.lit(1).cast("long")))
-    nodes = graph.nodes.select("id", F.col("degree").alias("volume"), F.xxhash64("gene", F.lit(seed)).alias("tag"))
-    members = graph.nodes.select("gene", "id")
+    links = materialize(graph.edges.withColumn("weight", F.lit(1).cast("long")))
+    genes = graph.nodes.select("id", F.col("degree").alias("volume"), F.xxhash64("gene", F.lit(seed)).alias("tag"))
+    members = genes.withColumn("module", F.col("id"))
 
-    modularity = -1.0
+    nodes, edges, modularity = genes, links, -1.0
     for level in count() if graph.edge_count else ():
         warming_up = level < len(_WARM_UP_RESOLUTIONS)
-        penalty = (_WARM_UP_RESOLUTIONS[level] if warming_up else 1.0) / graph.edge_count
-        placed = nodes.withColumn("module", F.col("id"))
-        for sweep in range(sweeps):
-            earlier = placed
-            placed = materialize(_move_nodes(earlier, edges, penalty, level * sweeps + sweep))
-            release(earlier)
-
+        resolution = _WARM_UP_RESOLUTIONS[level] if warming_up else 1.0
+        placed = _settle(nodes.withColumn("module", F.col("id")), edges, resolution, graph.edge_count, min_gain)
+        merged = placed.select("id", "module").toDF("module", "merged")
+        members = attach(members, merged, "module").withColumn("module", F.col("merged")).drop("merged")
         nodes, edges, reached = _merge_modules(placed, edges, graph.edge_count)
         gain, modularity = reached - modularity, reached
-        if gain > 0 or warming_up:
-            members = attach(members, placed.select("id", "module"), "id").select("gene", F.col("module").alias("id"))
         if gain < min_gain and not warming_up:
+            members = _settle(materialize(members), links, 1.0, graph.edge_count, min_gain)
             break
 
-    named = with_group_aggregates(materialize(members), ["id"], module=F.min("gene"))
-    return degrees(network).join(named, "gene", "left").select("gene", F.coalesce("module", "gene").alias("module"))
+    return _connected_parts(graph.nodes.join(members, "id").select("gene", "module"), network)
 
 
 def describe_modules(modules: DataFrame, network: DataFrame, known: DataFrame, winners: DataFrame) -> DataFrame:
@@ -81,12 +79,37 @@ def describe_modules(modules: DataFrame, network: DataFrame, known: DataFrame, w
     return attach(genes, summary, "module")
 
 
+def _connected_parts(modules: DataFrame, network: DataFrame) -> DataFrame:
+    pairs = attach(attach(network, modules, "gene"), modules.toDF("neighbour", "other_module"), "neighbour")
+    inside = materialize(pairs.where("module = other_module").select("gene", "neighbour"))
+    genes = degrees(network).select("gene")
+    return label_components(genes, inside, genes.limit(0)).select("gene", F.col("component").alias("module"))
+
+
+def _settle(placed: DataFrame, edges: DataFrame, resolution: float, total: int, min_gain: float) -> DataFrame:
+    """Sweep until one gains less than ``min_gain``, and return the best placement. A sweep rates the one before it."""
+    best, highest, has_moved = placed, -math.inf, False
+    for sweep in count():
+        moved = _move_nodes(placed, edges, resolution / total, sweep)
+        moved, found = materialize_measured(
+            moved, quality=F.sum("home_worth") / total, moves=F.count_if("moves"), possible=F.sum("gain") / total
+        )
+        gain = found["quality"] - highest
+        if gain > 0:
+            release(*{best} - {placed})
+            best, highest = placed, found["quality"]
+        # A sweep in which all nodes that could gain sat out says nothing about convergence.
+        if found["possible"] < min_gain or (has_moved and gain < min_gain):
+            release(*{placed, moved} - {best})
+            return best
+        placed, has_moved = moved, found["moves"] > 0
+
+
 def _move_nodes(placed: DataFrame, edges: DataFrame, penalty: float, sweep: int) -> DataFrame:
     """One sweep: a module is worth its links to the node, less those that their volumes would give by chance."""
-    moves = F.pmod(F.xxhash64("tag", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
-    movers = placed.where(moves).withColumnRenamed("module", "home")
+    nodes = placed.select("id", "volume", "tag", F.col("module").alias("home"))
     offers = attach(edges, placed.select(F.col("id").alias("to"), "module"), "to").drop("to")
-    staying = movers.select("id", F.col("home").alias("module"), F.lit(0).alias("weight"))
+    staying = placed.select("id", "module", F.lit(0).alias("weight"))
     options = offers.unionByName(staying).groupBy("id", "module").agg(F.sum("weight").alias("weight"))
     totals = placed.groupBy("module").agg(
         F.sum("volume").alias("module_volume"), F.max("tag").alias("module_tag"), (F.count("*") == 1).alias("lone")
@@ -95,12 +118,21 @@ def _move_nodes(placed: DataFrame, edges: DataFrame, penalty: float, sweep: int)
     at_home = F.col("module") == F.col("home")
     others = F.col("module_volume") - F.when(at_home, F.col("volume")).otherwise(0)
     worth = F.col("weight") - penalty * F.col("volume") * others
-    best = F.max(F.struct(worth, at_home, "module_tag", "module", "lone"))
+    best = F.max(F.struct(worth.alias("worth"), at_home, "module_tag", "module", "lone"))
+    home, home_worth = F.max("home"), F.max(F.when(at_home, worth))
     # Of two lone nodes that want each other, one has to wait, or they would only trade places.
     waits = F.bool_or(at_home & F.col("lone")) & best["lone"] & (best["module_tag"] < F.col("tag"))
-    choice = F.when(waits, F.max("home")).otherwise(best["module"])
-    rated = attach(lookup(options, movers, "id"), totals, "module")
-    return rated.groupBy("id", "volume", "tag").agg(choice.alias("module")).unionByName(placed.where(~moves))
+    moves = (F.pmod(F.xxhash64("tag", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT) & ~waits & (best["module"] != home)
+    return (
+        attach(attach(options, nodes, "id"), totals, "module")
+        .groupBy("id", "volume", "tag")
+        .agg(
+            F.when(moves, best["module"]).otherwise(home).alias("module"),
+            moves.alias("moves"),
+            home_worth.alias("home_worth"),
+            (2 * (best["worth"] - home_worth)).alias("gain"),
+        )
+    )
 
 
 def _merge_modules(placed: DataFrame, edges: DataFrame, total: int) -> tuple[DataFrame, DataFrame, float]:

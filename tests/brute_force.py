@@ -77,6 +77,31 @@ def modularity(neighbours, module):
     return np.mean([module[gene] == module[other] for gene, other in pairs]) - (volume**2).sum()
 
 
+def louvain(neighbours):
+    """The module of each gene, by moving one node at a time until none gains, level by level."""
+    weights = {gene: dict.fromkeys(sorted(neighbours[gene]), 1) for gene in sorted(neighbours)}
+    membership, total = {gene: gene for gene in weights}, sum(map(len, weights.values()))
+    while True:
+        module, volume = {node: node for node in weights}, {node: sum(own.values()) for node, own in weights.items()}
+        held, before = dict(volume), None
+        while module != before:
+            before = dict(module)
+            for node, own in weights.items():
+                held[module[node]] -= volume[node]
+                links = defaultdict(int, {module[node]: 0})
+                for other in own:
+                    links[module[other]] += own[other] * (other != node)
+                module[node] = max(links, key=lambda it: links[it] * total - held[it] * volume[node])
+                held[module[node]] += volume[node]
+        if len(set(module.values())) == len(module):
+            return membership
+        merged = defaultdict(lambda: defaultdict(int))
+        for node, own in weights.items():
+            for other in own:
+                merged[module[node]][module[other]] += own[other]
+        membership, weights = {gene: module[node] for gene, node in membership.items()}, merged
+
+
 def hypergeometric_tail(hits, draws, marked, population) -> float:
     outcomes = range(hits, min(draws, marked) + 1)
     ways = sum(math.comb(marked, k) * math.comb(population - marked, draws - k) for k in outcomes)

@@ -147,7 +147,12 @@ class Expectations:
             p_value = brute_force.hypergeometric_tail(counts[1], len(genes), all_known, len(module))
             expected += [(gene, min(genes), gene in self.known, gene in winners, *counts, p_value) for gene in genes]
         assert_same_rows(rows, expected)
-        assert not rows or brute_force.modularity(self.neighbours, module) > (0.55 if len(rows) > 1000 else 0.3)
+        for genes in members.values():
+            reached, _ = brute_force.search({gene: self.neighbours[gene] & genes for gene in genes}, min(genes))
+            assert reached.keys() == genes
+        if rows:
+            sequential = brute_force.modularity(self.neighbours, brute_force.louvain(self.others))
+            assert brute_force.modularity(self.neighbours, module) > sequential - (0.005 if len(rows) > 1000 else 0.02)
 
     def gene_embeddings(self, rows):
         assert_same_rows([row[:2] for row in rows], [(gene, len(others)) for gene, others in self.neighbours.items()])
