@@ -42,7 +42,8 @@ def merge_nearby_loci(scored: DataFrame, distance: int = 500_000) -> DataFrame:
     """Each locus's lead variants with their region: a run of lead variants at most ``distance`` bases apart.
 
     Variants in one stretch of that length are bound to be in one region, so only the stretches are put in order,
-    and a chromosome has a few hundred of these however many loci there are.
+    and a chromosome has a few hundred of these however many loci there are. A locus without a readable lead variant
+    has one row of nulls.
     """
     variant = r"\A([^:]+):([0-9]{1,10})\z"
     leads = scored.where(F.col("loci").isNotNull() & F.col("cp_leadsnp").rlike(variant)).select(
@@ -60,6 +61,7 @@ def merge_nearby_loci(scored: DataFrame, distance: int = 500_000) -> DataFrame:
     regions = starts.select("chromosome", "stretch", F.max("opens_at").over(along).alias("region_start"))
 
     placed = attach(leads, regions, ["chromosome", "stretch"]).drop("stretch")
-    return with_group_aggregates(
+    placed = with_group_aggregates(
         placed, ["chromosome", "region_start"], region_end=F.max("position"), region_loci=F.count_distinct("loci")
     )
+    return union_all([placed, scored.select("loci").dropna().distinct().subtract(leads.select("loci").distinct())])

@@ -8,3 +8,5 @@ numbered AS (
 SELECT loci, chromosome, position, min(position) OVER region AS region_start, max(position) OVER region AS region_end,
        count(DISTINCT loci) OVER region AS region_loci
 FROM numbered WINDOW region AS (PARTITION BY chromosome, number)
+UNION ALL BY NAME
+SELECT DISTINCT loci FROM scored_genes ANTI JOIN leads USING (loci) WHERE loci IS NOT NULL

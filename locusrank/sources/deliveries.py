@@ -69,7 +69,8 @@ def parse_scored_lines(lines: DataFrame) -> DataFrame:
     """One row per non-empty line below a header, with its ``status`` and, if that is ok, the candidate it holds.
 
     The fourth field is the score under any heading, and fields may be quoted. Annotations are aligned by heading,
-    in any case; columns that the schema does not know are kept in ``extra_columns`` as names and values.
+    in any case. Every other field, and a numeric annotation that is not a number, is kept in ``extra_columns`` as its
+    heading and its text.
     """
     body = _below_headers(lines, _scored_layouts(lines)).withColumn("raw_fields", _scored_fields(F.col("text")))
     body = body.withColumn("fields", F.transform("raw_fields", unquote))
@@ -77,10 +78,18 @@ def parse_scored_lines(lines: DataFrame) -> DataFrame:
     def field(index: Column | int) -> Column:
         return present(F.get("fields", index))
 
+    def extra(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("name"), value.alias("value"))
+
     texts = {name: field(F.col("at")[name]) for name in _SCORED_HEADINGS}
     texts["rf_score"] = field(_SCORE_INDEX)
     texts.update({name: field(F.col("annotation_at")[name]) for name in schemas.ANNOTATIONS})
-    extras = F.transform("extras", lambda it: F.struct(it["name"].alias("name"), field(it["index"]).alias("value")))
+    unparsed = [
+        extra(F.lit(name), F.when(to_number(texts[name]).isNull(), texts[name]))
+        for name, data_type in schemas.ANNOTATIONS.items()
+        if data_type == "double"
+    ]
+    extras = F.concat(F.transform("extras", lambda it: extra(it["name"], field(it["index"]))), F.array(*unparsed))
     body = body.withColumns({**texts, "extra_columns": F.filter(extras, lambda it: it["value"].isNotNull())})
 
     lacks_column = _any(F.col("at")[name] < 0 for name in _SCORED_HEADINGS) | (F.col("width") <= _SCORE_INDEX)
@@ -114,16 +123,16 @@ def _scored_layouts(lines: DataFrame) -> DataFrame:
     layouts = layouts.withColumn("headings", F.transform(_scored_fields(F.col("header")), unquote))
     folded = F.transform("headings", lambda heading: F.lower(heading))
     numbered = F.transform(folded, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
-    return layouts.withColumns(
+    layouts = layouts.withColumns(
         {
             "width": F.size("headings"),
             "at": _indexes(F.col("headings"), _SCORED_HEADINGS),
             "annotation_at": _indexes(folded, {name: name for name in schemas.ANNOTATIONS}),
-            "extras": F.sort_array(
-                F.filter(numbered, lambda it: ~it["name"].isin(*schemas.SCORED_GENES) & (it["index"] != _SCORE_INDEX))
-            ),
         }
-    ).drop("headings")
+    )
+    used = F.array(F.lit(_SCORE_INDEX), "at.*", "annotation_at.*")
+    extras = F.filter(numbered, lambda it: ~F.array_contains("used", it["index"]))
+    return layouts.withColumn("used", used).withColumn("extras", F.sort_array(extras)).drop("headings", "used")
 
 
 def _first_in_header(*delimiters: str, otherwise: str) -> Column:

@@ -120,6 +120,14 @@ def test_folders_of_deliveries_give_winners_and_a_quarantine(spark, study, tmp_p
     )
 
 
+def test_no_delivered_field_is_lost(spark, tmp_path, output):
+    header = "loci,Gene,Training_Score,XGB,RF_Score,min_pvalue,note,Source,source"
+    deliveries.ingest_scores(spark, write_text(tmp_path / "a.csv", header, "1,A,1,0.5,0.7,<1e-300,n,x,y"), str(output))
+    row = spark.read.parquet(str(output / "scored")).first()
+    assert (row.rf_score, row.min_pvalue, row.source) == (0.5, None, "x")
+    assert dict(map(tuple, row.extra_columns)) == dict(rf_score="0.7", min_pvalue="<1e-300", note="n", source="y")
+
+
 def test_rerunning_a_study_replaces_only_its_folder(spark, study, output):
     def run(scores_by_source, **options):
         scored = [

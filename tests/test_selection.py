@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from locusrank import Rules
+from locusrank.analysis.loci import merge_nearby_loci
 from locusrank.operators.report import count_stages, score_histogram
 from locusrank.operators.selection import decide, find_contenders, select_genes, winners, with_best_tier
 from locusrank.operators.statistics import describe_loci
@@ -143,6 +144,11 @@ def test_the_selection_and_the_histogram_round_alike(spark):
     assert_same_rows(score_histogram(scores), [(0, 0.500976563, 0.500976563, 2)])
 
 
+def test_a_locus_without_a_readable_lead_variant_has_a_null_region(spark):
+    scored = frame(spark, "loci bigint, cp_leadsnp string", [(1, "2:50"), (1, "?"), (2, "rs7"), (2, None), (None, "?")])
+    assert_same_rows(merge_nearby_loci(scored), [(1, "2", 50, 50, 50, 1), (2, *[None] * 5)])
+
+
 def test_rules_are_checked():
     with pytest.raises(ValueError, match="negative"):
         Rules(sd_multiplier=-1)
