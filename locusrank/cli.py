@@ -15,6 +15,7 @@ from locusrank.rules import AS_WRITTEN, INTENDED, Rules, RulesError
 from locusrank.session import build_session
 from locusrank.sources.readers import MissingColumnError
 from locusrank.sources.schemas import LINK_SCORES
+from locusrank.sources.versioned import StaleTableError
 from locusrank.sources.writers import write_table
 from locusrank.streaming.counts import follow_counts
 from locusrank.streaming.feeds import LiveTable, Pace
@@ -48,6 +49,7 @@ COMMANDS: dict[str, Callable] = {
 }
 
 _RULE_OPTIONS = ("species", "channels", "min_strength", "sd_multiplier")
+_USAGE_ERRORS = (RulesError, MissingColumnError, StaleTableError, TextTooLongError, FileExistsError, FileNotFoundError)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "interval" in options:
             options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
         result = job(build_session(), **options)
-    except (RulesError, MissingColumnError, TextTooLongError, FileExistsError, FileNotFoundError) as error:
+    except _USAGE_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if isinstance(result, LiveTable):
         result.query.awaitTermination()

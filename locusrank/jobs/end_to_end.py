@@ -1,6 +1,5 @@
 """Both stages in one run that can be restarted."""
 
-import hashlib
 import logging
 
 from pyspark.sql import SparkSession
@@ -38,7 +37,5 @@ def run_both_stages(
 
 def _first_stage_marks(spark: SparkSession, inputs: list[str], output: str, rules: Rules) -> list[str]:
     """The marks lie inside the stage's folders, so whatever rewrites a folder also takes its mark away."""
-    settings = (rules.species, rules.channels, rules.min_strength, rules.glued_lists)
-    sources = files.fingerprint(spark, inputs)
-    digest = hashlib.sha256(repr((settings, sources)).encode()).hexdigest()[:32]
+    digest = files.fingerprint(spark, inputs, rules.network_settings)
     return [f"{output}/{folder}/_MADE_FROM_{digest}" for folder in (neighbour_table(rules), "interactors")]

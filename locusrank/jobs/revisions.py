@@ -1,7 +1,8 @@
 """Jobs that merge a feed of revisions into stored tables.
 
 The first run stores the delivered table under ``output``. That run and every later one then writes only the rows
-that its revisions change, as a new version of a :class:`~locusrank.sources.versioned.VersionedTable`.
+that its revisions change, as a new version of a :class:`~locusrank.sources.versioned.VersionedTable`. A later run with
+another delivered table or other rules is refused, since the stored rows would not reflect them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,15 @@ from locusrank.operators.selection import PLACE
 from locusrank.plans.joins import flag_members, lookup
 from locusrank.plans.scratch import materialize, materialize_counted
 from locusrank.rules import CHANNELS, INTENDED, Rules, RulesError
-from locusrank.sources import readers
+from locusrank.sources import files, readers
 from locusrank.sources.versioned import VersionedTable
 
 
 def merge_links(spark: SparkSession, links: str, revisions: str, output: str) -> DataFrame:
     """Apply corrections and withdrawals to the table ``merged_links``, and return its live links."""
     delivered, feed = readers.read_links(spark, links), readers.read_link_revisions(spark, revisions)
-    return revise.live_links(_merge_link_table(delivered, feed, f"{output}/merged_links"))
+    made_from = files.fingerprint(spark, [links])
+    return revise.live_links(_merge_link_table(delivered, feed, f"{output}/merged_links", made_from))
 
 
 def merge_scores(spark: SparkSession, scored: str, revisions: str, output: str) -> DataFrame:
@@ -31,7 +33,7 @@ def merge_scores(spark: SparkSession, scored: str, revisions: str, output: str)
     """
     feed = readers.read_score_revisions(spark, revisions)
     table = VersionedTable(spark, f"{output}/merged_scores", PLACE)
-    table.create(revise.revisable_scores(readers.read_scored_genes(spark, scored)))
+    table.create(revise.revisable_scores(readers.read_scored_genes(spark, scored)), files.fingerprint(spark, [scored]))
     VersionedTable(spark, f"{output}/unusable_revisions", ["revision_id"]).upsert(revise.unusable_score_revisions(feed))
     table.upsert(revise.revised_scores(table.read(), feed))
     return table.read()
@@ -54,11 +56,12 @@ def refresh_lists(
     mapping = materialize(mapping.select("gene", "protein_id"))
     network = VersionedTable(spark, f"{output}/stored_network", PAIR)
     lists = VersionedTable(spark, f"{output}/stored_lists", ["gene"])
-    network.create(build_network(within_species(delivered, rules), mapping, rules).drop("strength"))
+    made_from = files.fingerprint(spark, [gene_list, aliases, links], rules.network_settings)
+    network.create(build_network(within_species(delivered, rules), mapping, rules).drop("strength"), made_from)
     if not lists.exists():
         lists.create(to_lists(network.read()).select("gene", "interactors"))
 
-    revised = _merge_link_table(delivered.limit(0), feed, f"{output}/revised_links")
+    revised = _merge_link_table(delivered.limit(0), feed, f"{output}/revised_links", made_from)
     # The lists are written last, under the network's version. A later version of the network is from a stopped run.
     old = network.read(lists.version())
     pairs = materialize(revise.revised_gene_pairs(delivered, materialize(revised), mapping, rules))
@@ -75,9 +78,9 @@ def refresh_lists(
     return refreshed
 
 
-def _merge_link_table(delivered: DataFrame, feed: DataFrame, path: str) -> DataFrame:
+def _merge_link_table(delivered: DataFrame, feed: DataFrame, path: str, made_from: str) -> DataFrame:
     table = VersionedTable(delivered.sparkSession, path, revise.LINK)
-    table.create(revise.revisable_links(delivered))
+    table.create(revise.revisable_links(delivered), made_from)
     table.upsert(revise.revised_links(table.read(), feed))
     return table.read()
 

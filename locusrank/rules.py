@@ -44,6 +44,11 @@ class Rules:
         if self.sd_multiplier < 0:
             raise RulesError(f"sd_multiplier must not be negative, got {self.sd_multiplier}")
 
+    @property
+    def network_settings(self) -> tuple:
+        """The settings that the neighbour lists depend on."""
+        return self.species, self.channels, self.min_strength, self.glued_lists
+
     @property
     def counts_from_text(self) -> bool:
         """Whether the counts depend on the text of the lists, and not only on who neighbours whom."""

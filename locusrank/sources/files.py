@@ -1,5 +1,6 @@
 """File listings and small marker files, on whatever storage Spark is configured for."""
 
+import hashlib
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
@@ -60,12 +61,16 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return first is not None and first.getPath().getName().endswith(".parquet")
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> int:
-    """A number that changes when a data file under the paths is added, removed or written again. None is opened."""
+def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A digest that changes with the settings, or when a data file under the paths is added, removed or written again.
+
+    No file is opened.
+    """
     for path in paths:
         require_data(spark, path)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    contents = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return hashlib.sha256(repr((contents, settings)).encode()).hexdigest()[:32]
 
 
 def _data_files(spark: SparkSession, pattern: str) -> Iterator[Any]:

@@ -14,6 +14,10 @@ _FINISHED = "_FINISHED"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+class StaleTableError(RuntimeError):
+    """A stored table was made from other inputs or rules than those of this run."""
+
+
 class _Version(NamedTuple):
     number: int
     kind: str
@@ -59,10 +63,16 @@ class VersionedTable:
             changes = changes.where(F.col("_version") == F.col("_newest"))
         return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", "_version", "_newest"))
 
-    def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 0, unless the table exists."""
+    def create(self, rows: DataFrame, made_from: str = "") -> None:
+        """Store ``rows`` as version 0, unless the table exists. Then it must have been made from the same.
+
+        ``made_from`` is the :func:`~locusrank.sources.files.fingerprint` of all that later updates take for fixed.
+        """
+        mark = f"_MADE_FROM_{made_from}"
         if not self.exists():
-            self._commit(rows, 0, _SNAPSHOT)
+            self._commit(rows, 0, _SNAPSHOT, mark)
+        elif not any(files.exists(self.spark, f"{first.path}/{mark}") for first in self._live_versions(0)):
+            raise StaleTableError(f"{self.path} was made from other inputs or rules; choose a new output location")
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``, and remove those of the other keys in ``deleted``."""
@@ -84,10 +94,11 @@ class VersionedTable:
     def _without_keys_of(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         return lookup(rows, changes.select(*self.keys).distinct(), self.keys, "anti")
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, rows: DataFrame, version: int, kind: str, *marks: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:8]}"
         rows.write.parquet(folder)
-        files.touch(self.spark, f"{folder}/{_FINISHED}")
+        for mark in (*marks, _FINISHED):
+            files.touch(self.spark, f"{folder}/{mark}")
 
     def _live_versions(self, up_to: int | None = None) -> list[_Version]:
         """The last finished snapshot and the finished changes after it, oldest first."""

@@ -11,7 +11,7 @@ from locusrank.operators.revisions import LINK
 from locusrank.plans.joins import lookup, union_all
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
-from locusrank.sources import readers, schemas
+from locusrank.sources import files, readers, schemas
 from locusrank.sources.versioned import VersionedTable
 from locusrank.streaming.feeds import LiveTable, Pace, keep_table, read_feed
 
@@ -31,7 +31,8 @@ def follow_counts(
     """Keep ``gene_counts``: each scored gene's neighbour count, direct count and secondary count.
 
     A batch adds to the stored counts what its new pairs contribute; nothing is counted twice or from scratch. To
-    tell what is new, the job also keeps ``seen_pairs`` and ``shared_neighbours``.
+    tell what is new, the job also keeps ``seen_pairs`` and ``shared_neighbours``. It refuses to resume with other
+    static inputs or rules.
     """
     rules.require_whole_symbols()
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
@@ -43,9 +44,10 @@ def follow_counts(
     pairs = VersionedTable(spark, f"{output}/seen_pairs", PAIR)
     shared = VersionedTable(spark, f"{output}/shared_neighbours", ["neighbour"])
     counts = VersionedTable(spark, f"{output}/gene_counts", ["gene"])
-    pairs.create(genes.select("gene", F.col("gene").alias("neighbour")).limit(0))
-    shared.create(genes.select(F.col("gene").alias("neighbour")).limit(0))
-    counts.create(genes.select("gene", *(F.lit(0).cast("long").alias(name) for name in _ALL_COUNTS)))
+    made_from = files.fingerprint(spark, [gene_list, aliases, scored], rules.network_settings, rules.known_label)
+    pairs.create(genes.select("gene", F.col("gene").alias("neighbour")).limit(0), made_from)
+    shared.create(genes.select(F.col("gene").alias("neighbour")).limit(0), made_from)
+    counts.create(genes.select("gene", *(F.lit(0).cast("long").alias(name) for name in _ALL_COUNTS)), made_from)
 
     def apply_batch(arrived: DataFrame, version: int) -> None:
         # All three tables are read as they were before this batch, which a stopped run may have half applied.

@@ -9,7 +9,7 @@ from locusrank.operators.selection import PLACE, distinct_candidates, select_gen
 from locusrank.plans.joins import lookup
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
-from locusrank.sources import readers, schemas
+from locusrank.sources import files, readers, schemas
 from locusrank.sources.versioned import VersionedTable
 from locusrank.streaming.feeds import LiveTable, Pace, keep_table, read_feed
 
@@ -26,7 +26,7 @@ def follow_winners(
     """Keep ``locus_winners``: the winning places by the latest scores.
 
     A batch is merged into ``revised_scores``, and only the loci that it changes are decided again. Revisions that
-    name no locus or no gene go to ``rejected_revisions``.
+    name no locus or no gene go to ``rejected_revisions``. It refuses to resume with other static inputs or rules.
     """
     rules.require_whole_symbols()
     delivered, texts = readers.read_scored_genes(spark, scored), readers.read_interactor_lists(spark, lists)
@@ -39,7 +39,7 @@ def follow_winners(
     scores = VersionedTable(spark, f"{output}/revised_scores", PLACE)
     rejected = VersionedTable(spark, f"{output}/rejected_revisions", ["revision_id"])
     winners = VersionedTable(spark, f"{output}/locus_winners", ["loci"])
-    scores.create(revise.revisable_scores(delivered))
+    scores.create(revise.revisable_scores(delivered), files.fingerprint(spark, [scored, lists], rules))
     if not winners.exists():
         winners.create(winners_among(delivered))
 

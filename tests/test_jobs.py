@@ -3,6 +3,7 @@
 import csv
 from datetime import datetime, timezone
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -13,12 +14,16 @@ from locusrank.rules import RulesError
 from locusrank.sources import writers
 from locusrank.sources.folder import DataFolder
 from locusrank.sources.readers import MissingColumnError
-from locusrank.sources.versioned import VersionedTable
+from locusrank.sources.versioned import StaleTableError, VersionedTable
+from locusrank.streaming.counts import follow_counts
+from locusrank.streaming.feeds import LiveTable
+from locusrank.streaming.winners import follow_winners
 from tests import small_study
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, connect, read_text, settings, write_folder, write_rows, write_text
 
 NETWORK_INPUTS = ("gene_list", "protein_aliases", "protein_links")
+SELECTION_INPUTS = ("scored_genes", "interactor_lists")
 
 
 @pytest.fixture
@@ -230,6 +235,32 @@ def test_a_refresh_that_stops_between_its_tables_leaves_no_trace(spark, revise_l
     assert_same_rows(stored, (dict(small_study.LISTS) | {"SEED2": "AAA, DDD", "DDD": "SEED2"}).items())
 
 
+@pytest.mark.parametrize(
+    ("job", "tables", "delivered_again", "other_rules"),
+    [
+        (revisions.merge_links, ["protein_links", "link_revisions"], "protein_links", None),
+        (revisions.merge_scores, ["scored_genes", "score_revisions"], "scored_genes", None),
+        (revisions.refresh_lists, [*NETWORK_INPUTS, "link_revisions"], "gene_list", Rules(min_strength=400)),
+        (follow_counts, [*NETWORK_INPUTS, "scored_genes"], "protein_aliases", Rules(known_label=0.5)),
+        (follow_winners, [*SELECTION_INPUTS, "score_revisions"], "interactor_lists", Rules(sd_multiplier=2)),
+    ],
+)
+def test_stale_stored_state_is_refused(spark, study, output, job, tables, delivered_again, other_rules):
+    data = study()
+
+    def run(*rules):
+        result = job(spark, *data.paths(*tables), str(output), *rules)
+        return (result.result() if isinstance(result, LiveTable) else result).collect()
+
+    assert_same_rows(run(), run())
+    if other_rules:
+        with pytest.raises(StaleTableError):
+            run(other_rules)
+    write_rows(Path(data.path(delivered_again)), delivered_again, small_study.tables()[delivered_again][1:])
+    with pytest.raises(StaleTableError):
+        run()
+
+
 def test_jobs_refuse_rules_that_they_cannot_follow(spark, study, output):
     inputs = study().paths(*NETWORK_INPUTS, "link_revisions")
     for rules in (AS_WRITTEN, Rules(channels=("fusion",))):
