@@ -9,10 +9,11 @@ from locusrank.operators.network import gene_pairs
 from locusrank.operators.proximity import COUNTS, count_neighbours, with_counts
 from locusrank.operators.report import reported_winners
 from locusrank.operators.selection import select_genes
-from locusrank.operators.text_lists import count_in_text, glued_lists
+from locusrank.operators.text_lists import count_in_pairs, glued_items
 from locusrank.plans.scratch import materialize
 from locusrank.rules import CHANNELS
 from locusrank.sources.schemas import ANNOTATIONS, SCORERS
+from locusrank.rules import AS_WRITTEN
 from locusrank.workspace import Workspace
 
 
@@ -37,7 +38,8 @@ def sd_multiplier_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def as_written_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The winners that differ between the intended rules and the flawed ones of older results."""
     data = Workspace(spark, folder)
-    as_written = count_in_text(data.scored, glued_lists(data.species_links, data.mapping))
+    items = materialize(glued_items(data.species_links, data.mapping))
+    as_written = count_in_pairs(data.scored, items, AS_WRITTEN, order="position")
     return sensitivity.compare_counts(data.contenders(), {"intended": data.counts, "as_written": as_written})
 
 

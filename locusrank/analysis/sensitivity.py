@@ -13,10 +13,10 @@ from locusrank.analysis.variants import (
     winners_per_network,
     winners_per_score,
 )
-from locusrank.operators.network import build_network, to_lists
+from locusrank.operators.network import build_network
 from locusrank.operators.proximity import COUNTS, count_neighbours, known_genes, with_counts
 from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
-from locusrank.operators.text_lists import count_in_pairs, count_in_text, glued_lists, with_substring_counts
+from locusrank.operators.text_lists import count_in_pairs, glued_items
 from locusrank.plans.joins import lookup
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
@@ -105,8 +105,8 @@ def isolate_flaws(contenders: DataFrame, scored: DataFrame, links: DataFrame, ma
     usual, glued = count_neighbours(network, known), Rules(glued_lists=True)
     flaws = {
         "no_cutoff": count_neighbours(materialize(build_network(links, mapping, Rules(min_strength=None))), known),
-        "glued_lists": count_in_text(scored, glued_lists(links, mapping, glued), glued),
-        "substring_matches": with_substring_counts(usual, materialize(to_lists(network)), known),
+        "glued_lists": count_in_pairs(scored, materialize(glued_items(links, mapping, glued)), glued),
+        "substring_matches": count_in_pairs(scored, network, Rules(substring_matches=True)),
         "null_matches": count_in_pairs(scored, network, Rules(null_matches=True)),
         "count_repeats": count_in_pairs(scored, network, Rules(count_repeats=True)),
     }

@@ -22,11 +22,6 @@ def trimmed_items(text: Column) -> Column:
     return F.transform(F.split(text, ","), lambda item: F.trim(item))
 
 
-def symbols_in(text: Column) -> Column:
-    """The distinct symbols that a list names."""
-    return F.array_except(trimmed_items(text), F.array(F.lit(""), F.lit(MISSING)))
-
-
 def strip_missing_marker(text: Column) -> Column:
     """Delete every ``NA,``. That also hits symbols ending in NA: ``XNA, B`` becomes ``X B``."""
     return F.replace(text, F.lit(f"{MISSING},"), F.lit(""))

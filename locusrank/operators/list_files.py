@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.functions.lists import MISSING, SEPARATOR, plain_items, symbols_in, trimmed_items
-from locusrank.operators.network import mentions
-from locusrank.plans.joins import union_all
+from locusrank.functions.lists import MISSING, is_symbol, plain_items, trimmed_items
+from locusrank.operators.network import in_stretches, mentions
+from locusrank.plans.groups import join_items
+from locusrank.plans.joins import lookup, lookup_counts, union_all
+from locusrank.plans.scratch import materialize
 
 
 def tabulate_lists(lists: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def tabulate_lists(lists: DataFrame) -> DataFrame:
 
     mutual = (F.col("low") == F.col("high")) | (F.least("by_low", "by_high") > 0)
     entries = pairs.select(F.inline(F.array(entry("low", "high"), entry("high", "low"))), mutual.alias("mutual"))
-    empty = lists.where(F.size(symbols_in(_text())) == 0)
+    empty = lookup(lists.select("gene"), mentions(lists).select("gene").distinct(), "gene", "anti")
     placeholders = empty.select("gene", F.lit(0).alias("mentions"), F.lit(False).alias("mutual"))
     return union_all([entries.where(F.col("mentions") > 0), placeholders])
 
@@ -39,23 +41,20 @@ def repair_lists(lists: DataFrame) -> DataFrame:
     ``glued_items`` hold a bare comma, ``fused_symbols`` an inner space, which cannot be undone, and
     ``hidden_neighbours`` are those that a reader splitting at the full separator would have missed.
     """
-    split = lists.select(
-        "gene",
-        plain_items(_text()).alias("plain"),
-        trimmed_items(_text()).alias("trimmed"),
-        F.sort_array(symbols_in(_text())).alias("symbols"),
-    )
-    damage = {
-        "glued_items": F.filter("plain", lambda item: item.contains(",")),
-        "na_markers": F.filter("trimmed", lambda item: item == MISSING),
-        "fused_symbols": F.filter("symbols", lambda symbol: symbol.contains(" ")),
-        "hidden_neighbours": F.array_except("symbols", "plain"),
-    }
-    return split.select(
-        "gene",
-        F.when(F.size("symbols") > 0, F.array_join("symbols", SEPARATOR)).alias("interactors"),
-        *(F.size(items).cast("long").alias(name) for name, items in damage.items()),
+    plain = in_stretches(lists).select("gene", F.explode(plain_items(F.col("interactors"))).alias("plain"))
+    parts = plain.select("gene", "plain", F.posexplode(trimmed_items(F.col("plain"))).alias("place", "item"))
+    item, symbol = F.col("item"), is_symbol(F.col("item"))
+    items = materialize(
+        parts.groupBy("gene", "item").agg(
+            F.count_if(F.col("place") == 1).alias("glued_items"),
+            F.count_if(item == MISSING).alias("na_markers"),
+            (symbol & item.contains(" ")).cast("long").alias("fused_symbols"),
+            (symbol & ~F.bool_or(item == F.col("plain"))).cast("long").alias("hidden_neighbours"),
+        )
     )
+    damage = items.groupBy("gene").agg(*(F.sum(name).alias(name) for name in items.columns[2:]))
+    texts = join_items(items.where(symbol), ["gene"], ["item"]).select("gene", item.alias("interactors"))
+    return lookup_counts(lookup(lists.select("gene"), texts, "gene", "left"), damage, ["gene"])
 
 
 def compare_networks(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -67,7 +66,3 @@ def compare_networks(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     signs = {"kept": 0, "gained": 1, "lost": -1}
     return balance.groupBy("gene").agg(*(F.count_if(F.col("sign") == sign).alias(name) for name, sign in signs.items()))
-
-
-def _text() -> Column:
-    return F.coalesce("interactors", F.lit(""))

@@ -4,16 +4,19 @@ The network is a table of ``gene``, ``neighbour`` pairs, one row per direction.
 these pairs; a hub's neighbours become one value only where a list file is asked for.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.evidence import has_evidence, qualifies, strength, unordered_pair
-from locusrank.functions.lists import is_symbol
+from locusrank.functions.lists import SEPARATOR, is_symbol
 from locusrank.plans.groups import join_items
 from locusrank.plans.joins import lookup, union_all
 from locusrank.rules import INTENDED, Rules
 
 PAIR = ("gene", "neighbour")
+STRETCH_CHARACTERS = 1000
 
 
 def name_links(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED) -> DataFrame:
@@ -91,9 +94,30 @@ def to_lists(network: DataFrame) -> DataFrame:
     return join_items(network, ["gene"], ["neighbour"]).toDF("gene", "interactors", "interactor_count")
 
 
+def in_stretches(lists: DataFrame, not_after: str = "") -> DataFrame:
+    """The lists cut at separators into stretches of bounded length, which are dealt out over the tasks.
+
+    A hub's list arrives as one value, and this is the only work on it that is left to the task that reads it. The
+    stretches after a list's ``first`` come without the separator before them, so together they have the list's
+    items. No cut is made behind one of the characters in ``not_after``. An empty list has no stretch.
+    """
+    guard = f"(?<![{re.escape(not_after)}])" if not_after else ""
+    stretch = rf"(?s).{{1,{STRETCH_CHARACTERS}}}.*?(?:{guard}(?={SEPARATOR})|\z)"
+    text = F.col("interactors")
+    cut = F.when(F.octet_length(text) > STRETCH_CHARACTERS, F.regexp_extract_all(text, F.lit(stretch), 0))
+    stretches = lists.where(text != "").select("gene", F.posexplode(cut.otherwise(F.array(text))))
+    first = F.col("pos") == 0
+    items = F.when(first, F.col("col")).otherwise(F.substr("col", F.lit(len(SEPARATOR) + 1)))
+    return stretches.select("gene", items.alias("interactors"), first.alias("first")).hint("rebalance")
+
+
 def mentions(lists: DataFrame) -> DataFrame:
     """One ``gene``, ``neighbour`` row for each time a list names a symbol. Glued items are taken apart."""
-    items = lists.select("gene", F.explode(F.split("interactors", ",")).alias("item"))
+    return symbols_named(in_stretches(lists))
+
+
+def symbols_named(stretches: DataFrame) -> DataFrame:
+    items = stretches.select("gene", F.explode(F.split("interactors", ",")).alias("item"))
     return items.select("gene", F.trim("item").alias("neighbour")).where(is_symbol(F.col("neighbour")))
 
 

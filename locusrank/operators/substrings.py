@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusrank.functions.lists import SEPARATOR
 from locusrank.plans.joins import lookup
 
 
@@ -36,6 +37,13 @@ def count_occurrences(texts: DataFrame, key: str, text: str, words: DataFrame) -
     return lookup(pieces, per_piece, "piece").groupBy(key).agg(F.sum("found").alias("occurrences"))
 
 
+def reaching_across(words: DataFrame) -> str:
+    """The characters behind which one of the words could run on into a separator. Almost always there are none."""
+    pattern = F.lit(rf"(?s)(.)(?={SEPARATOR}|,\z)")
+    found = words.toDF("word").select(F.explode(F.regexp_extract_all("word", pattern, 1)))
+    return "".join(sorted(found.agg(F.collect_set("col")).first()[0]))
+
+
 def _describe(words: DataFrame) -> tuple[list[int], list[str]]:
     """The words' distinct lengths, and the distinct characters that stand before a comma in any of them."""
     before_comma = F.explode_outer(F.regexp_extract_all("word", F.lit("(?s)(.)(?=,)"), 1))

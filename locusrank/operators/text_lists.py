@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from locusrank.functions import lists as text
 from locusrank.functions.evidence import qualifies
-from locusrank.operators.network import build_network, name_protein_pairs, to_lists
+from locusrank.operators.network import build_network, in_stretches, name_protein_pairs, symbols_named, to_lists
 from locusrank.operators.proximity import DIRECT, SECONDARY, count_neighbours, is_known
-from locusrank.operators.substrings import count_occurrences
-from locusrank.plans.groups import join_items
-from locusrank.plans.joins import lookup_counts, union_all
+from locusrank.operators.substrings import count_occurrences, reaching_across
+from locusrank.plans.groups import by_group_size, join_items_in_slices, joined_in_order, running
+from locusrank.plans.joins import lookup, lookup_counts, union_all, with_group_aggregates
 from locusrank.plans.scratch import materialize
 from locusrank.rules import AS_WRITTEN, Rules
 
+_SIDES = ("incoming", "outgoing")
+_ENTRY_ORDER = ("protein", "neighbour")
+
 
 def build_text_lists(links: DataFrame, mapping: DataFrame, rules: Rules) -> DataFrame:
     """Each gene's ``interactors``, glued or clean as ``rules`` says."""
@@ -26,7 +29,60 @@ def build_text_lists(links: DataFrame, mapping: DataFrame, rules: Rules) -> Data
 
 
 def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
-    """Each gene's ``interactors``: its incoming and its outgoing list, in protein order, glued by a bare comma."""
+    """Each gene's ``interactors``: its incoming and its outgoing list, in protein order, glued by a bare comma.
+
+    A hub's items are found and rid of repeats as rows, and become one text only at the very end.
+    """
+
+    def at_once(entries: DataFrame) -> DataFrame:
+        sides = entries.groupBy("gene").agg(*(joined_in_order(side, _ENTRY_ORDER) for side in _SIDES))
+        return sides.select("gene", text.drop_repeated_items(text.glue_lists(*_stripped_sides())).alias("interactors"))
+
+    def from_rows(entries: DataFrame) -> DataFrame:
+        joined = join_items_in_slices(materialize(_glued_items(entries)), ["gene"], ["neighbour"], ["position"])
+        return joined.select("gene", F.col("neighbour").alias("interactors"))
+
+    return by_group_size(_list_entries(links, mapping, rules), ["gene"], at_once, from_rows)
+
+
+def glued_items(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
+    """The items of :func:`glued_lists` without their text: ``gene``, ``neighbour`` and a ``position`` to sort by."""
+    return _glued_items(_list_entries(links, mapping, rules))
+
+
+def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
+    """Both counts of every distinct scored gene, the null gene included, with the flaws that ``rules`` asks for."""
+    genes = materialize(_scored_genes(scored, rules))
+    known = genes.where("known").select("gene")
+    stretches = in_stretches(lists.dropna(subset="gene"), reaching_across(known) if rules.substring_matches else "")
+    stretches = materialize(stretches)
+    if rules.glued_lists:
+        items = stretches.select("gene", F.explode(text.plain_items(F.col("interactors"))).alias("neighbour"))
+    else:
+        items = symbols_named(stretches).distinct()
+    counts = _count_items(genes, items, rules)
+    return _with_occurrences(counts, stretches, known) if rules.substring_matches else counts
+
+
+def count_in_pairs(scored: DataFrame, items: DataFrame, rules: Rules, order: str = "neighbour") -> DataFrame:
+    """The same from a stored table with a row for each item of a list, which stand there in the given ``order``."""
+    genes = materialize(_scored_genes(scored, rules))
+    counts = _count_items(genes, items, rules)
+    if not rules.substring_matches:
+        return counts
+
+    known = genes.where("known").select("gene")
+    if open_ends := list(reaching_across(known)):
+        closes = (~F.right(F.concat(F.lit(text.SEPARATOR), "neighbour"), F.lit(1)).isin(open_ends)).cast("int")
+        runs = running(items, ["gene"], [order], closed=closes).groupBy("gene", (F.col("closed") - closes).alias("run"))
+        items, order = runs.agg(joined_in_order("neighbour", [order])), "run"
+    items = with_group_aggregates(items, ["gene"], start=F.min(order))
+    stretches = items.select("gene", "neighbour", F.col(order) == F.col("start")).toDF("gene", "interactors", "first")
+    return _with_occurrences(counts, materialize(stretches), known)
+
+
+def _list_entries(links: DataFrame, mapping: DataFrame, rules: Rules) -> DataFrame:
+    """A stored row for each gene and neighbour, with what that adds to its ``incoming`` and its ``outgoing`` list."""
     pairs = name_protein_pairs(
         links.where(qualifies(rules)),
         mapping,
@@ -44,33 +100,39 @@ def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN)
         )
 
     ends = F.when(F.col("protein_a") == F.col("protein_b"), 1).otherwise(2)
-    entries = materialize(pairs.select(F.inline(F.slice(F.array(entry("a", "b"), entry("b", "a")), 1, ends))))
-    sides = join_items(entries, ["gene"], ["incoming", "outgoing"], order=["protein", "neighbour"])
-    glued = text.glue_lists(text.strip_missing_marker(F.col("incoming")), text.strip_missing_marker(F.col("outgoing")))
-    return sides.select("gene", text.drop_repeated_items(glued).alias("interactors"))
+    return materialize(pairs.select(F.inline(F.slice(F.array(entry("a", "b"), entry("b", "a")), 1, ends))))
 
 
-def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
-    """Both counts of every distinct scored gene, the null gene included, with the flaws that ``rules`` asks for."""
-    genes = materialize(_scored_genes(scored, rules).join(lists.where(F.col("interactors") != ""), "gene", "left"))
-    split = text.plain_items if rules.glued_lists else text.symbols_in
-    explode = F.explode_outer if rules.null_matches else F.explode
-    counts = _count_items(genes, genes.select("gene", explode(split(F.col("interactors"))).alias("neighbour")), rules)
-    if rules.substring_matches:
-        return with_substring_counts(counts, genes, genes.where("known").select("gene"))
-    return counts
+def _glued_items(entries: DataFrame) -> DataFrame:
+    """Only entries that fuse are joined: a symbol ending in NA with the next one, and the two at the seam.
+
+    Such a ``piece`` is numbered from the seam, downwards in the incoming list and upwards in the outgoing one.
+    """
+    closes = {side: (F.col(side).isNotNull() & ~F.col(side).endswith(text.MISSING)).cast("int") for side in _SIDES}
+    numbered = running(entries, ["gene"], _ENTRY_ORDER, **{f"{side}_piece": closes[side] for side in _SIDES})
+    numbered = numbered.withColumns({f"{side}_piece": F.col(f"{side}_piece") - closes[side] for side in _SIDES})
+    numbered = materialize(numbered)
+    incoming, outgoing = (
+        numbered.select("gene", *_ENTRY_ORDER, side, F.col(f"{side}_piece").alias("piece")).dropna(subset=side)
+        for side in _SIDES
+    )
+    piece = F.col("piece")
+    incoming = with_group_aggregates(incoming, ["gene"], seam=F.max(piece)).withColumn("piece", piece - F.col("seam"))
+    pieces = union_all([incoming, outgoing]).groupBy("gene", "piece")
+    pieces = pieces.agg(*(joined_in_order(side, _ENTRY_ORDER) for side in _SIDES))
+    fused = F.when(piece == 0, text.glue_lists(*_stripped_sides())).otherwise(F.coalesce(*_stripped_sides()))
+    items = pieces.select("gene", "piece", F.posexplode(text.plain_items(fused)).alias("place", "neighbour"))
+    return items.groupBy("gene", "neighbour").agg(F.min(F.struct("piece", "place")).alias("position"))
 
 
-def count_in_pairs(scored: DataFrame, network: DataFrame, rules: Rules) -> DataFrame:
-    """The same on a network, with only the two flaws that need no text: ``null_matches`` and ``count_repeats``."""
-    genes = _scored_genes(scored, rules)
-    unlinked = genes.select("gene").join(network.select("gene").distinct(), "gene", "anti")
-    return _count_items(genes, union_all([network, unlinked]) if rules.null_matches else network, rules)
+def _stripped_sides() -> list[Column]:
+    return [text.strip_missing_marker(F.col(side)) for side in _SIDES]
 
 
-def with_substring_counts(counts: DataFrame, lists: DataFrame, known: DataFrame) -> DataFrame:
+def _with_occurrences(counts: DataFrame, stretches: DataFrame, known: DataFrame) -> DataFrame:
     """The counts with the direct one replaced by how often a known symbol occurs anywhere in the gene's list."""
-    found = count_occurrences(lists, "gene", "interactors", known).toDF("gene", DIRECT)
+    as_in_list = F.concat(F.when(F.col("first"), "").otherwise(text.SEPARATOR), "interactors").alias("text")
+    found = count_occurrences(stretches.select("gene", as_in_list), "gene", "text", known).toDF("gene", DIRECT)
     return lookup_counts(counts.drop(DIRECT), found, ["gene"]).select("gene", DIRECT, SECONDARY)
 
 
@@ -79,6 +141,9 @@ def _scored_genes(scored: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _count_items(genes: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    if rules.null_matches:
+        unlinked = lookup(genes.select("gene"), items.select("gene").distinct(), "gene", "anti")
+        items = union_all([items.select("gene", "neighbour"), materialize(unlinked)])
     counts = lookup_counts(genes, count_neighbours(items, genes.where("known").select("gene")), ["gene"])
     repeats = F.col("scored_rows") if rules.count_repeats else 1
     return counts.select("gene", DIRECT, (F.col(SECONDARY) * repeats).alias(SECONDARY))

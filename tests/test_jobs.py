@@ -13,7 +13,7 @@ from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection,
 from locusrank.rules import RulesError
 from locusrank.sources import writers
 from locusrank.sources.folder import DataFolder
-from locusrank.sources.readers import MissingColumnError
+from locusrank.sources.readers import MissingColumnError, read_interactor_lists
 from locusrank.sources.versioned import StaleTableError, VersionedTable
 from locusrank.streaming.counts import follow_counts
 from locusrank.streaming.feeds import LiveTable
@@ -53,6 +53,13 @@ def test_the_list_file_is_replaced_by_a_rerun_in_either_mode(spark, study, outpu
     assert (header, sorted(lines)) == ("Gene\tinteractors", ["\t".join(row) for row in small_study.LISTS])
 
 
+def test_the_repaired_list_file_can_be_read_back(spark, study, output, either_plan):
+    damaged = [("HUB", "F, E,D, C, NA,B, A, A, "), ("B", "B,B"), ("C", "NA")]
+    lists.repair_lists(spark, study(interactor_lists=damaged).path("interactor_lists"), str(output))
+    repaired = read_interactor_lists(spark, str(output / "repaired_interactors"))
+    assert_same_rows(repaired, [("HUB", "A, B, C, D, E, F"), ("B", "B"), ("C", None)])
+
+
 def test_the_report_is_sorted_and_comes_with_its_companions(spark, study, output):
     data = study(scored_genes=[(None, "ZZZ", None, 0.1), *small_study.SCORED, (10, "YYY")])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

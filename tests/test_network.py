@@ -7,13 +7,15 @@ import pytest
 
 from locusrank import AS_WRITTEN, Rules
 from locusrank.analysis.sensitivity import isolate_flaws
+from locusrank.operators import network
 from locusrank.operators.list_files import repair_lists
 from locusrank.operators.mapping import map_identifiers
-from locusrank.operators.network import name_links, to_lists
+from locusrank.operators.network import in_stretches, name_links, to_lists
 from locusrank.operators.selection import find_contenders
 from locusrank.operators.substrings import count_occurrences
-from locusrank.operators.text_lists import count_in_text, glued_lists
+from locusrank.operators.text_lists import count_in_pairs, count_in_text, glued_items, glued_lists
 from locusrank.plans import groups
+from locusrank.plans.scratch import materialize
 from locusrank.workspace import Workspace
 from tests import brute_force, small_study
 from tests.odd_tables import odd_tables
@@ -91,6 +93,39 @@ def test_repeats_of_a_symbol_ending_in_na_all_show_in_a_glued_list(spark):
     assert_same_rows(lists.where("gene = 'A'"), [("A", "NA,LM LM LM LM LM B, B")])
 
 
+def test_a_hub_is_glued_and_counted_from_bounded_slices_as_from_its_text(spark, monkeypatch):
+    rng = random.Random(0)
+    names = ["HUB", *sorted({"".join(rng.choices(["A", "B", "NA", ", ", ",", " "], k=3)) for _ in range(200)})]
+    mapping = frame(spark, "gene string, protein_id string", [(name, str(at)) for at, name in enumerate(names)])
+    ends = [rng.sample(["0", str(rng.randrange(len(names)))], 2) for _ in range(400)]
+    links = frame(spark, "protein_links", [{"protein1": a, "protein2": b, "database": 1} for a, b in ends])
+    scored = frame(spark, "scored_genes", [(1, name, float(at % 4)) for at, name in enumerate(names)])
+    whole = materialize(glued_lists(links, mapping))
+    counts = count_in_text(scored, whole).collect()
+    assert_same_rows(count_in_pairs(scored, materialize(glued_items(links, mapping)), AS_WRITTEN, "position"), counts)
+    monkeypatch.setattr(network, "STRETCH_CHARACTERS", 5)
+    assert_same_rows(count_in_text(scored, whole), counts)
+
+    slice_sizes, in_slices = [], groups.in_slices
+
+    def measured_slices(*arguments):
+        sliced = in_slices(*arguments)
+        slice_sizes.extend(row["count"] for row in sliced.groupBy(groups.SLICE).count().collect())
+        return sliced
+
+    monkeypatch.setattr(groups, "in_slices", measured_slices)
+    with settings(spark, {groups.MAX_GROUP_ROWS: "20"}):
+        assert_same_rows(glued_lists(links, mapping), whole.collect())
+    assert max(slice_sizes) <= 20
+
+
+def test_a_long_list_is_read_in_short_stretches_with_the_same_items(spark):
+    items = [f"G{number}\U0001d400" if number % 5 else "" for number in range(20_001)]
+    stretches = in_stretches(frame(spark, "interactor_lists", [("HUB", ", ".join(items))])).collect()
+    assert max(len(row.interactors) for row in stretches) < network.STRETCH_CHARACTERS + 10
+    assert sorted(item for row in stretches for item in row.interactors.split(", ")) == sorted(items)
+
+
 @pytest.mark.parametrize(
     ("flaw", "expected"),
     [
