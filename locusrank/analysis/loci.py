@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from locusrank.operators.selection import PLACE
 from locusrank.plans.joins import attach, lookup, union_all, with_group_aggregates
+from locusrank.plans.products import multiply_out
+from locusrank.plans.scratch import materialize
 
 
 def mark_places(scored: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def mark_places(scored: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def pair_up(rows: DataFrame, network: DataFrame) -> DataFrame:
-    """Each two different neighbours once, with their ``rows`` as the structs ``a`` and ``b``."""
+    """Each two different neighbours once, with their one row of ``rows`` as the structs ``a`` and ``b``."""
     packed = rows.select("gene", F.struct(*(name for name in rows.columns if name != "gene")))
     pairs = lookup(network.where(F.col("gene") < F.col("neighbour")), packed.toDF("gene", "a"), "gene")
     return lookup(pairs, packed.toDF("neighbour", "b"), "neighbour")
@@ -26,8 +28,10 @@ def pair_up(rows: DataFrame, network: DataFrame) -> DataFrame:
 
 def link_loci(places: DataFrame, network: DataFrame) -> DataFrame:
     """Each two loci with linked places: how many pairs, how many of them of two winners, and the strongest."""
+    packed = materialize(places.select("gene", F.struct("loci", "wins")).toDF("gene", "a"))
+    pairs = materialize(multiply_out(network.where(F.col("gene") < F.col("neighbour")), packed, "gene"))
     return (
-        pair_up(places, network)
+        multiply_out(pairs, packed.toDF("neighbour", "b"), "neighbour")
         .where(F.col("a.loci") != F.col("b.loci"))
         .groupBy(F.least("a.loci", "b.loci").alias("locus_a"), F.greatest("a.loci", "b.loci").alias("locus_b"))
         .agg(

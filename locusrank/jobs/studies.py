@@ -9,6 +9,7 @@ from locusrank.operators.network import from_lists
 from locusrank.operators.proximity import count_marked, known_genes, neighbour_marks, with_counts
 from locusrank.operators.selection import PLACE, decide, distinct_candidates, find_contenders, winning_places
 from locusrank.plans.joins import lookup
+from locusrank.plans.products import multiply_out
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import files, readers, writers
@@ -19,12 +20,14 @@ _STUDY = ["source"]
 def study_winners(scored: DataFrame, network: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """Each study's winning places, by its own candidates and its own known genes.
 
-    The study is one more key of every step, so the number of Spark jobs does not grow with the studies.
+    The study is one more key of every step, so the number of Spark jobs does not grow with the studies. A hub's
+    neighbours are counted once for each study that has it, spread over as many tasks as that takes.
     """
     candidates = distinct_candidates(scored).select(*_STUDY, *PLACE, "rf_score")
     contenders = materialize(find_contenders(candidates, rules, by=_STUDY))
-    pairs = lookup(network, contenders.select(*_STUDY, "gene").distinct(), "gene")
-    counts = count_marked(pairs, neighbour_marks(network, known_genes(scored, rules, _STUDY)), _STUDY)
+    network, known = materialize(network), materialize(known_genes(scored, rules, _STUDY))
+    pairs = multiply_out(network, materialize(contenders.select(*_STUDY, "gene").distinct()), "gene")
+    counts = count_marked(pairs, neighbour_marks(network, known), _STUDY)
     counted = with_counts(contenders, counts, _STUDY)
     return winning_places(decide(counted, _STUDY), _STUDY)
 
@@ -62,8 +65,7 @@ def study_folder_name() -> Column:
 
 
 def _blank_studies_without_winners(scored: DataFrame, winners: DataFrame, root: str) -> None:
-    """A partitioned write touches only folders that get rows, and would leave such a study's old winners."""
+    """A partitioned write touches only folders that get rows, so such a study gets the header as its one row."""
     without = lookup(scored.select("source").distinct(), winners.select("source").distinct(), "source", "anti")
-    for (name,) in without.select(study_folder_name()).toLocalIterator():
-        if files.exists(scored.sparkSession, f"{root}/study={name}"):
-            writers.write_csv(winners.where(F.lit(False)), f"{root}/study={name}")
+    headings = without.select(study_folder_name().alias("study"), *map(F.lit, winners.columns))
+    writers.write_csv_partitions(headings, root, "study", header=False)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.analysis.scorers import best_scores
-from locusrank.plans.groups import running
-from locusrank.plans.scratch import materialize, materialize_measured
+from locusrank.plans.groups import SLICE, in_slices, running
+from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 
 _SLICES_PER_MERGE = 16
@@ -15,7 +15,7 @@ def calibrate(scored: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """One row per distinct best score of a gene, with the least-squares non-decreasing fit as ``calibrated``.
 
     Neighbouring scores whose shares fail to rise can be pooled in any order with the same outcome. So each range
-    of scores is pooled in a task of its own, and then the pools of neighbouring ranges, until one range is left.
+    of scores that fits a task is pooled by itself, and then the pools of neighbouring ranges, until one range is left.
     The pools' shares are distinct fractions, so n genes leave only about n ** (2/3) of them at the very most.
     """
     points = (
@@ -24,10 +24,8 @@ def calibrate(scored: DataFrame, rules: Rules = INTENDED) -> DataFrame:
         .groupBy("rf_score")
         .agg(F.count("*").alias("gene_count"), F.count_if("known").alias("known_genes"))
     )
-    points, extent = materialize_measured(
-        points.repartitionByRange("rf_score").withColumn("slice", F.spark_partition_id()), last_slice=F.max("slice")
-    )
-    pools, last_slice = _pool_each_slice(points), extent["last_slice"]
+    points = in_slices(points, [], ["rf_score"]).withColumnRenamed(SLICE, "slice")
+    pools, last_slice = _pool_each_slice(points), points.agg(F.max("slice")).first()[0]
     while last_slice:
         pools = _pool_each_slice(pools.withColumn("slice", F.floor(F.col("slice") / _SLICES_PER_MERGE)))
         last_slice //= _SLICES_PER_MERGE

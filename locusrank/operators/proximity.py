@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.values import or_false, or_zero
 from locusrank.plans.joins import lookup, lookup_counts, union_all
+from locusrank.plans.products import multiply_out
 from locusrank.rules import INTENDED, Rules
 
 DIRECT, SECONDARY = COUNTS = ("direct_ppi_count", "secondary_ppi_count")
@@ -39,7 +40,8 @@ def neighbour_marks(network: DataFrame, known: DataFrame) -> DataFrame:
     """
     by = [name for name in known.columns if name != "gene"]
     themselves = known.select(*by, F.col("gene").alias("neighbour"), F.lit(True).alias("itself"))
-    their_neighbours = lookup(network, known, "gene").select(*by, "neighbour", F.lit(False).alias("itself"))
+    meet = multiply_out if by else lookup
+    their_neighbours = meet(network, known, "gene").select(*by, "neighbour", F.lit(False).alias("itself"))
     return (
         union_all([themselves, their_neighbours])
         .groupBy(*by, "neighbour")

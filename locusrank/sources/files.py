@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under ``path``."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that a glob pattern names."""
     filesystem, hadoop_path = locate(spark, pattern)

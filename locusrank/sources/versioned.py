@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.plans.joins import lookup, union_all, with_group_aggregates
 from locusrank.sources import files
 
 _FINISHED = "_FINISHED"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
+_PART = "key_part"
 
 
 class StaleTableError(RuntimeError):
@@ -29,15 +30,20 @@ class VersionedTable:
 
     An update writes only the rows of the keys it touches. A version counts once its marker file exists and
     nothing is ever overwritten, so a stopped update leaves the table as it was. A version number that is already
-    finished is not written again, which lets a stream replay a batch safely. Every ``snapshot_every`` updates
-    the changes are folded into a new snapshot; the folders before it are then no longer read. One writer at a time.
+    finished is not written again, which lets a stream replay a batch safely. One writer at a time.
+
+    Every ``fold_every`` updates the changes are folded into one set, or into a new snapshot once they are half as large
+    as the old. With ``parts``, rows are filed by a hash of the first key, so that :meth:`read` can skip most files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 10) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], fold_every: int = 10, parts: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.fold_every = fold_every
+        self.parts = parts
 
     def version(self) -> int:
         """The number of the latest finished version, or -1 if there is none."""
@@ -46,22 +52,22 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest; if ``parts`` are given, only those filed there."""
         versions = self._live_versions(version)
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no finished version")
         snapshot, *later = versions
-        rows = self.spark.read.parquet(snapshot.path)
-        if not later:
-            return rows
-        reader = self.spark.read.schema(rows.withColumn("_deleted", F.lit(False)).schema)
-        changes = union_all(reader.parquet(it.path).withColumn("_version", F.lit(it.number)) for it in later)
-        untouched = self._without_keys_of(changes, rows)
-        if len(later) > 1:
-            changes = with_group_aggregates(changes, self.keys, _newest=F.max("_version"))
-            changes = changes.where(F.col("_version") == F.col("_newest"))
-        return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", "_version", "_newest"))
+        wanted = F.lit(True) if parts is None else F.col(_PART).isin(list(parts))
+        rows = self.spark.read.parquet(snapshot.path).where(wanted)
+        if later:
+            changes = self._net_changes(rows, later, wanted)
+            rows = self._without_keys_of(changes, rows).unionByName(changes.where("NOT _deleted").drop("_deleted"))
+        return rows.drop(_PART)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts in which rows with these values of the first key are filed."""
+        return rows.agg(F.collect_set(self._part())).first()[0]
 
     def create(self, rows: DataFrame, made_from: str = "") -> None:
         """Store ``rows`` as version 0, unless the table exists. Then it must have been made from the same.
@@ -86,26 +92,51 @@ class VersionedTable:
             changes = union_all([changes, deleted.select(*self.keys, F.lit(True).alias("_deleted"))])
         if not versions:
             self._commit(rows, version, _SNAPSHOT)
-        elif len(versions) >= self.snapshot_every:
-            self._commit(self._without_keys_of(changes, self.read()).unionByName(rows), version, _SNAPSHOT)
-        else:
+        elif len(versions) < self.fold_every:
             self._commit(changes, version, _CHANGES)
+        else:
+            snapshot_bytes, *change_bytes = (files.size(self.spark, it.path) for it in versions)
+            if 2 * sum(change_bytes) >= snapshot_bytes:
+                self._commit(self._without_keys_of(changes, self.read()).unionByName(rows), version, _SNAPSHOT)
+            else:
+                earlier = self._net_changes(self.spark.read.parquet(versions[0].path), versions[1:], F.lit(True))
+                self._commit(self._without_keys_of(changes, earlier.drop(_PART)).unionByName(changes), version, _FOLDED)
+
+    def _net_changes(self, snapshot: DataFrame, versions: Sequence[_Version], wanted: Column) -> DataFrame:
+        reader = self.spark.read.schema(snapshot.withColumn("_deleted", F.lit(False)).schema)
+        changes = union_all(reader.parquet(it.path).withColumn("_version", F.lit(it.number)) for it in versions)
+        changes = changes.where(wanted)
+        if len(versions) > 1:
+            changes = with_group_aggregates(changes, self.keys, _newest=F.max("_version")).where("_version = _newest")
+        return changes.drop("_version", "_newest")
 
     def _without_keys_of(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         return lookup(rows, changes.select(*self.keys).distinct(), self.keys, "anti")
 
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.parts)).cast("int")
+
     def _commit(self, rows: DataFrame, version: int, kind: str, *marks: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:8]}"
-        rows.write.parquet(folder)
+        if self.parts:
+            rows.withColumn(_PART, self._part()).hint("rebalance", _PART).write.parquet(folder, partitionBy=_PART)
+            if not files.has_data(self.spark, folder):
+                # Without rows a partitioned write leaves no file, and so no record of the columns.
+                rows.limit(0).write.parquet(f"{folder}/{_PART}=0")
+        else:
+            rows.write.parquet(folder)
         for mark in (*marks, _FINISHED):
             files.touch(self.spark, f"{folder}/{mark}")
 
     def _live_versions(self, up_to: int | None = None) -> list[_Version]:
-        """The last finished snapshot and the finished changes after it, oldest first."""
+        """The last finished snapshot and the finished changes after it that no fold has taken in, oldest first."""
         live = []
         for folder in sorted(files.matching(self.spark, f"{self.path}/[0-9]*-*-*"), reverse=True):
             number, kind, _ = folder.name.split("-")
-            if (up_to is None or int(number) <= up_to) and files.exists(self.spark, f"{folder.path}/{_FINISHED}"):
+            superseded = live and live[-1].kind == _FOLDED and kind != _SNAPSHOT
+            if superseded or (up_to is not None and int(number) > up_to):
+                continue
+            if files.exists(self.spark, f"{folder.path}/{_FINISHED}"):
                 live.append(_Version(int(number), kind, folder.path))
                 if kind == _SNAPSHOT:
                     break

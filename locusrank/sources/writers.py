@@ -33,10 +33,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     _replacing(rows, path).csv(path, **_CSV_OPTIONS)
 
 
-def write_csv_partitions(rows: DataFrame, path: str, column: str) -> None:
+def write_csv_partitions(rows: DataFrame, path: str, column: str, header: bool = True) -> None:
     """Write CSV to one subfolder per value of ``column``, replacing only the subfolders that get rows."""
     writer = _replacing(rows.hint("rebalance", column), f"{path}/{column}=*")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).csv(path, **_CSV_OPTIONS)
+    writer.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic").partitionBy(column).csv(path, header=header)
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from locusrank.sources import files, readers, schemas
 from locusrank.sources.versioned import VersionedTable
 from locusrank.streaming.feeds import LiveTable, Pace, keep_table, read_feed
 
+PAIR_PARTS = 64
 _ALL_COUNTS = ("neighbour_count", *COUNTS)
 
 
@@ -31,8 +32,8 @@ def follow_counts(
     """Keep ``gene_counts``: each scored gene's neighbour count, direct count and secondary count.
 
     A batch adds to the stored counts what its new pairs contribute; nothing is counted twice or from scratch. To
-    tell what is new, the job also keeps ``seen_pairs`` and ``shared_neighbours``. It refuses to resume with other
-    static inputs or rules.
+    tell what is new, the job also keeps ``shared_neighbours`` and ``seen_pairs``, of which a batch reads only the
+    parts that hold its genes. It refuses to resume with other static inputs or rules.
     """
     rules.require_whole_symbols()
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
@@ -41,7 +42,7 @@ def follow_counts(
     mapping, genes = materialize(mapping.select("gene", "protein_id")), materialize(genes)
     known = genes.where("known").select("gene")
 
-    pairs = VersionedTable(spark, f"{output}/seen_pairs", PAIR)
+    pairs = VersionedTable(spark, f"{output}/seen_pairs", PAIR, parts=PAIR_PARTS)
     shared = VersionedTable(spark, f"{output}/shared_neighbours", ["neighbour"])
     counts = VersionedTable(spark, f"{output}/gene_counts", ["gene"])
     made_from = files.fingerprint(spark, [gene_list, aliases, scored], rules.network_settings, rules.known_label)
@@ -50,9 +51,10 @@ def follow_counts(
     counts.create(genes.select("gene", *(F.lit(0).cast("long").alias(name) for name in _ALL_COUNTS)), made_from)
 
     def apply_batch(arrived: DataFrame, version: int) -> None:
-        # All three tables are read as they were before this batch, which a stopped run may have half applied.
-        old_pairs, old_shared, old_counts = (table.read(version - 1) for table in (pairs, shared, counts))
         linked = materialize(build_network(arrived, mapping, rules).select(*PAIR))
+        # All three tables are read as they were before this batch, which a stopped run may have half applied.
+        old_pairs = pairs.read(version - 1, pairs.parts_of(linked))
+        old_shared, old_counts = shared.read(version - 1), counts.read(version - 1)
         # The stored pairs are narrowed down first, so that a small batch does not make Spark shuffle them all.
         new_pairs = materialize(lookup(linked, lookup(old_pairs, linked, PAIR, "semi"), PAIR, "anti"))
         near_known = lookup(new_pairs, known, "gene", "semi").select("neighbour").distinct()
@@ -70,7 +72,10 @@ def follow_counts(
 def _gains(
     old_pairs: DataFrame, new_pairs: DataFrame, old_shared: DataFrame, new_shared: DataFrame, known: DataFrame
 ) -> DataFrame:
-    """New pairs count in full. An old pair adds to the secondary count if its neighbour has just become shared."""
+    """New pairs count in full. An old pair adds to the secondary count if its neighbour has just become shared.
+
+    Pairs are stored in both directions, so ``old_pairs`` need only hold those of the genes that the batch touches.
+    """
     marks = (
         union_all(
             [
@@ -82,7 +87,8 @@ def _gains(
         .agg(F.bool_or("known").alias("known"), F.bool_or("shared").alias("shared"))
     )
     from_new = lookup(new_pairs, marks, "neighbour", "left").withColumn("new", F.lit(True))
-    from_old = lookup(old_pairs, new_shared, "neighbour", "semi").withColumn("shared", F.lit(True))
+    turned_around = old_pairs.select(*PAIR[::-1]).toDF(*PAIR)
+    from_old = lookup(turned_around, new_shared, "neighbour", "semi").withColumn("shared", F.lit(True))
     flags = {"neighbour_count": "new", DIRECT: "known", SECONDARY: "shared"}
     gained = [F.count_if(flag).alias(f"{name}_gained") for name, flag in flags.items()]
     return union_all([from_new, from_old]).groupBy("gene").agg(*gained)

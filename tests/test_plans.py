@@ -1,6 +1,7 @@
 """The plan shapes that the library relies on at scale."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +16,7 @@ from locusrank.graph.neighbourhoods import strongest_neighbours
 from locusrank.operators.network import build_network
 from locusrank.plans import groups, scratch
 from locusrank.plans.joins import lookup, with_group_aggregates
+from locusrank.plans.products import multiply_out
 from locusrank.sources.deliveries import parse_link_lines
 from locusrank.sources.versioned import VersionedTable
 from locusrank.workspace import Workspace
@@ -60,7 +62,16 @@ def test_quantiles(rows, grouped, either_plan):
 def test_an_oversized_group_is_really_cut_into_slices(spark, rows):
     with settings(spark, LARGE_DATA_SETTINGS):
         sizes = groups.in_slices(rows, ["key"], ["value"]).where("key = 'hot'").groupBy(groups.SLICE).count().collect()
-    assert max(size for _, size in sizes) < 50
+    assert max(size for _, size in sizes) < 25
+
+
+def test_a_key_that_multiplies_out_is_spread_over_tasks(spark):
+    left = frame(spark, "k string, a int", [*((None, number) for number in range(300)), ("few", 0), ("left", 0)])
+    right = frame(spark, "k string, b int", [*((None, number) for number in range(200)), ("few", 1), ("few", 2)])
+    with settings(spark, {groups.MAX_GROUP_ROWS: "100"}):
+        product = multiply_out(left, right, "k").withColumn("task", F.spark_partition_id()).collect()
+    assert len(product) == len({row[:3] for row in product}) == 300 * 200 + 2
+    assert max(Counter(row.task for row in product).values()) < 6000
 
 
 def test_null_keys_match(spark):
