@@ -46,7 +46,7 @@ def as_written_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
 def flaw_winner_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The winners that each flaw of older results changes by itself, to tell which flaws mattered."""
     data = Workspace(spark, folder)
-    return sensitivity.isolate_flaws(data.contenders(), data.scored, data.species_links, materialize(data.mapping))
+    return sensitivity.isolate_flaws(data.contenders(), data.scored, data.species_links, data.mapping)
 
 
 def winner_stability(spark: SparkSession, folder: str) -> DataFrame:

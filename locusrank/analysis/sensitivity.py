@@ -13,7 +13,7 @@ from locusrank.analysis.variants import (
     winners_per_network,
     winners_per_score,
 )
-from locusrank.operators.network import build_network
+from locusrank.operators.network import build_network, stored_mapping
 from locusrank.operators.proximity import COUNTS, count_neighbours, known_genes, with_counts
 from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
 from locusrank.operators.text_lists import count_in_pairs, glued_items
@@ -101,6 +101,7 @@ def compare_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -> Da
 
 def isolate_flaws(contenders: DataFrame, scored: DataFrame, links: DataFrame, mapping: DataFrame) -> DataFrame:
     """The places that each ``flaw`` of older results, by itself, makes ``gained`` or ``lost`` as winners."""
+    mapping, _ = stored_mapping(mapping)
     known, network = known_genes(scored), materialize(build_network(links, mapping))
     usual, glued = count_neighbours(network, known), Rules(glued_lists=True)
     flaws = {

@@ -48,7 +48,7 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
-_RULE_OPTIONS = ("species", "channels", "min_strength", "sd_multiplier")
+_RULE_OPTIONS = "species channels min_strength known_label sd_multiplier score_column archive_headings".split()
 _USAGE_ERRORS = (RulesError, MissingColumnError, StaleTableError, TextTooLongError, FileExistsError, FileNotFoundError)
 
 
@@ -71,12 +71,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.query.awaitTermination()
 
 
-def _rules(as_written: bool, channels: list[str] | None, **settings: float | None) -> Rules:
+def _rules(as_written: bool, channels: list[str] | None, **settings: object) -> Rules:
     given = {name: value for name, value in settings.items() if value is not None}
     preset = AS_WRITTEN if as_written else INTENDED
     return dataclasses.replace(preset, channels=tuple(channels or preset.channels), **given)
 
 
+def _name_or_position(text: str) -> int | str:
+    return int(text) if text.isdecimal() else text
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="locusrank", description="Choose the likeliest causal genes of each locus.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -96,6 +100,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
         command.add_argument("--channels", nargs="+", choices=LINK_SCORES, metavar="SCORE", help="evidence to use")
         command.add_argument("--min-strength", type=int, help=f"link cut-off (default {INTENDED.min_strength})")
         command.add_argument("--sd-multiplier", type=float, help="deviations that make an outlier (default 1)")
+        command.add_argument("--known-label", type=float, help="training score of a known gene (default 1)")
+        command.add_argument("--score-column", type=_name_or_position, help="the model's score (default: column 4)")
+        command.add_argument("--archive-headings", action="store_true", help="head the report as older ones are")
     elif parameter == "pace":
         command.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")

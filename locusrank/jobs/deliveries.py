@@ -8,7 +8,7 @@ from locusrank.jobs.lists import count_written_neighbours, write_neighbours
 from locusrank.operators.mapping import map_identifiers
 from locusrank.operators.selection import PLACE, distinct_candidates, select_genes, winning_places
 from locusrank.plans.parallel import concurrently
-from locusrank.plans.scratch import materialize
+from locusrank.plans.scratch import materialize, release
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import deliveries, readers, writers
 
@@ -45,7 +45,7 @@ def select_from_deliveries(
     ]
     links, scored = map(deliveries.accepted, concurrently(spark, ingestions))
     scored = scored.select(*PLACE, "training_score", "rf_score")
-    write_neighbours(links, mapping, output, rules)
+    release(write_neighbours(links, mapping, output, rules))
 
     decisions = select_genes(distinct_candidates(scored), count_written_neighbours(scored, output, rules), rules)
     winners = materialize(winning_places(decisions))

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import SparkSession
 
 from locusrank.jobs.lists import build_lists, count_written_neighbours, neighbour_table
-from locusrank.jobs.selection import Selection
+from locusrank.jobs.selection import Selection, write_selection
+from locusrank.plans.scratch import release
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import files, readers
 
@@ -21,18 +22,17 @@ def run_both_stages(
     folders with a fingerprint of its inputs and rules. A later run that finds these marks skips the stage. Output
     that is half-written, or made from other files or rules, has no such mark and is made again.
     """
-    scored_genes = readers.read_scored_genes(spark, scored)
+    scored_genes = readers.read_scored_genes(spark, scored, rules.score_column)
     marks = _first_stage_marks(spark, [gene_list, aliases, links], output, rules)
     if all(files.exists(spark, mark) for mark in marks):
         logger.info("reusing the neighbour lists in %s", output)
     else:
-        build_lists(spark, gene_list, aliases, links, output, rules)
+        release(build_lists(spark, gene_list, aliases, links, output, rules))
         for mark in marks:
             files.touch(spark, mark)
 
-    selection = Selection(scored_genes, count_written_neighbours(scored_genes, output, rules), rules)
-    selection.write(output, ["report", "histogram", "funnel"])
-    return selection
+    counts = count_written_neighbours(scored_genes, output, rules)
+    return write_selection(scored_genes, counts, output, rules, ["report", "histogram", "funnel"])
 
 
 def _first_stage_marks(spark: SparkSession, inputs: list[str], output: str, rules: Rules) -> list[str]:

@@ -7,6 +7,7 @@ from locusrank.operators.mapping import map_identifiers, within_species
 from locusrank.operators.network import build_network, to_lists
 from locusrank.operators.proximity import count_neighbours, known_genes
 from locusrank.operators.text_lists import build_text_lists, count_in_text
+from locusrank.plans.scratch import materialize, temporary_tables
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import readers, writers
 
@@ -25,10 +26,11 @@ def build_lists(
 def write_neighbours(links: DataFrame, mapping: DataFrame, output: str, rules: Rules = INTENDED) -> DataFrame:
     """The outputs of :func:`build_lists`, from tables that are already at hand."""
     links, table = within_species(links, rules), f"{output}/{neighbour_table(rules)}"
-    if rules.counts_from_text:
-        lists = writers.write_table(build_text_lists(links, mapping, rules), table)
-    else:
-        lists = to_lists(writers.write_table(build_network(links, mapping, rules), table))
+    with temporary_tables() as keep:
+        if rules.counts_from_text:
+            lists = writers.write_table(build_text_lists(links, mapping, rules), table)
+        else:
+            lists = keep(materialize(to_lists(writers.write_table(build_network(links, mapping, rules), table))))
     writers.write_interactor_lists(lists, f"{output}/interactors")
     return lists
 
@@ -57,7 +59,8 @@ def repair_lists(spark: SparkSession, lists: str, output: str) -> DataFrame:
 
     What was wrong with each list is written to ``damage``.
     """
-    repaired = list_files.repair_lists(readers.read_interactor_lists(spark, lists))
-    repaired = writers.write_table(repaired, f"{output}/damage")
+    with temporary_tables():
+        repaired = list_files.repair_lists(readers.read_interactor_lists(spark, lists))
+        repaired = writers.write_table(repaired, f"{output}/damage")
     writers.write_interactor_lists(repaired, f"{output}/repaired_interactors")
     return repaired

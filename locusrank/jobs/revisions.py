@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from locusrank.operators import revisions as revise
 from locusrank.operators.mapping import map_identifiers, within_species
-from locusrank.operators.network import PAIR, build_network, to_lists
+from locusrank.operators.network import PAIR, build_network, stored_mapping, to_lists
 from locusrank.operators.selection import PLACE
 from locusrank.plans.joins import flag_members, lookup
 from locusrank.plans.scratch import materialize, materialize_counted
@@ -26,14 +26,15 @@ def merge_links(spark: SparkSession, links: str, revisions: str, output: str) ->
     return revise.live_links(_merge_link_table(delivered, feed, f"{output}/merged_links", made_from))
 
 
-def merge_scores(spark: SparkSession, scored: str, revisions: str, output: str) -> DataFrame:
+def merge_scores(spark: SparkSession, scored: str, revisions: str, output: str, rules: Rules = INTENDED) -> DataFrame:
     """Upsert revised scores and new candidates into the table ``merged_scores``.
 
     Revisions that name no locus or no gene go to the table ``unusable_revisions``.
     """
     feed = readers.read_score_revisions(spark, revisions)
     table = VersionedTable(spark, f"{output}/merged_scores", PLACE)
-    table.create(revise.revisable_scores(readers.read_scored_genes(spark, scored)), files.fingerprint(spark, [scored]))
+    delivered = readers.read_scored_genes(spark, scored, rules.score_column)
+    table.create(revise.revisable_scores(delivered), files.fingerprint(spark, [scored], rules.score_column))
     VersionedTable(spark, f"{output}/unusable_revisions", ["revision_id"]).upsert(revise.unusable_score_revisions(feed))
     table.upsert(revise.revised_scores(table.read(), feed))
     return table.read()
@@ -53,7 +54,7 @@ def refresh_lists(
         raise RulesError(f"revisions carry only {', '.join(CHANNELS)}")
     delivered, feed = readers.read_links(spark, links), readers.read_link_revisions(spark, revisions)
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
-    mapping = materialize(mapping.select("gene", "protein_id"))
+    mapping, _ = stored_mapping(mapping)
     network = VersionedTable(spark, f"{output}/stored_network", PAIR)
     lists = VersionedTable(spark, f"{output}/stored_lists", ["gene"])
     made_from = files.fingerprint(spark, [gene_list, aliases, links], rules.network_settings)

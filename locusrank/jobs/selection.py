@@ -1,59 +1,84 @@
 """The job that selects each locus's genes and writes the report and its companions."""
 
-from collections.abc import Iterable
-from functools import cached_property, partial
+from collections.abc import Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locusrank.operators import report
 from locusrank.operators.network import from_lists
 from locusrank.operators.proximity import count_neighbours, known_genes
-from locusrank.operators.selection import distinct_candidates, select_genes
+from locusrank.operators.selection import PLACE, distinct_candidates, select_genes
 from locusrank.operators.statistics import describe_loci, with_locus_statistics
 from locusrank.operators.text_lists import count_in_text
 from locusrank.plans.parallel import concurrently
-from locusrank.plans.scratch import materialize
+from locusrank.plans.scratch import materialize, temporary_tables
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import readers, schemas, writers
 
-OUTPUTS = ("report", "histogram", "funnel", "tied_loci")
+_DECIDING = (*PLACE, "rf_score")
 
 
-class Selection:
-    """The results of one selection. Each is computed when it is first asked for, and shares the work before it."""
+class Selection(NamedTuple):
+    """The stored results of one selection. Those that were not asked for are None.
 
-    def __init__(self, scored: DataFrame, counts: DataFrame, rules: Rules = INTENDED) -> None:
-        self._rules = rules
-        self._candidates = materialize(distinct_candidates(scored).select(*schemas.SCORED_GENES))
-        self.decisions = select_genes(self._candidates, counts, rules)
+    Attributes:
+        report: The winners with their annotations and the statistics of their loci.
+        histogram: The distribution of the reported scores.
+        funnel: How many genes and loci each step decided.
+        tied_loci: The winners that no step could tell apart, with their annotations and locus statistics.
+    """
 
-    @cached_property
-    def report(self) -> DataFrame:
-        """The winners with their annotations and the statistics of their loci."""
-        return materialize(report.format_report(self.decisions, describe_loci(self._candidates, self._rules)))
+    report: DataFrame | None = None
+    histogram: DataFrame | None = None
+    funnel: DataFrame | None = None
+    tied_loci: DataFrame | None = None
 
-    @cached_property
-    def histogram(self) -> DataFrame:
-        """The distribution of the reported scores."""
-        return materialize(report.score_histogram(report.reported_winners(self.decisions)))
 
-    @cached_property
-    def funnel(self) -> DataFrame:
-        """How many genes and loci each step decided."""
-        return report.count_stages(self.decisions)
+OUTPUTS = Selection._fields
 
-    @cached_property
-    def tied_loci(self) -> DataFrame:
-        """The winners that no step could tell apart, with their annotations and locus statistics."""
-        return materialize(with_locus_statistics(report.tied_winners(self.decisions), self._candidates, self._rules))
 
-    def write(self, output: str, names: Iterable[str] = OUTPUTS) -> None:
-        """Write the named results as CSV, each to the folder of its name under ``output``."""
-        concurrently(self.decisions.sparkSession, (partial(self._write, output, name) for name in names))
+def write_selection(
+    scored: DataFrame, counts: DataFrame, output: str, rules: Rules = INTENDED, names: Sequence[str] = OUTPUTS
+) -> Selection:
+    """Select, and write the named results as CSV, each to the folder of its name under ``output``.
 
-    def _write(self, output: str, name: str) -> None:
-        write = writers.write_report if name == "report" else writers.write_csv
-        write(getattr(self, name), f"{output}/{name}")
+    Candidates are numbered and decided by locus, gene and score alone. Only the winners get their annotations back.
+    """
+    with temporary_tables() as keep:
+        candidates = distinct_candidates(scored).select(*schemas.SCORED_GENES)
+        candidates = materialize(candidates.withColumn("row", F.monotonically_increasing_id()))
+        decisions = select_genes(candidates.select("row", *_DECIDING), counts, rules)
+        won = decisions.where("wins").join(candidates.drop(*_DECIDING), "row").drop("row")
+        results = {
+            "report": lambda: report.format_report(won, describe_loci(candidates, rules)),
+            "histogram": lambda: report.score_histogram(report.reported_winners(won)),
+            "funnel": lambda: report.count_stages(decisions),
+            "tied_loci": lambda: with_locus_statistics(report.tied_winners(won), candidates, rules),
+        }
+        stored = {}
+        if "report" in names:
+            stored["report"] = keep(materialize(results["report"]()))
+            results["histogram"] = lambda: report.score_histogram(stored["report"])
+
+        def write(name: str) -> None:
+            if name == "report":
+                writers.write_report(stored[name], f"{output}/{name}", rules.archive_headings)
+            else:
+                stored[name] = keep(materialize(results[name]()))
+                writers.write_csv(stored[name], f"{output}/{name}")
+
+        concurrently(scored.sparkSession, (partial(write, name) for name in names))
+    return Selection(**stored)
+
+
+def count_in_lists(scored: DataFrame, lists: DataFrame, rules: Rules = INTENDED) -> DataFrame:
+    """Each gene's counts by a list file."""
+    if rules.counts_from_text:
+        return count_in_text(scored, lists, rules)
+    return count_neighbours(from_lists(lists), known_genes(scored, rules))
 
 
 def select_and_report(
@@ -71,11 +96,8 @@ def select_and_report(
     unknown = set(outputs) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
-    scored_genes, texts = readers.read_scored_genes(spark, scored), readers.read_interactor_lists(spark, lists)
-    if rules.counts_from_text:
-        counts = count_in_text(scored_genes, texts, rules)
-    else:
-        counts = count_neighbours(from_lists(texts), known_genes(scored_genes, rules))
-    selection = Selection(scored_genes, counts, rules)
-    selection.write(output, outputs)
-    return selection
+    scored_genes = readers.read_scored_genes(spark, scored, rules.score_column)
+    with temporary_tables() as keep:
+        counts = count_in_lists(scored_genes, readers.read_interactor_lists(spark, lists), rules)
+        selection = write_selection(scored_genes, counts, output, rules, list(outputs))
+        return Selection(*(table and keep(table) for table in selection))

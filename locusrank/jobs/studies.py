@@ -45,7 +45,7 @@ def select_per_study(
     A run replaces the folders of the studies it covers, which are all in the input unless ``studies`` names some.
     """
     rules.require_whole_symbols()
-    rows = readers.read_scored_genes(spark, scored)
+    rows = readers.read_scored_genes(spark, scored, rules.score_column)
     if studies:
         named = F.col("source").isin([study for study in studies if study is not None])
         rows = rows.where(named | F.col("source").isNull() if None in studies else named)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from locusrank.functions.evidence import has_evidence, qualifies, strength, unordered_pair
 from locusrank.functions.lists import SEPARATOR, is_symbol
 from locusrank.plans.groups import join_items
-from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.joins import fits_broadcast, lookup, union_all
+from locusrank.plans.scratch import materialize_sized
 from locusrank.rules import INTENDED, Rules
 
 PAIR = ("gene", "neighbour")
@@ -75,11 +76,25 @@ def gene_pairs(links: DataFrame, mapping: DataFrame, **aggregates: Column) -> Da
 
 
 def name_protein_pairs(links: DataFrame, mapping: DataFrame, **aggregates: Column) -> DataFrame:
-    """Merge the mirrored and repeated rows of each pair of proteins, and only then join their genes to them."""
+    """Merge the mirrored and repeated rows of each pair of proteins, and only then join their genes to them.
+
+    Most links have an end that is not mapped. A mapping small enough to broadcast drops them before the shuffle.
+    """
+    mapping, size = stored_mapping(mapping)
+    if fits_broadcast(links.sparkSession, size):
+        mapping = F.broadcast(mapping)
+        for end in ("protein1", "protein2"):
+            links = lookup(links, mapping.select(F.col("protein_id").alias(end)), end, "semi")
     merged = links.groupBy(*unordered_pair()).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return _name_end(_name_end(merged, mapping, "protein_a", "gene_a"), mapping, "protein_b", "gene_b")
 
 
+def stored_mapping(mapping: DataFrame) -> tuple[DataFrame, int]:
+    """The two columns that joins need, stored, and their size. Worth calling first if the mapping is used again."""
+    columns = ["gene", "protein_id"]
+    return materialize_sized(mapping if mapping.columns == columns else mapping.select(*columns))
+
+
 def without_self_links(network: DataFrame) -> DataFrame:
     return network.where(F.col("gene") != F.col("neighbour"))
 

@@ -50,10 +50,10 @@ def locus_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Every candidate with all that the selection goes by: its columns, its counts and its locus's statistics."""
+    """Every candidate with all that the selection goes by: its columns, gap, counts and locus statistics."""
     data = Workspace(spark, folder)
     candidates = materialize(data.candidates(*SCORED_GENES))
-    counted = proximity.with_counts(candidates, data.listed_counts)
+    counted = proximity.with_counts(statistics.with_gap_to_top(candidates), data.listed_counts)
     return statistics.with_locus_statistics(counted, candidates)
 
 

@@ -9,27 +9,15 @@ from pyspark.sql import functions as F
 from locusrank.functions.values import or_zero
 from locusrank.operators.proximity import COUNTS, with_counts
 from locusrank.operators.selection import PLACE, decide, winners, with_best_tier
+from locusrank.operators.statistics import with_gap_to_top
 from locusrank.operators.thresholds import DECIMALS, in_units
 from locusrank.plans.groups import running
 from locusrank.plans.joins import attach, with_group_aggregates
 from locusrank.plans.scratch import materialize, materialize_measured
 from locusrank.rules import INTENDED, Rules
-from locusrank.sources.schemas import ANNOTATIONS
-
-REPORT_COLUMNS = (
-    *PLACE,
-    "rf_score",
-    "training_score",
-    "locus_genes",
-    "avgscore_per_locus",
-    "sd_per_locus",
-    "upper_sd_threshold",
-    *COUNTS,
-    "avg_topgene_diff_per_locus",
-    "variance_per_locus",
-    "iqr_per_locus",
-    *ANNOTATIONS,
-)
+from locusrank.sources.schemas import ANNOTATIONS, REPORT
+
+REPORT_COLUMNS = tuple(REPORT)
 
 
 def reported_winners(decisions: DataFrame) -> DataFrame:
@@ -121,12 +109,11 @@ def _bin_borders(lowest: int | None, highest: int | None, bins: int) -> list[Fra
 def _score_standings(candidates: DataFrame) -> DataFrame:
     """The rank of each distinct score of a locus, and its gap to the top, which is unknown if any score is."""
     score = F.col("rf_score")
-    scores = materialize(candidates.groupBy("loci", "rf_score").agg(F.count("*").alias("holders")))
+    scores = materialize(with_gap_to_top(candidates.groupBy("loci", "rf_score").agg(F.count("*").alias("holders"))))
     ranked = running(scores, ["loci"], [score.desc_nulls_last()], at_least=F.col("holders"))
-    tops = scores.groupBy("loci").agg(F.when(F.bool_and(score.isNotNull()), F.max(score)).alias("top"))
-    return attach(ranked, tops, "loci").select(
+    return ranked.select(
         "loci",
         "rf_score",
-        (F.col("top") - score).alias("gap_to_top"),
+        "gap_to_top",
         F.when(score.isNotNull(), F.col("at_least") - F.col("holders") + 1).alias("score_rank"),
     )

@@ -11,14 +11,15 @@ from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 
 
-def describe_loci(candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
-    """One row per locus of a stored candidate table.
+def describe_loci(candidates: DataFrame, rules: Rules = INTENDED, with_genes: bool = True) -> DataFrame:
+    """One row per locus of a stored candidate table. ``locus_genes`` is null unless ``with_genes``.
 
     Mean, spread and quartiles skip missing scores. The mean gap to the top score does not: it is null if any
     score is. Equal scores give exactly 0, not the noise that summing doubles leaves.
     """
-    members = candidates.select("loci", F.coalesce("gene", F.lit(MISSING)).alias("gene"), "rf_score")
-    summary = by_group_size(members, ["loci"], _summarise_at_once, _summarise_in_slices)
+    gene = F.coalesce("gene", F.lit(MISSING)) if with_genes else F.lit(None).cast("string")
+    members = candidates.select("loci", gene.alias("gene"), "rf_score")
+    summary = by_group_size(members, ["loci"], _summarise_at_once, lambda hot: _summarise_in_slices(hot, with_genes))
 
     size, scored, mean = F.col("candidates"), F.col("scored"), F.col("mean")
     variance = F.when(scored > 1, F.when(F.col("lowest") == F.col("highest"), 0.0).otherwise(F.col("variance")))
@@ -39,7 +40,15 @@ def describe_loci(candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
 
 def with_locus_statistics(rows: DataFrame, candidates: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """Add the numeric statistics of each row's locus. The member list is left out: its size would be squared."""
-    return attach(rows, describe_loci(candidates, rules).drop("candidates", "scored", "locus_genes"), "loci")
+    described = describe_loci(candidates, rules, with_genes=False)
+    return attach(rows, described.drop("candidates", "scored", "locus_genes"), "loci")
+
+
+def with_gap_to_top(candidates: DataFrame) -> DataFrame:
+    """Add how far each score is below the top of its locus, which is unknown if any score there is."""
+    top = F.when(F.bool_and(F.col("rf_score").isNotNull()), F.max("rf_score"))
+    gaps = with_group_aggregates(candidates, ["loci"], gap_to_top=top)
+    return gaps.withColumn("gap_to_top", F.col("gap_to_top") - F.col("rf_score"))
 
 
 def _mergeable_aggregates() -> list[Column]:
@@ -63,10 +72,12 @@ def _summarise_at_once(members: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_in_slices(members: DataFrame) -> DataFrame:
+def _summarise_in_slices(members: DataFrame, with_genes: bool) -> DataFrame:
     scores = members.where(F.col("rf_score").isNotNull()).groupBy("loci", F.col("rf_score").alias("value"))
     scores = materialize(scores.agg(F.count("*").alias("rows")))
     quartiles = quantiles_of_counts(scores, ["loci"], first_quartile=0.25, third_quartile=0.75)
+    summary = lookup(members.groupBy("loci").agg(*_mergeable_aggregates()), quartiles, "loci", "left")
+    if not with_genes:
+        return summary.withColumn("locus_genes", F.lit(None).cast("string"))
     genes = join_items_in_slices(members, ["loci"], ["gene"]).select("loci", F.col("gene").alias("locus_genes"))
-    summary = members.groupBy("loci").agg(*_mergeable_aggregates())
-    return lookup(lookup(summary, quartiles, "loci", "left"), genes, "loci")
+    return lookup(summary, genes, "loci")

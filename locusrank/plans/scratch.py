@@ -22,6 +22,7 @@ from locusrank.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
 
@@ -58,6 +59,15 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
     return table, metrics["rows_found"]
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize flat rows and measure the bytes that they take in memory. A table from here is not written again."""
+    if rows not in _sizes:
+        texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+        rows, metrics = materialize_measured(rows, size=F.sum(sum(texts, F.lit(16 * len(rows.columns)))))
+        _sizes[rows] = metrics["size"] or 0
+    return rows, _sizes[rows]
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
     for table in tables:

@@ -19,6 +19,8 @@ class Rules:
         min_strength: Lowest strength of a link that is used. ``None`` admits every link with any evidence.
         known_label: The ``training_score`` that marks a known disease gene.
         sd_multiplier: A score is an outlier above the locus mean plus this many standard deviations.
+        score_column: The name, or the position from 1, of the model's score in a scored table.
+        archive_headings: The report is headed as older reports are, such as ``AvgScore_Per_Locus``.
 
     The other switches each bring back one flaw of older results, so that those can be reproduced:
 
@@ -33,6 +35,8 @@ class Rules:
     min_strength: int | None = 150
     known_label: float = 1.0
     sd_multiplier: float = 1.0
+    score_column: int | str = 4
+    archive_headings: bool = False
     glued_lists: bool = False
     substring_matches: bool = False
     null_matches: bool = False

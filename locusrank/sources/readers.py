@@ -27,8 +27,12 @@ def read_gene_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_aliases(spark: SparkSession, path: str) -> DataFrame:
-    """The names under which each protein is known."""
-    return read_table(spark, path, schemas.ALIASES)
+    """The names under which each protein is known. The id column is headed ``protein_id`` or ``STRING_id``."""
+
+    def naming(names: list[str]) -> list[str]:
+        return names if "protein_id" in names else ["protein_id" if name == "string_id" else name for name in names]
+
+    return read_table(spark, path, schemas.ALIASES, naming=naming)
 
 
 def read_links(spark: SparkSession, path: str, channels: Sequence[str] = CHANNELS) -> DataFrame:

@@ -41,6 +41,43 @@ ANNOTATIONS: Schema = {
     "gtex_signif_sexbias": "string",
 }
 
+# The report's columns, in order, with the headings that archived reports have for them.
+ARCHIVE_HEADINGS = {
+    "loci": "Loci",
+    "gene": "Gene",
+    "rf_score": "RF Score",
+    "training_score": "Training_Score",
+    "locus_genes": "LocusGene(s)",
+    "avgscore_per_locus": "AvgScore_Per_Locus",
+    "sd_per_locus": "SD_Per_Locus",
+    "upper_sd_threshold": "Upper_SD_Threshold",
+    "direct_ppi_count": "direct_PPI_count",
+    "secondary_ppi_count": "secondary_PPI_count",
+    "avg_topgene_diff_per_locus": "Avg_TopGene_Diff_Per_Locus",
+    "variance_per_locus": "Variance_Per_Locus",
+    "iqr_per_locus": "IQR_Per_Locus",
+    "locusname": "LocusName",
+    "rsid_lead_snp": "rsID_LEAD_SNP",
+    "source": "Source",
+    "type": "Type",
+    "cp_leadsnp": "CP_LEADSNP",
+    "cps": "CPs",
+    "mintrait": "minTRAIT",
+    "min_pvalue": "min_pvalue",
+    "gprior_score": "GPrior_Score",
+    "toppgene_score": "ToppGene_Score",
+    "mantis_probability": "Mantis_probability",
+    "gtex_signif_sexbias": "GTEx_signif_sexbias",
+}
+LOCUS_STATISTICS = (
+    "avgscore_per_locus",
+    "sd_per_locus",
+    "upper_sd_threshold",
+    "avg_topgene_diff_per_locus",
+    "variance_per_locus",
+    "iqr_per_locus",
+)
+
 GENE_LIST: Schema = {"gene": "string"}
 ALIASES: Schema = {"alias": "string", "protein_id": "string"}
 LINKS: Schema = {"protein1": "string", "protein2": "string", **dict.fromkeys(LINK_SCORES, "int")}
@@ -51,6 +88,12 @@ SCORED_GENES: Schema = {
     "rf_score": "double",
     **ANNOTATIONS,
 }
+REPORT: Schema = {
+    **dict.fromkeys(ARCHIVE_HEADINGS, "bigint"),
+    **SCORED_GENES,
+    **dict.fromkeys(LOCUS_STATISTICS, "double"),
+    "locus_genes": "string",
+}
 INTERACTOR_LISTS: Schema = {"gene": "string", "interactors": "string"}
 LINES: Schema = {"file_id": "bigint", "line_no": "bigint", "line": "string"}
 LINK_REVISIONS: Schema = {

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.lists import MISSING
 from locusrank.sources import files
+from locusrank.sources.schemas import ARCHIVE_HEADINGS
 
 # The report columns that have a heading other than their name.
-REPORT_HEADINGS = {"loci": "Loci", "gene": "Gene", "rf_score": "RF Score", "locus_genes": "LocusGene(s)"}
+REPORT_HEADINGS = {name: ARCHIVE_HEADINGS[name] for name in ("loci", "gene", "rf_score", "locus_genes")}
 
 _TEXT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_OPTIONS = dict(_TEXT_OPTIONS, nullValue=MISSING, escape='"')
@@ -39,10 +40,10 @@ def write_csv_partitions(rows: DataFrame, path: str, column: str, header: bool =
     writer.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic").partitionBy(column).csv(path, header=header)
 
 
-def write_report(report: DataFrame, path: str) -> None:
+def write_report(report: DataFrame, path: str, archive_headings: bool = False) -> None:
     """Write the selection report. Its part files, in the order of their names, are sorted by locus, null last."""
     ordered = report.orderBy(F.asc_nulls_last("loci"), F.asc_nulls_last("gene"))
-    write_csv(ordered.withColumnsRenamed(REPORT_HEADINGS), path)
+    write_csv(ordered.withColumnsRenamed(ARCHIVE_HEADINGS if archive_headings else REPORT_HEADINGS), path)
 
 
 def write_interactor_lists(lists: DataFrame, path: str) -> None:
@@ -52,8 +53,9 @@ def write_interactor_lists(lists: DataFrame, path: str) -> None:
 
 
 def _on_one_line(name: str) -> Column:
-    """An unquoted field cannot hold a tab or a line break. Should a symbol have one, it is written as a space."""
-    return F.regexp_replace(name, "[\t\r\n]", " ")
+    """An unquoted field cannot hold a tab or a line break. Anything put in its place could merge two genes."""
+    complaint = F.format_string("the gene '%s' or a neighbour has a tab or a line break in its symbol", "gene")
+    return F.when(F.col(name).rlike("[\t\r\n]"), F.raise_error(complaint)).otherwise(F.col(name))
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:

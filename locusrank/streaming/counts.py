@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.evidence import qualifies
 from locusrank.operators.mapping import map_identifiers, within_species
-from locusrank.operators.network import PAIR, build_network
+from locusrank.operators.network import PAIR, build_network, stored_mapping
 from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, labelled_genes
 from locusrank.operators.revisions import LINK
 from locusrank.plans.joins import lookup, union_all
@@ -37,9 +37,9 @@ def follow_counts(
     """
     rules.require_whole_symbols()
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
-    genes = labelled_genes(readers.read_scored_genes(spark, scored), rules)
+    genes = labelled_genes(readers.read_scored_genes(spark, scored, rules.score_column), rules)
     feed = read_feed(spark, links, {name: schemas.LINKS[name] for name in (*LINK, *rules.channels)}, pace)
-    mapping, genes = materialize(mapping.select("gene", "protein_id")), materialize(genes)
+    (mapping, _), genes = stored_mapping(mapping), materialize(genes)
     known = genes.where("known").select("gene")
 
     pairs = VersionedTable(spark, f"{output}/seen_pairs", PAIR, parts=PAIR_PARTS)

@@ -1,3 +1,5 @@
+import csv
+
 import pytest
 
 from locusrank import cli
@@ -32,6 +34,17 @@ def test_the_two_jobs_from_text_files_to_the_report(spark, text_inputs, tmp_path
     assert [line.split(",")[1] for line in read_text(output / "report")] == ["Gene", "SEED1", "SEED2", "AAA", "CCC"]
 
 
+def test_score_column_known_label_and_headings_can_be_chosen(spark, tmp_path):
+    scored = [(1, "CCC", 0.5, 0.9), (1, "AAA", 0.1, 0.2), (2, "SEED2", 0.5, None)]
+    rows = [dict(zip(["loci", "gene", "training_score", "rf_score"], row), gprior_score=1 - row[2]) for row in scored]
+    data = write_folder(tmp_path / "data", **small_study.tables(scored_genes=rows))
+    inputs = [f"--scored={data}/scored_genes.parquet", f"--lists={data}/interactor_lists.parquet"]
+    options = ["--score-column=GPrior_Score", "--known-label=0.5", "--archive-headings", "--outputs", "report"]
+    cli.main(["select", *inputs, f"--output={tmp_path}", *options])
+    first = next(csv.DictReader(read_text(tmp_path / "report")))
+    assert (first["Gene"], first["direct_PPI_count"], first["AvgScore_Per_Locus"]) == ("AAA", "1", "0.7")
+
+
 def test_a_missing_column_is_reported_without_a_traceback(spark, text_inputs, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         cli.main(["build-lists", *text_inputs[:3], f"--output={tmp_path}/output", "--channels", "fusion"])

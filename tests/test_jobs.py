@@ -10,6 +10,7 @@ import pytest
 from locusrank import AS_WRITTEN, Rules
 from locusrank.definitions import sql_definition
 from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection, studies
+from locusrank.plans.scratch import scratch_path
 from locusrank.rules import RulesError
 from locusrank.sources import writers
 from locusrank.sources.folder import DataFolder
@@ -97,7 +98,7 @@ def test_a_restart_reuses_only_a_finished_and_current_first_stage(spark, study,
         return set(output.glob("network/part-*"))
 
     half_written = stopped_run(writers, "write_interactor_lists")
-    finished = stopped_run(end_to_end, "Selection")
+    finished = stopped_run(end_to_end, "write_selection")
     assert half_written and finished and finished != half_written
 
     result = end_to_end.run_both_stages(spark, *inputs, str(output))
@@ -106,8 +107,16 @@ def test_a_restart_reuses_only_a_finished_and_current_first_stage(spark, study,
     assert {it.name for it in output.iterdir()} == {"network", "interactors", "report", "histogram", "funnel"}
 
     study(protein_links=[small_study.link("AAA", "BBB", 500, 0, 0)])
-    from_other_links = stopped_run(end_to_end, "Selection")
-    assert finished != from_other_links != stopped_run(end_to_end, "Selection", Rules(min_strength=400))
+    from_other_links = stopped_run(end_to_end, "write_selection")
+    assert finished != from_other_links != stopped_run(end_to_end, "write_selection", Rules(min_strength=400))
+
+
+def test_a_run_keeps_only_its_results_in_scratch_space(spark, study, output):
+    inputs = study().paths(*NETWORK_INPUTS, "scored_genes")
+    scratch = Path(scratch_path(spark, "any")).parent
+    before = set(scratch.iterdir())
+    end_to_end.run_both_stages(spark, *inputs, str(output))
+    assert len(set(scratch.iterdir()) - before) == len(["report", "histogram", "funnel"])
 
 
 def test_folders_of_deliveries_give_winners_and_a_quarantine(spark, study, tmp_path, output):

@@ -70,6 +70,17 @@ def test_a_list_file_is_unquoted_and_read_back_whole(spark, tmp_path):
     assert_same_rows(readers.read_interactor_lists(spark, str(tmp_path)), rows)
 
 
+def test_a_symbol_with_a_tab_is_not_written_as_another(spark, tmp_path):
+    with pytest.raises(Exception, match="gene 'A' or a neighbour has a tab"):
+        writers.write_interactor_lists(frame(spark, "interactor_lists", [("A", "B\tC")]), str(tmp_path))
+
+
+@pytest.mark.parametrize("heading", ["protein_id", "STRING_id"])
+def test_the_id_column_of_aliases_has_two_headings(spark, tmp_path, heading):
+    aliases = readers.read_aliases(spark, write_text(tmp_path / "aliases.tsv", f"{heading}\talias", "9606.1\tA"))
+    assert_same_rows(aliases.select("alias", "protein_id"), [("A", "9606.1")])
+
+
 def test_csv_keeps_text_as_it_is(spark, tmp_path):
     writers.write_csv(frame(spark, "a string, b double", [(' x, "y" ', None)]), str(tmp_path))
     assert list(csv.reader(read_text(tmp_path))) == [["a", "b"], [' x, "y" ', "NA"]]
