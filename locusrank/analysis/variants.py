@@ -16,24 +16,26 @@ from locusrank.rules import Rules
 BASELINE = "baseline"
 
 
-def winners_per_variant(contenders: DataFrame, counts: Mapping[int | str, tuple[Column, Column]]) -> DataFrame:
+def winners_per_variant(
+    contenders: DataFrame, counts: Mapping[int | str, tuple[Column, Column]], by: Sequence[str] = ()
+) -> DataFrame:
     """The winners under each ``variant``, given its direct and secondary count as expressions of a contender."""
     runs = [
         F.struct(F.lit(name).alias("variant"), direct.alias(DIRECT), secondary.alias(SECONDARY))
         for name, (direct, secondary) in counts.items()
     ]
     others = [name for name in contenders.columns if name not in (*COUNTS, "counts_by_variant")]
-    return winners(decide(contenders.select(*others, F.inline(F.array(*runs))), ["variant"]))
+    return winners(decide(contenders.select(*others, F.inline(F.array(*runs))), [*by, "variant"]))
 
 
-def winners_per_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
+def winners_per_counts(contenders: DataFrame, counts: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """The winners under each ``variant``'s table of counts. Every row also carries the counts of all variants."""
     columns = {name: (f"direct_{name}", f"secondary_{name}") for name in counts}
     named = [table.select("gene", *COUNTS).toDF("gene", *columns[name]) for name, table in counts.items()]
     filled = [F.max(column).alias(column) for pair in columns.values() for column in pair]
     side_by_side = union_all(named).groupBy("gene").agg(*filled)
     runs = {name: (F.col(direct), F.col(secondary)) for name, (direct, secondary) in columns.items()}
-    return winners_per_variant(lookup_counts(contenders, side_by_side, ["gene"]), runs)
+    return winners_per_variant(lookup_counts(contenders, side_by_side, ["gene"]), runs, by)
 
 
 def winners_per_score(scores: DataFrame, counts: DataFrame, rules: Rules) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.catalogue import all_queries
-from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection, studies
+from locusrank.jobs import deliveries, end_to_end, lists, reconciliation, revisions, selection, studies, symbols, update
 from locusrank.plans.groups import TextTooLongError
 from locusrank.rules import AS_WRITTEN, INTENDED, Rules, RulesError
 from locusrank.session import build_session
@@ -41,6 +41,9 @@ COMMANDS: dict[str, Callable] = {
     "merge-links": revisions.merge_links,
     "merge-scores": revisions.merge_scores,
     "refresh-lists": revisions.refresh_lists,
+    "update": update.update_report,
+    "harmonise-symbols": symbols.harmonise_symbols,
+    "reconcile": reconciliation.reconcile_reports,
     "follow-link-state": follow_link_state,
     "follow-revision-days": follow_revision_days,
     "follow-counts": follow_counts,

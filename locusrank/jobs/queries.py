@@ -1,10 +1,13 @@
 """Trial runs of the jobs on a data folder. Each writes its real outputs, to scratch space, and returns the result."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection, studies
+from locusrank.jobs import deliveries, end_to_end, lists, reconciliation, revisions, selection, studies, symbols, update
+from locusrank.operators.revisions import current_scores
 from locusrank.operators.selection import PLACE, WINNER_COLUMNS
-from locusrank.plans.scratch import scratch_path
+from locusrank.plans.scratch import scratch_path, temporary_tables
 from locusrank.rules import AS_WRITTEN
 from locusrank.sources.folder import DataFolder
 
@@ -103,3 +106,25 @@ def merge_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_interactor_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The neighbour lists that the link revisions add, change or remove."""
     return revisions.refresh_lists(spark, *_locations(spark, folder, *_NETWORK_INPUTS, "link_revisions"))
+
+
+def revisions_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The winners before and after both feeds of revisions, with the feed that caused each change."""
+    tables = (*_NETWORK_INPUTS, "scored_genes", "link_revisions", "score_revisions")
+    return update.update_report(spark, *_locations(spark, folder, *tables))
+
+
+def reconcile_archived_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each winner differs between a report as older runs wrote it and today's, which has the revised scores."""
+    data, archive, today = DataFolder(spark, folder), scratch_path(spark, "archive"), scratch_path(spark, "output")
+    with temporary_tables():
+        as_archived = replace(AS_WRITTEN, archive_headings=True)
+        selection.select_and_report(spark, *data.paths(*_SELECTION_INPUTS), archive, as_archived, ["report"])
+        scored = current_scores(revisions.merge_scores(spark, *data.paths("scored_genes", "score_revisions"), today))
+        selection.write_selection(scored, selection.count_in_lists(scored, data.lists), today, names=["report"])
+    return reconciliation.reconcile_reports(spark, f"{archive}/report", f"{today}/report", today)
+
+
+def harmonise_gene_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Each spelling of a gene in the gene list or the scored table, with the one spelling that it is given."""
+    return symbols.harmonise_symbols(spark, *_locations(spark, folder, "gene_list", "protein_aliases", "scored_genes"))

@@ -14,7 +14,7 @@ from locusrank.operators.network import PAIR, build_network, stored_mapping, to_
 from locusrank.operators.selection import PLACE
 from locusrank.plans.joins import flag_members, lookup
 from locusrank.plans.scratch import materialize, materialize_counted
-from locusrank.rules import CHANNELS, INTENDED, Rules, RulesError
+from locusrank.rules import INTENDED, Rules
 from locusrank.sources import files, readers
 from locusrank.sources.versioned import VersionedTable
 
@@ -49,9 +49,7 @@ def refresh_lists(
     For that the job keeps the pairs behind the lists in ``stored_network``, and the links that have been revised so
     far in ``revised_links``.
     """
-    rules.require_whole_symbols()
-    if not set(rules.channels) <= set(CHANNELS):
-        raise RulesError(f"revisions carry only {', '.join(CHANNELS)}")
+    rules.require_revisable_links()
     delivered, feed = readers.read_links(spark, links), readers.read_link_revisions(spark, revisions)
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
     mapping, _ = stored_mapping(mapping)

@@ -63,6 +63,12 @@ class Rules:
         if self.counts_from_text:
             raise RulesError("this job cannot reproduce the flaws of handling lists as text")
 
+    def require_revisable_links(self) -> None:
+        """For jobs that apply link revisions to pairs of neighbours."""
+        self.require_whole_symbols()
+        if not set(self.channels) <= set(CHANNELS):
+            raise RulesError(f"revisions carry only {', '.join(CHANNELS)}")
+
 
 INTENDED = Rules()
 AS_WRITTEN = Rules(min_strength=None, glued_lists=True, substring_matches=True, null_matches=True, count_repeats=True)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusrank.functions.lists import MISSING
+from locusrank.functions.lists import MISSING, is_symbol
 from locusrank.rules import CHANNELS
 from locusrank.sources import files, schemas
 
@@ -63,6 +63,18 @@ def read_interactor_lists(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.INTERACTOR_LISTS, delimiter="\t", quote="")
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A selection report under the archive's headings or today's. Empty text and ``NA`` are null."""
+    by_heading = {heading.lower(): name for name, heading in schemas.ARCHIVE_HEADINGS.items()}
+
+    def naming(names: list[str]) -> list[str]:
+        return [by_heading.get(name, name) for name in names]
+
+    report = read_table(spark, path, schemas.REPORT, naming=naming, multiline=True).select(*schemas.REPORT)
+    texts = [name for name, data_type in schemas.REPORT.items() if data_type == "string"]
+    return report.withColumns({name: F.when(is_symbol(F.col(name)), F.col(name)) for name in texts})
+
+
 def read_link_revisions(spark: SparkSession, path: str) -> DataFrame:
     """Corrections and withdrawals of protein links."""
     return read_table(spark, path, schemas.LINK_REVISIONS)
@@ -82,6 +94,7 @@ def read_table(
     naming: Naming = list,
     delimiter: str | None = None,
     quote: str = '"',
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a file or folder with lower-case column names and the declared types. Other columns pass through.
 
@@ -89,6 +102,7 @@ def read_table(
         required: The columns that must be there; all of ``schema`` by default.
         naming: Gives the final column names from the stored ones.
         delimiter: For text. By default tab, comma or space, whichever the header holds first in that order.
+        multiline: For text. Quoted fields may hold line breaks, at the price that a file is read by one task.
     """
 
     def final_names(stored: list[str]) -> list[str]:
@@ -103,13 +117,13 @@ def read_table(
         table = spark.read.parquet(path)
         table = table.toDF(*final_names(table.columns))
     else:
-        table = _read_text(spark, path, schema, final_names, delimiter, quote)
+        table = _read_text(spark, path, schema, final_names, delimiter, quote=quote, multiLine=multiline)
     mistyped = [name for name, stored_type in table.dtypes if schema.get(name, stored_type) != stored_type]
     return table.withColumns({name: _converted(name, schema[name]) for name in mistyped}) if mistyped else table
 
 
 def _read_text(
-    spark: SparkSession, path: str, schema: schemas.Schema, naming: Naming, delimiter: str | None, quote: str
+    spark: SparkSession, path: str, schema: schemas.Schema, naming: Naming, delimiter: str | None, **options: object
 ) -> DataFrame:
     header = _first_line(spark, path)
     delimiter = delimiter or next((character for character in "\t, " if character in header), "\t")
@@ -121,12 +135,12 @@ def _read_text(
         path,
         schema=schemas.ddl(dict(zip(stored, types))),
         sep=delimiter,
-        quote=quote,
         escape='"',
         header=True,
         enforceSchema=False,
         nullValue=MISSING,
         mode="FAILFAST",
+        **options,
     ).toDF(*names)
 
 

@@ -13,7 +13,7 @@ import pytest
 from locusrank.catalogue import all_queries
 from locusrank.definitions import is_defined, sql_definition
 from locusrank.rules import CHANNELS
-from locusrank.sources.schemas import LINK_SCORES, SCORERS
+from locusrank.sources.schemas import ARCHIVE_HEADINGS, LINK_SCORES, LOCUS_STATISTICS, SCORERS
 from tests import brute_force
 from tests.support import assert_same_rows, connect
 
@@ -169,6 +169,25 @@ class Expectations:
         members = brute_force.grow_known_set(dict(pools), self.sets("listed_network"), self.known)
         assert_same_rows(rows, [(gene, *entry) for gene, entry in members.items()])
 
+    def reconcile_archived_report(self, rows):
+        places = defaultdict(lambda: ([], []))
+        for side, report in enumerate(["selection_report_as_written", "rescored_report"]):
+            for row in self.select("*", report):
+                row = [None if value in ("", "NA") else value for value in row]
+                places[row[0], row[1]][side].append(row)
+
+        def all_found(name, values, others):
+            nearly = [other for other in others if other is not None and name in LOCUS_STATISTICS]
+            return all(a in others or a is not None and any(abs(a - b) <= 1e-9 for b in nearly) for a in values)
+
+        expected = []
+        for place, (old, new) in places.items():
+            columns = zip(ARCHIVE_HEADINGS.items(), zip(*old), zip(*new))
+            differing = [title for (name, title), a, b in columns if not all_found(name, a, b) & all_found(name, b, a)]
+            status = "only_current" if not old else "only_archived" if not new else "differs" if differing else "same"
+            expected.append((*place, status, differing))
+        assert_same_rows(rows, expected)
+
     def flaw_winner_changes(self, rows):
         repeats = dict(self.select("gene, count(*)", "finite_scored_genes", "GROUP BY gene"))
         uncut = defaultdict(set)

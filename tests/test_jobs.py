@@ -9,12 +9,13 @@ import pytest
 
 from locusrank import AS_WRITTEN, Rules
 from locusrank.definitions import sql_definition
-from locusrank.jobs import deliveries, end_to_end, lists, revisions, selection, studies
+from locusrank.jobs import deliveries, end_to_end, lists, reconciliation, revisions, selection, studies, symbols, update
 from locusrank.plans.scratch import scratch_path
 from locusrank.rules import RulesError
 from locusrank.sources import writers
 from locusrank.sources.folder import DataFolder
 from locusrank.sources.readers import MissingColumnError, read_interactor_lists
+from locusrank.sources.schemas import ARCHIVE_HEADINGS
 from locusrank.sources.versioned import StaleTableError, VersionedTable
 from locusrank.streaming.counts import follow_counts
 from locusrank.streaming.feeds import LiveTable
@@ -282,3 +283,84 @@ def test_jobs_refuse_rules_that_they_cannot_follow(spark, study, output):
     for rules in (AS_WRITTEN, Rules(channels=("fusion",))):
         with pytest.raises(RulesError):
             revisions.refresh_lists(spark, *inputs, str(output), rules)
+
+
+def test_an_update_is_published_whole_and_only_once(spark, study, tmp_path, output, monkeypatch):
+    now = datetime.now(timezone.utc)
+    new_link = small_study.link("DDD", "SEED2", 900, 0, 0) | {"revision_id": 1, "withdrawn": False, "issued_at": now}
+    inputs = study(link_revisions=[new_link]).paths(*NETWORK_INPUTS, "scored_genes", "link_revisions")
+    feed = [(1, 2, "NOMAP", 0.9, now, now), (2, None, "AAA", 0.1, now, now)]
+    no_feed, feed = (write_rows(tmp_path / f"{len(rows)}.parquet", "score_revisions", rows) for rows in ([], feed))
+
+    def published():
+        release = Path(update.latest_release(spark, str(output)).removeprefix("file:"))
+        return release, [row["Gene"] for row in records(release / "report")], read_text(release / "interactors")
+
+    update.update_report(spark, *inputs, no_feed, str(output))
+    first = published()
+    assert first[1] == ["SEED1", "SEED2", "AAA", "DDD"] and "DDD\tSEED2" in first[2]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(update, "attribute_changes", stop)
+        update.update_report(spark, *inputs, feed, str(output))
+    assert published() == first
+
+    update.update_report(spark, *inputs, feed, str(output))
+    second = published()
+    changes = update.update_report(spark, *inputs, feed, str(output)).where("change != 'kept'")
+    assert published() == second and second[1] == ["SEED1", "NOMAP", "AAA", "DDD"]
+    expected = [("SEED2", "lost", "scores"), ("NOMAP", "gained", "scores"), ("CCC", "lost", "links")]
+    assert_same_rows(changes.select("gene", "change", "cause"), expected)
+    assert VersionedTable(spark, str(output / "unusable_revisions"), ["revision_id"]).read().count() == 1
+
+
+def test_reports_are_reconciled_value_by_value(spark, tmp_path, output):
+    def report(headings, *rows):
+        lines = (",".join(str(row.get(name, "NA")) for name in ARCHIVE_HEADINGS) for row in rows)
+        return write_text(tmp_path / f"{len(rows)}.csv", ",".join(headings), *lines)
+
+    archived = report(
+        ARCHIVE_HEADINGS.values(),
+        dict(loci=1, sd_per_locus=0.5, source='""', cps='"two\nlines"'),
+        dict(loci=2, sd_per_locus=0.5, rf_score=0.5, type="x"),
+        dict(gene="A", source="one"),
+        dict(loci=3),
+    )
+    current = report(
+        ARCHIVE_HEADINGS,
+        dict(loci=1, sd_per_locus=0.5 + 9e-10, cps='"two\nlines"'),
+        dict(loci=2, sd_per_locus=0.5 + 2e-9, rf_score=0.5 + 1e-12, type="x "),
+        dict(gene="A", source="one"),
+        dict(gene="A"),
+        dict(loci=4),
+    )
+    assert_same_rows(
+        reconciliation.reconcile_reports(spark, archived, current, str(output)),
+        [
+            (1, None, "same", []),
+            (2, None, "differs", ["RF Score", "SD_Per_Locus", "Type"]),
+            (None, "A", "differs", ["Source"]),
+            (3, None, "only_archived", []),
+            (4, None, "only_current", []),
+        ],
+    )
+    written = [(row["loci"], row["archived"], row["type"]) for row in records(output / "differences")]
+    assert len(written) == 7 and written[:2] == [("2", "true", "x"), ("2", "false", "x ")]
+    with pytest.raises(MissingColumnError, match="lacks rf_score"):
+        reconciliation.reconcile_reports(spark, archived, report(["Loci", "Gene"]), str(output))
+
+
+def test_harmonised_tables_need_no_harmonising(spark, study, tmp_path, output):
+    data = study(
+        gene_list=[("AAA",), ("aaa",), ("OLD\u00a0",), ("BOTH ",), (None,)],
+        protein_aliases=[("AAA", "9606.1"), ("old", "9606.1"), ("BOTH", "9606.1"), ("BOTH", "9606.2")],
+        scored_genes=[(1, " OLD", None, 0.5), (1, "ZZZ"), (2, None, None, 0.1)],
+    )
+    aliases = data.path("protein_aliases")
+    symbols.harmonise_symbols(spark, data.path("gene_list"), aliases, data.path("scored_genes"), str(output))
+    genes, scored = str(output / "clean_gene_list"), str(output / "clean_scored_genes")
+    assert_same_rows(spark.read.parquet(genes), [("OLD",), ("BOTH ",)])
+    assert_same_rows(spark.read.parquet(scored), data.scored.replace(" OLD", "OLD").collect())
+    to_review = {row["symbol"]: row["status"] for row in records(output / "symbols_to_review")}
+    assert to_review == {"BOTH ": "ambiguous", "ZZZ": "unmatched"}
+    again = symbols.harmonise_symbols(spark, genes, aliases, scored, str(tmp_path / "again"))
+    assert again.where("symbol != canonical").isEmpty()
