@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from locusrank.functions.lists import MISSING
 from locusrank.functions.values import clean_mean
 from locusrank.plans.groups import by_group_size, join_items_in_slices, joined_in_order, quantiles_of_counts
-from locusrank.plans.joins import attach, lookup
+from locusrank.plans.joins import attach, lookup, with_group_aggregates
 from locusrank.plans.scratch import materialize
 from locusrank.rules import INTENDED, Rules
 
