@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from locusrank.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_BYTES_PER_FILE = 16 << 20
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -31,6 +32,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
+def compacted(rows: DataFrame, size: int) -> DataFrame:
+    """The rows in no more partitions than about ``size`` bytes need, so that a loop does not write swarms of files."""
+    return rows.coalesce(size // _BYTES_PER_FILE + 1)
+
+
 def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute the rows now, once, and return them as a scan of the written table.
 
