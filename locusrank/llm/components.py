@@ -1,11 +1,11 @@
 """Connected components of links between integer ids, over the cluster and within one task."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from locusrank.plans.joins import broadcast_if_small, lookup
-from locusrank.plans.scratch import materialize_measured, release
+from locusrank.plans.scratch import compacted, materialize, release
 
 _EDGE_BYTES = 48
 
@@ -17,23 +17,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     edge to the parents of its ends, and points each node at its grandparent (Liu and Tarjan, 2019). Edges never get
     more, and the steps needed grow at most with the squared logarithm of the size of a component.
     """
-    edges, sizes = _stored(links.toDF("node", "other").withColumn("moved", F.lit(True)))
+    edges, sizes = _stored(_distinct(links.toDF("node", "component").withColumn("moved", F.lit(True))))
     while sizes["moved"]:
-        parents = edges.groupBy(F.col("node").alias("child")).agg(F.min("other"))
-        parents = broadcast_if_small(parents, _EDGE_BYTES * sizes["edges"])
+        earlier, size = edges, _EDGE_BYTES * sizes["edges"]
+        parents = broadcast_if_small(edges.groupBy(F.col("node").alias("child")).agg(F.min("component")), size)
         ends = lookup(edges, parents.toDF("node", "parent"), "node", "left")
-        ends = lookup(ends, parents.toDF("other", "onward"), "other", "left")
-        to_parent = F.col("other") == F.col("parent")
-        earlier = edges
-        edges, sizes = _stored(
-            ends.select(
-                F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("node"),
-                F.coalesce("onward", "other").alias("other"),
-                (~to_parent | F.col("onward").isNotNull()).alias("moved"),
-            )
+        ends = lookup(ends, parents.toDF("component", "onward"), "component", "left")
+        to_parent = F.col("component") == F.col("parent")
+        moved = ends.select(
+            F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("node"),
+            F.coalesce("onward", "component").alias("component"),
+            (~to_parent | F.col("onward").isNotNull()).alias("moved"),
         )
+        edges, sizes = _stored(compacted(_distinct(moved), size))
         release(earlier)
-    return broadcast_if_small(edges.select("node", F.col("other").alias("component")), _EDGE_BYTES * sizes["edges"])
+    return edges
 
 
 def local_roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -51,10 +49,15 @@ def local_roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
     return ids[roots]
 
 
-def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
-    distinct = (
-        edges.where(F.col("node") != F.col("other"))
-        .groupBy(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+def _distinct(edges: DataFrame) -> DataFrame:
+    return (
+        edges.where(F.col("node") != F.col("component"))
+        .groupBy(F.greatest("node", "component").alias("node"), F.least("node", "component").alias("component"))
         .agg(F.bool_or("moved").alias("moved"))
     )
-    return materialize_measured(distinct, edges=F.count("*"), moved=F.count_if("moved"))
+
+
+def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
+    sizes = Observation()
+    observed = edges.observe(sizes, F.count("*").alias("edges"), F.count_if("moved").alias("moved"))
+    return materialize(observed.drop("moved")), sizes.get

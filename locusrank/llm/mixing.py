@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from locusrank.llm.texts import words_of
 from locusrank.plans.groups import running, running_in_slices
 from locusrank.plans.joins import attach, broadcast_if_small
-from locusrank.plans.scratch import materialize, materialize_counted, materialize_measured, release
+from locusrank.plans.scratch import compacted, materialize, materialize_counted, materialize_measured, release
 
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -132,7 +132,8 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, size: int, most_copies
         earlier = state
         sums = attach(histogram, broadcast_if_small(earlier.select(*columns), size), "source").groupBy(*columns)
         sums = sums.agg(F.sum(rate * F.col("words")).alias("expected"), curvature.alias("curvature"))
-        state, unsolved = materialize_counted(sums.withColumns(bounds).withColumn("tilt", onward), off_target)
+        stepped = sums.withColumns(bounds).withColumn("tilt", onward)
+        state, unsolved = materialize_counted(compacted(stepped, size), off_target)
         release(earlier)
     return state.select(*targets.columns, "tilt")
 

@@ -67,7 +67,7 @@ def test_the_rules_agree_with_the_quality_labels(spark, data_root):
 
 def test_base_secrets_match_the_patterns(spark):
     chance = random.Random(11)
-    parts = ["token", "PassWD", "api_key", "ſecret", "secret", "=", ": ", '"', " ", "AKIA", "A1B2C3D", "0a1b2c3d", "😀", "\n"]
+    parts = [*"token PassWD api_key ſecret secret = AKIA A1B2C3D 0a1b2c3d 😀".split(), ": ", '"', " ", "\n"]
     rows = [*odd_rows(), (98, "token=secret: 0a1b2c3d0a1b2c3d"), (99, "0123456789abcdef " * 20_000)]
     rows += [(100 + at, "".join(chance.choices(parts, k=60))) for at in range(400)]
     found = scan_secrets(documents(spark, rows)).select("doc_id", "secrets").collect()
