@@ -46,10 +46,17 @@ def read_links(spark: SparkSession, path: str, channels: Sequence[str] = CHANNEL
 
 
 def read_scored_genes(spark: SparkSession, path: str, score_column: int | str = 4) -> DataFrame:
-    """Candidate genes at their loci. ``score_column``, a name or a position from 1, becomes ``rf_score``."""
+    """Candidate genes at their loci. ``score_column``, a name or a position from 1, becomes ``rf_score``.
+
+    If it names one of the other methods' scores, that column also stays what it is.
+    """
+    wanted = score_column.lower() if isinstance(score_column, str) else score_column
+    if wanted in schemas.SCORERS:
+        required = [name for name in schemas.SCORED_GENES if name != "rf_score"]
+        table = read_table(spark, path, schemas.SCORED_GENES, required=[*required, wanted])
+        return table.withColumn("rf_score", F.col(wanted))
 
     def naming(names: list[str]) -> list[str]:
-        wanted = score_column.lower() if isinstance(score_column, str) else score_column
         return [
             "rf_score" if wanted in (position, name) else "other_rf_score" if name == "rf_score" else name
             for position, name in enumerate(names, start=1)

@@ -13,6 +13,7 @@ from locusrank.sources import files
 _FINISHED = "_FINISHED"
 _SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
 _PART = "key_part"
+_BOOKKEEPING = ("_deleted", "_version")
 
 
 class StaleTableError(RuntimeError):
@@ -61,8 +62,9 @@ class VersionedTable:
         wanted = F.lit(True) if parts is None else F.col(_PART).isin(list(parts))
         rows = self.spark.read.parquet(snapshot.path).where(wanted)
         if later:
-            changes = self._net_changes(rows, later, wanted)
-            rows = self._without_keys_of(changes, rows).unionByName(changes.where("NOT _deleted").drop("_deleted"))
+            changes = self._changes(rows, later).where(wanted)
+            newest = self._newest(changes) if len(later) > 1 else changes
+            rows = self._without_keys_of(changes, rows).unionByName(newest.where("NOT _deleted").drop(*_BOOKKEEPING))
         return rows.drop(_PART)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
@@ -99,16 +101,17 @@ class VersionedTable:
             if 2 * sum(change_bytes) >= snapshot_bytes:
                 self._commit(self._without_keys_of(changes, self.read()).unionByName(rows), version, _SNAPSHOT)
             else:
-                earlier = self._net_changes(self.spark.read.parquet(versions[0].path), versions[1:], F.lit(True))
-                self._commit(self._without_keys_of(changes, earlier.drop(_PART)).unionByName(changes), version, _FOLDED)
+                earlier = self._newest(self._changes(self.spark.read.parquet(versions[0].path), versions[1:]))
+                earlier = self._without_keys_of(changes, earlier.drop(_PART, "_version"))
+                self._commit(earlier.unionByName(changes), version, _FOLDED)
 
-    def _net_changes(self, snapshot: DataFrame, versions: Sequence[_Version], wanted: Column) -> DataFrame:
+    def _changes(self, snapshot: DataFrame, versions: Sequence[_Version]) -> DataFrame:
         reader = self.spark.read.schema(snapshot.withColumn("_deleted", F.lit(False)).schema)
-        changes = union_all(reader.parquet(it.path).withColumn("_version", F.lit(it.number)) for it in versions)
-        changes = changes.where(wanted)
-        if len(versions) > 1:
-            changes = with_group_aggregates(changes, self.keys, _newest=F.max("_version")).where("_version = _newest")
-        return changes.drop("_version", "_newest")
+        return union_all(reader.parquet(it.path).withColumn("_version", F.lit(it.number)) for it in versions)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        dated = with_group_aggregates(changes, self.keys, _newest=F.max("_version"))
+        return dated.where("_version = _newest").drop("_newest")
 
     def _without_keys_of(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         return lookup(rows, changes.select(*self.keys).distinct(), self.keys, "anti")
