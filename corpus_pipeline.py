@@ -5,6 +5,8 @@ columns that they were given. Each result is written as Parquet to the shared ch
 reads it, so a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from locusrank.llm.line_dedup import without_repeated_lines
 from locusrank.llm.minhash import drop_near_duplicates
 from locusrank.llm.quality_classifier import is_good, learn_quality
 from locusrank.llm.queries import SOURCE_WEIGHTS, TRAINING_RANKS, read_table, tokenizer_file
+from locusrank.llm.texts import or_empty
 from locusrank.plans.scratch import materialize, release, temporary_tables
+from locusrank.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +45,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row of the mix its ``doc_id``, ``lang``, ``source``, ``n_tokens`` and ``token_ids``."""
-    encoded = bpe.encode(docs, tokenizer_file(TRAINING_RANKS))
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Every row's ``token_ids`` and ``n_tokens``, and ``round_trip``: whether the ids decode to its text again."""
+    return bpe.encode_and_decode(docs, tokenizer_file(TRAINING_RANKS)).select(
+        *("doc_id", "lang", "source", "token_ids"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == or_empty("text").cast("binary")).alias("round_trip"),
+    )
 
 
 STAGES = [
@@ -64,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = keep(materialize(stage(spark, earlier, sf_dir)))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
