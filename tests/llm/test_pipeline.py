@@ -30,8 +30,8 @@ def test_every_stage_takes_effect(spark, data_root):
     assert distinct == {root: cleaned[root] for root in plain.text_components(cleaned, 5, 80).values()} != cleaned
     assert all(row.text == distinct[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     assert set(Counter(row.doc_id for row in mixed).values()) == {1, 2, 3}
-    encoded = [(row.doc_id, plain.token_ids(row.text)) for row in mixed]
-    assert_same_rows(tables[5].select("doc_id", "token_ids"), encoded)
+    encoded = [(row.doc_id, plain.token_ids(row.text), True) for row in mixed]
+    assert_same_rows(tables[5].select("doc_id", "token_ids", "round_trip"), encoded)
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path):
