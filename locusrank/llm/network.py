@@ -6,7 +6,9 @@ import numpy as np
 
 HIDDEN_UNITS = 32
 _FOLDS = 4
-_STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 256, 0.01, 1e-3
+_STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 256, 0.01
+# With few labels, a penalty on absolute weights finds the few features that matter; one on squares uses them all.
+_L1_PENALTY = 3e-3
 # Where held-out rows are separated perfectly the best temperature is 0, so the search needs a floor.
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
@@ -49,7 +51,7 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> Network:
     for step in range(1, _STEPS + 1):
         batch, rate = random.integers(rows, size=min(rows, _BATCH_ROWS)), _LEARNING_RATE * (1 - step / _STEPS)
         for layer, slope, mean, square in zip(layers, _gradients(layers, inputs[batch], labels[batch]), means, squares):
-            slope += _WEIGHT_DECAY * layer
+            slope += _L1_PENALTY * np.sign(layer)
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             layer -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
