@@ -1,5 +1,7 @@
 """Jobs that make, take in and mend neighbour list files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.operators import list_files
@@ -7,7 +9,7 @@ from locusrank.operators.mapping import map_identifiers, within_species
 from locusrank.operators.network import build_network, to_lists
 from locusrank.operators.proximity import count_neighbours, known_genes
 from locusrank.operators.text_lists import build_text_lists, count_in_text
-from locusrank.plans.scratch import materialize, temporary_tables
+from locusrank.plans.scratch import materialize, temporary_tables, with_row_count
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import readers, writers
 
@@ -30,7 +32,8 @@ def write_neighbours(links: DataFrame, mapping: DataFrame, output: str, rules: R
         if rules.counts_from_text:
             lists = writers.write_table(build_text_lists(links, mapping, rules), table)
         else:
-            lists = keep(materialize(to_lists(writers.write_table(build_network(links, mapping, rules), table))))
+            network = with_row_count(build_network(links, mapping, rules), partial(writers.write_table, path=table))
+            lists = keep(materialize(to_lists(network)))
     writers.write_interactor_lists(lists, f"{output}/interactors")
     return lists
 
@@ -42,7 +45,8 @@ def neighbour_table(rules: Rules) -> str:
 
 def count_written_neighbours(scored: DataFrame, output: str, rules: Rules = INTENDED) -> DataFrame:
     """Each gene's counts, from what :func:`write_neighbours` wrote to ``output`` under the same rules."""
-    neighbours = scored.sparkSession.read.parquet(f"{output}/{neighbour_table(rules)}")
+    columns = "gene string, interactors string" if rules.counts_from_text else "gene string, neighbour string"
+    neighbours = scored.sparkSession.read.schema(columns).parquet(f"{output}/{neighbour_table(rules)}")
     if rules.counts_from_text:
         return count_in_text(scored, neighbours, rules)
     return count_neighbours(neighbours, known_genes(scored, rules))

@@ -14,7 +14,7 @@ from locusrank.operators.selection import PLACE, distinct_candidates, select_gen
 from locusrank.operators.statistics import describe_loci, with_locus_statistics
 from locusrank.operators.text_lists import count_in_text
 from locusrank.plans.parallel import concurrently
-from locusrank.plans.scratch import materialize, temporary_tables
+from locusrank.plans.scratch import materialize, temporary_tables, with_row_count
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import readers, schemas, writers
 
@@ -49,7 +49,7 @@ def write_selection(
     """
     with temporary_tables() as keep:
         candidates = distinct_candidates(scored).select(*schemas.SCORED_GENES)
-        candidates = materialize(candidates.withColumn("row", F.monotonically_increasing_id()))
+        candidates = with_row_count(candidates.withColumn("row", F.monotonically_increasing_id()))
         decisions = select_genes(candidates.select("row", *_DECIDING), counts, rules)
         won = decisions.where("wins").join(candidates.drop(*_DECIDING), "row").drop("row")
         results = {

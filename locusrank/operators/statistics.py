@@ -18,8 +18,13 @@ def describe_loci(candidates: DataFrame, rules: Rules = INTENDED, with_genes: bo
     score is. Equal scores give exactly 0, not the noise that summing doubles leaves.
     """
     gene = F.coalesce("gene", F.lit(MISSING)) if with_genes else F.lit(None).cast("string")
-    members = candidates.select("loci", gene.alias("gene"), "rf_score")
-    summary = by_group_size(members, ["loci"], _summarise_at_once, lambda hot: _summarise_in_slices(hot, with_genes))
+    members = "loci", gene.alias("gene"), "rf_score"
+    summary = by_group_size(
+        candidates,
+        ["loci"],
+        lambda ordinary: _summarise_at_once(ordinary.select(*members)),
+        lambda hot: _summarise_in_slices(hot.select(*members), with_genes),
+    )
 
     size, scored, mean = F.col("candidates"), F.col("scored"), F.col("mean")
     variance = F.when(scored > 1, F.when(F.col("lowest") == F.col("highest"), 0.0).otherwise(F.col("variance")))

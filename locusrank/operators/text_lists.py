@@ -14,7 +14,7 @@ from locusrank.operators.proximity import DIRECT, SECONDARY, count_neighbours, i
 from locusrank.operators.substrings import count_occurrences, reaching_across
 from locusrank.plans.groups import by_group_size, join_items_in_slices, joined_in_order, running
 from locusrank.plans.joins import lookup, lookup_counts, union_all, with_group_aggregates
-from locusrank.plans.scratch import materialize
+from locusrank.plans.scratch import materialize, materialize_counted, with_row_count
 from locusrank.rules import AS_WRITTEN, Rules
 
 _SIDES = ("incoming", "outgoing")
@@ -52,33 +52,30 @@ def glued_items(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN)
 
 def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
     """Both counts of every distinct scored gene, the null gene included, with the flaws that ``rules`` asks for."""
-    genes = materialize(_scored_genes(scored, rules))
-    known = genes.where("known").select("gene")
-    stretches = in_stretches(lists.dropna(subset="gene"), reaching_across(known) if rules.substring_matches else "")
-    stretches = materialize(stretches)
+    genes, open_ends = _scored_genes(scored, rules)
+    stretches = materialize(in_stretches(lists.dropna(subset="gene"), open_ends))
     if rules.glued_lists:
         items = stretches.select("gene", F.explode(text.plain_items(F.col("interactors"))).alias("neighbour"))
     else:
         items = symbols_named(stretches).distinct()
     counts = _count_items(genes, items, rules)
-    return _with_occurrences(counts, stretches, known) if rules.substring_matches else counts
+    return _with_occurrences(counts, stretches, genes) if rules.substring_matches else counts
 
 
 def count_in_pairs(scored: DataFrame, items: DataFrame, rules: Rules, order: str = "neighbour") -> DataFrame:
     """The same from a stored table with a row for each item of a list, which stand there in the given ``order``."""
-    genes = materialize(_scored_genes(scored, rules))
+    genes, open_ends = _scored_genes(scored, rules)
     counts = _count_items(genes, items, rules)
     if not rules.substring_matches:
         return counts
 
-    known = genes.where("known").select("gene")
-    if open_ends := list(reaching_across(known)):
-        closes = (~F.right(F.concat(F.lit(text.SEPARATOR), "neighbour"), F.lit(1)).isin(open_ends)).cast("int")
+    if open_ends:
+        closes = (~F.right(F.concat(F.lit(text.SEPARATOR), "neighbour"), F.lit(1)).isin(*open_ends)).cast("int")
         runs = running(items, ["gene"], [order], closed=closes).groupBy("gene", (F.col("closed") - closes).alias("run"))
         items, order = runs.agg(joined_in_order("neighbour", [order])), "run"
     items = with_group_aggregates(items, ["gene"], start=F.min(order))
     stretches = items.select("gene", "neighbour", F.col(order) == F.col("start")).toDF("gene", "interactors", "first")
-    return _with_occurrences(counts, materialize(stretches), known)
+    return _with_occurrences(counts, materialize(stretches), genes)
 
 
 def _list_entries(links: DataFrame, mapping: DataFrame, rules: Rules) -> DataFrame:
@@ -100,7 +97,7 @@ def _list_entries(links: DataFrame, mapping: DataFrame, rules: Rules) -> DataFra
         )
 
     ends = F.when(F.col("protein_a") == F.col("protein_b"), 1).otherwise(2)
-    return materialize(pairs.select(F.inline(F.slice(F.array(entry("a", "b"), entry("b", "a")), 1, ends))))
+    return with_row_count(pairs.select(F.inline(F.slice(F.array(entry("a", "b"), entry("b", "a")), 1, ends))))
 
 
 def _glued_items(entries: DataFrame) -> DataFrame:
@@ -129,15 +126,19 @@ def _stripped_sides() -> list[Column]:
     return [text.strip_missing_marker(F.col(side)) for side in _SIDES]
 
 
-def _with_occurrences(counts: DataFrame, stretches: DataFrame, known: DataFrame) -> DataFrame:
+def _with_occurrences(counts: DataFrame, stretches: DataFrame, genes: DataFrame) -> DataFrame:
     """The counts with the direct one replaced by how often a known symbol occurs anywhere in the gene's list."""
     as_in_list = F.concat(F.when(F.col("first"), "").otherwise(text.SEPARATOR), "interactors").alias("text")
+    known = genes.where("known").select("gene")
     found = count_occurrences(stretches.select("gene", as_in_list), "gene", "text", known).toDF("gene", DIRECT)
     return lookup_counts(counts.drop(DIRECT), found, ["gene"]).select("gene", DIRECT, SECONDARY)
 
 
-def _scored_genes(scored: DataFrame, rules: Rules) -> DataFrame:
-    return scored.groupBy("gene").agg(F.count("*").alias("scored_rows"), F.bool_or(is_known(rules)).alias("known"))
+def _scored_genes(scored: DataFrame, rules: Rules) -> tuple[DataFrame, str]:
+    """Each gene's rows and whether it is ``known``, and where a known symbol could reach across a separator."""
+    genes = scored.groupBy("gene").agg(F.count("*").alias("scored_rows"), F.bool_or(is_known(rules)).alias("known"))
+    genes, with_commas = materialize_counted(genes, F.col("known") & F.col("gene").contains(","))
+    return genes, reaching_across(genes.where("known").select("gene")) if with_commas else ""
 
 
 def _count_items(genes: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from locusrank.functions.lists import SEPARATOR
 from locusrank.plans.joins import attach, lookup
-from locusrank.plans.scratch import materialize, materialize_counted, release
+from locusrank.plans.scratch import known_row_count, materialize, materialize_counted, release
 
 MAX_GROUP_ROWS = "spark.locusrank.maxGroupRows"
 # What one Spark row can hold, with some room for its other columns.
@@ -39,8 +39,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, oversized: Plan) -> DataFrame:
     """Count the groups' rows, then apply one plan to those that fit a task and an equivalent one to the rest."""
-    hot = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
-    if hot.isEmpty():
+    limit = max_group_rows(rows.sparkSession)
+    hot = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    if known_row_count(rows) <= limit or hot.isEmpty():
         return ordinary(rows)
     hot = materialize(hot.select(*keys))
     return ordinary(lookup(rows, hot, keys, "anti")).unionByName(oversized(lookup(rows, hot, keys, "semi")))

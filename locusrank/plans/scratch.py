@@ -4,6 +4,7 @@ A written table cuts lineage and outlives any executor. Unlike ``DataFrame.check
 size, so Spark broadcasts it only if it really is small, and its readers skip the columns they do not need.
 """
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _BYTES_PER_FILE = 16 << 20
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
@@ -65,6 +67,19 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
     return table, metrics["rows_found"]
 
 
+def with_row_count(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store the rows, and count them on the way for :func:`known_row_count`."""
+    observation = Observation()
+    table = store(rows.observe(observation, F.count("*").alias("rows")))
+    _row_counts[table] = observation.get["rows"]
+    return table
+
+
+def known_row_count(table: DataFrame) -> float:
+    """The rows of a table from :func:`with_row_count`. Any other may have infinitely many."""
+    return _row_counts.get(table, math.inf)
+
+
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize flat rows and measure the bytes that they take in memory. A table from here is not written again."""
     if rows not in _sizes:
