@@ -3,7 +3,7 @@
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.chance import hypergeometric_tail
@@ -11,22 +11,23 @@ from locusrank.functions.values import or_zero
 from locusrank.graph.connectivity import label_components
 from locusrank.graph.messages import Graph
 from locusrank.operators.network import degrees, without_self_links
-from locusrank.plans.joins import attach, flag_members, lookup
+from locusrank.plans.joins import attach, broadcast_if_small, flag_members, lookup
 from locusrank.plans.scratch import materialize, materialize_measured, release
 
 # Early levels ask for denser modules than the last ones. Otherwise a hub's module would swallow its neighbours
-# before they have found each other.
+# before they have found each other. They only give a start, so they settle for ten times the usual gain.
 _WARM_UP_RESOLUTIONS = (4.0, 2.0)
 
 # If all nodes moved at once, neighbours would keep swapping modules. Each sits a sweep out by chance.
-_MOVING_PERCENT = 80
+_MOVING_SHARE = 0.8
+_NODE_BYTES = 64
 
 
-def find_modules(network: DataFrame, min_gain: float = 5e-4, seed: int = 0) -> DataFrame:
+def find_modules(network: DataFrame, min_gain: float = 2e-3, seed: int = 0) -> DataFrame:
     """The ``module`` of every gene of a stored network, named by its first symbol. A rerun gives the same partition.
 
-    On each level the nodes move to the neighbouring module that raises the modularity most, until a sweep gains less
-    than ``min_gain``. The modules then become the nodes of the next level, until a level gains less than that. Then
+    On each level the nodes move to the neighbouring module that raises the modularity most, until no sweep could
+    gain ``min_gain``. The modules then become the nodes of the next level, until a level gains less than that. Then
     single genes may move once more, and a module that has fallen apart is split, so that every module is connected.
     """
     graph = Graph(without_self_links(network))
@@ -37,14 +38,14 @@ def find_modules(network: DataFrame, min_gain: float = 5e-4, seed: int = 0) -> D
     nodes, edges, modularity = genes, links, -1.0
     for level in count() if graph.edge_count else ():
         warming_up = level < len(_WARM_UP_RESOLUTIONS)
-        resolution = _WARM_UP_RESOLUTIONS[level] if warming_up else 1.0
-        placed = _settle(nodes.withColumn("module", F.col("id")), edges, resolution, graph.edge_count, min_gain)
+        resolution, least = (_WARM_UP_RESOLUTIONS[level], 10 * min_gain) if warming_up else (1.0, min_gain)
+        placed = _settle(nodes.withColumn("module", F.col("id")), edges, graph, resolution, least)
         merged = placed.select("id", "module").toDF("module", "merged")
         members = attach(members, merged, "module").withColumn("module", F.col("merged")).drop("merged")
         nodes, edges, reached = _merge_modules(placed, edges, graph.edge_count)
         gain, modularity = reached - modularity, reached
         if gain < min_gain and not warming_up:
-            members = _settle(materialize(members), links, 1.0, graph.edge_count, min_gain)
+            members = _settle(materialize(members), links, graph, 1.0, min_gain)
             break
 
     return _connected_parts(graph.nodes.join(members, "id").select("gene", "module"), network)
@@ -86,29 +87,38 @@ def _connected_parts(modules: DataFrame, network: DataFrame) -> DataFrame:
     return label_components(genes, inside, genes.limit(0)).select("gene", F.col("component").alias("module"))
 
 
-def _settle(placed: DataFrame, edges: DataFrame, resolution: float, total: int, min_gain: float) -> DataFrame:
-    """Sweep until one gains less than ``min_gain``, and return the best placement. A sweep rates the one before it."""
-    best, highest, has_moved = placed, -math.inf, False
+def _settle(placed: DataFrame, edges: DataFrame, graph: Graph, resolution: float, min_gain: float) -> DataFrame:
+    """Sweep until the moves that are left promise less than ``min_gain``, and return the best placement met.
+
+    A sweep rates the placement that it starts from. If the moves before it have got in each other's way and gained
+    less than ``min_gain``, half as many nodes move from then on.
+    """
+    best, highest, moving, has_moved = placed, -math.inf, _MOVING_SHARE, False
     for sweep in count():
-        moved = _move_nodes(placed, edges, resolution / total, sweep)
+        may_move = F.pmod(F.xxhash64("tag", F.lit(sweep)), 2**32) < moving * 2**32
         moved, found = materialize_measured(
-            moved, quality=F.sum("home_worth") / total, moves=F.count_if("moves"), possible=F.sum("gain") / total
+            _move_nodes(placed, edges, graph, resolution, may_move),
+            quality=F.sum("home_worth") / graph.edge_count,
+            possible=F.sum("gain") / graph.edge_count,
+            moves=F.count_if("moves"),
         )
-        gain = found["quality"] - highest
-        if gain > 0:
-            release(*{best} - {placed})
+        if has_moved and found["quality"] - highest < min_gain:
+            moving /= 2
+        tables = {best, placed}
+        if found["quality"] > highest:
             best, highest = placed, found["quality"]
-        # A sweep in which all nodes that could gain sat out says nothing about convergence.
-        if found["possible"] < min_gain or (has_moved and gain < min_gain):
-            release(*{placed, moved} - {best})
+        release(*tables - {best})
+        if moving * found["possible"] < min_gain:
+            release(moved)
             return best
         placed, has_moved = moved, found["moves"] > 0
 
 
-def _move_nodes(placed: DataFrame, edges: DataFrame, penalty: float, sweep: int) -> DataFrame:
+def _move_nodes(placed: DataFrame, edges: DataFrame, graph: Graph, resolution: float, may_move: Column) -> DataFrame:
     """One sweep: a module is worth its links to the node, less those that their volumes would give by chance."""
-    nodes = placed.select("id", "volume", "tag", F.col("module").alias("home"))
-    offers = attach(edges, placed.select(F.col("id").alias("to"), "module"), "to").drop("to")
+    penalty, size = resolution / graph.edge_count, _NODE_BYTES * graph.node_count
+    nodes = broadcast_if_small(placed.select("id", "volume", "tag", F.col("module").alias("home")), size)
+    offers = attach(edges, nodes.select("id", "home").toDF("to", "module"), "to").drop("to")
     staying = placed.select("id", "module", F.lit(0).alias("weight"))
     options = offers.unionByName(staying).groupBy("id", "module").agg(F.sum("weight").alias("weight"))
     totals = placed.groupBy("module").agg(
@@ -122,9 +132,9 @@ def _move_nodes(placed: DataFrame, edges: DataFrame, penalty: float, sweep: int)
     home, home_worth = F.max("home"), F.max(F.when(at_home, worth))
     # Of two lone nodes that want each other, one has to wait, or they would only trade places.
     waits = F.bool_or(at_home & F.col("lone")) & best["lone"] & (best["module_tag"] < F.col("tag"))
-    moves = (F.pmod(F.xxhash64("tag", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT) & ~waits & (best["module"] != home)
+    moves = may_move & ~waits & (best["module"] != home)
     return (
-        attach(attach(options, nodes, "id"), totals, "module")
+        attach(attach(options, nodes, "id"), broadcast_if_small(totals, size), "module")
         .groupBy("id", "volume", "tag")
         .agg(
             F.when(moves, best["module"]).otherwise(home).alias("module"),
