@@ -6,6 +6,8 @@
 3. Each other node follows the most central node with which it shares a key. Those that are near duplicates of their
    leader form its *core*. A core is connected already, so however large it is, its pairs are never looked at.
 4. All other pairs of groups that share a key are compared in tiles: by Hamming distance, then on the full sets.
+   Where that would take many tiles, nodes with too many shingles of their own to link with anyone there are set aside
+   first. That is exact, and empties the large groups that a shared template or passage makes.
 """
 
 from collections.abc import Iterator
@@ -20,14 +22,14 @@ from locusrank.llm import tiles
 from locusrank.llm.components import connected_components, local_roots
 from locusrank.llm.signatures import Scheme
 from locusrank.llm.workers import as_matrix, map_batches, map_column, map_texts
-from locusrank.plans.joins import attach, broadcast_if_small, lookup, with_group_aggregates
-from locusrank.plans.scratch import materialize, materialize_counted, materialize_measured, release
+from locusrank.plans.joins import attach, broadcast_if_small, lookup
+from locusrank.plans.scratch import compacted, materialize, materialize_counted, materialize_measured, temporary_tables
 
 BLOCK_SHINGLES = 1 << 19
 # A member of a tile costs at least as much as so many shingles, which also bounds the members of a block.
 _LEAST_WEIGHT = 512
 _SHINGLES_PER_PRODUCT = 2048
-_ROW_BYTES = 64
+_ROW_BYTES, _ENTRY_BYTES = 64, 24
 
 
 def near_duplicate_texts(docs: DataFrame, scheme: Scheme = Scheme(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -37,28 +39,25 @@ def near_duplicate_texts(docs: DataFrame, scheme: Scheme = Scheme(), block_shing
     and ``kept`` (whether that is its own). Every link is confirmed on the full sets of 64-bit shingle hashes, and
     every pair within the signatures' radius is considered. A pair exactly on the threshold is linked.
 
-    A row links with nothing if its id or text is null or it has no word. Rows with the same id are one document, and
-    each is returned. Other columns are ignored. A task holds about twice ``block_shingles`` shingles at a time.
+    A row links with nothing if its id or text is null or it has no word. Repeated rows are all returned. If one id
+    has different texts, each row gets the component of its own, and that id may join them. Other columns are ignored. A
+    task holds about twice ``block_shingles`` shingles at a time.
     """
     sketch = map_texts("text", scheme.sketches, "n_shingles long, digest binary, signature array<short>")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    sketches = texts.select("doc_id", "text_hash", sketch.alias("sketch")).select("doc_id", "text_hash", "sketch.*")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    sketches = texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sketches = materialize(sketches.withColumn("digest", F.when(can_link, F.col("digest"))))
-    nodes = materialize(
-        sketches.where(can_link)
-        .groupBy("digest")
-        .agg(F.min(F.struct(F.col("doc_id").alias("node"), "text_hash", "signature")).alias("first"))
-        .select("digest", "first.*")
-    )
+    first = F.min("doc_id").alias("node"), F.any_value("signature").alias("signature")
+    nodes = materialize(sketches.where(can_link).groupBy("digest").agg(*first))
 
-    index = _shared_keys(nodes, scheme)
-    members, count = _grouped_members(texts.withColumnRenamed("doc_id", "node"), nodes, index, scheme)
-    compared = tiles.map_tiles(
-        _in_tiles(members, count, index, block_shingles), lambda tile: _compare(tile, scheme), "node long, root long"
-    )
-    components = connected_components(members.where("core").select("node", "leader").union(compared))
-    release(index, members)
+    with temporary_tables() as keep:
+        index = _shared_keys(nodes, scheme)
+        members, count = _grouped_members(texts.toDF("node", "text"), index, scheme)
+        seats = _in_tiles(_seated(members, count, index), count, scheme, block_shingles)
+        compared = tiles.map_tiles(seats, lambda tile: _compare(tile, scheme), "node long, root long")
+        links = members.where("core").select("node", "leader").union(compared)
+        components = broadcast_if_small(keep(connected_components(links)), _ROW_BYTES * count)
 
     per_set = lookup(nodes.select("digest", "node"), components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
@@ -79,17 +78,25 @@ def drop_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFram
 
 
 def _shared_keys(nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """The index: a row of ``key`` and ``node`` wherever several nodes have the key, with their number as ``size``.
+    """The index: each ``node`` that has ``keys`` in common with others, with these and the ``leader`` it follows.
 
-    Entries are dealt out in ranges of key and node, which splits a crowded key, and thinned out in that order.
+    Entries are dealt out in ranges of key and node, which splits a crowded key, and thinned out in that order. The
+    more holders a node's keys have, the more central it is.
     """
     keys = map_column(F.col("signature"), lambda batches: map(scheme.keys, batches), "array<long>")
     entries = nodes.select(keys.alias("keys"), "node").select(F.explode("keys").alias("key"), "node")
     in_order = entries.repartitionByRange("key", "node").sortWithinPartitions("key")
-    thinned = materialize(map_batches(in_order, _without_lone_keys, "key long, node long"))
-    index = materialize(with_group_aggregates(thinned, ["key"], size=F.count("*")).where(F.col("size") > 1))
-    release(thinned)
-    return index
+    entries, count = materialize_counted(map_batches(in_order, _without_lone_keys, "key long, node long"))
+
+    def pass_on(rows: DataFrame, per_key: DataFrame, per_node: Column) -> DataFrame:
+        joined = lookup(rows, broadcast_if_small(per_key, _ENTRY_BYTES * count), "key")
+        return materialize(joined.groupBy("node").agg(per_node, F.collect_list("key").alias("keys")))
+
+    holders = entries.groupBy("key").count().where("count > 1")
+    ranked = pass_on(entries, holders, F.sum("count").alias("centrality"))
+    ranked = ranked.select("node", "centrality", F.explode("keys").alias("key"))
+    most_central = ranked.groupBy("key").agg(F.max(F.struct("centrality", "node")).alias("best"))
+    return pass_on(ranked, most_central, F.max("best")["node"].alias("leader"))
 
 
 def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,64 +107,87 @@ def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield batch.filter(continued[:-1] | continued[1:])
 
 
-def _grouped_members(texts: DataFrame, nodes: DataFrame, index: DataFrame, scheme: Scheme) -> tuple[DataFrame, int]:
+def _grouped_members(texts: DataFrame, index: DataFrame, scheme: Scheme) -> tuple[DataFrame, int]:
     """The indexed nodes with their ``signature``, ``shingles`` and ``leader``, and whether they are in its ``core``."""
-    rank = F.struct(F.sum("size").alias("centrality"), "node")
-    ranked = index.groupBy("node").agg(rank.alias("rank"), F.collect_list("key").alias("keys"))
-    ranked = ranked.select("node", "rank", F.explode("keys").alias("key"))
-    leaders = with_group_aggregates(ranked, ["key"], best=F.max("rank")).groupBy("node")
-    leaders, count = materialize_counted(
-        leaders.agg(F.max("best")["node"].alias("leader")).join(nodes.drop("digest"), "node")
-    )
-
-    own = ["node", "text_hash"]
-    wanted = broadcast_if_small(leaders.select(*own), _ROW_BYTES * count)
-    shingles = map_texts("text", scheme.shingle_sets, "array<long>")
-    sets = texts.join(wanted, own, "semi").select(*own, shingles.alias("shingles")).dropDuplicates(own)
-    sets = materialize(sets.join(leaders, own).drop("text_hash"))
+    count = index.count()
+    followers = texts.join(broadcast_if_small(index.select("node", "leader"), _ROW_BYTES * count), "node")
+    full = map_texts("text", scheme.full_sketches, "shingles array<long>, signature array<short>")
+    sets = materialize(followers.withColumn("full", full).select("node", "leader", "full.*").distinct())
 
-    leading = broadcast_if_small(leaders.select(F.col("leader").alias("node")), _ROW_BYTES * count)
+    leading = broadcast_if_small(index.select(F.col("leader").alias("node")), _ROW_BYTES * count)
     models = sets.join(leading, "node", "semi").select("node", "signature", "shingles").toDF("leader", "model", "its")
     distance = F.size(F.array_remove(F.zip_with("signature", "model", lambda one, other: one == other), True))
-    common = F.size(F.array_intersect("shingles", "its")).cast("long")
-    near = (distance <= scheme.radius) & _similar(common, F.size("shingles") + F.size("its"), scheme)
-    members = materialize(attach(sets, models, "leader").withColumn("core", near).drop("model", "its"))
-    release(leaders, sets)
-    return members, count
-
-
-def _in_tiles(members: DataFrame, count: int, index: DataFrame, capacity: int) -> DataFrame:
-    """Of two groups that share a key the lighter is the guest of the heavier, and a tile has a block of each side."""
-    group = F.struct("leader", "core").alias("group")
-    weight = F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT))
-    weights = members.groupBy(group).agg(F.sum(weight).alias("weight"))
-    holders = index.join(broadcast_if_small(members.select("node", group), _ROW_BYTES * count), "node")
+    common, size = F.size(F.array_intersect("shingles", "its")).cast("long"), F.size("shingles").cast("long")
+    near = (distance <= scheme.radius) & _similar(common, size + F.size("its"), scheme)
+    added = {"core": near, "size": size, "member": F.xxhash64("node", "shingles")}
+    return materialize(attach(sets, models, "leader").withColumns(added).drop("model", "its")), count
+
+
+def _weight() -> Column:
+    return F.greatest("size", F.lit(_LEAST_WEIGHT))
+
+
+def _seated(members: DataFrame, count: int, index: DataFrame) -> DataFrame:
+    """Of two groups that share a key the lighter visits the heavier. A member gets a row for each of its hosts."""
+    members = members.withColumn("group", F.struct("leader", "core"))
+    weights = members.groupBy("group").agg(F.sum(_weight()).alias("weight"))
+    holders = index.join(broadcast_if_small(members.select("node", "group"), _ROW_BYTES * count), "node")
     holders = attach(holders, broadcast_if_small(weights, _ROW_BYTES * count), "group")
-    holders = holders.select("key", F.struct("weight", "group")).distinct()
+    holders = holders.select(F.explode("keys"), F.struct("weight", "group")).distinct()
     host, guest = F.col("host"), F.col("guest")
-    visits = lookup(holders.toDF("key", "host"), holders.toDF("key", "guest"), "key").drop("key")
-    visits = visits.where((guest < host) | ((guest == host) & ~host["group"]["core"])).distinct()
-    visits, visit_count = materialize_counted(
-        with_group_aggregates(visits, ["host"], guests=F.sum(guest["weight"])).select(
-            host["group"].alias("host"),
-            guest["group"].alias("group"),
-            tiles.blocks_needed(host["weight"], capacity).alias("rows"),
-            tiles.blocks_needed(F.col("guests"), capacity).alias("columns"),
+    visits = lookup(holders.toDF("key", "host"), holders.toDF("key", "guest"), "key")
+    visits = visits.where((guest < host) | ((guest == host) & ~host["group"]["core"]))
+
+    def role(side: Column, at_home: bool) -> Column:
+        return F.struct(host["group"].alias("host"), side["group"].alias("group"), F.lit(at_home).alias("at_home"))
+
+    roles = visits.select(F.inline(F.array(role(host, True), role(guest, False)))).distinct()
+    roles, role_count = materialize_counted(compacted(roles, _ROW_BYTES * count))
+    return lookup(members, broadcast_if_small(roles, 2 * _ROW_BYTES * role_count), "group")
+
+
+def _in_tiles(seated: DataFrame, count: int, scheme: Scheme, capacity: int) -> DataFrame:
+    """A row for each member and tile. A host's members fill the ``rows`` of its grid, its guests the ``columns``."""
+    at_home, host = F.col("at_home"), F.col("host")
+
+    def grids_for(present: DataFrame) -> tuple[DataFrame, int]:
+        grids = present.groupBy("host").agg(
+            tiles.blocks_needed(F.sum(F.when(at_home, _weight())), capacity).alias("rows"),
+            tiles.blocks_needed(F.sum(F.when(~at_home, _weight())), capacity).alias("columns"),
+            F.min("size").alias("smallest"),
         )
-    )
+        grids, large = materialize_counted(compacted(grids.dropna(), _ROW_BYTES * count), _is_large())
+        return broadcast_if_small(grids, _ROW_BYTES * count), large
+
+    grids, large = grids_for(seated)
+    if large:
+        loners = _loners(lookup(seated, grids.where(_is_large()), "host"), scheme)
+        loners, loner_count = materialize_counted(compacted(loners, _ROW_BYTES * count))
+        seated = lookup(seated, broadcast_if_small(loners, _ROW_BYTES * loner_count), loners.columns, "anti")
+        grids, _ = grids_for(seated)
 
-    hosts = visits.withColumn("group", host).distinct()
-    roles = hosts.withColumn("at_home", F.lit(True)).union(visits.withColumn("at_home", F.lit(False)))
-    roles = broadcast_if_small(roles, 4 * _ROW_BYTES * visit_count)
-    seated = lookup(members.select(group, "node", "signature", "shingles"), roles, "group")
-    at_home = F.col("at_home")
     opposite = tiles.each_block(F.when(at_home, F.col("columns")).otherwise(F.col("rows")))
     row = F.when(at_home, tiles.block_of("node", "rows")).otherwise(F.col("opposite"))
     column = F.when(at_home, F.col("opposite")).otherwise(tiles.block_of("node", "columns"))
-    return seated.withColumn("opposite", opposite).select(
-        F.struct(host["leader"], host["core"].cast("int"), row, column).alias("tile"),
-        *("at_home", "node", "signature", "shingles"),
+    tile = F.struct(host["leader"], host["core"].cast("int"), row, column).alias("tile")
+    placed = lookup(seated, grids, "host").withColumn("opposite", opposite)
+    return placed.select(tile, "at_home", "node", "signature", "shingles")
+
+
+def _is_large() -> Column:
+    return F.least("rows", "columns") > 1
+
+
+def _loners(seated: DataFrame, scheme: Scheme) -> DataFrame:
+    """The members that would not link at a host even if the ``smallest`` set there had all the shingles they share."""
+    shingles = seated.select("host.*", "smallest", "member", "size", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("leader", "core", "smallest", "shingle").agg(
+        F.min("member").alias("member"), F.min("size").alias("size"), (F.min("member") == F.max("member")).alias("own")
     )
+    own = holders.where("own").groupBy(F.struct("leader", "core").alias("host"), "smallest", "member", "size").count()
+    shared = F.col("size") - F.col("count")
+    could_link = _similar(shared, F.col("size") + F.greatest(shared, "smallest"), scheme)
+    return own.where(~could_link).select("host", "member")
 
 
 def _compare(tile: pa.RecordBatch, scheme: Scheme) -> pa.RecordBatch:

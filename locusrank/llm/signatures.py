@@ -58,10 +58,12 @@ class Scheme:
             raise ValueError("the similarity is too low for signatures of this length")
         return [kept for chunk in chunks for kept in combinations(chunk.tolist(), len(chunk) - self.chunk_errors)]
 
-    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's distinct shingles as sorted 64-bit hashes."""
+    def full_sketches(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's distinct shingles as 64-bit hashes, and its signature."""
         sets = list(self._sets(texts))
-        return pa.ListArray.from_arrays(offsets_of([len(found) for found in sets]), np.concatenate(sets).view(np.int64))
+        shingles = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        signatures = as_lists(np.array([self._signature(found) for found in sets]))
+        return pa.StructArray.from_arrays([shingles, signatures], ["shingles", "signature"])
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """Each text's number of shingles, a 128-bit digest of their set, and its signature."""

@@ -91,6 +91,15 @@ def test_a_large_group_of_close_copies_is_never_compared_pairwise(spark, tile_si
     assert not tile_sizes
 
 
+def test_pages_of_one_template_are_not_compared_pairwise_but_their_copies_are_found(spark, tile_sizes):
+    chance = random.Random(14)
+    template = prose(chance, 200)
+    texts = [f"{template} {prose(chance, 60)}" for _ in range(1500)]
+    found = near_duplicate_texts(documents(spark, enumerate([*texts, mutated(chance, texts[7], 1)])))
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(1500, 7)])
+    assert sum(tile_sizes) < 20
+
+
 def test_the_threshold_itself_links_and_odd_rows_stand_alone(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{word}" for word in range(count + 4))
