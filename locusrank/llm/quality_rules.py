@@ -17,6 +17,7 @@ from locusrank.llm.texts import let, lines_of, or_empty, stripped, words_of
 from locusrank.plans.scratch import materialize_counted, release
 
 SYMBOLS = "[#*$%&|<>]"
+SAMPLE_ROWS = 1000
 # No rule counts as cheaper than this many seconds, below which timing a job measures only noise.
 _LEAST_SECONDS = 0.01
 
@@ -71,9 +72,12 @@ def standard_rules(measures: Mapping[str, Column] | None = None, text: str = "te
     }
 
 
-def estimate_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = 1000) -> list[Estimate]:
-    """Try each rule alone on at most ``sample_rows`` documents. The rule that rejects most per second comes first."""
-    sample, rows = materialize_counted(bounded_sample(docs, sample_rows))
+def estimate_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[Estimate]:
+    """Try each rule alone on a sample. The rule that rejects most per second comes first.
+
+    Draw the sample before adding any dear columns: Spark would compute them for all rows, and only then draw.
+    """
+    sample, rows = materialize_counted(sample)
 
     def trial(condition: Column) -> tuple[float, float]:
         started = time.perf_counter()
@@ -90,11 +94,12 @@ def estimate_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: in
 def apply_rules(docs: DataFrame, rules: Mapping[str, Column], order: Sequence[Estimate] | None = None) -> DataFrame:
     """Add ``failed_rule``, the first rule of the cascade that a row breaks, and ``kept``, true if there is none.
 
-    ``order`` is that of :func:`estimate_rules`, which is called if it is left out. A rule that is null for a row does
+    ``order`` is that of :func:`estimate_rules`, by default on ``SAMPLE_ROWS`` rows. A rule that is null for a row does
     not reject it. Under the standard rules a null or empty text is too short. Every row is judged on its own, and
     columns of the added names are replaced.
     """
-    cascade = (F.when(rules[step.rule], step.rule) for step in order or estimate_rules(docs, rules))
+    order = order or estimate_rules(bounded_sample(docs, SAMPLE_ROWS), rules)
+    cascade = (F.when(rules[step.rule], step.rule) for step in order)
     judged = docs.withColumn("failed_rule", F.coalesce(*cascade, F.lit(None).cast("string")))
     return judged.withColumn("kept", F.col("failed_rule").isNull())
 

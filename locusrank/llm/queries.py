@@ -13,7 +13,7 @@ from locusrank.llm import bpe, language, mixing, quality_classifier, quality_rul
 from locusrank.llm.embedding_dedup import near_duplicate_vectors
 from locusrank.llm.line_dedup import without_repeated_lines
 from locusrank.llm.minhash import near_duplicate_texts
-from locusrank.llm.sampling import in_fold
+from locusrank.llm.sampling import bounded_sample, in_fold
 from locusrank.llm.signatures import Scheme
 from locusrank.llm.token_counts import count_tokens
 from locusrank.sources.folder import DataFolder
@@ -73,9 +73,10 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, whether it is too short or repetitive, and whether it passes all standard rules."""
-    measures = quality_rules.text_measures()
+    docs, measures = read_table(spark, folder, "documents"), quality_rules.text_measures()
     rules = quality_rules.standard_rules({name: F.col(name) for name in measures})
-    judged = quality_rules.apply_rules(read_table(spark, folder, "documents").withColumns(measures), rules)
+    order = quality_rules.estimate_rules(bounded_sample(docs, quality_rules.SAMPLE_ROWS).withColumns(measures), rules)
+    judged = quality_rules.apply_rules(docs.withColumns(measures), rules, order)
     base_failed = rules["too_short"] | rules["repetitive"]
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
