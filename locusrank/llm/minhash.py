@@ -29,7 +29,8 @@ BLOCK_SHINGLES = 1 << 19
 # A member of a tile costs at least as much as so many shingles, which also bounds the members of a block.
 _LEAST_WEIGHT = 512
 _SHINGLES_PER_PRODUCT = 2048
-_ROW_BYTES, _ENTRY_BYTES = 64, 24
+# What a row of a few ids takes in a broadcast hash table.
+_ROW_BYTES = 128
 
 
 def near_duplicate_texts(docs: DataFrame, scheme: Scheme = Scheme(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -84,12 +85,13 @@ def _shared_keys(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     more holders a node's keys have, the more central it is.
     """
     keys = map_column(F.col("signature"), lambda batches: map(scheme.keys, batches), "array<long>")
-    entries = nodes.select(keys.alias("keys"), "node").select(F.explode("keys").alias("key"), "node")
+    # For a plain explode Spark would first test for empty arrays, by running the function in a second worker.
+    entries = nodes.select(keys.alias("keys"), "node").select(F.explode_outer("keys").alias("key"), "node")
     in_order = entries.repartitionByRange("key", "node").sortWithinPartitions("key")
     entries, count = materialize_counted(map_batches(in_order, _without_lone_keys, "key long, node long"))
 
     def pass_on(rows: DataFrame, per_key: DataFrame, per_node: Column) -> DataFrame:
-        joined = lookup(rows, broadcast_if_small(per_key, _ENTRY_BYTES * count), "key")
+        joined = lookup(rows, broadcast_if_small(per_key, _ROW_BYTES * count // 2), "key")
         return materialize(joined.groupBy("node").agg(per_node, F.collect_list("key").alias("keys")))
 
     holders = entries.groupBy("key").count().where("count > 1")

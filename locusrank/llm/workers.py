@@ -14,6 +14,7 @@ from locusrank.llm.texts import or_empty
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Work = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
@@ -25,10 +26,10 @@ def valid_text(text: Column | str) -> Column:
 
 def map_column(values: Column, work: Work, result_type: str) -> Column:
     """Apply ``work``, which yields one result for each value, to all batches of a task."""
-    _make_importable(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return work(batches)
+        return _then_release(work(batches))
 
     return F.arrow_udf(over_batches, result_type)(values)
 
@@ -46,8 +47,8 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    _make_importable(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(work(batches)), schema)
 
 
 def text_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -91,8 +92,18 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let local workers find the library where this process did. A cluster has it installed or in ``--py-files``."""
+def _then_release(results: Iterator) -> Iterator:
+    """A worker outlives its task, and would otherwise hold on to all the memory that Arrow has freed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Have batches sent in sizes that suit long texts, unless the session says otherwise.
+
+    Also let local workers find the library where this process did. A cluster has it installed or in ``--py-files``.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(8 * CHUNK_BYTES)))
     context = spark.sparkContext
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
