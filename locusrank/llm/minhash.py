@@ -144,7 +144,7 @@ def _seated(members: DataFrame, count: int, index: DataFrame) -> DataFrame:
         return F.struct(host["group"].alias("host"), side["group"].alias("group"), F.lit(at_home).alias("at_home"))
 
     roles = visits.select(F.inline(F.array(role(host, True), role(guest, False)))).distinct()
-    roles, role_count = materialize_counted(compacted(roles, _ROW_BYTES * count))
+    roles, role_count = materialize_counted(roles)
     return lookup(members, broadcast_if_small(roles, 2 * _ROW_BYTES * role_count), "group")
 
 
@@ -164,7 +164,7 @@ def _in_tiles(seated: DataFrame, count: int, scheme: Scheme, capacity: int) -> D
     grids, large = grids_for(seated)
     if large:
         loners = _loners(lookup(seated, grids.where(_is_large()), "host"), scheme)
-        loners, loner_count = materialize_counted(compacted(loners, _ROW_BYTES * count))
+        loners, loner_count = materialize_counted(loners)
         seated = lookup(seated, broadcast_if_small(loners, _ROW_BYTES * loner_count), loners.columns, "anti")
         grids, _ = grids_for(seated)
 
