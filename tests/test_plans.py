@@ -11,8 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from locusrank.analysis.loci import link_loci
 from locusrank.graph.messages import Graph
 from locusrank.graph.neighbourhoods import strongest_neighbours
+from locusrank.jobs.studies import study_winners
+from locusrank.learning import calibration
 from locusrank.operators.network import build_network
 from locusrank.plans import groups, scratch
 from locusrank.plans.joins import lookup, with_group_aggregates
@@ -74,6 +77,31 @@ def test_a_key_that_multiplies_out_is_spread_over_tasks(spark):
     assert max(Counter(row.task for row in product).values()) < 6000
 
 
+def test_a_hot_gene_is_multiplied_out_in_tiles_for_linked_loci_and_for_studies(spark):
+    places = frame(spark, "loci bigint, gene string, wins boolean", [(at, "XY"[at % 2], True) for at in range(60)])
+    network = [("X", "Y", 900), *(("X", f"G{number}", 900) for number in range(40))]
+    network = frame(spark, "gene string, neighbour string, strength int", network)
+    scored = [{"loci": 1, "gene": "X", "training_score": 1.0, "source": f"study {number}"} for number in range(30)]
+    with settings(spark, {groups.MAX_GROUP_ROWS: "50"}):
+        linked, won = link_loci(places, network), study_winners(frame(spark, "scored_genes", scored), network)
+        assert "REPARTITION_BY_NUM" in final_plan(linked) and linked.count() == 30 * 30
+        assert_same_rows(won.select("gene", "secondary_ppi_count"), [("X", 41)] * 30)
+
+
+def test_calibration_pools_bounded_slices(spark, monkeypatch):
+    sizes, pool = [], calibration._pool_each_slice
+
+    def measured_pool(points):
+        sizes.extend(row["count"] for row in points.groupBy("slice").count().collect())
+        return pool(points)
+
+    monkeypatch.setattr(calibration, "_pool_each_slice", measured_pool)
+    scored = frame(spark, "scored_genes", [(1, f"G{at}", float(at >= 700), at / 1000) for at in range(1000)])
+    with settings(spark, {groups.MAX_GROUP_ROWS: "100"}):
+        assert all(row.calibrated == (row.rf_score >= 0.7) for row in calibration.calibrate(scored).collect())
+    assert max(sizes) <= 100
+
+
 def test_null_keys_match(spark):
     left, right = frame(spark, "k int, a int", [(None, 1), (0, 2)]), frame(spark, "k int, b int", [(None, 3)])
     assert_same_rows(lookup(left, right, "k", "left"), [(None, 1, 3), (0, 2, None)])
