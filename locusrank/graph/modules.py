@@ -23,7 +23,7 @@ _MOVING_SHARE = 0.8
 _NODE_BYTES = 64
 
 
-def find_modules(network: DataFrame, min_gain: float = 2e-3, seed: int = 0) -> DataFrame:
+def find_modules(network: DataFrame, min_gain: float = 1e-3, seed: int = 0) -> DataFrame:
     """The ``module`` of every gene of a stored network, named by its first symbol. A rerun gives the same partition.
 
     On each level the nodes move to the neighbouring module that raises the modularity most, until no sweep could
