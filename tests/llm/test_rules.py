@@ -94,7 +94,7 @@ def test_entropy_adds_random_strings_that_are_not_allowed_or_found_already(spark
         f"token = {RANDOM_TOKEN}": [("assign", 0, 32)],
         "9f3a7c1e5b9d2f7a4c3e6b1d": [("hex", 0, 24)],
         f"EXAMPLE{RANDOM_TOKEN}": [],
-        "7c9e6a79-7425-40de-944b-e07fc1f90ae3": [],
+        "7c9e6a1f-0b25-4d38-9a6c-e07fb1d92a53": [],
         "TheQuickBrownFoxJumpsOverLazyDogs /usr/share/quick-brown/fox_v12/jumping a1A1a1A1a1A1a1A1a1A1a1A1": [],
     }
     docs = documents(spark, enumerate(cases))
