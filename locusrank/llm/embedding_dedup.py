@@ -121,22 +121,21 @@ def _in_tiles(classes: DataFrame, family: StableHash, block_rows: int) -> DataFr
     low, high = F.least(own, "partner"), F.greatest(own, "partner")
     return entries.withColumn("partner", tiles.each_block(F.col("blocks"))).select(
         F.struct("bucket", "table", F.xxhash64("space"), low, high).alias("tile"),
-        (own == low).alias("left"),
-        (own == high).alias("right"),
+        (own - F.col("partner")).alias("side"),
         F.slice("buckets", 1, F.col("table")).alias("earlier"),
         *("fingerprint", "node", "copies", "vector"),
     )
 
 
-def _compare(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+def _compare(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
     """For each member with a link that no earlier table found: the rows it gains, and its root within the tile."""
-    matrix, norms = _with_norms(tile["vector"])
-    lefts, rights = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("left", "right"))
-    close = matrix[lefts] @ matrix[rights].T / np.outer(norms[lefts], norms[rights]) >= threshold
-    across, down = np.nonzero(np.triu(close, 1) if np.array_equal(lefts, rights) else close)
-    left, right = lefts[across], rights[down]
+    left, right = _close_pairs(tile, threshold)
+    if not len(left):
+        return None
     for buckets in as_matrix(tile["earlier"]).T:
         new = buckets[left] != buckets[right]
+        if not new.any():
+            return None
         left, right = left[new], right[new]
 
     copies = tile["copies"].to_numpy()
@@ -146,6 +145,18 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return pa.record_batch(found).filter(links > 0)
 
 
+def _close_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each close pair, once: across the tile's two blocks, or within it if it is a single block."""
+    matrix, norms = _with_norms(tile["vector"])
+    sides = tile["side"].to_numpy()
+    if not sides[0]:
+        left, right = np.nonzero(matrix @ matrix.T / (norms[:, None] * norms) >= threshold)
+        return left[left < right], right[left < right]
+    lefts, rights = np.flatnonzero(sides < 0), np.flatnonzero(sides > 0)
+    across, down = np.nonzero(matrix[lefts] @ matrix[rights].T / (norms[lefts, None] * norms[rights]) >= threshold)
+    return lefts[across], rights[down]
+
+
 def _with_norms(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """In double precision, each scaled by a power of two, which rounds nothing and keeps its squares in range."""
     matrix = as_matrix(vectors).astype(np.float64)

@@ -5,7 +5,7 @@ which compare in memory and send on a few numbers per member, never the pairs.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +29,16 @@ def each_block(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
-def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Call ``compare`` on the rows of each ``tile``, a struct of integers.
+def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+    """Call ``compare`` on each ``tile``, a struct of integers, that has two rows or more. It may return nothing.
 
     Most tiles are tiny, so they reach the worker many to a batch, where ``applyInArrow`` would send each alone.
     """
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = []
-        for tile in _whole_tiles(batches):
-            results.append(compare(tile))
-            if len(results) == _RESULTS_PER_BATCH:
-                yield pa.concat_batches(results)
-                results.clear()
-        if results:
-            yield pa.concat_batches(results)
+        results = filter(None, (compare(tile) for tile in _whole_tiles(batches) if len(tile) > 1))
+        while some := list(islice(results, _RESULTS_PER_BATCH)):
+            yield pa.concat_batches(some)
 
     # A fixed number of tasks, because merging them by bytes would overlook that a tile's work is quadratic.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
