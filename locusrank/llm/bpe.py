@@ -30,8 +30,9 @@ from locusrank.llm.workers import chunk_slices, map_column, offsets_of, text_chu
 # blob) is contracted in the same order through a heap, so that it costs n log n rather than n squared.
 LONGEST_QUERIED_WORD = 256
 REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_QUERY = 30_000
-_IDS_PER_QUERY = 400_000
+# A query holds a few hundred bytes for each row that it is given, and a row is one byte or one id.
+_BYTES_PER_QUERY = 1 << 16
+_IDS_PER_QUERY = 1 << 17
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -117,11 +118,12 @@ class Codec:
         places = np.full(len(words), -1)
         places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
 
-        queried = pc.binary_length(words).to_numpy() <= LONGEST_QUERIED_WORD
+        sizes = pc.binary_length(words).to_numpy()
+        queried = sizes <= LONGEST_QUERIED_WORD
         for chosen, contract in ((queried, self._contract_by_query), (~queried, self._contract_by_heap)):
             new = np.flatnonzero(chosen & (places < 0))
             places[new] = len(self._words) + np.arange(len(new))
-            groups = [words.take(new[at : at + _WORDS_PER_QUERY]) for at in range(0, len(new), _WORDS_PER_QUERY)]
+            groups = [words.take(new[part]) for part in chunk_slices(sizes[new], _BYTES_PER_QUERY, len(new))]
             if groups:
                 self._words = pa.concat_arrays([self._words, *(group.cast(pa.binary()) for group in groups)])
                 self._ids = pa.concat_arrays([self._ids, *map(contract, groups)])
@@ -143,6 +145,8 @@ class Codec:
         return pa.array(ids, pa.list_(pa.int32()))
 
     def _query(self, name: str, **tables: pa.Table) -> pa.Table:
+        """DuckDB cannot reuse what Arrow has freed, so that goes back to the system first."""
+        pa.default_memory_pool().release_unused()
         for table_name, table in tables.items():
             self._database.register(table_name, table)
         return self._database.sql(_statement(name)).to_arrow_table()

@@ -55,13 +55,13 @@ def text_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     return (texts[part] for texts in batches for part in chunk_slices(pc.binary_length(texts).to_numpy()))
 
 
-def chunk_slices(sizes: np.ndarray) -> Iterator[slice]:
-    """Runs of at most ``CHUNK_ROWS`` rows and ``CHUNK_BYTES`` in total size. A larger row is a run of its own."""
+def chunk_slices(sizes: np.ndarray, most_bytes: int = CHUNK_BYTES, most_rows: int = CHUNK_ROWS) -> Iterator[slice]:
+    """Runs of at most ``most_rows`` rows and ``most_bytes`` in total size. A larger row is a run of its own."""
     before = offsets_of(sizes)
     start = 0
     while start < len(sizes):
-        fitting = int(np.searchsorted(before, before[start] + CHUNK_BYTES, "right")) - 1
-        stop = max(start + 1, min(fitting, start + CHUNK_ROWS))
+        fitting = int(np.searchsorted(before, before[start] + most_bytes, "right")) - 1
+        stop = max(start + 1, min(fitting, start + most_rows))
         yield slice(start, stop)
         start = stop
 

@@ -57,6 +57,22 @@ def test_a_task_that_has_to_forget_words_gives_the_same_ids(codec, monkeypatch):
         assert codec.encode(pa.array([text])).to_pylist() == [plain.token_ids(text)]
 
 
+def test_queries_stay_small_however_long_the_text_and_its_words(codec, monkeypatch):
+    sizes, query = [], codec._query
+
+    def measured(name: str, **tables: pa.Table) -> pa.Table:
+        sizes.extend(map(len, tables.values()))
+        return query(name, **tables)
+
+    monkeypatch.setattr(codec, "_query", measured)
+    monkeypatch.setattr(bpe, "_BYTES_PER_QUERY", 2000)
+    monkeypatch.setattr(bpe, "_IDS_PER_QUERY", 2000)
+    text = " ".join(str(7**45 + 11**40 * number) for number in range(200))
+    ids = codec.encode(pa.array([text]))
+    assert ids.to_pylist() == [plain.token_ids(text)] and codec.decode(ids).to_pylist() == [text.encode()]
+    assert len(sizes) > 5 and max(sizes) <= 2000
+
+
 def test_chunks_are_bounded_and_hold_every_text():
     texts = pa.array(["x" * (workers.CHUNK_BYTES + 1), *["y" * 400_000] * 5, *[""] * 3000])
     chunks = list(workers.text_chunks([texts]))
