@@ -14,7 +14,7 @@ from locusrank.operators.selection import PLACE, distinct_candidates, select_gen
 from locusrank.operators.statistics import describe_loci, with_locus_statistics
 from locusrank.operators.text_lists import count_in_text
 from locusrank.plans.parallel import concurrently
-from locusrank.plans.scratch import materialize, temporary_tables, with_row_count
+from locusrank.plans.scratch import compacted, materialize, materialize_sized, temporary_tables, with_row_count
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import readers, schemas, writers
 
@@ -60,12 +60,14 @@ def write_selection(
         }
         stored = {}
         if "report" in names:
-            stored["report"] = keep(materialize(results["report"]()))
+            reported, report_bytes = materialize_sized(results["report"]())
+            stored["report"] = keep(reported)
             results["histogram"] = lambda: report.score_histogram(stored["report"])
 
         def write(name: str) -> None:
             if name == "report":
-                writers.write_report(stored[name], f"{output}/{name}", rules.archive_headings)
+                # A report that fills only one part file is then sorted without being sampled and shuffled.
+                writers.write_report(compacted(reported, report_bytes), f"{output}/{name}", rules.archive_headings)
             else:
                 stored[name] = keep(materialize(results[name]()))
                 writers.write_csv(stored[name], f"{output}/{name}")

@@ -62,11 +62,15 @@ def test_the_repaired_list_file_can_be_read_back(spark, study, output, either_pl
     assert_same_rows(repaired, [("HUB", "A, B, C, D, E, F"), ("B", "B"), ("C", None)])
 
 
-def test_the_report_is_sorted_and_comes_with_its_companions(spark, study, output):
+@pytest.mark.parametrize("fits_one_file", [True, False])
+def test_the_report_is_sorted_and_comes_with_its_companions(spark, study, output, monkeypatch, fits_one_file):
+    if not fits_one_file:
+        monkeypatch.setattr("locusrank.plans.scratch._BYTES_PER_FILE", 1)
     data = study(scored_genes=[(None, "ZZZ", None, 0.1), *small_study.SCORED, (10, "YYY")])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         selection.select_and_report(spark, *data.paths("scored_genes", "interactor_lists"), str(output))
 
+    assert (len(list((output / "report").glob("part-*"))) == 1) == fits_one_file
     report = records(output / "report")
     assert [row["Loci"] for row in report] == ["1", "2", "3", "4", "4", "10", "NA"]
     assert len(report[0]) == 25
