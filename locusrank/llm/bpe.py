@@ -3,14 +3,15 @@
 A task cuts its texts into words (pre-tokens) and lays out each word it has not met yet as one row per byte. A
 recursive query joins these rows with the merge table and contracts every word's leftmost pair of lowest rank, until
 none is left. An ordered aggregation turns ids back into bytes. The ids are those of ``tiktoken``'s
-``encode_ordinary``, and nothing is shuffled.
+``encode_ordinary``, and nothing is shuffled. A long word (a ruler line, a blob, an unspaced script) goes through the
+same query in pieces, see :mod:`.seams`.
 
-In all operators here every row is handled on its own, null counts as empty, and a column that has the name of an
-added one is replaced. The rank file is read only by the calling process.
+In all operators here every row is handled on its own, so repeated rows stay and an empty table gives no rows. Null
+counts as empty, and a column that has the name of an added one is replaced. Time is about linear in the length of a
+text and of its words, and a task holds one very long text at a time. The rank file is read only by the calling process.
 """
 
 import base64
-import heapq
 from collections.abc import Callable, Iterator
 from importlib.resources import files
 from pathlib import Path
@@ -24,11 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.llm.pretokens import Splitter
+from locusrank.llm.seams import PIECE_BYTES, encode_in_pieces
 from locusrank.llm.workers import chunk_slices, map_column, offsets_of, text_chunks, utf8_bytes, valid_text
 
-# The query takes a step per merge and reads the whole word in each. Beyond this many bytes a word (a ruler line, a
-# blob) is contracted in the same order through a heap, so that it costs n log n rather than n squared.
-LONGEST_QUERIED_WORD = 256
 REMEMBERED_BYTES = 24 << 20
 # A query holds a few hundred bytes for each row that it is given, and a row is one byte or one id.
 _BYTES_PER_QUERY = 1 << 16
@@ -71,6 +70,7 @@ class Vocabulary:
     def __init__(self, rank_file: str) -> None:
         entries = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
         single_bytes = {bytes([byte]): byte for byte in range(256)}
         if not single_bytes.keys() <= self.ranks.keys():
             raise ValueError(f"{rank_file} is not byte-level: it lacks a token for some single byte")
@@ -97,7 +97,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces = self._vocabulary.splitter.split(texts)
         words = pieces.flatten().dictionary_encode()
-        ids = self._encode_distinct(words.dictionary).take(words.indices)
+        ids = self._encode_distinct(words.dictionary.cast(pa.binary())).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -114,21 +114,29 @@ class Codec:
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._words, self._ids = (held[: len(self._vocabulary.ranks)] for held in (self._words, self._ids))
-        met = pc.index_in(self._words, words.cast(pa.binary()))
+        met = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
 
-        sizes = pc.binary_length(words).to_numpy()
-        queried = sizes <= LONGEST_QUERIED_WORD
-        for chosen, contract in ((queried, self._contract_by_query), (~queried, self._contract_by_heap)):
+        one_piece = pc.binary_length(words).to_numpy() <= PIECE_BYTES
+        for chosen, contract in ((one_piece, self._contract), (~one_piece, self._contract_in_pieces)):
             new = np.flatnonzero(chosen & (places < 0))
-            places[new] = len(self._words) + np.arange(len(new))
-            groups = [words.take(new[part]) for part in chunk_slices(sizes[new], _BYTES_PER_QUERY, len(new))]
-            if groups:
-                self._words = pa.concat_arrays([self._words, *(group.cast(pa.binary()) for group in groups)])
-                self._ids = pa.concat_arrays([self._ids, *map(contract, groups)])
+            if len(new):
+                places[new] = len(self._words) + np.arange(len(new))
+                self._words = pa.concat_arrays([self._words, words.take(new)])
+                self._ids = pa.concat_arrays([self._ids, contract(words.take(new))])
         return self._ids.take(places)
 
+    def _contract_in_pieces(self, words: pa.Array) -> pa.ListArray:
+        def contract(stretches: list[bytes]) -> list[list[int]]:
+            return self._contract(pa.array(stretches, pa.binary())).to_pylist()
+
+        return pa.array(encode_in_pieces(words.to_pylist(), contract, self._vocabulary.tokens), pa.list_(pa.int32()))
+
+    def _contract(self, words: pa.Array) -> pa.ListArray:
+        parts = chunk_slices(pc.binary_length(words).to_numpy(), _BYTES_PER_QUERY, len(words))
+        return pa.concat_arrays([self._contract_by_query(words[part]) for part in parts])
+
     def _contract_by_query(self, words: pa.Array) -> pa.ListArray:
         data, offsets = utf8_bytes(words)
         word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
@@ -140,10 +148,6 @@ class Codec:
         found = self._query("contract_words", single_bytes=single_bytes)
         return pa.ListArray.from_arrays(offsets_of(np.bincount(found["word"])), found["token"].combine_chunks())
 
-    def _contract_by_heap(self, words: pa.Array) -> pa.ListArray:
-        ids = [_contract_long_word(word.encode(), self._vocabulary.ranks) for word in words.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
     def _query(self, name: str, **tables: pa.Table) -> pa.Table:
         """DuckDB cannot reuse what Arrow has freed, so that goes back to the system first."""
         pa.default_memory_pool().release_unused()
@@ -152,26 +156,6 @@ class Codec:
         return self._database.sql(_statement(name)).to_arrow_table()
 
 
-def _contract_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Tokens are kept as ``stops[start]`` and ``starts[stop]``. The heap has each pair's rank and three borders."""
-    stops, starts = {at: at + 1 for at in range(len(word))}, list(range(-1, len(word)))
-    pairs = []
-
-    def offer(start: int, middle: int) -> None:
-        if start >= 0 and middle in stops and (merged := word[start : stops[middle]]) in ranks:
-            heapq.heappush(pairs, (ranks[merged], start, middle, stops[middle]))
-
-    for at in range(len(word)):
-        offer(at, at + 1)
-    while pairs:
-        _, start, middle, stop = heapq.heappop(pairs)
-        if stops.get(start) == middle and stops.get(middle) == stop:
-            stops[start], starts[stop] = stops.pop(middle), start
-            offer(starts[start], start)
-            offer(start, stop)
-    return [ranks[word[start:stop]] for start, stop in stops.items()]
-
-
 def _statement(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 

@@ -12,10 +12,10 @@ WITH RECURSIVE tokens(word, start, stop, token, next_token, done) AS (
         pair.word IS NULL
     FROM tokens
     LEFT JOIN (
-        SELECT word, (best >> 32)::INTEGER AS rank, (best >> 16 & 65535)::INTEGER AS start,
-            (best & 65535)::INTEGER AS middle
+        SELECT word, (by_start >> 32)::INTEGER AS rank, (by_start & 2147483647)::INTEGER AS start,
+            (by_stop & 2147483647)::INTEGER AS middle
         FROM (
-            SELECT word, min((rank::BIGINT << 32) | (start << 16) | stop) AS best
+            SELECT word, min((rank::BIGINT << 32) | start) AS by_start, min((rank::BIGINT << 32) | stop) AS by_stop
             FROM tokens JOIN merges USING (token, next_token)
             WHERE NOT done
             GROUP BY word

@@ -1,7 +1,8 @@
 """Pre-tokens, token counts and BPE against the regex and tokenizer libraries."""
 
 import random
-from string import ascii_lowercase
+from base64 import b64encode
+from string import ascii_letters, ascii_lowercase, digits
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from locusrank.llm import bpe, workers
 from locusrank.llm.pretokens import PATTERN
 from locusrank.llm.queries import COUNTING_TOKENIZER, TRAINING_RANKS, tokenizer_file
+from locusrank.llm.seams import PIECE_BYTES
 from locusrank.llm.token_counts import LengthTable, count_tokens
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows
@@ -45,12 +47,46 @@ def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(codec, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@pytest.mark.parametrize("length", [bpe.LONGEST_QUERIED_WORD, bpe.LONGEST_QUERIED_WORD + 1, 20_000])
+@pytest.mark.parametrize("length", [PIECE_BYTES, PIECE_BYTES + 1, 256, 257, 20_000, 70_000])
 def test_long_words(codec, length):
-    texts = ["".join(random.Random(length).choices(ascii_lowercase, k=length)), "a" * length, " " * length]
+    chance = random.Random(length)
+    texts = ["".join(chance.choices(letters, k=length)) for letters in (ascii_lowercase, digits, "ACGT", "漢字かな")]
+    texts += [start + (unit * length)[:length] for start in ("", " ", "x") for unit in ("a", " ", "=", "ab", "0")]
+    texts.append("".join(chance.choice("=-.*") * chance.randrange(200) for _ in range(length // 100)))
     assert codec.encode(pa.array(texts)).to_pylist() == [plain.token_ids(text) for text in texts]
 
 
+@given(st.lists(st.tuples(st.sampled_from(["a", "e", "in", "th", "s", "ü", "the"]), st.integers(1, 70)), max_size=12))
+@settings(max_examples=40, deadline=None)
+def test_words_of_runs_are_encoded_as_by_tiktoken(codec, runs):
+    word = "".join(unit * count for unit, count in runs)
+    assert codec.encode(pa.array([word])).to_pylist() == [plain.token_ids(word)]
+
+
+def test_a_change_at_a_seam_may_reach_back_to_the_start_of_the_word(tmp_path):
+    # Made-up ranks under which neighbouring letters pair up from the right, so the last letter decides every token.
+    letters = ascii_letters.encode()
+    tokens = [*(bytes([byte]) for byte in range(256)), *(letters[at - 2 : at] for at in range(len(letters), 1, -1))]
+    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (b64encode(token), at) for at, token in enumerate(tokens)))
+    own = bpe.Codec(bpe.Vocabulary(str(tmp_path / "ranks")), duckdb.connect())
+    (ids,) = own.encode(pa.array([ascii_letters[:51]])).to_pylist()
+    assert [tokens[token] for token in ids] == [b"a", *(letters[at : at + 2] for at in range(1, 51, 2))]
+
+
+@pytest.mark.parametrize("letters", ["a", digits])
+def test_the_query_sees_a_long_word_only_in_short_stretches(codec, monkeypatch, letters):
+    lengths, query = [], codec._query
+
+    def measured(name: str, single_bytes: pa.Table) -> pa.Table:
+        lengths.extend(single_bytes["word"].value_counts().field("counts").to_pylist())
+        return query(name, single_bytes=single_bytes)
+
+    monkeypatch.setattr(codec, "_query", measured)
+    word = " " + "".join(random.Random(0).choices(letters, k=100_000))
+    assert codec.encode(pa.array([word])).to_pylist() == [plain.token_ids(word)]
+    assert max(lengths) <= 2 * PIECE_BYTES and sum(lengths) < 2 * len(word)
+
+
 def test_a_task_that_has_to_forget_words_gives_the_same_ids(codec, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 0)
     for text in ("unheardof wordings", "unheardof again", "wordings"):
