@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from locusrank.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BYTES_PER_FILE = 16 << 20
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -119,6 +120,20 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*tables)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a step's shuffle files when the step ends, not at its next garbage collection.
+
+    For steps that end in a written table and together shuffle several times their input.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Batches for Python workers, in a size that suits long texts.
+_WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,6 +38,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         }
-        for name, value in single_machine.items():
-            spark.conf.set(name, spark.conf.get(name, value))
+        _set_defaults(spark, single_machine)
+    return prepare_workers(spark)
+
+
+def prepare_workers(spark: SparkSession) -> SparkSession:
+    """Fit a session for work on texts in Python workers. What it has been configured with stays.
+
+    Local workers then find the library where this process did. A cluster has it installed or in ``--py-files``.
+    """
+    _set_defaults(spark, _WORKER_SETTINGS)
+    context = spark.sparkContext
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    root = str(Path(__file__).resolve().parents[1])
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
     return spark
+
+
+def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))
