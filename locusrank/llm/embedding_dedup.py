@@ -1,59 +1,24 @@
-"""Near duplicates among embeddings, by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004).
-
-Between unit vectors a high cosine is a small distance. A table hashes a vector by several Gaussian projections, each
-shifted and rounded down to a grid, so close vectors tend to share a bucket in at least one of the tables. Vectors
-that share a bucket are checked by their exact cosine, in the first table where they do.
+"""Near duplicates among embeddings, by Euclidean p-stable hashing and exact cosines.
+
+1. Copies of a vector are one *item*.
+2. Between unit vectors a high cosine is a small distance, so close items tend to share a bucket in one of several
+   tables (:mod:`.stable_hash`). Only the *suspects*, which may have a partner in some bucket, go on with their vectors.
+3. Suspects in a cluster are gathered around leaders. Their links are settled by the triangle inequality, or else
+   compared once (:mod:`.balls`).
+4. The other suspects are compared in their buckets, and a pair counts in the first table in which it shares one.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.llm import tiles
-from locusrank.llm.components import connected_components, local_roots
-from locusrank.llm.hashing import mix, random_words
-from locusrank.llm.workers import as_lists, as_matrix, map_column
-from locusrank.plans.joins import attach, lookup
-from locusrank.plans.scratch import materialize
-
-_GRID_IN_RADII = 4
-_BUCKET_ROWS = 256
-
-
-@dataclass(frozen=True)
-class StableHash:
-    """``tables`` hash functions, each made of ``projections`` on a grid of the given ``width``."""
-
-    tables: int
-    projections: int
-    width: float
-
-    @classmethod
-    def planned(cls, threshold: float, recall: float, rows: int) -> "StableHash":
-        """The projections to spread ``rows`` unrelated vectors over small buckets, and the tables for ``recall``."""
-        radius = max(math.sqrt(2 - 2 * threshold), 1e-6)
-        width = _GRID_IN_RADII * radius
-        unrelated, near = (_collision_chance(width / distance) for distance in (math.sqrt(2), radius))
-        projections = max(1, math.ceil(math.log(_BUCKET_ROWS / max(rows, 1), unrelated)))
-        return cls(math.ceil(math.log(1 - recall, 1 - near**projections)), projections, width)
-
-    def buckets(self, vectors: pa.ListArray) -> pa.ListArray:
-        """Each vector's bucket in each table."""
-        lengths, count = vectors.value_lengths().to_numpy(), self.tables * self.projections
-        buckets = np.zeros((len(vectors), self.tables), np.uint64)
-        for length in np.unique(lengths):
-            random = np.random.default_rng(length)
-            directions, shifts = random.standard_normal((length, count)), random.random(count)
-            matrix, norms = _with_norms(vectors.filter(lengths == length))
-            cells = np.floor(matrix / norms[:, None] @ directions / self.width + shifts).astype(np.int64)
-            terms = mix(cells.view(np.uint64) + random_words([length], count))
-            buckets[lengths == length] = terms.reshape(-1, self.tables, self.projections).sum(axis=2)
-        return as_lists(buckets.view(np.int64))
+from locusrank.llm import balls, cosines, tiles
+from locusrank.llm.components import connected_components
+from locusrank.llm.stable_hash import StableHash, contested_buckets
+from locusrank.plans.joins import lookup
+from locusrank.plans.scratch import freeing_shuffles, materialize, temporary_tables
 
 
 def near_duplicate_vectors(
@@ -66,25 +31,22 @@ def near_duplicate_vectors(
     exactly at it is found with probability ``recall`` at any size, and closer pairs with more.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or holds anything but
-    finite numbers. Vectors of different lengths do not link. Repeated rows link to each other like any copies. Other
-    columns are ignored. Copies are compared only once, and a bucket is cut into blocks of about ``block_rows``.
+    finite numbers. Vectors of different lengths do not link, and a long one costs no more in the tables than a short
+    one. Repeated rows link to each other like any copies, an empty table gives no rows, and other columns are ignored.
+    A task compares blocks of about ``block_rows`` vectors at most.
     """
-    rows = materialize(_fingerprinted(vectors))
-    classes = materialize(
-        rows.where(F.col("fingerprint").isNotNull())
-        .groupBy("fingerprint", "space")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
-    )
-    largest = classes.groupBy("space").count().agg(F.max("count")).first()[0]
-    members = _in_tiles(classes, StableHash.planned(threshold, recall, largest or 0), block_rows)
-    schema = "fingerprint binary, node long, root long, links long"
-    found = materialize(tiles.map_tiles(members, lambda tile: _compare(tile, threshold), schema))
-
-    linked = found.groupBy("fingerprint").agg(F.sum("links").alias("links"))
-    per_class = lookup(classes.select("fingerprint", "node", "copies"), linked, "fingerprint", "left")
-    per_class = lookup(per_class, connected_components(found.select("node", "root")), "node", "left")
+    with freeing_shuffles(vectors.sparkSession), temporary_tables() as keep:
+        rows = keep(materialize(_fingerprinted(vectors)))
+        items = keep(materialize(_distinct_vectors(rows)))
+        largest = items.groupBy("space").count().agg(F.max("count")).first()[0]
+        family = StableHash.planned(threshold, recall, largest or 0)
+        found = keep(materialize(_links(items.drop("fingerprint"), family, threshold, block_rows)))
+
+    linked = found.groupBy("item").agg(F.sum("links").alias("links"))
+    per_item = lookup(items.select("fingerprint", "item", "node", "copies"), linked, "item", "left")
+    per_item = lookup(per_item, connected_components(found.select("node", "root")), "node", "left")
     component = F.coalesce("component", "node", "vec_id")
-    return lookup(rows.select("vec_id", "fingerprint"), per_class, "fingerprint", "left").select(
+    return lookup(rows.select("vec_id", "fingerprint"), per_item, "fingerprint", "left").select(
         "vec_id",
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
@@ -105,65 +67,39 @@ def _fingerprinted(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _in_tiles(classes: DataFrame, family: StableHash, block_rows: int) -> DataFrame:
-    """A row for each vector and each pair of blocks that it is in, in each table, with its ``earlier`` buckets."""
-
-    def work(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(family.buckets, batches)
-
-    hashed = classes.withColumn("buckets", map_column(F.col("vector"), work, "array<long>"))
-    hashed = materialize(hashed.withColumn("buckets", F.transform("buckets", lambda code: F.xxhash64(code, "space"))))
-    entries = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    crowded = entries.groupBy("bucket").agg(tiles.blocks_needed(F.count("*"), block_rows).alias("blocks"))
-    entries = attach(entries, materialize(crowded.where(F.col("blocks") > 1)), "bucket").fillna({"blocks": 1})
-
-    own = tiles.block_of("fingerprint", "blocks")
-    low, high = F.least(own, "partner"), F.greatest(own, "partner")
-    return entries.withColumn("partner", tiles.each_block(F.col("blocks"))).select(
-        F.struct("bucket", "table", F.xxhash64("space"), low, high).alias("tile"),
-        (own - F.col("partner")).alias("side"),
-        F.slice("buckets", 1, F.col("table")).alias("earlier"),
-        *("fingerprint", "node", "copies", "vector"),
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    return (
+        rows.where(F.col("fingerprint").isNotNull())
+        .groupBy("fingerprint", "space")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
+        .withColumn("item", F.monotonically_increasing_id())
     )
 
 
-def _compare(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
-    """For each member with a link that no earlier table found: the rows it gains, and its root within the tile."""
-    left, right = _close_pairs(tile, threshold)
-    if not len(left):
-        return None
-    for buckets in as_matrix(tile["earlier"]).T:
-        new = buckets[left] != buckets[right]
-        if not new.any():
-            return None
-        left, right = left[new], right[new]
-
-    copies = tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    roots = local_roots(tile["node"].to_numpy(), left, right)
-    found = {"fingerprint": tile["fingerprint"], "node": tile["node"], "root": roots, "links": links.astype(np.int64)}
-    return pa.record_batch(found).filter(links > 0)
-
-
-def _close_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each close pair, once: across the tile's two blocks, or within it if it is a single block."""
-    matrix, norms = _with_norms(tile["vector"])
-    sides = tile["side"].to_numpy()
-    if not sides[0]:
-        left, right = np.nonzero(matrix @ matrix.T / (norms[:, None] * norms) >= threshold)
-        return left[left < right], right[left < right]
-    lefts, rights = np.flatnonzero(sides < 0), np.flatnonzero(sides > 0)
-    across, down = np.nonzero(matrix[lefts] @ matrix[rights].T / (norms[lefts, None] * norms[rights]) >= threshold)
-    return lefts[across], rights[down]
-
-
-def _with_norms(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """In double precision, each scaled by a power of two, which rounds nothing and keeps its squares in range."""
-    matrix = as_matrix(vectors).astype(np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.linalg.norm(matrix, axis=1)
-
-
-def _collision_chance(ratio: float) -> float:
-    """That a projection puts two points in one cell, if the grid is ``ratio`` times as wide as they are apart."""
-    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
+def _links(items: DataFrame, family: StableHash, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of ``cosines.GAINS`` that together hold every link once."""
+
+    def in_buckets(loose: DataFrame) -> DataFrame:
+        entries = loose.select("item", "node", "copies", "vector", "space", F.inline("places"))
+        seats = entries.withColumns({"host": F.xxhash64("space", "table", "bucket"), "side": F.lit(tiles.PEER)})
+        placed = tiles.in_tiles(seats.drop("space", "bucket"), "item", F.lit(1), block_rows)
+        return tiles.map_tiles(placed, lambda tile: _new_links(tile, family, threshold), cosines.GAINS)
+
+    suspects = materialize(items.join(contested_buckets(items, family), "item"))
+    following, clustered = balls.gather(suspects, threshold, block_rows)
+    if not clustered:
+        return in_buckets(suspects)
+    in_clusters = balls.links_of_balls(suspects, following, threshold, block_rows)
+    return in_buckets(suspects.join(following, "item", "anti")).union(in_clusters)
+
+
+def _new_links(tile: pa.RecordBatch, family: StableHash, threshold: float) -> pa.RecordBatch | None:
+    """The gains from the links that no earlier table has. Its buckets are worked out again, not carried along."""
+    left, right = cosines.close_pairs(tile, threshold)
+    if len(left):
+        for earlier in family.buckets(cosines.unit_vectors(tile["vector"]), tile["table"][0].as_py()).T:
+            new = earlier[left] != earlier[right]
+            if not new.any():
+                return None
+            left, right = left[new], right[new]
+    return cosines.gains(tile, left, right)

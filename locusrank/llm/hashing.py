@@ -1,5 +1,6 @@
 """Hashes and seeded random bits that are the same in every process, and the words of a chunk of texts."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -47,3 +48,13 @@ def random_words(keys: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     """A row of ``count`` random 64-bit numbers for each key. It depends on nothing but the key and the seed."""
     states = mix(mix(np.asarray(keys, np.uint64) + GOLDEN_GAMMA) + np.uint64(seed))
     return mix(states[:, None] + np.arange(1, count + 1, dtype=np.uint64) * GOLDEN_GAMMA)
+
+
+def binomial_radius(places: int, differs: float, miss_rate: float) -> int:
+    """The fewest differences that are exceeded with a chance of ``miss_rate`` at most, if each place ``differs``."""
+    beyond = 0.0
+    for distance in range(places, 0, -1):
+        beyond += math.comb(places, distance) * differs**distance * (1 - differs) ** (places - distance)
+        if beyond > miss_rate:
+            return distance
+    return 0

@@ -3,11 +3,11 @@
 1. Documents with the same shingle set are one *node*.
 2. A node is indexed under the keys of its signature (:class:`Scheme`). Any two signatures within the radius share a
    key, so nodes that share none, the great majority, are finished.
-3. Each other node follows the most central node with which it shares a key. Those that are near duplicates of their
-   leader form its *core*. A core is connected already, so however large it is, its pairs are never looked at.
-4. All other pairs of groups that share a key are compared in tiles: by Hamming distance, then on the full sets.
-   Where that would take many tiles, nodes with too many shingles of their own to link with anyone there are set aside
-   first. That is exact, and empties the large groups that a shared template or passage makes.
+3. A key that a template or a popular text has *crowded* says little. Among the nodes that hold such keys, the rarest
+   shingles take its place (:mod:`.rare_shingles`), which loses no link.
+4. Each node is tried against the most central nodes with which it shares a key. Those that are near duplicates of such
+   a leader form its *core*. A core is connected already, so however large it is, its pairs are never looked at.
+5. All other pairs of groups that share a key are compared in tiles: by Hamming distance, then on the full sets.
 """
 
 from collections.abc import Iterator
@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 
 from locusrank.llm import tiles
 from locusrank.llm.components import connected_components, local_roots
+from locusrank.llm.rare_shingles import rarest_shingles
 from locusrank.llm.signatures import Scheme
 from locusrank.llm.workers import as_matrix, map_batches, map_column, map_texts
 from locusrank.plans.joins import attach, broadcast_if_small, lookup
+from locusrank.plans.products import multiply_out
 from locusrank.plans.scratch import compacted, materialize, materialize_counted, materialize_measured, temporary_tables
+from locusrank.sources.schemas import quoted
 
 BLOCK_SHINGLES = 1 << 19
+# A key with more holders than this is crowded. That decides only how its pairs are found, never which.
+CROWD = 32
 # A member of a tile costs at least as much as so many shingles, which also bounds the members of a block.
 _LEAST_WEIGHT = 512
 _SHINGLES_PER_PRODUCT = 2048
@@ -38,11 +43,12 @@ def near_duplicate_texts(docs: DataFrame, scheme: Scheme = Scheme(), block_shing
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that it reaches over links)
     and ``kept`` (whether that is its own). Every link is confirmed on the full sets of 64-bit shingle hashes, and
-    every pair within the signatures' radius is considered. A pair exactly on the threshold is linked.
+    no similar pair within the signatures' radius is missed. A pair exactly on the threshold is linked.
 
-    A row links with nothing if its id or text is null or it has no word. Repeated rows are all returned. If one id
-    has different texts, each row gets the component of its own, and that id may join them. Other columns are ignored. A
-    task holds about twice ``block_shingles`` shingles at a time.
+    A row links with nothing if its id or text is null or it has no word. Repeated rows are all returned, and an empty
+    table gives none. If one id has different texts, each row gets the component of its own, and that id may join them.
+    Other columns are ignored. A task holds about twice ``block_shingles`` shingles at a time, or else two very long
+    texts' sets, at eight bytes a word.
     """
     sketch = map_texts("text", scheme.sketches, "n_shingles long, digest binary, signature array<short>")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -53,12 +59,18 @@ def near_duplicate_texts(docs: DataFrame, scheme: Scheme = Scheme(), block_shing
     nodes = materialize(sketches.where(can_link).groupBy("digest").agg(*first))
 
     with temporary_tables() as keep:
-        index = _shared_keys(nodes, scheme)
-        members, count = _grouped_members(texts.toDF("node", "text"), index, scheme)
-        seats = _in_tiles(_seated(members, count, index), count, scheme, block_shingles)
-        compared = tiles.map_tiles(seats, lambda tile: _compare(tile, scheme), "node long, root long")
-        links = members.where("core").select("node", "leader").union(compared)
-        components = broadcast_if_small(keep(connected_components(links)), _ROW_BYTES * count)
+        indexed = _shared_keys(nodes, scheme)
+        indexed, counts = materialize_measured(indexed, nodes=F.count("*"), in_crowds=F.count_if("crowded"))
+        size = _ROW_BYTES * counts["nodes"]
+        sets = materialize(_full_sets(texts.toDF("node", "text"), indexed, size, scheme))
+        entries = _signature_entries(indexed)
+        if counts["in_crowds"]:
+            entries = entries.union(rarest_shingles(sets.where("crowded"), scheme.percent))
+        index = _with_leaders(entries)
+        members = materialize(compacted(_grouped(sets, index, size, scheme), size))
+        compared = _compared(sets, _seated(members, index, size), scheme, block_shingles)
+        links = members.where("group.core").select("node", "group.leader").union(compared)
+        components = broadcast_if_small(keep(connected_components(links)), size)
 
     per_set = lookup(nodes.select("digest", "node"), components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
@@ -68,37 +80,35 @@ def near_duplicate_texts(docs: DataFrame, scheme: Scheme = Scheme(), block_shing
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
-    """The documents with all their columns, but of each group of near duplicates only one row, with the smallest id."""
+    """The documents with all their columns, but of each group of near duplicates only one row, with the smallest id.
+
+    Of repeated rows one stays. Rows that link with nothing all stay, and no column is added, changed or moved.
+    """
     verdicts = near_duplicate_texts(docs, scheme).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1")
     verdicts, sizes = materialize_measured(verdicts, ids=F.count("*"), repeated=F.count_if("kept"))
     kept = docs.join(broadcast_if_small(verdicts.select("doc_id"), _ROW_BYTES * sizes["ids"]), "doc_id", "anti")
     if sizes["repeated"]:
         kept = kept.unionByName(docs.join(verdicts.where("kept"), "doc_id", "semi").dropDuplicates(["doc_id"]))
-    return kept
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _shared_keys(nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """The index: each ``node`` that has ``keys`` in common with others, with these and the ``leader`` it follows.
+    """Each ``node`` that has keys in common with others: whether one of them is ``crowded``, and the other ``keys``.
 
-    Entries are dealt out in ranges of key and node, which splits a crowded key, and thinned out in that order. The
-    more holders a node's keys have, the more central it is.
+    Entries are dealt out in ranges of key and node, which splits a crowded key, and thinned out in that order.
     """
     keys = map_column(F.col("signature"), lambda batches: map(scheme.keys, batches), "array<long>")
     # For a plain explode Spark would first test for empty arrays, by running the function in a second worker.
     entries = nodes.select(keys.alias("keys"), "node").select(F.explode_outer("keys").alias("key"), "node")
     in_order = entries.repartitionByRange("key", "node").sortWithinPartitions("key")
-    entries, count = materialize_counted(map_batches(in_order, _without_lone_keys, "key long, node long"))
-
-    def pass_on(rows: DataFrame, per_key: DataFrame, per_node: Column) -> DataFrame:
-        joined = lookup(rows, broadcast_if_small(per_key, _ROW_BYTES * count // 2), "key")
-        return materialize(joined.groupBy("node").agg(per_node, F.collect_list("key").alias("keys")))
+    entries = materialize(map_batches(in_order, _without_lone_keys, "key long, node long"))
 
-    holders = entries.groupBy("key").count().where("count > 1")
-    ranked = pass_on(entries, holders, F.sum("count").alias("centrality"))
-    ranked = ranked.select("node", "centrality", F.explode("keys").alias("key"))
-    most_central = ranked.groupBy("key").agg(F.max(F.struct("centrality", "node")).alias("best"))
-    return pass_on(ranked, most_central, F.max("best")["node"].alias("leader"))
+    shared, count = materialize_counted(entries.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
+    crowded = F.col("holders") > CROWD
+    telling = F.collect_list(F.when(~crowded, F.struct("key", "holders")))
+    held = lookup(entries, broadcast_if_small(shared, _ROW_BYTES * count), "key")
+    return held.groupBy("node").agg(F.bool_or(crowded).alias("crowded"), telling.alias("keys"))
 
 
 def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,106 +119,108 @@ def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield batch.filter(continued[:-1] | continued[1:])
 
 
-def _grouped_members(texts: DataFrame, index: DataFrame, scheme: Scheme) -> tuple[DataFrame, int]:
-    """The indexed nodes with their ``signature``, ``shingles`` and ``leader``, and whether they are in its ``core``."""
-    count = index.count()
-    followers = texts.join(broadcast_if_small(index.select("node", "leader"), _ROW_BYTES * count), "node")
+def _full_sets(texts: DataFrame, indexed: DataFrame, size: int, scheme: Scheme) -> DataFrame:
+    """The ``shingles`` and ``signature`` of the indexed nodes. Texts that share an id are each a ``member``."""
+    wanted = texts.join(broadcast_if_small(indexed.select("node", "crowded"), size), "node")
     full = map_texts("text", scheme.full_sketches, "shingles array<long>, signature array<short>")
-    sets = materialize(followers.withColumn("full", full).select("node", "leader", "full.*").distinct())
-
-    leading = broadcast_if_small(index.select(F.col("leader").alias("node")), _ROW_BYTES * count)
-    models = sets.join(leading, "node", "semi").select("node", "signature", "shingles").toDF("leader", "model", "its")
-    distance = F.size(F.array_remove(F.zip_with("signature", "model", lambda one, other: one == other), True))
-    common, size = F.size(F.array_intersect("shingles", "its")).cast("long"), F.size("shingles").cast("long")
-    near = (distance <= scheme.radius) & _similar(common, size + F.size("its"), scheme)
-    added = {"core": near, "size": size, "member": F.xxhash64("node", "shingles")}
-    return materialize(attach(sets, models, "leader").withColumns(added).drop("model", "its")), count
-
-
-def _weight() -> Column:
-    return F.greatest("size", F.lit(_LEAST_WEIGHT))
-
-
-def _seated(members: DataFrame, count: int, index: DataFrame) -> DataFrame:
-    """Of two groups that share a key the lighter visits the heavier. A member gets a row for each of its hosts."""
-    members = members.withColumn("group", F.struct("leader", "core"))
-    weights = members.groupBy("group").agg(F.sum(_weight()).alias("weight"))
-    holders = index.join(broadcast_if_small(members.select("node", "group"), _ROW_BYTES * count), "node")
-    holders = attach(holders, broadcast_if_small(weights, _ROW_BYTES * count), "group")
-    holders = holders.select(F.explode("keys"), F.struct("weight", "group")).distinct()
-    host, guest = F.col("host"), F.col("guest")
-    visits = lookup(holders.toDF("key", "host"), holders.toDF("key", "guest"), "key")
-    visits = visits.where((guest < host) | ((guest == host) & ~host["group"]["core"]))
+    sets = wanted.withColumn("full", full).select("node", "crowded", "full.*").distinct()
+    return sets.withColumn("member", F.xxhash64("node", "shingles"))
 
-    def role(side: Column, at_home: bool) -> Column:
-        return F.struct(host["group"].alias("host"), side["group"].alias("group"), F.lit(at_home).alias("at_home"))
 
-    roles = visits.select(F.inline(F.array(role(host, True), role(guest, False)))).distinct()
-    roles, role_count = materialize_counted(roles)
-    return lookup(members, broadcast_if_small(roles, 2 * _ROW_BYTES * role_count), "group")
+def _signature_entries(indexed: DataFrame) -> DataFrame:
+    """In the form of :func:`rarest_shingles`, which pairs up the nodes of crowds: here they are in no one's reach."""
+    size = F.col("crowded").cast("long").alias("size")
+    return indexed.select("node", F.inline("keys"), size, F.lit(0).cast("long").alias("reach"))
 
 
-def _in_tiles(seated: DataFrame, count: int, scheme: Scheme, capacity: int) -> DataFrame:
-    """A row for each member and tile. A host's members fill the ``rows`` of its grid, its guests the ``columns``."""
-    at_home, host = F.col("at_home"), F.col("host")
+def _with_leaders(entries: DataFrame) -> DataFrame:
+    """Each node's ``keys`` at which it could have a link, and two leaders among their holders.
 
-    def grids_for(present: DataFrame) -> tuple[DataFrame, int]:
-        grids = present.groupBy("host").agg(
-            tiles.blocks_needed(F.sum(F.when(at_home, _weight())), capacity).alias("rows"),
-            tiles.blocks_needed(F.sum(F.when(~at_home, _weight())), capacity).alias("columns"),
-            F.min("size").alias("smallest"),
+    A node *opens* a key if it could be the smaller set of a pair there, and only pairs with such a node count. The
+    more holders a node's keys have, the more central it is. The ``far`` leader is the most central opener of any of
+    its keys, and the ``near`` one that of the keys that it opens itself.
+    """
+    keys = F.collect_list(F.struct("key", "size", "reach")).alias("keys")
+    ranked = materialize(entries.groupBy("node").agg(F.sum("holders").alias("centrality"), keys))
+    entries = ranked.select("node", "centrality", F.inline("keys")).withColumn("opens", F.expr("reach >= size"))
+    best = F.max(F.struct("centrality", "node")).alias("best")
+    opened, count = materialize_counted(entries.where("opens").groupBy("key").agg(best, F.min("size").alias("least")))
+    entries = lookup(entries, broadcast_if_small(opened, _ROW_BYTES * count), "key").where("reach >= least")
+    return materialize(
+        entries.groupBy("node").agg(
+            F.max("best")["node"].alias("far"),
+            F.max(F.when(F.col("opens"), F.col("best")))["node"].alias("near"),
+            F.collect_list(F.struct("key", "opens")).alias("keys"),
         )
-        grids, large = materialize_counted(compacted(grids.dropna(), _ROW_BYTES * count), _is_large())
-        return broadcast_if_small(grids, _ROW_BYTES * count), large
+    )
 
-    grids, large = grids_for(seated)
-    if large:
-        loners = _loners(lookup(seated, grids.where(_is_large()), "host"), scheme)
-        loners, loner_count = materialize_counted(loners)
-        seated = lookup(seated, broadcast_if_small(loners, _ROW_BYTES * loner_count), loners.columns, "anti")
-        grids, _ = grids_for(seated)
 
-    opposite = tiles.each_block(F.when(at_home, F.col("columns")).otherwise(F.col("rows")))
-    row = F.when(at_home, tiles.block_of("node", "rows")).otherwise(F.col("opposite"))
-    column = F.when(at_home, F.col("opposite")).otherwise(tiles.block_of("node", "columns"))
-    tile = F.struct(host["leader"], host["core"].cast("int"), row, column).alias("tile")
-    placed = lookup(seated, grids, "host").withColumn("opposite", opposite)
-    return placed.select(tile, "at_home", "node", "signature", "shingles")
+def _grouped(sets: DataFrame, index: DataFrame, size: int, scheme: Scheme) -> DataFrame:
+    """Each member's ``weight`` and ``group``: the core of a leader that it matches, or else the near leader's rest."""
+    trials = index.select("node", "far", "near", F.explode(F.array_distinct(F.array("far", "near"))).alias("leader"))
+    trials = trials.dropna(subset="leader")
+    leading = broadcast_if_small(trials.select(F.col("leader").alias("node")), size)
+    models = sets.join(leading, "node", "semi").select("node", "signature", "shingles").toDF("leader", "model", "its")
+    tried = attach(sets.join(broadcast_if_small(trials, size), "node"), models, "leader")
 
+    distance = F.size(F.array_remove(F.zip_with("signature", "model", lambda one, other: one == other), True))
+    common, own = F.size(F.array_intersect("shingles", "its")).cast("long"), F.size("shingles").cast("long")
+    matches = (distance <= scheme.radius) & scheme.similar(common, own + F.size("its"))
+    is_far = F.col("leader") == F.col("far")
+    matched = F.coalesce(*(F.max(F.when(F.col("matches") & which, F.col("leader"))) for which in (is_far, ~is_far)))
+    group = F.struct(F.coalesce(matched, "near", "node").alias("leader"), matched.isNotNull().alias("core"))
+    tried = tried.withColumns({"matches": matches, "weight": F.greatest(own, F.lit(_LEAST_WEIGHT))})
+    return tried.groupBy("node", "member", "near", "weight").agg(group.alias("group")).drop("near")
+
+
+def _seated(members: DataFrame, index: DataFrame, size: int) -> DataFrame:
+    """Of two groups that share a key the lighter visits the heavier. A member gets a row for each ``host``."""
+    weights = members.groupBy("group").agg(F.sum("weight").alias("weight"))
+    holders = index.join(broadcast_if_small(members.select("node", "group"), size), "node")
+    holders = attach(holders, broadcast_if_small(weights, size), "group")
+    holders = materialize(
+        holders.select(F.inline("keys"), "weight", "group.*")
+        .groupBy("key", "weight", "leader", "core")
+        .agg(F.bool_or("opens").alias("opens"), (F.count("*") > 1).alias("several"))
+    )
+    party, one, other = F.struct("weight", F.struct("leader", "core").alias("group")), F.col("one"), F.col("other")
+    openers = holders.where("opens").select("key", party.alias("one"), "several")
+    visits = multiply_out(openers, holders.select("key", party.alias("other")), "key")
+    visits = visits.where((one != other) | (F.col("several") & ~one["group"]["core"]))
 
-def _is_large() -> Column:
-    return F.least("rows", "columns") > 1
+    def role(visitor: Column, side: int) -> Column:
+        host, side = F.greatest(one, other)["group"], F.when(one == other, tiles.PEER).otherwise(side)
+        return F.struct(host.alias("host"), visitor["group"].alias("group"), side.alias("side"))
 
+    both = F.array(role(F.greatest(one, other), tiles.HOME), role(F.least(one, other), tiles.GUEST))
+    roles, count = materialize_counted(visits.select(F.inline(both)).distinct())
+    return lookup(members, broadcast_if_small(roles, 2 * _ROW_BYTES * count), "group").drop("node", "group")
 
-def _loners(seated: DataFrame, scheme: Scheme) -> DataFrame:
-    """The members that would not link at a host even if the ``smallest`` set there had all the shingles they share."""
-    shingles = seated.select("host.*", "smallest", "member", "size", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("leader", "core", "smallest", "shingle").agg(
-        F.min("member").alias("member"), F.min("size").alias("size"), (F.min("member") == F.max("member")).alias("own")
-    )
-    own = holders.where("own").groupBy(F.struct("leader", "core").alias("host"), "smallest", "member", "size").count()
-    shared = F.col("size") - F.col("count")
-    could_link = _similar(shared, F.col("size") + F.greatest(shared, "smallest"), scheme)
-    return own.where(~could_link).select("host", "member")
+
+def _compared(sets: DataFrame, seats: DataFrame, scheme: Scheme, capacity: int) -> DataFrame:
+    """The links in all tiles. These are laid out on ids, and only the members that are in one fetch their sets."""
+    placed = tiles.in_tiles(seats, "member", F.col("weight"), capacity).select("member", "tile", "side")
+    placed, count = materialize_counted(placed)
+    filled = sets.join(broadcast_if_small(placed, _ROW_BYTES * count), "member").drop("member", "crowded")
+    return tiles.map_tiles(filled, lambda tile: _compare(tile, scheme), "node long, root long")
 
 
 def _compare(tile: pa.RecordBatch, scheme: Scheme) -> pa.RecordBatch:
-    """The confirmed links between a tile's hosts and guests, reduced to at most one edge per member."""
+    """The confirmed links among a tile's pairs, reduced to at most one edge per member."""
     nodes, signatures = tile["node"].to_numpy(), as_matrix(tile["signature"])
-    at_home = tile["at_home"].to_numpy(zero_copy_only=False)
-    few, many = sorted((np.flatnonzero(at_home), np.flatnonzero(~at_home)), key=len)
-    close, others = nodes[few, None] != nodes[many], signatures[many]
-    for row, signature in zip(close, signatures[few]):
-        row &= (others != signature).sum(axis=1, dtype=np.uint16) <= scheme.radius
+    left, right, close = tiles.pairs_of(tile)
+    others = signatures[left]
+    for column, signature in zip(close.T, signatures[right]):
+        column &= (others != signature).sum(axis=1, dtype=np.uint16) <= scheme.radius
 
     rows, columns = close.any(axis=1), close.any(axis=0)
-    few, many, close = few[rows], many[columns], close[rows][:, columns]
+    left, right, close = left[rows], right[columns], close[rows][:, columns]
     if close.size:
         sizes = tile["shingles"].value_lengths().to_numpy()
-        common = _intersections(tile["shingles"].take(few), tile["shingles"].take(many))
-        close &= _similar(common, sizes[few, None] + sizes[many], scheme)
+        common = _intersections(tile["shingles"].take(left), tile["shingles"].take(right))
+        close &= scheme.similar(common, sizes[left, None] + sizes[right])
     across, down = np.nonzero(close)
-    roots = local_roots(nodes, few[across], many[down])
+    roots = local_roots(nodes, left[across], right[down])
     return pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
 
@@ -227,7 +239,3 @@ def _intersections(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 
     products = ((one @ other.T).astype(np.int64) for one, other in zip(strips(left), strips(right)))
     return sum(products, np.zeros((len(left), len(right)), np.int64))
-
-
-def _similar(common: Column | np.ndarray, sizes: Column | np.ndarray, scheme: Scheme) -> Column | np.ndarray:
-    return 100 * common >= scheme.percent * (sizes - common)

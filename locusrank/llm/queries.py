@@ -16,6 +16,7 @@ from locusrank.llm.minhash import near_duplicate_texts
 from locusrank.llm.sampling import bounded_sample, in_fold
 from locusrank.llm.signatures import Scheme
 from locusrank.llm.token_counts import count_tokens
+from locusrank.session import prepare_workers
 from locusrank.sources.folder import DataFolder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -25,7 +26,8 @@ SOURCE_WEIGHTS = mixing.cyclic_weights(1, 2, 3)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(DataFolder(spark, folder).path(name))
+    """A table of the folder. Every job starts here, so this is also where a caller's own session is prepared."""
+    return prepare_workers(spark).read.parquet(DataFolder(spark, folder).path(name))
 
 
 def tokenizer_file(name: str, tokenizers: str | None = None) -> str:

@@ -1,22 +1,25 @@
 """Shingle sets, their b-bit MinHash signatures, and the keys under which a Hamming join finds similar signatures."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
-from locusrank.llm.hashing import GOLDEN_GAMMA, hash_strings, mix, random_words, split_words
+from locusrank.llm.hashing import GOLDEN_GAMMA, binomial_radius, hash_strings, mix, random_words, split_words
 from locusrank.llm.workers import as_lists, as_matrix, offsets_of
 
 SYMBOL_BITS = 16
 _SHINGLES_PER_BLOCK = 1024
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Scheme:
@@ -39,12 +42,7 @@ class Scheme:
     @cached_property
     def radius(self) -> int:
         """The most symbols in which the signatures of near duplicates may differ, from the binomial tail."""
-        differs, beyond = (1 - self.percent / 100) * (1 - 2**-SYMBOL_BITS), 0.0
-        for distance in range(self.symbols, 0, -1):
-            beyond += math.comb(self.symbols, distance) * differs**distance * (1 - differs) ** (self.symbols - distance)
-            if beyond > self.miss_rate:
-                return distance
-        return 0
+        return binomial_radius(self.symbols, (1 - self.percent / 100) * (1 - 2**-SYMBOL_BITS), self.miss_rate)
 
     @cached_property
     def key_places(self) -> list[tuple[int, ...]]:
@@ -58,6 +56,10 @@ class Scheme:
             raise ValueError("the similarity is too low for signatures of this length")
         return [kept for chunk in chunks for kept in combinations(chunk.tolist(), len(chunk) - self.chunk_errors)]
 
+    def similar(self, common: Counts, sizes: Counts) -> Counts:
+        """Whether two sets that have ``common`` shingles in common, and ``sizes`` added up, are near duplicates."""
+        return 100 * common >= self.percent * (sizes - common)
+
     def full_sketches(self, texts: pa.Array) -> pa.StructArray:
         """Each text's distinct shingles as 64-bit hashes, and its signature."""
         sets = list(self._sets(texts))

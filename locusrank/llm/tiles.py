@@ -1,32 +1,71 @@
-"""Comparing the members of a group of any size, in tiles of bounded size.
+"""Comparing the members of groups of any size, in tiles of bounded size.
 
 The two sides of a comparison are cut into blocks, and a tile is one block of each. Tiles are spread over the tasks,
 which compare in memory and send on a few numbers per member, never the pairs.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.llm.workers import map_batches
+from locusrank.plans.joins import broadcast_if_small, lookup
+from locusrank.plans.scratch import materialize_counted, materialize_measured
 
-_RESULTS_PER_BATCH = 256
-
-
-def blocks_needed(weight: Column, capacity: int) -> Column:
-    return F.ceil(weight / capacity).cast("int")
+# A member's side in a comparison. Those at home meet the guests, and peers meet each other.
+HOME, PEER, GUEST = -1, 0, 1
 
+_RESULTS_PER_BATCH = 256
+_TILES_PER_TASK = 4
+_MOST_SHRINKING = 32
+_GRID_BYTES = 96
 
-def block_of(member: str, blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64(member), blocks).cast("int")
 
+def in_tiles(seats: DataFrame, member: str, weight: Column, capacity: int) -> DataFrame:
+    """Repeat each row of ``host`` and ``side`` for every ``tile`` that it is in. Any pair at a host is in one tile.
 
-def each_block(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))
+    A block weighs about ``capacity`` at most. Where that would leave tasks without a tile, blocks are made smaller.
+    ``seats`` is read twice, so it should be narrow or stored.
+    """
+    side, peer = F.col("side"), F.col("side") == PEER
+    seats = seats.withColumn("peers", peer)
+    rows, columns = (F.sum(F.when(side != other, weight)) for other in (GUEST, HOME))
+    grids = seats.groupBy("host", "peers").agg(rows.alias("rows"), columns.alias("columns"))
+    smallest = capacity / _MOST_SHRINKING
+    grids, extent = materialize_measured(
+        grids.where(F.greatest("rows", "columns") > smallest),
+        grids=F.count("*"),
+        area=F.coalesce(F.sum(F.col("rows").cast("double") * F.col("columns")), F.lit(0)),
+    )
+    block = min(capacity, max(smallest, math.sqrt(extent["area"] / (_TILES_PER_TASK * _tasks(seats.sparkSession)))))
+
+    def blocks(total: Column) -> Column:
+        return F.coalesce(F.ceil(total / block), F.lit(1)).cast("int")
+
+    at_home, partner = side == HOME, F.col("partner")
+    own = F.pmod(F.xxhash64(member), blocks(F.when(at_home, F.col("rows")).otherwise(F.col("columns")))).cast("int")
+    opposite = blocks(F.when(at_home, F.col("columns")).otherwise(F.col("rows")))
+    placed = lookup(seats, broadcast_if_small(grids, _GRID_BYTES * extent["grids"]), ["host", "peers"], "left")
+    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), opposite - 1)))
+    # Peers of two different blocks meet once, with those of the lower block at home.
+    new_side = F.when(peer, F.signum(own - partner).cast("int")).otherwise(side)
+    row, column = (F.when(new_side == HOME, one).otherwise(other) for one, other in ((own, partner), (partner, own)))
+    tile = F.struct(F.xxhash64("host", "peers").alias("grid"), row.alias("row"), column.alias("column"))
+    return placed.withColumns({"tile": tile, "side": new_side}).drop("host", "peers", "rows", "columns", "partner")
+
+
+def in_blocks(rows: DataFrame, member: str, capacity: int) -> DataFrame:
+    """Put each row in one ``tile``: its ``host``, or a random part of it if that has over ``capacity`` rows."""
+    crowded = rows.groupBy("host").agg(F.ceil(F.count("*") / capacity).alias("blocks")).where("blocks > 1")
+    crowded, count = materialize_counted(crowded)
+    block = F.pmod(F.xxhash64(member), F.coalesce("blocks", F.lit(1)))
+    placed = lookup(rows, broadcast_if_small(crowded, _GRID_BYTES * count), "host", "left")
+    return placed.withColumn("tile", F.struct(F.xxhash64("host"), block)).drop("host", "blocks")
 
 
 def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
@@ -35,21 +74,39 @@ def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordB
     Most tiles are tiny, so they reach the worker many to a batch, where ``applyInArrow`` would send each alone.
     """
 
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = filter(None, (compare(tile) for tile in _whole_tiles(batches) if len(tile) > 1))
+    def over_partition(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = filter(None, (compare(tile) for tile in groups if len(tile) > 1))
         while some := list(islice(results, _RESULTS_PER_BATCH)):
             yield pa.concat_batches(some)
 
-    # A fixed number of tasks, because merging them by bytes would overlook that a tile's work is quadratic.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = members.repartition(tasks, "tile").sortWithinPartitions(F.xxhash64("tile"), "tile")
-    return map_batches(in_order, over_partition, schema)
+    return map_groups(members, "tile", over_partition, schema)
+
+
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Give ``work`` a task's groups in turn. ``key`` is an integer or a struct of them, and its groups are bounded."""
+    # A fixed number of tasks, because merging them by bytes would overlook how much work a group is.
+    in_order = rows.repartition(_tasks(rows.sparkSession), key).sortWithinPartitions(F.xxhash64(key), key)
+    return map_batches(in_order, lambda batches: work(_whole_groups(batches, key)), schema)
+
+
+def pairs_of(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of a tile's two sides, and a matrix that marks each of its pairs once."""
+    sides = tile["side"].to_numpy()
+    left, right = np.flatnonzero(sides != GUEST), np.flatnonzero(sides != HOME)
+    return left, right, (left[:, None] < right) | (sides[0] != PEER)
+
+
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     parts, current = [], None
     for batch in batches:
-        names = np.column_stack([field.to_numpy() for field in batch["tile"].flatten()])
+        fields = batch[key].flatten() if pa.types.is_struct(batch[key].type) else [batch[key]]
+        names = np.column_stack([field.to_numpy() for field in fields])
         starts = np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1
         for start, stop in pairwise([0, *starts, len(batch)]):
             if parts and names[start].tolist() != current:

@@ -1,20 +1,20 @@
-"""Running numpy and Arrow code over texts inside tasks, a bounded chunk at a time."""
+"""Running numpy and Arrow code over texts inside tasks, a bounded chunk at a time.
+
+A session that does not come from ``build_session`` should pass through :func:`locusrank.session.prepare_workers`.
+"""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.llm.texts import or_empty
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Work = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
@@ -26,7 +26,6 @@ def valid_text(text: Column | str) -> Column:
 
 def map_column(values: Column, work: Work, result_type: str) -> Column:
     """Apply ``work``, which yields one result for each value, to all batches of a task."""
-    _prepare_workers(SparkSession.active())
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _then_release(work(batches))
@@ -47,7 +46,6 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: _then_release(work(batches)), schema)
 
 
@@ -96,16 +94,3 @@ def _then_release(results: Iterator) -> Iterator:
     """A worker outlives its task, and would otherwise hold on to all the memory that Arrow has freed."""
     yield from results
     pa.default_memory_pool().release_unused()
-
-
-def _prepare_workers(spark: SparkSession) -> None:
-    """Have batches sent in sizes that suit long texts, unless the session says otherwise.
-
-    Also let local workers find the library where this process did. A cluster has it installed or in ``--py-files``.
-    """
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(8 * CHUNK_BYTES)))
-    context = spark.sparkContext
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    root = str(Path(__file__).resolve().parents[2])
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

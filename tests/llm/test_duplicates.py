@@ -9,14 +9,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from locusrank.llm import tiles
+from locusrank.llm import balls, tiles
 from locusrank.llm.bloom import suspected_repeats
 from locusrank.llm.components import connected_components
-from locusrank.llm.embedding_dedup import StableHash, near_duplicate_vectors
+from locusrank.llm.embedding_dedup import near_duplicate_vectors
 from locusrank.llm.line_dedup import without_repeated_lines
 from locusrank.llm.minhash import drop_near_duplicates, near_duplicate_texts
+from locusrank.llm.rare_shingles import rarest_shingles
 from locusrank.llm.signatures import Scheme
+from locusrank.llm.stable_hash import StableHash, sketches
 from locusrank.llm.workers import as_lists, as_matrix
+from locusrank.plans.groups import MAX_GROUP_ROWS
 from tests.llm import plain
 from tests.llm.corpus import CLASHING, EMBEDDINGS, documents, mutated, odd_rows, prose, table
 from tests.support import assert_same_rows, frame, settings
@@ -100,6 +103,41 @@ def test_pages_of_one_template_are_not_compared_pairwise_but_their_copies_are_fo
     assert sum(tile_sizes) < 20
 
 
+@pytest.mark.parametrize("own_words", [40, 60])
+def test_a_site_crawled_twice_takes_linear_work(spark, tile_sizes, own_words):
+    chance, tile_rows = random.Random(15), []
+    template = prose(chance, 200)
+    for pages in (700, 1400):
+        texts = [f"{template} {prose(chance, own_words)}" for _ in range(pages)]
+        texts += [mutated(chance, text, chance.randint(1, 3)) for text in texts]
+        found = near_duplicate_texts(documents(spark, enumerate(texts), clashing=False))
+        assert_same_rows(found.select("doc_id", "component_id"), [(at, at % pages) for at in range(2 * pages)])
+        tile_rows.append(sum(tile_sizes) - sum(tile_rows))
+    assert tile_rows[1] <= 2.2 * tile_rows[0] + 20 and tile_rows[1] < 1400
+
+
+def test_pages_with_own_parts_of_any_length_match_brute_force(spark, either_plan):
+    chance = random.Random(16)
+    template = prose(chance, 100)
+    texts = [f"{mutated(chance, template, at % 2)} {prose(chance, chance.randrange(45))}" for at in range(250)]
+    texts += [mutated(chance, text, chance.randrange(4)) for text in texts[:150]]
+    texts = dict(enumerate(chance.sample(texts, len(texts))))
+    with settings(spark, {MAX_GROUP_ROWS: "400"}):
+        found = near_duplicate_texts(documents(spark, texts.items()))
+    assert_same_rows(found.select("doc_id", "component_id"), plain.text_components(texts, 5, 80).items())
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_similar_sets_meet_at_a_rare_shingle_within_reach(spark, percent):
+    chance = random.Random(percent)
+    sets = [set(chance.sample(range(24), chance.randint(1, 24))) for _ in range(150)]
+    rows = pa.table({"node": range(150), "member": range(150), "shingles": list(map(list, sets))})
+    reaches = {(row.node, row.key): row.reach for row in rarest_shingles(spark.createDataFrame(rows), percent).collect()}
+    for (one, a), (other, b) in combinations(enumerate(sets), 2):
+        if 100 * len(a & b) >= percent * len(a | b):
+            assert any(reaches.get((one, key), 0) >= len(b) and reaches.get((other, key), 0) >= len(a) for key in a)
+
+
 def test_the_threshold_itself_links_and_odd_rows_stand_alone(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{word}" for word in range(count + 4))
@@ -119,22 +157,49 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), rows[2:])
 
 
-def test_near_duplicate_vectors_match_brute_force_in_bounded_tiles(spark, either_plan, tile_sizes):
+def exact_vector_groups(matrix: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    units = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    roots = np.arange(len(matrix))
+    while not np.array_equal(roots, lower := np.array([roots[row].min() for row in linked])):
+        roots = lower
+    return [(at, int(linked[at].sum()) - 1, root, at == root) for at, root in enumerate(roots.tolist())]
+
+
+def test_near_duplicate_vectors_match_brute_force_in_bounded_tiles(spark, either_plan, tile_sizes, monkeypatch):
+    monkeypatch.setattr(balls, "LEAST_MEMBERS", 4)
     chance = np.random.default_rng(5)
     centres = chance.normal(size=(40, 16))[np.minimum(chance.integers(0, 60, 300), 39)]
-    matrix = ((centres + chance.normal(0, 0.25, centres.shape)) * chance.uniform(0.1, 9, (300, 1))).astype(np.float32)
+    noise = chance.normal(0, 0.25, centres.shape) * chance.choice([1, 1, 0.2], (300, 1))
+    matrix = ((centres + noise) * chance.uniform(0.1, 9, (300, 1))).astype(np.float32)
     matrix[:40], labels = matrix[40], chance.integers(0, 2, 300)
-    units = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
-    links = [(a, b) for a, b in combinations(range(300), 2) if labels[a] == labels[b] and units[a] @ units[b] >= 0.93]
-    degrees = Counter(node for link in links for node in link)
 
     vectors = spark.createDataFrame(table(EMBEDDINGS, zip(range(300), matrix, labels)))
     vectors = vectors.withColumns(dict.fromkeys(["vector", "space", "node", "fingerprint"], F.lit("extra")))
-    expected = [(at, degrees[at], root, at == root) for at, root in plain.components(range(300), links).items()]
-    assert_same_rows(near_duplicate_vectors(vectors, block_rows=16), expected)
+    assert_same_rows(near_duplicate_vectors(vectors, block_rows=16), exact_vector_groups(matrix, labels))
     assert max(tile_sizes) < 60
 
 
+@pytest.mark.parametrize("noise, share_compared", [(0.05, 0.01), (0.2, 1.1)])
+def test_a_cluster_of_vectors_is_compared_once_at_most(spark, monkeypatch, noise, share_compared):
+    compared, map_tiles = [], tiles.map_tiles
+
+    def counting(members, *arguments):
+        if "side" in members.columns:
+            sides = (F.count_if(F.col("side") == side) for side in (tiles.HOME, tiles.GUEST, tiles.PEER))
+            for _, home, guests, peers in members.groupBy("tile").agg(*sides).collect():
+                compared.append(home * guests + peers * (peers - 1) // 2)
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr(tiles, "map_tiles", counting)
+    chance, labels = np.random.default_rng(17), np.zeros(5500, np.int32)
+    cluster = chance.normal(size=64) + chance.normal(0, noise, (5000, 64))
+    matrix = np.vstack([chance.normal(size=(500, 64)), cluster]).astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(5500), "embedding": as_lists(matrix), "label": labels}))
+    assert_same_rows(near_duplicate_vectors(vectors), exact_vector_groups(matrix, labels))
+    assert sum(compared) <= share_compared * 5000 * 4999 / 2
+
+
 def test_repeated_rows_extreme_lengths_and_missing_ids(spark):
     rows = {"vec_id": [1, 1, 2, 3, None], "embedding": [[1.0, 1]] * 2 + [[1e300] * 2, [1e-310] * 2, [1, 1]]}
     found = near_duplicate_vectors(spark.createDataFrame(pa.table({**rows, "label": ["x"] * 5})))
@@ -146,8 +211,9 @@ def test_recall_at_the_threshold_holds_at_any_size(rows):
     chance, family = np.random.default_rng(6), StableHash.planned(0.93, 0.99, rows)
     bases = np.linalg.qr(chance.normal(size=(3000, 64, 2)))[0]
     one, other = bases[:, :, 0], bases @ [0.93, (1 - 0.93**2) ** 0.5]
-    before, after = (as_matrix(family.buckets(as_lists(matrix))) for matrix in (one, other))
-    assert (before == after).any(axis=1).mean() > 0.98
+    share_a_bucket = (family.buckets(one) == family.buckets(other)).any(axis=1)
+    pass_the_screen = np.bitwise_count(sketches(one) ^ sketches(other)).sum(axis=1) <= family.sketch_radius
+    assert (share_a_bucket & pass_the_screen).mean() > 0.98
 
 
 @pytest.mark.parametrize("most_bytes, most_strays", [(1 << 20, 2000), (1, 100_000)])
