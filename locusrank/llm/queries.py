@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from locusrank.llm import bpe, language, mixing, quality_classifier, quality_rules, secret_scan
 from locusrank.llm.embedding_dedup import near_duplicate_vectors
 from locusrank.llm.line_dedup import without_repeated_lines
+from locusrank.llm.lm_scoring import score_texts
 from locusrank.llm.minhash import near_duplicate_texts
 from locusrank.llm.sampling import bounded_sample, in_fold
 from locusrank.llm.signatures import Scheme
 from locusrank.llm.token_counts import count_tokens
+from locusrank.llm.vector_codes import compress_vectors
+from locusrank.plans.joins import attach, broadcast_if_small
+from locusrank.plans.scratch import materialize_sized
 from locusrank.session import prepare_workers
 from locusrank.sources.folder import DataFolder
 
@@ -118,3 +122,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.learn_quality(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = quality_classifier.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, by a trigram model that has not seen the fifth of them marked ``held_out``."""
+    held_out = in_fold(1, 5)
+    scores = score_texts(read_table(spark, folder, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with its error, that of all with its label, and the codebooks' digest."""
+    compression = compress_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    per_label = materialize_sized(compression.codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return attach(compression.codes, broadcast_if_small(*per_label), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        *("error", "label_error"),
+        F.lit(compression.digest()).alias("codebooks_sha256"),
+    )

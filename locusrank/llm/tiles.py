@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusrank.llm.workers import map_batches
+from locusrank.llm.workers import BatchWork, map_batches
 from locusrank.plans.joins import broadcast_if_small, lookup
 from locusrank.plans.scratch import materialize_counted, materialize_measured
 
@@ -82,9 +82,7 @@ def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordB
     return map_groups(members, "tile", over_partition, schema)
 
 
-def map_groups(
-    rows: DataFrame, key: str, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def map_groups(rows: DataFrame, key: str, work: BatchWork, schema: str) -> DataFrame:
     """Give ``work`` a task's groups in turn. ``key`` is an integer or a struct of them, and its groups are bounded."""
     # A fixed number of tasks, because merging them by bytes would overlook how much work a group is.
     in_order = rows.repartition(_tasks(rows.sparkSession), key).sortWithinPartitions(F.xxhash64(key), key)

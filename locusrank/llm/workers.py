@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from locusrank.llm.texts import or_empty
 
@@ -17,6 +18,7 @@ CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
 
 Work = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def valid_text(text: Column | str) -> Column:
@@ -42,9 +44,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     return map_column(valid_text(text), work, result_type)
 
 
-def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, work: BatchWork, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     return rows.mapInArrow(lambda batches: _then_release(work(batches)), schema)
 

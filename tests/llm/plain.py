@@ -2,8 +2,9 @@
 
 import base64
 import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from itertools import combinations, cycle
@@ -103,3 +104,45 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
             targets[source], left = float(target), left - target
             del weights[source]
     return targets
+
+
+class NgramModel:
+    """Interpolation by its recursive definition. The empty word is a text's end, and as a context its start."""
+
+    def __init__(self, texts, order: int = 3, caution: float = 8.0) -> None:
+        self.order, self.caution = order, caution
+        self.counts = Counter(gram[at:] for text in texts for gram in self.ngrams(text) for at in range(len(gram)))
+        self.words = [gram[0] for gram in self.counts if len(gram) == 1]
+        self.total = sum(self.counts[word,] for word in self.words)
+
+    def ngrams(self, text: str | None) -> list[tuple[str, ...]]:
+        tokens = ["", *words((text or "").encode().lower().decode()), ""]
+        return [tuple(tokens[max(0, stop - self.order) : stop]) for stop in range(2, len(tokens) + 1)]
+
+    def probability(self, gram: tuple[str, ...]) -> float:
+        if len(gram) == 1:
+            return (self.counts[gram] + 0.5) / (self.total + 0.5 * (len(self.words) + 1))
+        seen = self.counts[gram[:-1]]
+        mass = self.caution * max(seen, 1) ** math.log(len(self.words) + 2, self.total + 2)
+        return (self.counts[gram] + mass * self.probability(gram[1:])) / (seen + mass)
+
+    def score(self, text: str | None) -> float:
+        return sum(math.log10(self.probability(gram)) for gram in self.ngrams(text))
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Smallest member, depth, the parent's smallest member, members, children, leaves, saved bytes, digest of ends."""
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    rows = []
+    for prefix in sorted(members, key=len, reverse=True):
+        own, below = members[prefix], children[prefix]
+        leaves = sum(row[5] for row in below) or 1
+        saved = sum(row[6] for row in below) + (len(own) - 1) * (len(prefix[-1][1].encode()) if prefix else 0)
+        ends = sha256(",".join(str(conv_id) for conv_id in own if len(conversations[conv_id]) == len(prefix)))
+        parent = members[prefix[:-1]][0] if prefix else None
+        rows.append((own[0], len(prefix), parent, len(own), len(below), leaves, saved, ends))
+        children[prefix[:-1]].append(rows[-1])
+    return rows

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from locusrank.definitions import sql_definition
@@ -40,7 +41,7 @@ def remainder(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
-@pytest.mark.parametrize("name", ["embedding_duplicates", "text_duplicates", "repeated_line_drops"])
+@pytest.mark.parametrize("name", ["embedding_duplicates", "text_duplicates", "repeated_line_drops", "embedding_codes"])
 def test_against_sql(spark, folder, name):
     database = duckdb.connect()
     for table in ("documents", "embeddings"):
@@ -107,3 +108,14 @@ def test_quality_scores(spark, folder, texts):
     rows = queries.quality_scores(spark, str(folder)).collect()
     assert sorted(row[:2] for row in rows) == [(doc_id, remainder(doc_id, 3) == 1) for doc_id in sorted(texts)]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
+
+
+def test_text_probabilities(spark, folder, texts):
+    training = {doc_id: text for doc_id, text in texts.items() if remainder(doc_id, 5) != 1}
+    database = duckdb.connect()
+    database.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+    database.register("training", pa.table({"doc_id": pa.array(training.keys(), pa.int64())}))
+    model, base = plain.NgramModel(training.values()), database.sql(sql_definition("unigram_scores"))
+    result = queries.text_probabilities(spark, str(folder)).drop("perplexity")
+    assert result.columns == [*base.columns, "score"]
+    assert_same_rows(result, [(*row, model.score(texts[row[0]])) for row in base.fetchall()])
