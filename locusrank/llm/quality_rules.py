@@ -5,7 +5,6 @@ cascade puts first the rules that reject most per unit of cost, so both are meas
 decides only how fast the verdict comes and which rule gets the credit, never what the verdict is.
 """
 
-import time
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,16 +13,17 @@ from pyspark.sql import functions as F
 
 from locusrank.llm.sampling import bounded_sample
 from locusrank.llm.texts import let, lines_of, or_empty, stripped, words_of
-from locusrank.plans.scratch import materialize_counted, release
+from locusrank.plans.scratch import materialize, release
 
 SYMBOLS = "[#*$%&|<>]"
 SAMPLE_ROWS = 1000
-# No rule counts as cheaper than this many seconds, below which timing a job measures only noise.
-_LEAST_SECONDS = 0.01
+_TRIALS_PER_ROW = 3
+# No rule counts as cheaper than this many seconds a row, which is about what reading the clock takes.
+_LEAST_SECONDS = 1e-6
 
 
 class Estimate(NamedTuple):
-    """What a rule did on the sample: the share of it that it rejected, and the seconds that it added to a scan."""
+    """What a rule did on the sample: the share of it that it rejected, and the seconds that it took per row."""
 
     rule: str
     rejected: float
@@ -73,21 +73,23 @@ def standard_rules(measures: Mapping[str, Column] | None = None, text: str = "te
 
 
 def estimate_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[Estimate]:
-    """Try each rule alone on a sample. The rule that rejects most per second comes first.
+    """Try each rule alone on a sample. The rule that rejects most per second comes first, and ties keep their order.
+
+    Rules are timed inside the task, row by row and in turn, so neither a job's overhead nor a cold start counts against
+    any one of them. Of a few trials on a row the fastest is taken, which leaves out pauses.
 
     Draw the sample before adding any dear columns: Spark would compute them for all rows, and only then draw.
     """
-    sample, rows = materialize_counted(sample)
-
-    def trial(condition: Column) -> tuple[float, float]:
-        started = time.perf_counter()
-        rejected = sample.agg(F.count_if(condition)).first()[0]
-        return rejected / max(rows, 1), time.perf_counter() - started
-
-    trials = {name: trial(condition) for name, condition in rules.items()}
-    _, scan = trial(F.lit(False))
+    sample = materialize(sample)
+    trials = (F.array(rule.eqNullSafe(True).cast("long"), _nanoseconds(rule)) for rule in rules.values())
+    trials = sample.select(_nanoseconds(F.lit(False)).alias("idle"), F.array(*trials).alias("trials"))
+    of_rules = [F.col("trials")[place] for place in range(len(rules))]
+    shares, costs = trials.agg(
+        F.array(*(F.avg(trial[0]) for trial in of_rules)),
+        F.array(*(F.avg(trial[1] - F.col("idle")) / 1e9 for trial in of_rules)),
+    ).first()
     release(sample)
-    estimates = [Estimate(name, share, max(took - scan, _LEAST_SECONDS)) for name, (share, took) in trials.items()]
+    estimates = map(Estimate, rules, (share or 0 for share in shares), (max(c or 0, _LEAST_SECONDS) for c in costs))
     return sorted(estimates, key=lambda estimate: (-estimate.rejected / estimate.seconds, estimate.seconds))
 
 
@@ -95,8 +97,9 @@ def apply_rules(docs: DataFrame, rules: Mapping[str, Column], order: Sequence[Es
     """Add ``failed_rule``, the first rule of the cascade that a row breaks, and ``kept``, true if there is none.
 
     ``order`` is that of :func:`estimate_rules`, by default on ``SAMPLE_ROWS`` rows. A rule that is null for a row does
-    not reject it. Under the standard rules a null or empty text is too short. Every row is judged on its own, and
-    columns of the added names are replaced.
+    not reject it. Under the standard rules a null or empty text is too short. Every row is judged on its own, so
+    repeated rows stay and an empty table gives none. Columns of the added names are replaced. A very long text is
+    judged whole, in memory that grows with its words and in the time that it takes to sort them.
     """
     order = order or estimate_rules(bounded_sample(docs, SAMPLE_ROWS), rules)
     cascade = (F.when(rules[step.rule], step.rule) for step in order)
@@ -104,6 +107,18 @@ def apply_rules(docs: DataFrame, rules: Mapping[str, Column], order: Sequence[Es
     return judged.withColumn("kept", F.col("failed_rule").isNull())
 
 
+def _nanoseconds(condition: Column) -> Column:
+    """Spark fills an array from left to right, and inside a lambda it shares no part of the condition with another."""
+
+    def clock() -> Column:
+        return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
+
+    def trial(_: Column) -> Column:
+        return let(F.array(clock(), condition.cast("long"), clock()), lambda readings: readings[2] - readings[0])
+
+    return F.array_min(F.transform(F.array_repeat(F.lit(0), _TRIALS_PER_ROW), trial))
+
+
 def _repeated_words(words: Column) -> Column:
     """Sort the runs of three words with their places, so that equal runs become neighbours."""
     count = F.greatest(F.size(words) - 2, F.lit(0))

@@ -1,11 +1,23 @@
 """Samples of bounded size, for tuning a plan or fitting a model."""
 
+import zlib
+from contextlib import suppress
+from heapq import nsmallest
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SAMPLED_FILES = 8
+
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows, drawn from all partitions."""
+    """At most ``most`` random rows. Of a table that is a scan of many files, only a few random ones are opened."""
+    names = {path.rpartition("/")[2] for path in rows.inputFiles()}
+    if len(names) > SAMPLED_FILES:
+        chosen = nsmallest(SAMPLED_FILES, names, key=lambda name: zlib.crc32(name.encode()))
+        with suppress(AnalysisException):
+            rows = rows.where(rows.metadataColumn("_metadata")["file_name"].isin(chosen))
     return rows.sample(min(1.0, most / max(rows.count(), 1)), seed=0).limit(most)
 
 
