@@ -1,13 +1,14 @@
 """Finding credentials in texts, in DataFrame operations only and without a shuffle.
 
 Three patterns find secrets by their form. Beyond them, every long run of one class of characters is a candidate. A
-window slides over it, keeping the count of each character up to date, and the candidate is a secret if the Shannon
-entropy of some window is high for its class, unless an allow-list explains it.
+window slides over it, updating its Shannon entropy from the two counts that change, and the candidate is a secret if
+the entropy of some window is high for its class, unless an allow-list explains it.
 """
 
 import math
 import re
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -47,6 +48,7 @@ ALLOW_LIST = (
     r"(?i)abcdefg|0123456|1234567",
     r"^(?=.*[/_-])(?!.*(?:[a-z][A-Z]|\d[A-Za-z]))",
 )
+_WINDOWS_PER_STRETCH = 64
 
 
 def scan_secrets(
@@ -59,7 +61,8 @@ def scan_secrets(
     ``allow_list`` is found and those that lie within a secret of an earlier kind. Spans are sorted by start, and ties
     by kind in the order of ``BASE_KINDS`` and ``classes``.
 
-    A null or empty text has no secrets. Every row is scanned on its own, and a column called ``secrets`` is replaced.
+    A null or empty text has no secrets. Every row is scanned on its own, so repeated rows stay and an empty table gives
+    none. A column called ``secrets`` is replaced. Texts and candidates of any length are scanned whole, in linear time.
     """
     text = or_empty("text")
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
@@ -69,7 +72,7 @@ def scan_secrets(
 
     def by_entropy(kind: CharacterClass) -> tuple[str, Callable[[Column], Column]]:
         def is_secret(found: Column) -> Column:
-            return ~found.rlike(allowed) & (peak_entropy(found, kind.alphabet, kind.window) >= kind.bits)
+            return ~found.rlike(allowed) & looks_random(found, kind)
 
         return f"[{re.escape(kind.alphabet)}]{{{kind.window},}}", is_secret
 
@@ -83,34 +86,43 @@ def scan_secrets(
     return docs.withColumn("secrets", F.transform(let(spans, _without_nested_additions), named))
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
-    """The highest entropy, in bits a character, of any ``window`` characters of a string over ``alphabet``.
+def looks_random(candidate: Column, kind: CharacterClass) -> Column:
+    """Whether some window of the candidate has the entropy of its class.
 
-    With counts ``c`` that is ``log2(window) - sum(c * log2(c)) / window``. A step changes two counts, and so two terms.
+    The candidate is scanned in overlapping stretches, so that a step costs the same anywhere in it, and the scan ends
+    with the first stretch that has such a window.
     """
-    terms = [count * math.log2(max(count, 1)) for count in range(window + 2)]
-    gains = F.lit([higher - lower for lower, higher in zip(terms, terms[1:])])
-
-    def state(counts: Column, total: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
-
-    def slide(symbols: Column) -> Column:
-        def step(before: Column, place: Column) -> Column:
-            counts, enters = before["counts"], symbols[place]
-            leaves = F.when(place >= window, symbols[place - window]).otherwise(-1)
-            lost = F.when(leaves >= 0, gains[counts[leaves] - 1]).otherwise(0)
-            total = before["total"] + F.when(enters == leaves, 0).otherwise(gains[counts[enters]] - lost)
-            return state(
-                F.transform(counts, lambda count, at: count + (at == enters).cast("int") - (at == leaves).cast("int")),
-                total,
-                F.least(before["least"], F.when(place >= window - 1, total)),
-            )
-
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-        places = F.transform(symbols, lambda _, place: place)
-        return F.aggregate(places, empty, step, lambda last: math.log2(window) - last["least"] / window)
-
-    return let(F.transform(F.split(candidate, ""), lambda symbol: F.position(symbol, F.lit(alphabet)) - 1), slide)
+    stretch = f"(?=(.{{{kind.window},{_WINDOWS_PER_STRETCH + kind.window - 1}}})).{{1,{_WINDOWS_PER_STRETCH}}}"
+    stretches = F.array_distinct(F.regexp_extract_all(candidate, F.lit(stretch), 1))
+    return F.exists(stretches, lambda symbols: peak_entropy(symbols, kind.window) >= kind.bits)
+
+
+def peak_entropy(symbols: Column, window: int) -> Column:
+    """The highest entropy, in bits a character, of any ``window`` characters of a short string.
+
+    With counts ``c`` that is ``log2(window) - sum(c * log2(c)) / window``. A step changes only the counts of the
+    character that enters and of the one that leaves, so the sum is carried along and corrected by two terms.
+    """
+    terms = [count * math.log2(max(count, 1)) for count in range(window + 1)]
+    gains = F.lit([higher - lower for lower, higher in pairwise(terms)])
+
+    def state(total: Column, least: Column) -> Column:
+        return F.struct(total.alias("total"), least.alias("least"))
+
+    def step(before: Column, place: Column) -> Column:
+        def change(staying: Column) -> Column:
+            def gain(at: Column) -> Column:
+                others = F.replace(staying, F.substring(symbols, at, 1))
+                return gains[F.length(staying) - F.length(others)]
+
+            return gain(place) - F.when(place > window, gain(place - window)).otherwise(0)
+
+        staying = F.substring(symbols, F.greatest(place - window + 1, F.lit(1)), F.least(place, F.lit(window)) - 1)
+        total = before["total"] + let(staying, change)
+        return let(total, lambda now: state(now, F.least(before["least"], F.when(place >= window, now))))
+
+    places, empty = F.sequence(F.lit(1), F.length(symbols)), state(F.lit(0.0), F.lit(None).cast("double"))
+    return F.aggregate(places, empty, step, lambda last: math.log2(window) - last["least"] / window)
 
 
 def _spans(text: Column, rank: int, pattern: str, accept: Callable[[Column], Column] | None) -> Column:

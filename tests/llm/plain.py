@@ -10,11 +10,13 @@ from functools import cache
 from itertools import combinations, cycle
 from pathlib import Path
 
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 from locusrank.llm.pretokens import PATTERN
 from locusrank.llm.queries import COUNTING_TOKENIZER, TRAINING_RANKS, tokenizer_file
+from locusrank.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES
 
 
 def words(text: str | None) -> list[str]:
@@ -55,6 +57,46 @@ def measures(text: str | None) -> tuple[int, ...]:
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def broken_rules(text: str | None) -> set[str]:
+    count, characters, symbols, repeated_lines, repeated_words = measures(text)
+
+    def per_word(found: int) -> float:
+        return found / max(count, 1)
+
+    found = words(text)
+    after_a_gap = found[1:] if found and text.startswith(found[0]) else found
+    broken = {
+        "too_short": count < 50,
+        "repetitive": per_word(repeated_words) > 0.5,
+        "odd_word_length": count > 0 and not 3 <= per_word(characters) <= 10,
+        "symbol_heavy": per_word(symbols) > 0.1,
+        "repeated_lines": repeated_lines / len((text or "").split("\n")) > 0.3,
+        "shouting": per_word(sum(bool(re.search("[A-Z][A-Z]", word)) for word in found)) > 0.5,
+        "few_letters": per_word(sum(not any(map(str.isalpha, word)) for word in after_a_gap)) > 0.2,
+        "trailing_off": per_word(sum(word.count("...") + word.count("…") for word in found)) > 0.1,
+    }
+    return {name for name, is_broken in broken.items() if is_broken}
+
+
+def entropy(symbols: str) -> float:
+    return -sum(count / len(symbols) * math.log2(count / len(symbols)) for count in Counter(symbols).values())
+
+
+def all_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    added = [
+        (kind, *run.span())
+        for kind, alphabet, window, bits in CHARACTER_CLASSES
+        for run in re.finditer(f"[{re.escape(alphabet)}]{{{window},}}", text or "")
+        if not any(regex.search(pattern, run[0]) for pattern in ALLOW_LIST)
+        and any(entropy(run[0][at : at + window]) >= bits for at in range(len(run[0]) - window + 1))
+    ]
+    spans = base_secrets(text)
+    for kind, start, end in added:
+        if not any(first <= start and end <= last for _, first, last in spans):
+            spans.append((kind, start, end))
+    return sorted(spans, key=lambda span: span[1])
+
+
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     kinds = (
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),

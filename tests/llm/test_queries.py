@@ -72,6 +72,7 @@ def test_rule_verdicts(spark, folder, texts):
     for row in rows:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert not (row.base_failed and row.kept)
+        assert row.kept == (not plain.broken_rules(texts[row.doc_id]))
 
 
 def test_secret_spans(spark, folder, texts):
@@ -81,7 +82,7 @@ def test_secret_spans(spark, folder, texts):
         spans = plain.base_secrets(texts[row.doc_id])
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(span[0] for span in spans)
         assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], plain.sha256(",".join(listed)))
-        assert [span for span in row.spans.split(",") if span and not span.startswith("entropy")] == listed
+        assert row.spans == ",".join(":".join(map(str, span)) for span in plain.all_secrets(texts[row.doc_id]))
 
 
 def test_source_mix(spark, folder, texts):

@@ -1,20 +1,23 @@
 """Quality rules and secret scans. All passwords, keys and tokens here are made up for the tests."""
 
-import math
 import random
-from collections import Counter
+import time
+from string import ascii_letters, digits, hexdigits
 
 import pytest
 from pyspark.sql import functions as F
 
 from locusrank.llm import queries
 from locusrank.llm.quality_rules import Estimate, apply_rules, estimate_rules, standard_rules, text_measures
+from locusrank.llm.sampling import SAMPLED_FILES, bounded_sample
 from locusrank.llm.secret_scan import BASE_KINDS, peak_entropy, scan_secrets
+from locusrank.plans.scratch import materialize
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, read_rows
 from tests.support import assert_same_rows, final_plan
 
 RANDOM_TOKEN = "q7ZxP2mK9vLw4RtY8bNc3HsD"
+BASE_64 = ascii_letters + digits + "+/"
 
 
 def test_measures_of_odd_and_repetitive_texts(spark):
@@ -52,6 +55,23 @@ def test_rules_are_ordered_by_rejection_per_cost(spark):
     assert [estimate[:2] for estimate in estimates] == [("fast", 0.5), ("slow", 0.75), ("never", 0)]
 
 
+def test_comparing_stored_counts_is_found_cheaper_than_any_regex(spark, data_root):
+    measures = text_measures()
+    sample = queries.read_table(spark, str(data_root / "sf0.01"), "documents").withColumns(measures)
+    rules = standard_rules({name: F.col(name) for name in measures})
+    for tried in (rules, dict(reversed(rules.items()))):
+        cost = {estimate.rule: estimate.seconds for estimate in estimate_rules(sample, tried)}
+        on_counts = max(cost[name] for name in ("too_short", "repetitive", "odd_word_length", "symbol_heavy"))
+        assert 3 * on_counts < min(cost[name] for name in ("shouting", "few_letters", "trailing_off"))
+
+
+def test_a_sample_opens_only_a_few_files(spark):
+    stored = materialize(spark.range(0, 4000, 1, 20))
+    sampled = [row.id for row in bounded_sample(stored.select("id"), 400).collect()]
+    assert 300 < len(sampled) <= 400 and len({value // 200 for value in sampled}) == SAMPLED_FILES
+    assert 300 < bounded_sample(stored.distinct(), 400).count() <= 400
+
+
 def test_later_rules_are_not_evaluated_for_rejected_rows(spark):
     rules = {"zero": F.col("id") == 0, "fragile": F.assert_true(F.col("id") > 0).isNotNull()}
     judged = apply_rules(spark.range(3), rules, [Estimate(name, 0, 1) for name in rules])
@@ -76,14 +96,38 @@ def test_base_secrets_match_the_patterns(spark):
 
 
 def test_incremental_entropy_equals_that_of_the_best_window(spark):
-    def entropy(window: str) -> float:
-        return -sum(count / 8 * math.log2(count / 8) for count in Counter(window).values())
-
     chance = random.Random(12)
     texts = ["".join(chance.choices("abcdef"[: 1 + size % 6], k=size)) for size in range(8, 80)]
-    found = documents(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), "abcdef", 8)).collect()
-    for text, peak in found:
-        assert peak == pytest.approx(max(entropy(text[at : at + 8]) for at in range(len(text) - 7)), abs=1e-9)
+    for text, peak in documents(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), 8)).collect():
+        assert peak == pytest.approx(max(plain.entropy(text[at : at + 8]) for at in range(len(text) - 7)), abs=1e-9)
+
+
+def test_all_spans_match_brute_force_and_most_planted_tokens_are_found(spark):
+    chance = random.Random(21)
+    planted = [f"use {''.join(chance.choices(BASE_64, k=size))} here" for size in (20, 24, 32, 40) for _ in range(200)]
+    # Only the one window that holds all of this is random enough, wherever it lies in a long candidate.
+    barely = "q7ZxP2mKzzzz9vLwwRt4"
+    texts = [*planted, *("z" * before + barely + "z" * (150 - before) for before in range(151))]
+    texts += ["".join(chance.choices(chance.sample(BASE_64, 4 + at % 14) + [" "], k=300)) for at in range(200)]
+    texts += ["".join(chance.choices(hexdigits[: 6 + at % 17] + "g", k=150)) for at in range(200)]
+    scanned = scan_secrets(documents(spark, enumerate(texts)))
+    found = {row.text: list(map(tuple, row.secrets)) for row in scanned.collect()}
+    assert found == {text: plain.all_secrets(text) for text in texts}
+    assert sum(bool(found[text]) for text in planted) > 0.94 * len(planted)
+    assert all(found[text] for text in texts if barely in text)
+
+
+def test_a_megabyte_of_random_characters_is_one_secret_and_soon_found(spark):
+    blob = "".join(random.Random(22).choices(BASE_64.replace("x", "").replace("X", ""), k=1 << 20))
+
+    def seconds(secret: str) -> float:
+        scan = scan_secrets(materialize(documents(spark, [(1, f"image {secret}")], clashing=False)))
+        started = time.perf_counter()
+        assert_same_rows(scan.select(F.inline("secrets")), [("entropy_base64", 6, 6 + len(secret))])
+        return time.perf_counter() - started
+
+    # A short secret shows what planning and starting the job take.
+    assert min(seconds(blob) for _ in range(3)) - min(seconds(RANDOM_TOKEN) for _ in range(2)) < 2
 
 
 def test_entropy_adds_random_strings_that_are_not_allowed_or_found_already(spark):
