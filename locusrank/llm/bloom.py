@@ -1,18 +1,22 @@
 """A pair of Bloom filters that tells which hashes may occur more than once, without shuffling the hashes."""
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from locusrank.llm.hashing import mix
 from locusrank.llm.workers import map_batches, map_column
+from locusrank.plans.joins import union_all
+from locusrank.plans.scratch import materialize, release
 
 BITS_PER_HASH = 12
 _BITS_SET = 5
 _SEGMENT_WORDS = 1 << 12
-_HASHES_PER_BUILDER = 1 << 27
 
 
 class RepeatFilters:
@@ -40,12 +44,25 @@ class RepeatFilters:
 
 
 def suspected_repeats(rows: DataFrame, hashed: Column, row_count: int, most_bytes: int) -> DataFrame:
-    """All rows whose 64-bit ``hashed`` occurs again, and about one in a hundred of the others.
+    """All rows whose 64-bit ``hashed`` occurs again, and about one in a hundred of the others, as stored tables.
 
-    Filters are sized by ``row_count``, up to ``most_bytes`` each, and only ``twice`` is collected and broadcast. With
-    more rows than fit, more of the others pass, but no repeat is ever lost.
+    Filters are sized by ``row_count``, up to ``most_bytes`` each, and only ``twice`` is collected and broadcast. More
+    rows than fit are filtered in passes, one for each range of hashes. Each task then stores its rows in the order of
+    their hashes first, so that a pass reads little but its own range.
     """
-    segments = min(row_count * BITS_PER_HASH // 8, most_bytes - 1) // (8 * _SEGMENT_WORDS) + 1
+    needed = row_count * BITS_PER_HASH // (64 * _SEGMENT_WORDS) + 1
+    passes = math.ceil(needed / max(1, most_bytes // (8 * _SEGMENT_WORDS)))
+    if passes == 1:
+        return _filtered(rows, hashed, needed)
+    in_order = materialize(rows.withColumn("_hash", hashed).sortWithinPartitions("_hash"))
+    borders = [(number << 64) // passes - (1 << 63) for number in range(passes + 1)]
+    ranges = (in_order.where(F.col("_hash").between(low, high - 1)) for low, high in pairwise(borders))
+    suspects = union_all(_filtered(part, F.col("_hash"), math.ceil(needed / passes)) for part in ranges)
+    release(in_order)
+    return suspects.drop("_hash")
+
+
+def _filtered(rows: DataFrame, hashed: Column, segments: int) -> DataFrame:
     context = rows.sparkSession.sparkContext
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +74,8 @@ def suspected_repeats(rows: DataFrame, hashed: Column, row_count: int, most_byte
             yield pa.record_batch({"segment": [number], "once": [once.tobytes()], "twice": [twice.tobytes()]})
 
     # Every builder sends whole filters, so there are only as many as keep the cores busy.
-    builders = max(context.defaultParallelism, row_count // _HASHES_PER_BUILDER)
-    partial = map_batches(rows.select(hashed).coalesce(builders), build, "segment long, once binary, twice binary")
+    builders = rows.select(hashed).coalesce(context.defaultParallelism)
+    partial = map_batches(builders, build, "segment long, once binary, twice binary")
     merged = map_batches(partial.repartition("segment"), _merge_segments, "segment long, twice binary")
     twice = context.broadcast(np.frombuffer(b"".join(part for _, part in sorted(merged.collect())), np.uint64))
 
@@ -67,7 +84,9 @@ def suspected_repeats(rows: DataFrame, hashed: Column, row_count: int, most_byte
             places, bits = _probes(hashes.to_numpy().view(np.uint64), len(twice.value))
             yield pa.array(twice.value[places] & bits == bits)
 
-    return rows.where(map_column(hashed, probe, "boolean"))
+    suspects = materialize(rows.where(map_column(hashed, probe, "boolean")))
+    twice.destroy()
+    return suspects
 
 
 def _merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

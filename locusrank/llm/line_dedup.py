@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from locusrank.llm.bloom import suspected_repeats
 from locusrank.llm.texts import let, lines_of, lower_ascii, or_empty, stripped
 from locusrank.plans.joins import broadcast_if_small, lookup
-from locusrank.plans.scratch import materialize, materialize_counted, materialize_measured, release
+from locusrank.plans.scratch import materialize_counted, materialize_measured, temporary_tables
 
 _ROW_BYTES = 96
 
@@ -31,28 +31,30 @@ def without_repeated_lines(
     ``n_lines`` (before dropping) and ``n_dropped``.
 
     A null or empty text is one empty line, and comes back empty. Rows with the same id and text count as one document,
-    a null id is an id like any other, and other columns pass through. ``filter_bytes`` bounds each Bloom filter; it
-    affects how much is shuffled, never the result.
+    a null id is an id like any other, and an empty table gives no rows. Other columns pass through, whatever their
+    names. A very long text costs time and memory in proportion to its lines. ``filter_bytes`` bounds each Bloom filter;
+    it decides in how many passes the lines are filtered, never the result.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
-    lines, line_count = materialize_counted(_keyed_lines(docs, min_length))
-    suspects = materialize(suspected_repeats(lines, F.xxhash64("key"), line_count, filter_bytes))
+    with temporary_tables() as keep:
+        lines, line_count = materialize_counted(_keyed_lines(docs, min_length))
+        suspects = suspected_repeats(lines, F.xxhash64("key"), line_count, filter_bytes)
+        drops, sizes = materialize_measured(
+            _doomed(suspects, min_documents, keep_first).groupBy("document").agg(F.collect_set("line").alias("lines")),
+            size=F.coalesce(F.sum(_ROW_BYTES + 4 * F.size("lines")), F.lit(0)),
+        )
+        return _without(docs, broadcast_if_small(keep(drops), sizes["size"]), with_counts)
+
+
+def _doomed(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
     shared, shared_count = materialize_counted(
         suspects.groupBy("key")
         .agg(F.count_distinct("document").alias("documents"), F.min(F.struct("document", "line")).alias("first"))
         .where(F.col("documents") >= min_documents)
     )
-
     doomed = lookup(suspects, broadcast_if_small(shared, 2 * _ROW_BYTES * shared_count), "key")
-    if keep_first:
-        doomed = doomed.where(F.struct("document", "line") != F.col("first"))
-    drops, sizes = materialize_measured(
-        doomed.groupBy("document").agg(F.collect_set("line").alias("lines")),
-        size=F.coalesce(F.sum(_ROW_BYTES + 4 * F.size("lines")), F.lit(0)),
-    )
-    release(lines, suspects, shared)
-    return _without(docs, broadcast_if_small(drops, sizes["size"]), with_counts)
+    return doomed.where(F.struct("document", "line") != F.col("first")) if keep_first else doomed
 
 
 def _document() -> Column:

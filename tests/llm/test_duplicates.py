@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusrank.llm import balls, tiles
-from locusrank.llm.bloom import suspected_repeats
+from locusrank.llm.bloom import BITS_PER_HASH, suspected_repeats
 from locusrank.llm.components import connected_components
 from locusrank.llm.embedding_dedup import near_duplicate_vectors
 from locusrank.llm.line_dedup import without_repeated_lines
@@ -132,7 +132,8 @@ def test_similar_sets_meet_at_a_rare_shingle_within_reach(spark, percent):
     chance = random.Random(percent)
     sets = [set(chance.sample(range(24), chance.randint(1, 24))) for _ in range(150)]
     rows = pa.table({"node": range(150), "member": range(150), "shingles": list(map(list, sets))})
-    reaches = {(row.node, row.key): row.reach for row in rarest_shingles(spark.createDataFrame(rows), percent).collect()}
+    found = rarest_shingles(spark.createDataFrame(rows), percent)
+    reaches = {(row.node, row.key): row.reach for row in found.collect()}
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if 100 * len(a & b) >= percent * len(a | b):
             assert any(reaches.get((one, key), 0) >= len(b) and reaches.get((other, key), 0) >= len(a) for key in a)
@@ -216,11 +217,13 @@ def test_recall_at_the_threshold_holds_at_any_size(rows):
     assert (share_a_bucket & pass_the_screen).mean() > 0.98
 
 
-@pytest.mark.parametrize("most_bytes, most_strays", [(1 << 20, 2000), (1, 100_000)])
-def test_bloom_filters_lose_no_repeat_however_small(spark, most_bytes, most_strays):
-    rows = spark.range(0, 101_000, 1, 7).select((F.col("id") % 100_000).alias("value"))
-    suspects = suspected_repeats(rows, F.xxhash64("value"), 101_000, most_bytes).toArrow()["value"].to_numpy()
-    assert (suspects < 1000).sum() == 2000 and (suspects >= 1000).sum() < most_strays
+@pytest.mark.parametrize("capacities", [0.5, 10])
+def test_bloom_filters_lose_no_repeat_and_clear_most_others_however_many_rows(spark, capacities):
+    most_bytes = 32 << 10
+    distinct = int(capacities * most_bytes * 8 / BITS_PER_HASH)
+    rows = spark.range(0, distinct + 1000, 1, 7).select((F.col("id") % distinct).alias("value"))
+    suspects = suspected_repeats(rows, F.xxhash64("value"), distinct + 1000, most_bytes).toArrow()["value"].to_numpy()
+    assert (suspects < 1000).sum() == 2000 and (suspects >= 1000).sum() < 0.02 * distinct
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
