@@ -7,6 +7,7 @@ Newton's method finds them, and the rates are then rounded into whole copies.
 """
 
 import math
+import sys
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,9 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, most_copies
     source's taken words miss its target by at most half a document and a millionth. Reruns agree.
 
     Null is a source like any other. A null or empty text has size 0 and is not taken. Rows with the same id, source
-    and text get the same copies, as if they were one large document. Other columns are ignored.
+    and text get the same copies, as if they were one large document, and equal rates are rounded in an order drawn from
+    a hash of the rows. Other columns are ignored, and an empty table gives no rows. A very long text is read once, to
+    count its words. A weight or budget that is negative or not finite is refused.
     """
     plan, _ = _planned(docs, weights, budget, most_copies)
     each_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
@@ -72,6 +75,8 @@ def _identity() -> Column:
 
 def _planned(docs: DataFrame, weights: Weights, budget: float, most_copies: int) -> tuple[DataFrame, int]:
     """The copies of each distinct document, and a bound on the bytes that it takes to list them."""
+    if not 0 <= budget < math.inf or most_copies < 1:
+        raise ValueError("the budget must be finite and not negative, and at least one copy must be allowed")
     sized = docs.select(_identity(), "source", F.size(words_of("text")).cast("long").alias("size"))
     units, unit_count = materialize_counted(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
     histogram = materialize(units.groupBy("source", "size").agg(F.sum(F.col("rows") * F.col("size")).alias("words")))
@@ -79,7 +84,10 @@ def _planned(docs: DataFrame, weights: Weights, budget: float, most_copies: int)
         weights(histogram.groupBy("source").agg(F.sum("words").alias("source_size"))),
         words=F.coalesce(F.sum("source_size"), F.lit(0)),
         size=F.coalesce(F.sum(_ROW_BYTES + F.coalesce(F.octet_length("source"), F.lit(0))), F.lit(0)),
+        unusable=F.count_if(~F.col("weight").between(0, sys.float_info.max).eqNullSafe(True)),
     )
+    if totals["unusable"]:
+        raise ValueError("every weight must be finite and not negative")
     targets = _with_targets(sources, budget * totals["words"], most_copies)
     tilts = _solve_dual(histogram, targets, totals["size"], most_copies)
     release(histogram, sources)

@@ -2,9 +2,10 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from locusrank.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
 from tests.llm import plain
@@ -33,6 +34,40 @@ def test_rates_are_tilted_exponentially_and_meet_the_targets(spark):
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 
+def plain_copies(sizes: dict[int, int], draws: dict[int, float], target: float) -> dict[int, int]:
+    """Find the tilt by bisection, round down, and round up in the order of Pareto sampling while that gets closer."""
+    low, high = -20.0, 20.0
+    for _ in range(100):
+        tilt = (low + high) / 2
+        rates = {doc_id: min(3, math.exp(min(tilt * size, 2))) for doc_id, size in sizes.items()}
+        low, high = (tilt, high) if sum(rates[at] * sizes[at] for at in sizes) < target else (low, tilt)
+    copies = {doc_id: math.floor(rate) for doc_id, rate in rates.items()}
+    owed = target - sum(copies[at] * sizes[at] for at in sizes)
+    turns = {at: draws[at] / (1 - draws[at]) * (1 - rate % 1) / (rate % 1) for at, rate in rates.items() if rate % 1}
+    for doc_id in sorted(turns, key=turns.get):
+        copies[doc_id] += sizes[doc_id] / 2 < owed
+        owed -= sizes[doc_id]
+    return copies
+
+
+def test_copies_match_a_plain_version(spark):
+    docs = documents(spark, corpus()[:-4])
+    hashes = docs.select("doc_id", F.xxhash64("doc_id", F.xxhash64("source", "text"))).collect()
+    draws, sizes = {doc_id: value % 2**64 / 2**64 for doc_id, value in hashes}, defaultdict(dict)
+    for doc_id, text, _, source in corpus()[:-4]:
+        sizes[source][doc_id] = len(plain.words(text))
+    targets = plain.mix_targets({source: sum(own.values()) for source, own in sizes.items()})
+    expected = [item for source, own in sizes.items() for item in plain_copies(own, draws, targets[source]).items()]
+    assert_same_rows(plan_mix(docs, cyclic_weights(1, 2, 3)).select("doc_id", "copies"), expected)
+
+
+@pytest.mark.parametrize("weight, budget", [(-1, 1), (math.nan, 1), (1, -1), (1, math.inf)])
+def test_weights_and_budgets_that_cannot_be_met_are_refused(spark, weight, budget):
+    docs = documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y")])
+    with pytest.raises(ValueError, match="not negative"):
+        plan_mix(docs, fixed_weights({"x": 2, "y": weight}), budget)
+
+
 def test_the_mix_holds_the_planned_copies_however_the_rows_are_laid_out(spark):
     docs, weights = documents(spark, corpus()), fixed_weights({"hot": 1, "Z": 1, None: 2})
     plan = plan_mix(docs, weights, budget=0.25, most_copies=2).collect()
