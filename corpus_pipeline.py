@@ -1,11 +1,15 @@
 """From raw documents to token ids for training: filter, clean, deduplicate, mix and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
-columns that they were given. Each result is written as Parquet to the shared checkpoint folder before the next stage
-reads it, so a lost executor costs at most part of one stage.
+columns that they were given, whatever their names. Every stage reads whole texts, and gives no rows for an empty table.
+Each result is written as Parquet to the shared checkpoint folder before the next stage reads it, so a lost executor
+costs at most part of one stage.
 """
 
 import argparse
+import logging
+import time
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,36 +20,58 @@ from locusrank.llm.minhash import drop_near_duplicates
 from locusrank.llm.quality_classifier import is_good, learn_quality
 from locusrank.llm.queries import SOURCE_WEIGHTS, TRAINING_RANKS, read_table, tokenizer_file
 from locusrank.llm.texts import or_empty
-from locusrank.plans.scratch import materialize, release, temporary_tables
+from locusrank.plans.scratch import materialize_counted, release, temporary_tables
 from locusrank.session import build_session
 
+logger = logging.getLogger(__name__)
+
+
+class StageReport(NamedTuple):
+    stage: str
+    rows_in: int
+    rows_out: int
+    seconds: float
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's ``labels`` rejects, which includes null and empty texts."""
+    """Drop what a classifier trained on the folder's ``labels`` rejects, which includes null and wordless texts.
+
+    A score of exactly a half passes, and without labels every other text has that. Repeated rows share their fate.
+    """
     return docs.where(is_good(learn_quality(docs, read_table(spark, sf_dir, "labels"))))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of a line that ten or more documents have, keep only the first occurrence, and bring ``n_chars`` up to date.
+    """Of a line that ten or more documents have, keep only the first occurrence, and bring any ``n_chars`` up to date.
 
-    So a text with many copies survives in the first of them. Documents that are left without a word go.
+    So a text with many copies survives in the one with the smallest id. Documents that are left without a word go, null
+    texts among them. Repeated rows count as one document, and all stay.
     """
     cleaned = without_repeated_lines(docs, min_documents=10, keep_first=True).where(F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more in their five-word shingles, keep the smallest id."""
+    """Of documents linked by a similarity of 0.8 or more in their five-word shingles, keep the smallest id.
+
+    Of repeated rows one stays. A row without an id or without a word is like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources have their weights. Copies keep their ``doc_id``."""
+    """Take each document up to three times, so that the sources have their weights. Copies keep their ``doc_id``.
+
+    Null is the last source, a null or wordless text is never taken, and repeated rows are taken equally often.
+    """
     return mixing.mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``token_ids`` and ``n_tokens``, and ``round_trip``: whether the ids decode to its text again."""
+    """Every row's ``token_ids`` and ``n_tokens``, and ``round_trip``: whether the ids decode to its text again.
+
+    A null text has no tokens, and repeated rows are each encoded. Only the id, language and source are passed on.
+    """
     return bpe.encode_and_decode(docs, tokenizer_file(TRAINING_RANKS)).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -62,15 +88,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in turn on the folder's ``documents``. Only the last result stays in the checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        earlier = docs
+def run_stages(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[StageReport]]:
+    """The last stage's result, and what each stage did. Rows are counted as they are written, at no further scan."""
+    docs, reports = read_table(spark, sf_dir, "documents"), []
+    rows_in = docs.count()
+    for name, stage in STAGES:
+        earlier, started = docs, time.monotonic()
         with temporary_tables() as keep:
-            docs = keep(materialize(stage(spark, earlier, sf_dir)))
+            docs, rows_out = materialize_counted(stage(spark, earlier, sf_dir))
+            keep(docs)
         release(earlier)
-    return docs
+        reports.append(StageReport(name, rows_in, rows_out, time.monotonic() - started))
+        logger.info("%s: %d rows in, %d out, %.0f s", *reports[-1])
+        rows_in = rows_out
+    return docs, reports
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages in turn on the folder's ``documents``. Only the last result stays in the checkpoint folder."""
+    return run_stages(spark, sf_dir)[0]
 
 
 def main() -> None:
@@ -78,6 +114,8 @@ def main() -> None:
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
     run(build_session(), arguments.data).write.parquet(arguments.output)
 
 

@@ -135,7 +135,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the cosine with that language's prototype (0 if negative), from ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. A tie
-    goes to the first language in sorted order. Every row is judged on its own, and columns of these names are replaced.
+    goes to the first language in sorted order. Every row is judged on its own, so repeated rows stay and an empty table
+    gives none. Columns of these names are replaced. A very long text is profiled whole and alone, in memory of a few
+    dozen times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     found = map_texts("text", lambda texts: shared.value.predict(texts), "lang string, score double")

@@ -71,7 +71,8 @@ def is_good(model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add :func:`quality_score` as ``score``, and ``predicted``, which is 1 from ``PASS_MARK`` up and otherwise 0.
 
-    Every row is scored on its own, and columns of these names are replaced.
+    Every row is scored on its own, so repeated rows stay and an empty table gives none. Columns of these names are
+    replaced. A very long text is pooled whole, a bounded stretch of its words at a time.
     """
     score = quality_score(model)
     return docs.withColumns({"score": score, "predicted": (score >= PASS_MARK).cast("int")})

@@ -32,8 +32,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_rows: int = 4000,
     """Add ``n_tokens``: the ids that the ``tokenizers`` library gives for ``text``, with no special ones put around.
 
     ``tokenizer_file`` is the JSON of a byte-level BPE tokenizer, and is read only by the calling process. The string
-    of a special token counts as that one token. A null text counts 0, every row is counted on its own, and a column
-    called ``n_tokens`` is replaced.
+    of a special token counts as that one token. A null or empty text counts 0. Every row is counted on its own, so
+    repeated rows stay and an empty table gives none. A column called ``n_tokens`` is replaced. A very long text is
+    counted whole and alone, in memory of a few dozen times its size.
 
     The table has ``2 ** table_bits`` slots of 17 bytes, and is filled from at most ``sample_rows`` texts of up to
     16 KiB. Both only affect speed, never a count.

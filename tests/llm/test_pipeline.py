@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from locusrank.llm.queries import read_table
 from locusrank.plans.scratch import materialize
 from tests.llm import plain
-from tests.llm.corpus import documents, odd_rows, read_rows, write_corpus
+from tests.llm.corpus import CLASHING, documents, odd_rows, read_rows, write_corpus
 from tests.support import assert_same_rows
 
 
@@ -34,12 +36,41 @@ def test_every_stage_takes_effect(spark, data_root):
     assert_same_rows(tables[5].select("doc_id", "token_ids", "round_trip"), encoded)
 
 
-def test_every_stage_takes_odd_rows(spark, tmp_path):
-    docs, folder = documents(spark, odd_rows()), str(write_corpus(tmp_path))
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        result = stage(spark, docs, folder)
-        assert result.dtypes == docs.dtypes and result.collect()
-    assert corpus_pipeline.encode_tokens(spark, docs, folder).where("n_tokens = 0").count() == 2
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    """Runs a stage without labels, and returns the ids and texts that it keeps. Extra columns must pass unchanged."""
+
+    def run(stage) -> list[tuple]:
+        docs = documents(spark, odd_rows()).drop("n_chars")
+        result = stage(spark, docs, str(write_corpus(tmp_path)))
+        rows = result.collect()
+        assert result.dtypes == docs.dtypes and {row[name] for row in rows for name in CLASHING} == {"extra"}
+        return [(row.doc_id, row.text) for row in rows]
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["quality_classifier", "line_dedup", "source_mixing"])
+def test_of_odd_rows_only_those_without_a_word_go(on_odd_rows, name):
+    with_words = [row for row in odd_rows() if plain.words(row[1])]
+    assert_same_rows(on_odd_rows(dict(corpus_pipeline.STAGES)[name]), with_words)
+
+
+def test_of_odd_rows_only_the_repeated_one_is_a_duplicate(on_odd_rows):
+    assert_same_rows(on_odd_rows(corpus_pipeline.remove_near_duplicates), set(odd_rows()))
+
+
+def test_odd_rows_are_all_encoded(spark, tmp_path):
+    encoded = corpus_pipeline.encode_tokens(spark, documents(spark, odd_rows()), str(tmp_path))
+    expected = [(doc_id, plain.token_ids(text), True) for doc_id, text in odd_rows()]
+    assert_same_rows(encoded.select("doc_id", "token_ids", "round_trip"), expected)
+
+
+def test_each_stage_reports_its_rows(spark, tmp_path):
+    texts = [None, *["a shared line"] * 10, "one more text", "One more text"]
+    encoded, reports = corpus_pipeline.run_stages(spark, str(write_corpus(tmp_path, enumerate(texts))))
+    assert [report[1:3] for report in reports] == [(13, 12), (12, 3), (3, 2), (2, 2), (2, 2)]
+    assert_same_rows(encoded.select("doc_id"), [(1,), (11,)])
 
 
 def test_an_empty_corpus(spark, tmp_path):
