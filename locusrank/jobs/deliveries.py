@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locusrank.jobs.lists import count_written_neighbours, write_neighbours
 from locusrank.operators.mapping import map_identifiers
@@ -43,8 +44,9 @@ def select_from_deliveries(
         partial(ingest_links, spark, link_files, output, rules),
         partial(ingest_scores, spark, scored_files, output),
     ]
-    links, scored = map(deliveries.accepted, concurrently(spark, ingestions))
-    scored = scored.select(*PLACE, "training_score", "rf_score")
+    links, scored = concurrently(spark, ingestions)
+    links = deliveries.accepted(links.withColumn("line_no", F.struct("file_id", "line_no")), "line_no")
+    scored = deliveries.accepted(scored).select(*PLACE, "training_score", "rf_score")
     release(write_neighbours(links, mapping, output, rules))
 
     decisions = select_genes(distinct_candidates(scored), count_written_neighbours(scored, output, rules), rules)

@@ -22,7 +22,7 @@ def run_both_stages(
     folders with a fingerprint of its inputs and rules. A later run that finds these marks skips the stage. Output
     that is half-written, or made from other files or rules, has no such mark and is made again.
     """
-    scored_genes = readers.read_scored_genes(spark, scored, rules.score_column)
+    scored_genes = readers.read_candidates(spark, scored, rules)
     marks = _first_stage_marks(spark, [gene_list, aliases, links], output, rules)
     if all(files.exists(spark, mark) for mark in marks):
         logger.info("reusing the neighbour lists in %s", output)

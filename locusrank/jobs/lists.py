@@ -22,7 +22,7 @@ def build_lists(
     Writes the list file to ``interactors``, and beside it the Parquet table that a selection can count from.
     """
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
-    return write_neighbours(readers.read_links(spark, links, rules.channels), mapping, output, rules)
+    return write_neighbours(readers.read_links(spark, links, rules.channels, rules.file_order), mapping, output, rules)
 
 
 def write_neighbours(links: DataFrame, mapping: DataFrame, output: str, rules: Rules = INTENDED) -> DataFrame:

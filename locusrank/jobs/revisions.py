@@ -33,8 +33,8 @@ def merge_scores(spark: SparkSession, scored: str, revisions: str, output: str,
     """
     feed = readers.read_score_revisions(spark, revisions)
     table = VersionedTable(spark, f"{output}/merged_scores", PLACE)
-    delivered = readers.read_scored_genes(spark, scored, rules.score_column)
-    table.create(revise.revisable_scores(delivered), files.fingerprint(spark, [scored], rules.score_column))
+    delivered = readers.read_candidates(spark, scored, rules)
+    table.create(revise.revisable_scores(delivered), files.fingerprint(spark, [scored], rules.scored_settings))
     VersionedTable(spark, f"{output}/unusable_revisions", ["revision_id"]).upsert(revise.unusable_score_revisions(feed))
     table.upsert(revise.revised_scores(table.read(), feed))
     return table.read()

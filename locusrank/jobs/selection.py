@@ -98,7 +98,7 @@ def select_and_report(
     unknown = set(outputs) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
-    scored_genes = readers.read_scored_genes(spark, scored, rules.score_column)
+    scored_genes = readers.read_candidates(spark, scored, rules)
     with temporary_tables() as keep:
         counts = count_in_lists(scored_genes, readers.read_interactor_lists(spark, lists), rules)
         selection = write_selection(scored_genes, counts, output, rules, list(outputs))

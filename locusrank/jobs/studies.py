@@ -45,7 +45,7 @@ def select_per_study(
     A run replaces the folders of the studies it covers, which are all in the input unless ``studies`` names some.
     """
     rules.require_whole_symbols()
-    rows = readers.read_scored_genes(spark, scored, rules.score_column)
+    rows = readers.read_candidates(spark, scored, rules)
     if studies:
         named = F.col("source").isin([study for study in studies if study is not None])
         rows = rows.where(named | F.col("source").isNull() if None in studies else named)
@@ -60,8 +60,7 @@ def select_per_study(
 
 def study_folder_name() -> Column:
     """A readable name that is safe in a path. Its digest keeps apart null, empty and case-only differences."""
-    readable = F.left(F.regexp_replace("source", "[^A-Za-z0-9_]+", "-"), F.lit(60))
-    return F.coalesce(F.concat(readable, F.lit("-"), F.left(F.sha2("source", 256), F.lit(12))), F.lit("none"))
+    return writers.folder_name(F.col("source"), shown=F.col("source"))
 
 
 def _blank_studies_without_winners(scored: DataFrame, winners: DataFrame, root: str) -> None:

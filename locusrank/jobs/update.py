@@ -44,7 +44,7 @@ def update_report(
         return spark.read.parquet(f"{latest}/winner_changes")
 
     old_links = readers.read_links(spark, links)
-    old_scored = readers.read_scored_genes(spark, scored, rules.score_column)
+    old_scored = readers.read_candidates(spark, scored, rules)
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
     new_links = merge_links(spark, links, link_revisions, output)
     new_scored = current_scores(merge_scores(spark, scored, score_revisions, output, rules))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.lists import is_symbol
+from locusrank.functions.values import or_zero
 from locusrank.rules import INTENDED, Rules
 
 
@@ -27,14 +28,19 @@ def protein_names(aliases: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     return usable.select(F.upper("alias").alias("name"), "protein_id")
 
 
-def map_identifiers(gene_list: DataFrame, aliases: DataFrame, rules: Rules = INTENDED) -> DataFrame:
+def map_identifiers(
+    gene_list: DataFrame, aliases: DataFrame, rules: Rules = INTENDED, keep_unmapped: bool = False
+) -> DataFrame:
     """Each listed ``gene`` that has an alias, whatever its case, with its ``protein_id``.
 
-    Of several ``matching_proteins`` the smallest id is taken. Several genes may get the same protein.
+    Of several ``matching_proteins`` the smallest id is taken. Several genes may get the same protein. With
+    ``keep_unmapped`` the other genes stay too, with a null id and no matching protein.
     """
     best_match = (
         protein_names(aliases, rules)
         .groupBy("name")
         .agg(F.min("protein_id").alias("protein_id"), F.count_distinct("protein_id").alias("matching_proteins"))
     )
-    return listed_genes(gene_list).join(best_match, F.upper("gene") == F.col("name")).drop("name")
+    how = "left" if keep_unmapped else "inner"
+    mapped = listed_genes(gene_list).join(best_match, F.upper("gene") == F.col("name"), how)
+    return mapped.select("gene", "protein_id", or_zero("matching_proteins"))

@@ -5,6 +5,7 @@ these pairs; a hub's neighbours become one value only where a list file is asked
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from locusrank.functions.evidence import has_evidence, qualifies, strength, unordered_pair
 from locusrank.functions.lists import SEPARATOR, is_symbol
 from locusrank.plans.groups import join_items
-from locusrank.plans.joins import fits_broadcast, lookup, union_all
+from locusrank.plans.joins import broadcast_if_small, fits_broadcast, lookup, union_all
 from locusrank.plans.scratch import materialize_sized
 from locusrank.rules import INTENDED, Rules
 
@@ -75,18 +76,25 @@ def gene_pairs(links: DataFrame, mapping: DataFrame, **aggregates: Column) -> Da
     return named.select(F.inline(directions), *aggregates)
 
 
-def name_protein_pairs(links: DataFrame, mapping: DataFrame, **aggregates: Column) -> DataFrame:
+def name_protein_pairs(links: DataFrame, mapping: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """Merge the mirrored and repeated rows of each pair of proteins, and only then join their genes to them.
 
-    Most links have an end that is not mapped. A mapping small enough to broadcast drops them before the shuffle.
+    Rows that differ in a column of ``by`` stay apart.
     """
     mapping, size = stored_mapping(mapping)
+    merged = without_unmapped_ends(links, mapping).groupBy(*by, *unordered_pair())
+    merged = merged.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    mapping = broadcast_if_small(mapping, size)
+    return _name_end(_name_end(merged, mapping, "protein_a", "gene_a"), mapping, "protein_b", "gene_b")
+
+
+def without_unmapped_ends(links: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Most links have an end that is not mapped. A mapping small enough to broadcast drops them before any shuffle."""
+    mapping, size = stored_mapping(mapping)
     if fits_broadcast(links.sparkSession, size):
-        mapping = F.broadcast(mapping)
         for end in ("protein1", "protein2"):
-            links = lookup(links, mapping.select(F.col("protein_id").alias(end)), end, "semi")
-    merged = links.groupBy(*unordered_pair()).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return _name_end(_name_end(merged, mapping, "protein_a", "gene_a"), mapping, "protein_b", "gene_b")
+            links = lookup(links, F.broadcast(mapping).select(F.col("protein_id").alias(end)), end, "semi")
+    return links
 
 
 def stored_mapping(mapping: DataFrame) -> tuple[DataFrame, int]:

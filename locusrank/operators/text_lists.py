@@ -4,6 +4,8 @@ Older list files and reports were made this way. These operators exist to reprod
 says what each flaw does.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,12 @@ def build_text_lists(links: DataFrame, mapping: DataFrame, rules: Rules) -> Data
     return to_lists(materialize(build_network(links, mapping, rules)))
 
 
-def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
+def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN, by: Sequence[str] = ()) -> DataFrame:
     """Each gene's ``interactors``: its incoming and its outgoing list, in protein order, glued by a bare comma.
 
+    Under ``rules.file_order`` the links need a ``line_no``, which takes the place of the second protein in that order.
+    ``by`` names columns that set apart independent sets of links, such as deliveries.
+
     A hub's items are found and rid of repeats as rows, and become one text only at the very end.
     """
 
@@ -42,7 +47,8 @@ def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN)
         joined = join_items_in_slices(materialize(_glued_items(entries)), ["gene"], ["neighbour"], ["position"])
         return joined.select("gene", F.col("neighbour").alias("interactors"))
 
-    return by_group_size(_list_entries(links, mapping, rules), ["gene"], at_once, from_rows)
+    lists = by_group_size(_list_entries(links, mapping, rules, by), ["gene"], at_once, from_rows)
+    return lists.select("gene.*", "interactors") if by else lists
 
 
 def glued_items(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
@@ -78,19 +84,24 @@ def count_in_pairs(scored: DataFrame, items: DataFrame, rules: Rules, order: str
     return _with_occurrences(counts, materialize(stretches), genes)
 
 
-def _list_entries(links: DataFrame, mapping: DataFrame, rules: Rules) -> DataFrame:
-    """A stored row for each gene and neighbour, with what that adds to its ``incoming`` and its ``outgoing`` list."""
+def _list_entries(links: DataFrame, mapping: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """A stored row for each gene and neighbour, with what that adds to its ``incoming`` and its ``outgoing`` list.
+
+    With ``by``, ``gene`` is a struct of these columns and the gene. In file order every line has rows of its own.
+    """
     pairs = name_protein_pairs(
         links.where(qualifies(rules)),
         mapping,
+        [*by, "protein1", "line_no"] if rules.file_order else by,
         from_a=F.count_if(F.col("protein1") <= F.col("protein2")),
         from_b=F.count_if(F.col("protein1") >= F.col("protein2")),
     )
 
     def entry(own: str, other: str) -> Column:
+        gene = F.col(f"gene_{own}").alias("gene")
         return F.struct(
-            F.col(f"gene_{own}").alias("gene"),
-            F.col(f"protein_{other}").alias("protein"),
+            F.struct(*by, gene).alias("gene") if by else gene,
+            (F.struct("protein1", "line_no") if rules.file_order else F.col(f"protein_{other}")).alias("protein"),
             F.col(f"gene_{other}").alias("neighbour"),
             _run_of(F.col(f"gene_{other}"), F.col(f"from_{other}")).alias("incoming"),
             _run_of(F.col(f"gene_{other}"), F.col(f"from_{own}")).alias("outgoing"),

@@ -20,11 +20,16 @@ class Rules:
         known_label: The ``training_score`` that marks a known disease gene.
         sd_multiplier: A score is an outlier above the locus mean plus this many standard deviations.
         score_column: The name, or the position from 1, of the model's score in a scored table.
+        locus_column: The name of the locus there.
+        gene_column: The name of the gene there.
+        renamed_columns: Pairs of the usual name of the label or of an annotation, and the name that it has there.
+        optional_annotations: A scored table may lack the label and any annotation, which are then null.
         archive_headings: The report is headed as older reports are, such as ``AvgScore_Per_Locus``.
 
     The other switches each bring back one flaw of older results, so that those can be reproduced:
 
         glued_lists: Lists are built and split as plain text, which fuses and repeats some symbols.
+        file_order: Glued lists follow the lines of the link file within each first protein, and not the second protein.
         substring_matches: The direct count finds known symbols inside longer ones.
         null_matches: Two genes that both lack a list count as sharing a neighbour.
         count_repeats: A gene's secondary count is multiplied by its number of scored rows.
@@ -36,8 +41,13 @@ class Rules:
     known_label: float = 1.0
     sd_multiplier: float = 1.0
     score_column: int | str = 4
+    locus_column: str = "loci"
+    gene_column: str = "gene"
+    renamed_columns: tuple[tuple[str, str], ...] = ()
+    optional_annotations: bool = False
     archive_headings: bool = False
     glued_lists: bool = False
+    file_order: bool = False
     substring_matches: bool = False
     null_matches: bool = False
     count_repeats: bool = False
@@ -47,11 +57,19 @@ class Rules:
             raise RulesError("at least one evidence channel is needed")
         if self.sd_multiplier < 0:
             raise RulesError(f"sd_multiplier must not be negative, got {self.sd_multiplier}")
+        if self.file_order and not self.glued_lists:
+            raise RulesError("only glued lists can follow the order of the link file")
 
     @property
     def network_settings(self) -> tuple:
         """The settings that the neighbour lists depend on."""
-        return self.species, self.channels, self.min_strength, self.glued_lists
+        return self.species, self.channels, self.min_strength, self.glued_lists, self.file_order
+
+    @property
+    def scored_settings(self) -> tuple:
+        """The settings by which a scored table is read: its score, its other names by the usual ones, and leniency."""
+        names = {"loci": self.locus_column, "gene": self.gene_column, **dict(self.renamed_columns)}
+        return self.score_column, names, self.optional_annotations
 
     @property
     def counts_from_text(self) -> bool:

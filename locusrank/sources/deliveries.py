@@ -99,9 +99,9 @@ def parse_scored_lines(lines: DataFrame) -> DataFrame:
     return _with_status(body, status, columns, strict=("loci", "training_score", "rf_score"))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The values of the lines that are ok, as a typed table."""
-    return parsed.where(F.col("status") == OK).drop(*LINE_COLUMNS)
+def accepted(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The values of the lines that are ok, as a typed table, with those of ``LINE_COLUMNS`` that are to be ``kept``."""
+    return parsed.where(F.col("status") == OK).drop(*(name for name in LINE_COLUMNS if name not in kept))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ malformed value fails the run. Files that are known to hold bad lines go through
 """
 
 import csv
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.functions.lists import MISSING, is_symbol
-from locusrank.rules import CHANNELS
+from locusrank.rules import CHANNELS, Rules, RulesError
 from locusrank.sources import files, schemas
+from locusrank.sources.records import read_records
 
 Naming = Callable[[list[str]], list[str]]
 
@@ -35,34 +36,59 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.ALIASES, naming=naming)
 
 
-def read_links(spark: SparkSession, path: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Directed protein links. Unless columns are named as the two ends, the first two are taken for them."""
+def read_links(spark: SparkSession, path: str, channels: Sequence[str] = CHANNELS, numbered: bool = False) -> DataFrame:
+    """Directed protein links. Unless columns are named as the two ends, the first two are taken for them.
+
+    ``numbered`` adds ``line_no``, which sorts the rows as they are stored, and several files by their paths.
+    """
     ends = ["protein1", "protein2"]
 
     def naming(names: list[str]) -> list[str]:
         return names if set(ends) <= set(names) else ends[: len(names)] + names[2:]
 
-    return read_table(spark, path, schemas.LINKS, required=[*ends, *channels], naming=naming)
+    links = read_table(spark, path, schemas.LINKS, required=[*ends, *channels], naming=naming)
+    if not numbered:
+        return links
+    block = (links.metadataColumn("_metadata")[name].alias(name) for name in ("file_path", "file_block_start"))
+    return links.withColumn("line_no", F.struct(*block, F.monotonically_increasing_id().alias("place")))
+
 
+def read_candidates(spark: SparkSession, path: str, rules: Rules) -> DataFrame:
+    """A scored table, with its columns found as ``rules`` says."""
+    return read_scored_genes(spark, path, *rules.scored_settings)
 
-def read_scored_genes(spark: SparkSession, path: str, score_column: int | str = 4) -> DataFrame:
+
+def read_scored_genes(
+    spark: SparkSession,
+    path: str,
+    score_column: int | str = 4,
+    stored_names: Mapping[str, str] | None = None,
+    optional_annotations: bool = False,
+) -> DataFrame:
     """Candidate genes at their loci. ``score_column``, a name or a position from 1, becomes ``rf_score``.
 
-    If it names one of the other methods' scores, that column also stays what it is.
+    If it names one of the other methods' scores, that column also stays what it is. ``stored_names`` gives, by their
+    usual names, those of columns that are called otherwise. A column whose name another takes gets ``other_`` before
+    its own. With ``optional_annotations`` only the locus, the gene and the score must be there, and the rest is null.
     """
+    sources = {usual.lower(): stored.lower() for usual, stored in (stored_names or {}).items()}
+    if unknown := sources.keys() - schemas.SCORED_GENES.keys():
+        raise RulesError(f"a scored table has no column {', '.join(sorted(unknown))} to rename")
     wanted = score_column.lower() if isinstance(score_column, str) else score_column
-    if wanted in schemas.SCORERS:
-        required = [name for name in schemas.SCORED_GENES if name != "rf_score"]
-        table = read_table(spark, path, schemas.SCORED_GENES, required=[*required, wanted])
-        return table.withColumn("rf_score", F.col(wanted))
+    score = wanted if wanted in schemas.SCORERS else "rf_score"
+    sources = {**sources, score: wanted}
 
     def naming(names: list[str]) -> list[str]:
-        return [
-            "rf_score" if wanted in (position, name) else "other_rf_score" if name == "rf_score" else name
-            for position, name in enumerate(names, start=1)
-        ]
+        def final(position: int, name: str) -> str:
+            usual = [usual for usual, source in sources.items() if source in (position, name)]
+            return usual[-1] if usual else f"other_{name}" if name in sources else name
+
+        return [final(position, name) for position, name in enumerate(names, start=1)]
 
-    return read_table(spark, path, schemas.SCORED_GENES, naming=naming)
+    expected = ["loci", "gene", *(() if optional_annotations else ("training_score", *schemas.ANNOTATIONS))]
+    table = read_table(spark, path, schemas.SCORED_GENES, required=dict.fromkeys([*expected, *sources]), naming=naming)
+    absent = {name: F.lit(None).cast(kind) for name, kind in schemas.SCORED_GENES.items() if name not in table.columns}
+    return table.withColumns({**absent, "rf_score": F.col(score)})
 
 
 def read_interactor_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +135,7 @@ def read_table(
         required: The columns that must be there; all of ``schema`` by default.
         naming: Gives the final column names from the stored ones.
         delimiter: For text. By default tab, comma or space, whichever the header holds first in that order.
-        multiline: For text. Quoted fields may hold line breaks, at the price that a file is read by one task.
+        multiline: For text. Quoted fields may hold line breaks, at the price of one more pass over the files.
     """
 
     def final_names(stored: list[str]) -> list[str]:
@@ -124,13 +150,19 @@ def read_table(
         table = spark.read.parquet(path)
         table = table.toDF(*final_names(table.columns))
     else:
-        table = _read_text(spark, path, schema, final_names, delimiter, quote=quote, multiLine=multiline)
+        table = _read_text(spark, path, schema, final_names, delimiter, quote, multiline)
     mistyped = [name for name, stored_type in table.dtypes if schema.get(name, stored_type) != stored_type]
     return table.withColumns({name: _converted(name, schema[name]) for name in mistyped}) if mistyped else table
 
 
 def _read_text(
-    spark: SparkSession, path: str, schema: schemas.Schema, naming: Naming, delimiter: str | None, **options: object
+    spark: SparkSession,
+    path: str,
+    schema: schemas.Schema,
+    naming: Naming,
+    delimiter: str | None,
+    quote: str,
+    multiline: bool,
 ) -> DataFrame:
     header = _first_line(spark, path)
     delimiter = delimiter or next((character for character in "\t, " if character in header), "\t")
@@ -138,17 +170,12 @@ def _read_text(
     names = naming(stored)
     # Doubles are converted afterwards: the CSV source knows only one spelling each of NaN and infinity.
     types = [schema.get(name, "string").replace("double", "string") for name in names]
-    return spark.read.csv(
-        path,
-        schema=schemas.ddl(dict(zip(stored, types))),
-        sep=delimiter,
-        escape='"',
-        header=True,
-        enforceSchema=False,
-        nullValue=MISSING,
-        mode="FAILFAST",
-        **options,
-    ).toDF(*names)
+    columns = schemas.ddl(dict(zip(stored, types)))
+    options = {"sep": delimiter, "quote": quote, "escape": '"', "nullValue": MISSING, "mode": "FAILFAST"}
+    if multiline:
+        fields = F.from_csv("record", columns, options)
+        return read_records(spark, path, header).select(F.inline(F.array(fields))).toDF(*names)
+    return spark.read.csv(path, schema=columns, header=True, enforceSchema=False, **options).toDF(*names)
 
 
 def _converted(name: str, data_type: str) -> Column:

@@ -14,6 +14,7 @@ from locusrank.sources.schemas import ARCHIVE_HEADINGS
 # The report columns that have a heading other than their name.
 REPORT_HEADINGS = {name: ARCHIVE_HEADINGS[name] for name in ("loci", "gene", "rf_score", "locus_genes")}
 
+_LIST_HEADINGS = ("Gene", "interactors")
 _TEXT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_OPTIONS = dict(_TEXT_OPTIONS, nullValue=MISSING, escape='"')
 # Spark quotes a line that starts with the comment character, so that is set to one that no symbol starts with.
@@ -36,8 +37,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_csv_partitions(rows: DataFrame, path: str, column: str, header: bool = True) -> None:
     """Write CSV to one subfolder per value of ``column``, replacing only the subfolders that get rows."""
-    writer = _replacing(rows.hint("rebalance", column), f"{path}/{column}=*")
-    writer.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic").partitionBy(column).csv(path, header=header)
+    _by_partition(rows, path, column).options(**_CSV_OPTIONS).csv(path, header=header)
+
+
+def folder_name(value: Column, shown: Column) -> Column:
+    """A name that is safe in a path. It reads like ``shown``, and a digest keeps apart all values, null included."""
+    readable = F.left(F.regexp_replace(shown, "[^A-Za-z0-9_]+", "-"), F.lit(60))
+    return F.coalesce(F.concat(readable, F.lit("-"), F.left(F.sha2(value, 256), F.lit(12))), F.lit("none"))
 
 
 def write_report(report: DataFrame, path: str, archive_headings: bool = False) -> None:
@@ -48,8 +54,24 @@ def write_report(report: DataFrame, path: str, archive_headings: bool = False) -
 
 def write_interactor_lists(lists: DataFrame, path: str) -> None:
     """Write the list file: tab-separated and unquoted, with the header ``Gene``, ``interactors``."""
-    lines = lists.select(_on_one_line("gene").alias("Gene"), _on_one_line("interactors").alias("interactors"))
-    _replacing(lines, path).options(**_UNQUOTED_OPTIONS).csv(path)
+    _replacing(_list_lines(lists), path).options(**_UNQUOTED_OPTIONS).csv(path)
+
+
+def write_list_partitions(lists: DataFrame, values: DataFrame, path: str) -> None:
+    """Write a list file to a subfolder for each of the ``values`` of one column. One without lists gets the header."""
+    (column,) = values.columns
+    headers = values.join(lists.select(column).distinct(), column, "anti").select(*map(F.lit, _LIST_HEADINGS), column)
+    for lines, header in ((_list_lines(lists, column), True), (headers, False)):
+        _by_partition(lines, path, column).options(**_UNQUOTED_OPTIONS).csv(path, header=header)
+
+
+def _list_lines(lists: DataFrame, *further: str) -> DataFrame:
+    return lists.select(*(_on_one_line(heading).alias(heading) for heading in _LIST_HEADINGS), *further)
+
+
+def _by_partition(rows: DataFrame, path: str, column: str) -> DataFrameWriter:
+    writer = _replacing(rows.hint("rebalance", column), f"{path}/{column}=*")
+    return writer.option("partitionOverwriteMode", "dynamic").partitionBy(column)
 
 
 def _on_one_line(name: str) -> Column:

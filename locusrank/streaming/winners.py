@@ -29,7 +29,7 @@ def follow_winners(
     name no locus or no gene go to ``rejected_revisions``. It refuses to resume with other static inputs or rules.
     """
     rules.require_whole_symbols()
-    delivered = readers.read_scored_genes(spark, scored, rules.score_column)
+    delivered = readers.read_candidates(spark, scored, rules)
     texts = readers.read_interactor_lists(spark, lists)
     feed = read_feed(spark, score_revisions, schemas.SCORE_REVISIONS, pace)
     counts = materialize(count_neighbours(from_lists(texts), known_genes(delivered, rules)))
