@@ -15,9 +15,11 @@ def compare_reports(rows: DataFrame) -> DataFrame:
     """The ``status`` and ``differing_columns`` of each place in a stored table of both reports' rows.
 
     ``archived`` tells the reports apart. A column differs if one of the place's values in either report matches none
-    in the other. Locus statistics match within ``TOLERANCE``, and all else exactly. Values are compared as rows, so a
-    place may have any number of them.
+    in the other. Locus statistics match within ``TOLERANCE``, and all else exactly. Places whose rows are the same in
+    both are settled by a digest of each row. The others' values are compared as rows, so there may be any number.
     """
+    places = materialize(_by_digests(rows))
+    rows = lookup(rows, places.where("archived AND current AND NOT same").select(*PLACE), PLACE, "semi")
     cells = [_cell(position, name) for position, name in enumerate(REPORT) if name not in PLACE]
     values = rows.select(*PLACE, "archived", F.inline(F.array(*cells))).groupBy(*PLACE, "column", "text", "number")
     values = materialize(values.agg(F.collect_set("archived").alias("sides")))
@@ -25,14 +27,22 @@ def compare_reports(rows: DataFrame) -> DataFrame:
     unmatched = lookup(one_sided, _nearly_matched(one_sided, values), [*PLACE, "column", "number"], "anti")
     differing = unmatched.groupBy(*PLACE).agg(F.sort_array(F.collect_set("column")).alias("columns"))
 
-    places = rows.groupBy(*PLACE).agg(F.bool_and("archived").alias("only_old"), F.bool_or("archived").alias("old"))
-    status = F.when(F.col("only_old"), "only_archived").when(~F.col("old"), "only_current")
+    status = F.when(~F.col("current"), "only_archived").when(~F.col("archived"), "only_current")
     status = status.when(F.col("columns").isNull(), "same").otherwise("differs")
     headings = F.transform("columns", lambda position: F.lit(list(ARCHIVE_HEADINGS.values()))[position])
     headings = F.when(status == "differs", headings).otherwise(F.array()).alias("differing_columns")
     return lookup(places, differing, PLACE, "left").select(*PLACE, status.alias("status"), headings)
 
 
+def _by_digests(rows: DataFrame) -> DataFrame:
+    """Whether each place is in the ``archived`` and in the ``current`` report, and has the ``same`` rows in both."""
+    archived, current = F.col("archived"), F.col("current")
+    digests = rows.groupBy(*PLACE, F.unhex(F.sha2(F.to_json(F.struct(*REPORT)), 256)))
+    digests = digests.agg(F.bool_or(archived).alias("archived"), F.bool_or(~archived).alias("current"))
+    sides = (F.bool_or(side).alias(side) for side in ("archived", "current"))
+    return digests.groupBy(*PLACE).agg(F.bool_and(archived & current).alias("same"), *sides)
+
+
 def _cell(position: int, name: str) -> Column:
     """A value as a number, or else as a digest of its text, which can be as long as a locus's member list."""
     is_number = REPORT[name] == "double"
