@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.plans.joins import lookup, union_all, with_group_aggregates
@@ -12,7 +12,6 @@ from locusrank.sources import files
 
 _FINISHED = "_FINISHED"
 _SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
-_PART = "key_part"
 _BOOKKEEPING = ("_deleted", "_version")
 
 
@@ -34,17 +33,14 @@ class VersionedTable:
     finished is not written again, which lets a stream replay a batch safely. One writer at a time.
 
     Every ``fold_every`` updates the changes are folded into one set, or into a new snapshot once they are half as large
-    as the old. With ``parts``, rows are filed by a hash of the first key, so that :meth:`read` can skip most files.
+    as the old.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], fold_every: int = 10, parts: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_every: int = 10) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.fold_every = fold_every
-        self.parts = parts
 
     def version(self) -> int:
         """The number of the latest finished version, or -1 if there is none."""
@@ -53,23 +49,18 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self, version: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest; if ``parts`` are given, only those filed there."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest."""
         versions = self._live_versions(version)
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no finished version")
         snapshot, *later = versions
-        wanted = F.lit(True) if parts is None else F.col(_PART).isin(list(parts))
-        rows = self.spark.read.parquet(snapshot.path).where(wanted)
+        rows = self.spark.read.parquet(snapshot.path)
         if later:
-            changes = self._changes(rows, later).where(wanted)
+            changes = self._changes(rows, later)
             newest = self._newest(changes) if len(later) > 1 else changes
             rows = self._without_keys_of(changes, rows).unionByName(newest.where("NOT _deleted").drop(*_BOOKKEEPING))
-        return rows.drop(_PART)
-
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        """The parts in which rows with these values of the first key are filed."""
-        return rows.agg(F.collect_set(self._part())).first()[0]
+        return rows
 
     def create(self, rows: DataFrame, made_from: str = "") -> None:
         """Store ``rows`` as version 0, unless the table exists. Then it must have been made from the same.
@@ -102,7 +93,7 @@ class VersionedTable:
                 self._commit(self._without_keys_of(changes, self.read()).unionByName(rows), version, _SNAPSHOT)
             else:
                 earlier = self._newest(self._changes(self.spark.read.parquet(versions[0].path), versions[1:]))
-                earlier = self._without_keys_of(changes, earlier.drop(_PART, "_version"))
+                earlier = self._without_keys_of(changes, earlier.drop("_version"))
                 self._commit(earlier.unionByName(changes), version, _FOLDED)
 
     def _changes(self, snapshot: DataFrame, versions: Sequence[_Version]) -> DataFrame:
@@ -116,18 +107,9 @@ class VersionedTable:
     def _without_keys_of(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         return lookup(rows, changes.select(*self.keys).distinct(), self.keys, "anti")
 
-    def _part(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.parts)).cast("int")
-
     def _commit(self, rows: DataFrame, version: int, kind: str, *marks: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:8]}"
-        if self.parts:
-            rows.withColumn(_PART, self._part()).hint("rebalance", _PART).write.parquet(folder, partitionBy=_PART)
-            if not files.has_data(self.spark, folder):
-                # Without rows a partitioned write leaves no file, and so no record of the columns.
-                rows.limit(0).write.parquet(f"{folder}/{_PART}=0")
-        else:
-            rows.write.parquet(folder)
+        rows.write.parquet(folder)
         for mark in (*marks, _FINISHED):
             files.touch(self.spark, f"{folder}/{mark}")
 

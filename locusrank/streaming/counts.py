@@ -1,21 +1,26 @@
-"""The scored genes' counts, kept current as protein links arrive."""
+"""The scored genes' counts, kept current as protein links arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+All that has been seen lies in the stream's keyed state, and a batch looks up only its own links there. A link counts
+when it is first seen. It adds to a secondary count when it meets the mark that its partner is *shared* with a known
+gene, which a join of the two streams reports exactly once, whichever of the two comes first.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusrank.functions.evidence import qualifies
+from locusrank.functions.evidence import qualifies, unordered_pair
 from locusrank.operators.mapping import map_identifiers, within_species
-from locusrank.operators.network import PAIR, build_network, stored_mapping
-from locusrank.operators.proximity import COUNTS, DIRECT, SECONDARY, labelled_genes
+from locusrank.operators.network import stored_mapping, without_unmapped_ends
+from locusrank.operators.proximity import COUNTS, labelled_genes
 from locusrank.operators.revisions import LINK
-from locusrank.plans.joins import lookup, union_all
-from locusrank.plans.scratch import materialize
+from locusrank.plans.joins import fits_broadcast, flag_members, lookup
+from locusrank.plans.scratch import materialize, materialize_sized
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import files, readers, schemas
 from locusrank.sources.versioned import VersionedTable
-from locusrank.streaming.feeds import LiveTable, Pace, keep_table, read_feed
+from locusrank.streaming.feeds import LiveTable, Pace, first_arrivals, keep_table, read_feed
 
-PAIR_PARTS = 64
+HUB_SHARDS = 16
 _ALL_COUNTS = ("neighbour_count", *COUNTS)
 
 
@@ -28,67 +33,68 @@ def follow_counts(
     output: str,
     rules: Rules = INTENDED,
     pace: Pace = Pace(),
+    hub_shards: int = HUB_SHARDS,
 ) -> LiveTable:
     """Keep ``gene_counts``: each scored gene's neighbour count, direct count and secondary count.
 
-    A batch adds to the stored counts what its new pairs contribute; nothing is counted twice or from scratch. To
-    tell what is new, the job also keeps ``shared_neighbours`` and ``seen_pairs``, of which a batch reads only the
-    parts that hold its genes. It refuses to resume with other static inputs or rules.
+    A batch adds to the stored counts what its new links contribute, at a cost that does not grow with the links seen
+    before. A stream does not split hot keys by itself, so each protein's state is spread over ``hub_shards`` keys.
+    The job refuses to resume with other static inputs, rules or shards.
     """
     rules.require_whole_symbols()
     mapping = map_identifiers(readers.read_gene_list(spark, gene_list), readers.read_aliases(spark, aliases), rules)
-    genes = labelled_genes(readers.read_scored_genes(spark, scored, rules.score_column), rules)
+    genes = labelled_genes(readers.read_candidates(spark, scored, rules), rules)
     feed = read_feed(spark, links, {name: schemas.LINKS[name] for name in (*LINK, *rules.channels)}, pace)
     (mapping, _), genes = stored_mapping(mapping), materialize(genes)
-    known = genes.where("known").select("gene")
 
-    pairs = VersionedTable(spark, f"{output}/seen_pairs", PAIR, parts=PAIR_PARTS)
-    shared = VersionedTable(spark, f"{output}/shared_neighbours", ["neighbour"])
     counts = VersionedTable(spark, f"{output}/gene_counts", ["gene"])
-    made_from = files.fingerprint(spark, [gene_list, aliases, scored], rules.network_settings, rules.known_label)
-    pairs.create(genes.select("gene", F.col("gene").alias("neighbour")).limit(0), made_from)
-    shared.create(genes.select(F.col("gene").alias("neighbour")).limit(0), made_from)
-    counts.create(genes.select("gene", *(F.lit(0).cast("long").alias(name) for name in _ALL_COUNTS)), made_from)
-
-    def apply_batch(arrived: DataFrame, version: int) -> None:
-        linked = materialize(build_network(arrived, mapping, rules).select(*PAIR))
-        # All three tables are read as they were before this batch, which a stopped run may have half applied.
-        old_pairs = pairs.read(version - 1, pairs.parts_of(linked))
-        old_shared, old_counts = shared.read(version - 1), counts.read(version - 1)
-        # The stored pairs are narrowed down first, so that a small batch does not make Spark shuffle them all.
-        new_pairs = materialize(lookup(linked, lookup(old_pairs, linked, PAIR, "semi"), PAIR, "anti"))
-        near_known = lookup(new_pairs, known, "gene", "semi").select("neighbour").distinct()
-        new_shared = materialize(near_known.join(old_shared, "neighbour", "anti"))
-
-        pairs.upsert(new_pairs, version=version)
-        shared.upsert(new_shared, version=version)
-        gains = _gains(old_pairs, new_pairs, old_shared, new_shared, known)
+    settings = rules.network_settings, rules.scored_settings, rules.known_label, hub_shards
+    zeros = genes.select("gene", *(F.lit(0).cast("long").alias(name) for name in _ALL_COUNTS))
+    counts.create(zeros, files.fingerprint(spark, [gene_list, aliases, scored], *settings))
+    proteins = materialize(
+        flag_members(mapping, genes.where("known").select("gene"), "known")
+        .groupBy("protein_id")
+        .agg(F.count("*").alias("genes"), F.count_if("known").alias("known_genes"))
+    )
+
+    def apply_batch(news: DataFrame, version: int) -> None:
+        gains = lookup(mapping, _gains(news, proteins), "protein_id")
         totals = [(F.col(name) + F.col(f"{name}_gained")).alias(name) for name in _ALL_COUNTS]
-        counts.upsert(old_counts.join(gains, "gene").select("gene", *totals), version=version)
+        counts.upsert(counts.read(version - 1).join(gains, "gene").select("gene", *totals), version=version)
 
-    return keep_table(within_species(feed, rules).where(qualifies(rules)), counts, apply_batch, pace)
+    usable = without_unmapped_ends(within_species(feed, rules).where(qualifies(rules)), mapping)
+    known = proteins.where("known_genes > 0").select("protein_id")
+    return keep_table(_news(usable.select(*unordered_pair()), known, hub_shards), counts, apply_batch, pace)
 
 
-def _gains(
-    old_pairs: DataFrame, new_pairs: DataFrame, old_shared: DataFrame, new_shared: DataFrame, known: DataFrame
-) -> DataFrame:
-    """New pairs count in full. An old pair adds to the secondary count if its neighbour has just become shared.
+def _news(links: DataFrame, known: DataFrame, shards: int) -> DataFrame:
+    """A stream with each ``protein_id`` and ``partner`` once when they are linked, and once more if ``shared``."""
+    own_shard, every_shard = _shard_by("protein_id", shards), F.explode(F.lit(list(range(shards))))
+    known, size = materialize_sized(known)
+    if fits_broadcast(known.sparkSession, size):
+        from_known = _both_ways(links).join(F.broadcast(known), "protein_id")
+    else:
+        spread = _both_ways(links).withColumn("shard", _shard_by("partner", shards))
+        from_known = spread.join(known.withColumn("shard", every_shard), ["protein_id", "shard"])
+    marks = first_arrivals(from_known.select("partner"), ["partner"]).withColumn("shard", every_shard)
 
-    Pairs are stored in both directions, so ``old_pairs`` need only hold those of the genes that the batch touches.
-    """
-    marks = (
-        union_all(
-            [
-                known.select(F.col("gene").alias("neighbour"), F.lit(True).alias("known")),
-                old_shared.union(new_shared).withColumn("shared", F.lit(True)),
-            ]
-        )
-        .groupBy("neighbour")
-        .agg(F.bool_or("known").alias("known"), F.bool_or("shared").alias("shared"))
-    )
-    from_new = lookup(new_pairs, marks, "neighbour", "left").withColumn("new", F.lit(True))
-    turned_around = old_pairs.select(*PAIR[::-1]).toDF(*PAIR)
-    from_old = lookup(turned_around, new_shared, "neighbour", "semi").withColumn("shared", F.lit(True))
-    flags = {"neighbour_count": "new", DIRECT: "known", SECONDARY: "shared"}
-    gained = [F.count_if(flag).alias(f"{name}_gained") for name, flag in flags.items()]
-    return union_all([from_new, from_old]).groupBy("gene").agg(*gained)
+    pairs = _both_ways(first_arrivals(links, links.columns))
+    shared = pairs.withColumn("shard", own_shard).join(marks, ["partner", "shard"]).drop("shard")
+    return pairs.withColumn("shared", F.lit(False)).unionByName(shared.withColumn("shared", F.lit(True)))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    ends = F.explode(F.array_distinct(F.array(F.array("protein_a", "protein_b"), F.array("protein_b", "protein_a"))))
+    return links.select(ends.alias("ends")).selectExpr("ends[0] AS protein_id", "ends[1] AS partner")
+
+
+def _shard_by(protein: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(protein), shards).cast("int")
+
+
+def _gains(news: DataFrame, proteins: DataFrame) -> DataFrame:
+    """What the genes of each protein gain. A partner counts for as many genes as are mapped to it."""
+    linked, shared = (~F.col("shared")).cast("long"), F.col("shared").cast("long")
+    gained = linked * F.col("genes"), linked * F.col("known_genes"), shared * F.col("genes")
+    weighed = lookup(news, proteins.withColumnRenamed("protein_id", "partner"), "partner").groupBy("protein_id")
+    return weighed.agg(*(F.sum(gain).alias(f"{name}_gained") for name, gain in zip(_ALL_COUNTS, gained)))

@@ -69,16 +69,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def keep_aggregate(aggregate: DataFrame, table: VersionedTable, pace: Pace) -> LiveTable:
     """Mirror a streaming aggregate in a table whose keys are the aggregate's."""
-
-    def write_batch(updated: DataFrame, version: int) -> None:
-        if version <= table.version():
-            # The batch is a replay. It still has to run, for that is what commits the aggregate's state.
-            updated.write.format("noop").mode("append").save()
-        else:
-            table.upsert(updated, version=version)
-
     table.create(table.spark.createDataFrame([], aggregate.schema).limit(0))
-    return _start(aggregate, table, write_batch, pace)
+    return _start(aggregate, "update", table, lambda updated, version: table.upsert(updated, version=version), pace)
 
 
 def keep_table(feed: DataFrame, table: VersionedTable, apply_batch: BatchWriter, pace: Pace) -> LiveTable:
@@ -88,18 +80,24 @@ def keep_table(feed: DataFrame, table: VersionedTable, apply_batch: BatchWriter,
     """
 
     def write_batch(arrived: DataFrame, version: int) -> None:
-        if version > table.version():
-            with temporary_tables():
-                apply_batch(materialize(arrived, read_in=table.spark), version)
+        with temporary_tables():
+            apply_batch(materialize(arrived, read_in=table.spark), version)
 
-    return _start(feed, table, write_batch, pace)
+    return _start(feed, "append", table, write_batch, pace)
 
 
-def _start(stream: DataFrame, table: VersionedTable, write_batch: BatchWriter, pace: Pace) -> LiveTable:
+def _start(stream: DataFrame, mode: str, table: VersionedTable, write_batch: BatchWriter, pace: Pace) -> LiveTable:
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < table.version():
+            # The batch is a replay. It still has to run, for that is what commits the stream's state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write_batch(batch, batch_id + 1)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id + 1))
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(write_once)
         .option("checkpointLocation", f"{table.path}_checkpoint")
         .trigger(**trigger)
         .start()

@@ -147,20 +147,14 @@ def test_a_versioned_table_follows_upserts_and_deletes_through_snapshots(spark,
     assert all("3-snapshot" in name for name in table.read().inputFiles())
 
 
-def test_small_changes_are_folded_without_a_rewrite_and_other_parts_are_not_read(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["id"], fold_every=3, parts=4)
+def test_small_changes_are_folded_without_a_rewrite(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], fold_every=3)
     table.create(spark.range(20_000).withColumn("v", F.lit(0)))
     for value in range(1, 6):
         table.upsert(spark.range(value, 7).withColumn("v", F.lit(value)), deleted=spark.range(1))
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 1 and table.read().count() == 19_999
     assert_same_rows(table.read().where("id < 8"), [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5), (7, 0)])
 
-    (part,) = table.parts_of(spark.range(2, 3))
-    # The columns are taken from the footer of the first file, so part 0 is spared too.
-    for other in tmp_path.glob(f"*/*=[!0{part}]/part-*"):
-        other.write_bytes(b"damaged, so that reading it would fail")
-    assert (2, 2) in table.read(parts=[part]).collect()
-
 
 def test_an_unfinished_version_is_not_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])

@@ -1,5 +1,6 @@
 """The streams give the batch result whatever the order of arrival, the borders of batches and the stops."""
 
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -95,6 +96,35 @@ def test_a_running_stream_raises_the_count_of_a_gene_at_neither_end(spark, tmp_p
         live.query.stop()
 
 
+def test_what_a_batch_of_links_reads_does_not_grow_with_the_links_seen(spark, tmp_path):
+    chance, proteins = random.Random(0), [f"9606.P{number}" for number in range(3000)]
+    tables = {"gene_list": zip(proteins), "protein_aliases": zip(proteins, proteins)}
+    scored = [(at, gene, float(at < 30)) for at, gene in enumerate(proteins)]
+    data, feed = DataFolder(spark, write_folder(tmp_path / "data", **tables, scored_genes=scored)), tmp_path / "links"
+    feed.mkdir()
+    locations = *data.paths("gene_list", "protein_aliases"), str(feed), data.path("scored_genes")
+    live = follow_counts(spark, *locations, str(tmp_path / "output"), pace=Pace(interval="0 seconds"))
+    # The table of counts is then in the same shape for both batches that are measured.
+    live.table.fold_every = 2
+
+    def bytes_read() -> int:
+        return sum(storage.getBytesRead() for storage in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def read_for(links: int) -> int:
+        rows = [(*chance.sample(proteins, 2), *[500] * 10) for _ in range(links)]
+        write_rows(tmp_path / "arriving.parquet", "protein_links", rows)
+        before = bytes_read()
+        (tmp_path / "arriving.parquet").rename(feed / f"{chance.random()}.parquet")
+        live.query.processAllAvailable()
+        return bytes_read() - before
+
+    try:
+        _, early, _, late = map(read_for, (10_000, 250, 90_000, 250))
+    finally:
+        live.query.stop()
+    assert 0 < late < 1.3 * early
+
+
 def test_a_batch_rewrites_only_its_loci_and_sets_unusable_revisions_aside(spark, tmp_path):
     now = datetime.now(timezone.utc)
     feed = [(1, 4, "CCC", None), (2, 4, "DDD", None), (3, 2, "NOMAP", 0.9), (4, None, "AAA", 0.1), (5, 3, None, 0.1)]
