@@ -10,6 +10,7 @@ from locusrank.functions.values import or_zero
 from locusrank.operators.network import degrees, without_self_links
 from locusrank.plans.groups import running
 from locusrank.plans.joins import attach, flag_members, lookup
+from locusrank.plans.products import multiply_out
 from locusrank.plans.scratch import materialize, materialize_measured
 
 
@@ -97,7 +98,7 @@ def find_similar_pairs(network: DataFrame, similarity: float = 0.5, min_shared:
     size, other_size = F.col("size"), F.col("other_size")
     smaller = leading.where(could_match(F.col("left"), size, size))
     candidates = (
-        lookup(smaller, leading.toDF("neighbour", "other", "other_size", "other_left"), "neighbour")
+        multiply_out(smaller, leading.toDF("neighbour", "other", "other_size", "other_left"), "neighbour")
         .where((size < other_size) | ((size == other_size) & (F.col("gene") < F.col("other"))))
         .where(could_match(F.least("left", "other_left"), size, other_size))
         .select("gene", "size", "other", "other_size")
