@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.catalogue import all_queries
 from locusrank.jobs import deliveries, end_to_end, lists, reconciliation, revisions, selection, studies, symbols, update
+from locusrank.jobs.network_export import export_network
+from locusrank.jobs.new_study import select_jointly
+from locusrank.jobs.replay import replay_deliveries
 from locusrank.plans.groups import TextTooLongError
 from locusrank.rules import AS_WRITTEN, INTENDED, Rules, RulesError
 from locusrank.session import build_session
 from locusrank.sources.readers import MissingColumnError
+from locusrank.sources.records import MalformedFileError
 from locusrank.sources.schemas import LINK_SCORES
 from locusrank.sources.versioned import StaleTableError
 from locusrank.sources.writers import write_table
-from locusrank.streaming.counts import follow_counts
+from locusrank.streaming.counts import HUB_SHARDS, follow_counts
 from locusrank.streaming.feeds import LiveTable, Pace
 from locusrank.streaming.revisions import follow_link_state, follow_revision_days
 from locusrank.streaming.winners import follow_winners
@@ -34,6 +38,9 @@ COMMANDS: dict[str, Callable] = {
     "select": selection.select_and_report,
     "select-per-study": studies.select_per_study,
     "select-from-deliveries": deliveries.select_from_deliveries,
+    "select-jointly": select_jointly,
+    "export-network": export_network,
+    "replay-deliveries": replay_deliveries,
     "ingest-links": deliveries.ingest_links,
     "ingest-scores": deliveries.ingest_scores,
     "ingest-lists": lists.ingest_lists,
@@ -51,8 +58,14 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
-_RULE_OPTIONS = "species channels min_strength known_label sd_multiplier score_column archive_headings".split()
-_USAGE_ERRORS = (RulesError, MissingColumnError, StaleTableError, TextTooLongError, FileExistsError, FileNotFoundError)
+_RULE_OPTIONS = (
+    *("species", "channels", "min_strength", "file_order", "known_label", "sd_multiplier", "archive_headings"),
+    *("score_column", "locus_column", "gene_column", "renamed_columns", "optional_annotations"),
+)
+_USAGE_ERRORS = (
+    *(RulesError, MissingColumnError, MalformedFileError, StaleTableError, TextTooLongError),
+    *(FileExistsError, FileNotFoundError),
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -74,10 +87,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.query.awaitTermination()
 
 
-def _rules(as_written: bool, channels: list[str] | None, **settings: object) -> Rules:
+def _rules(as_written: bool, **settings: object) -> Rules:
     given = {name: value for name, value in settings.items() if value is not None}
-    preset = AS_WRITTEN if as_written else INTENDED
-    return dataclasses.replace(preset, channels=tuple(channels or preset.channels), **given)
+    frozen = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+    return dataclasses.replace(AS_WRITTEN if as_written else INTENDED, **frozen)
+
+
+def _renaming(text: str) -> tuple[str, str]:
+    usual, stored = text.split("=", 1)
+    return usual, stored
 
 
 def _name_or_position(text: str) -> int | str:
@@ -99,13 +117,22 @@ def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
     """The options for one parameter of a job. A parameter that is not named here is a location."""
     if parameter == "rules":
         command.add_argument("--as-written", action="store_true", help="reproduce older results, flaws included")
-        command.add_argument("--species", type=int, help=f"taxonomy number (default {INTENDED.species})")
+        command.add_argument("--file-order", action="store_true", help="with --as-written: keep the links' line order")
+        _add_options(command, "species")
         command.add_argument("--channels", nargs="+", choices=LINK_SCORES, metavar="SCORE", help="evidence to use")
         command.add_argument("--min-strength", type=int, help=f"link cut-off (default {INTENDED.min_strength})")
         command.add_argument("--sd-multiplier", type=float, help="deviations that make an outlier (default 1)")
         command.add_argument("--known-label", type=float, help="training score of a known gene (default 1)")
         command.add_argument("--score-column", type=_name_or_position, help="the model's score (default: column 4)")
+        command.add_argument("--locus-column", help="the locus in the scored table (default loci)")
+        command.add_argument("--gene-column", help="the gene in the scored table (default gene)")
+        command.add_argument("--renamed-columns", nargs="+", type=_renaming, metavar="USUAL=OWN", help="other names")
+        command.add_argument("--optional-annotations", action="store_true", help="it may lack label and annotations")
         command.add_argument("--archive-headings", action="store_true", help="head the report as older ones are")
+    elif parameter == "species":
+        command.add_argument("--species", type=int, default=INTENDED.species, help="taxonomy number (%(default)s)")
+    elif parameter == "hub_shards":
+        command.add_argument("--hub-shards", type=int, default=HUB_SHARDS, help="tasks for one protein (%(default)s)")
     elif parameter == "pace":
         command.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")

@@ -5,6 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from locusrank.jobs import deliveries, end_to_end, lists, reconciliation, revisions, selection, studies, symbols, update
+from locusrank.jobs.network_export import export_network
+from locusrank.jobs.new_study import select_jointly
+from locusrank.jobs.replay import replay_deliveries
 from locusrank.operators.revisions import current_scores
 from locusrank.operators.selection import PLACE, WINNER_COLUMNS
 from locusrank.plans.scratch import scratch_path, temporary_tables
@@ -128,3 +131,18 @@ def reconcile_archived_report(spark: SparkSession, folder: str) -> DataFrame:
 def harmonise_gene_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of a gene in the gene list or the scored table, with the one spelling that it is given."""
     return symbols.harmonise_symbols(spark, *_locations(spark, folder, "gene_list", "protein_aliases", "scored_genes"))
+
+
+def joint_gene_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """One gene for each locus, chosen so that the chosen genes interact, without any known genes."""
+    return select_jointly(spark, *_locations(spark, folder, *_NETWORK_INPUTS, "scored_genes"))
+
+
+def winner_network_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The winners, the known genes and the bridges between them, each with its neighbours among these."""
+    return export_network(spark, *_locations(spark, folder, *_NETWORK_INPUTS, "scored_genes"))
+
+
+def replay_link_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists that each delivered link file gave in older runs, and whether they depend on the order of its lines."""
+    return replay_deliveries(spark, *_locations(spark, folder, "gene_list", "protein_aliases", "link_lines"))

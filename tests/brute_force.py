@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import count
 
@@ -153,6 +153,24 @@ def glue(ordered_edges):
     return {gene: set(",".join(both).split(", ")) for gene, both in texts.items()}
 
 
+def check_joint_choice(options, neighbours, rows):
+    """``options`` has each locus's genes, best first. No locus may have a reason to switch."""
+
+    def supports(choice):
+        takers = Counter(choice.values())
+        around = {gene: neighbours.get(gene, set()) - {gene} for genes in options.values() for gene in genes}
+        load = {gene: sum(takers[other] for other in others) for gene, others in around.items()}
+        return {(at, gene): load[gene] - (choice[at] in around[gene]) for at in options for gene in options[at]}
+
+    assert sorted(row.loci for row in rows) == sorted(options)
+    support = supports({row.loci: row.gene for row in rows})
+    for row in rows:
+        assert row.gene == max(options[row.loci], key=lambda gene: support[row.loci, gene])
+        assert (row.option_count, row.support) == (len(options[row.loci]), support[row.loci, row.gene])
+    first_ranked = {locus: genes[0] for locus, genes in options.items()}
+    assert sum(row.support for row in rows) >= sum(map(supports(first_ranked).get, first_ranked.items()))
+
+
 def grow_known_set(pools, neighbours, known):
     members = {gene: (0, None) for gene in known}
     for number in count(1):

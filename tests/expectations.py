@@ -169,6 +169,15 @@ class Expectations:
         members = brute_force.grow_known_set(dict(pools), self.sets("listed_network"), self.known)
         assert_same_rows(rows, [(gene, *entry) for gene, entry in members.items()])
 
+    def joint_gene_choice(self, rows):
+        pooled = "WHERE in_pool AND loci IS NOT NULL AND gene IS NOT NULL GROUP BY ALL ORDER BY 4 DESC, gene"
+        options, tiers = defaultdict(list), {}
+        for locus, tier, gene, _ in self.select("loci, tier, gene, max(rf_score)", "listed_decisions", pooled):
+            tiers[locus] = tier
+            options[locus].append(gene)
+        assert {row.loci: row.tier for row in rows} == tiers
+        brute_force.check_joint_choice(options, self.neighbours, rows)
+
     def reconcile_archived_report(self, rows):
         places = defaultdict(lambda: ([], []))
         for side, report in enumerate(["selection_report_as_written", "rescored_report"]):
