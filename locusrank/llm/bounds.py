@@ -62,7 +62,7 @@ def follow(parts: np.ndarray, old: Bounds, earlier: np.ndarray, codebook: np.nda
 
 
 def adapted_width(failures: np.ndarray, least: int, share: float = 0.99) -> int:
-    """The fewest bounds, ``least`` or more, that would have spared this ``share`` of the full searches that were spared.
+    """The fewest bounds, ``least`` or more, that would still spare this ``share`` of the full searches spared now.
 
     ``failures[j]`` counts the parts of which ``j`` bounds failed.
     """

@@ -6,7 +6,8 @@ WITH kept AS MATERIALIZED (
     FROM kept
 ), parts AS MATERIALIZED (
     SELECT vec_id, part,
-        [coalesce(floor(256 * embedding[part * size + place]::DOUBLE), 0)::BIGINT FOR place IN range(1, size + 1)] AS steps
+        [coalesce(floor(256 * embedding[part * size + place]::DOUBLE), 0)::BIGINT
+         FOR place IN range(1, size + 1)] AS steps
     FROM cut
 ), seeds AS (
     SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, steps AS centre

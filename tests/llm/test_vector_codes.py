@@ -61,7 +61,7 @@ def test_codes_errors_and_decoding_match_plain_k_means(spark):
 
 
 def test_odd_rows_few_rows_and_clashing_columns(spark):
-    rows = [(None, [1, 1, 1]), (2, [-0.001, 0.5]), (2, [-0.001, 0.5]), (3, []), (4, None), (5, [1, None]), (6, [np.inf])]
+    rows = [(None, [1, 1, 1]), *[(2, [-0.001, 0.5])] * 2, (3, []), (4, None), (5, [1, None]), (6, [np.inf])]
     vectors = spark.createDataFrame(table(EMBEDDINGS, rows)).drop("label")
     vectors = vectors.withColumns(dict.fromkeys(["code", "steps", "rest", "a.b"], F.lit("extra")))
     compression = compress_vectors(vectors, parts=2)
