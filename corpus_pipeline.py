@@ -21,7 +21,7 @@ from locusrank.llm.quality_classifier import is_good, learn_quality
 from locusrank.llm.queries import SOURCE_WEIGHTS, TRAINING_RANKS, read_table, tokenizer_file
 from locusrank.llm.texts import or_empty
 from locusrank.plans.scratch import materialize_counted, release, temporary_tables
-from locusrank.session import build_session
+from locusrank.session import build_session, prepare_workers
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +47,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     So a text with many copies survives in the one with the smallest id. Documents that are left without a word go, null
     texts among them. Repeated rows count as one document, and all stay.
     """
+    prepare_workers(spark)
     cleaned = without_repeated_lines(docs, min_documents=10, keep_first=True).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
@@ -56,6 +57,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of repeated rows one stays. A row without an id or without a word is like no other.
     """
+    prepare_workers(spark)
     return drop_near_duplicates(docs)
 
 
@@ -72,6 +74,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens, and repeated rows are each encoded. Only the id, language and source are passed on.
     """
+    prepare_workers(spark)
     return bpe.encode_and_decode(docs, tokenizer_file(TRAINING_RANKS)).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
