@@ -99,7 +99,7 @@ def test_a_running_stream_raises_the_count_of_a_gene_at_neither_end(spark, tmp_p
 def test_what_a_batch_of_links_reads_does_not_grow_with_the_links_seen(spark, tmp_path):
     chance, proteins = random.Random(0), [f"9606.P{number}" for number in range(3000)]
     tables = {"gene_list": zip(proteins), "protein_aliases": zip(proteins, proteins)}
-    scored = [(at, gene, float(at < 30)) for at, gene in enumerate(proteins)]
+    scored = [(at, gene, float(at < 30)) for at, gene in enumerate(proteins[:100])]
     data, feed = DataFolder(spark, write_folder(tmp_path / "data", **tables, scored_genes=scored)), tmp_path / "links"
     feed.mkdir()
     locations = *data.paths("gene_list", "protein_aliases"), str(feed), data.path("scored_genes")
