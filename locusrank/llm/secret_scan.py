@@ -90,11 +90,16 @@ def looks_random(candidate: Column, kind: CharacterClass) -> Column:
     """Whether some window of the candidate has the entropy of its class.
 
     The candidate is scanned in overlapping stretches, so that a step costs the same anywhere in it, and the scan ends
-    with the first stretch that has such a window.
+    with the first stretch that has such a window. A stretch of too few different characters cannot, and is skipped.
     """
+
+    def has_window(symbols: Column) -> Column:
+        varied = F.size(F.array_distinct(F.split(symbols, ""))) >= 2**kind.bits
+        return varied & (peak_entropy(symbols, kind.window) >= kind.bits)
+
     stretch = f"(?=(.{{{kind.window},{_WINDOWS_PER_STRETCH + kind.window - 1}}})).{{1,{_WINDOWS_PER_STRETCH}}}"
     stretches = F.array_distinct(F.regexp_extract_all(candidate, F.lit(stretch), 1))
-    return F.exists(stretches, lambda symbols: peak_entropy(symbols, kind.window) >= kind.bits)
+    return F.exists(stretches, has_window)
 
 
 def peak_entropy(symbols: Column, window: int) -> Column:
