@@ -10,8 +10,8 @@ collected nor broadcast. Instead each *block* of texts fetches the part that it
 3. With the answers a task makes the block's automaton (:mod:`.automaton`), and runs it over the tokens.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusrank.llm import packets
 from locusrank.llm.automaton import END, Automaton, Level, Smoothing, ngram_levels
 from locusrank.llm.hashing import hash_strings, split_words
 from locusrank.llm.tiles import map_groups
@@ -90,13 +91,16 @@ def _tokenised(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[
 
 
 def _block(doc_ids: pa.Array, texts: pa.Array, training: pa.Array) -> pa.RecordBatch:
-    """The end is the first word. It has the hash of the empty string, which no other word is."""
+    """The end is the first word, with the hash of the empty string. Frequent words follow, for small numbers."""
     found = split_words(pc.ascii_lower(texts))
-    tokens = np.insert(found.sequence + 1, offsets_of(found.counts)[1:], END).astype(np.int32)
-    words = np.concatenate([hash_strings(pa.array([""])), hash_strings(found.distinct)])
+    by_frequency = np.argsort(-np.bincount(found.sequence), kind="stable")
+    numbers = np.empty(len(by_frequency), np.int32)
+    numbers[by_frequency] = np.arange(1, len(numbers) + 1)
+    tokens = np.insert(numbers[found.sequence], offsets_of(found.counts)[1:], END)
+    words = np.concatenate([hash_strings(pa.array([""])), hash_strings(found.distinct)[by_frequency]])
     per_text = {"doc_ids": doc_ids, "lengths": pa.array(found.counts + 1, pa.int32()), "training": training}
     row = {name: pa.ListArray.from_arrays([0, len(texts)], values) for name, values in per_text.items()}
-    return pa.record_batch({**row, "words": [words.tobytes()], "tokens": [_packed(tokens)], "size": [len(tokens)]})
+    return pa.record_batch({**row, "words": [words.tobytes()], "tokens": [packets.pack(tokens)], "size": [len(tokens)]})
 
 
 def _corpus_counts(blocks: DataFrame, level: int, shards: int) -> DataFrame:
@@ -120,18 +124,18 @@ def _requests(block: pa.StructScalar, level: int, shards: int) -> pa.RecordBatch
     gaps = np.diff(keys, prepend=np.uint64(0))
     gaps[starts] = keys[starts]
     borders = [*starts, len(keys)]
-    packets = {"gaps": _packets(gaps, borders), "counts": _packets(counts, borders)}
-    return pa.record_batch({"block": pa.repeat(block["block"], len(starts)), "shard": present.view("i8"), **packets})
+    packed = {"gaps": packets.cut(gaps, borders), "counts": packets.cut(counts, borders)}
+    return pa.record_batch({"block": pa.repeat(block["block"], len(starts)), "shard": present.view("i8"), **packed})
 
 
 def _answers(shard: pa.RecordBatch) -> pa.RecordBatch:
     """The first answer also says how many n-grams the shard has ``seen`` in training, and how many ``distinct``."""
-    keys = [np.cumsum(_unpacked(gaps, np.uint64)) for gaps in shard["gaps"]]
+    keys = [np.cumsum(packets.unpack(gaps, np.uint64)) for gaps in shard["gaps"]]
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(which, _all_counts(shard["counts"])).astype(np.int64)
+    totals = np.bincount(which, packets.join(shard["counts"])).astype(np.int64)
     first = np.arange(len(shard)) == 0
     sums = {"seen": first * totals.sum(), "distinct": first * np.count_nonzero(totals)}
-    counts = _packets(totals[which], offsets_of(list(map(len, keys))))
+    counts = packets.cut(totals[which], offsets_of(list(map(len, keys))))
     return pa.record_batch({"block": shard["block"], "shard": shard["shard"], "counts": counts, **sums})
 
 
@@ -141,7 +145,7 @@ def _scores(group: pa.RecordBatch, order: int, smoothing: Smoothing) -> pa.Recor
     levels, counts = list(islice(_levels(block), order)), []
     for level, ngrams in enumerate(levels):
         counts.append(np.empty(len(ngrams.keys), np.int64))
-        counts[-1][ngrams.keys.argsort()] = _all_counts(answers["counts"].filter(pc.equal(answers["level"], level)))
+        counts[-1][ngrams.keys.argsort()] = packets.join(answers["counts"].filter(pc.equal(answers["level"], level)))
 
     tokens, lengths = levels[0].ending_at, block["lengths"].values.to_numpy().astype(np.int64)
 
@@ -161,26 +165,4 @@ def _scores(group: pa.RecordBatch, order: int, smoothing: Smoothing) -> pa.Recor
 
 
 def _levels(block: pa.StructScalar) -> Iterator[Level]:
-    return ngram_levels(np.frombuffer(block["words"].as_py(), np.uint64), _unpacked(block["tokens"], np.int32))
-
-
-def _all_counts(packets: pa.Array) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *(_unpacked(counts, np.int64) for counts in packets)])
-
-
-def _packets(values: np.ndarray, borders: Iterable[int]) -> pa.Array:
-    return pa.array([_packed(values[start:stop]) for start, stop in pairwise(borders)], pa.binary())
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers from 0 up, in as many bytes as the largest needs: all lowest bytes first, so that the rest compresses."""
-    width = max(1, -(-int(values.max()).bit_length() // 8))
-    return bytes([width]) + values.view(np.uint8).reshape(len(values), -1).T[:width].tobytes()
-
-
-def _unpacked(packed: pa.BinaryScalar, dtype: type) -> np.ndarray:
-    data = np.frombuffer(packed.as_buffer(), np.uint8)
-    planes = data[1:].reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
-    values[:, : len(planes)] = planes.T
-    return values.view(dtype).ravel()
+    return ngram_levels(np.frombuffer(block["words"].as_py(), np.uint64), packets.unpack(block["tokens"], np.int32))
