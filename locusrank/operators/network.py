@@ -15,6 +15,7 @@ from locusrank.functions.lists import SEPARATOR, is_symbol
 from locusrank.plans.groups import join_items
 from locusrank.plans.joins import broadcast_if_small, fits_broadcast, lookup, union_all
 from locusrank.plans.scratch import materialize_sized
+from locusrank.plans.sieve import Sieve
 from locusrank.rules import INTENDED, Rules
 
 PAIR = ("gene", "neighbour")
@@ -89,11 +90,16 @@ def name_protein_pairs(links: DataFrame, mapping: DataFrame, by: Sequence[str] =
 
 
 def without_unmapped_ends(links: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Most links have an end that is not mapped. A mapping small enough to broadcast drops them before any shuffle."""
+    """Most links have an end that is not mapped, and are dropped here before any shuffle.
+
+    If the mapping is too large to broadcast, a filter of its proteins stands in, and some of those links remain.
+    """
     mapping, size = stored_mapping(mapping)
-    if fits_broadcast(links.sparkSession, size):
-        for end in ("protein1", "protein2"):
-            links = lookup(links, F.broadcast(mapping).select(F.col("protein_id").alias(end)), end, "semi")
+    if not fits_broadcast(links.sparkSession, size):
+        mapped = Sieve(mapping.select("protein_id"))
+        return mapped.passed(mapped.passed(links, "protein1"), "protein2")
+    for end in ("protein1", "protein2"):
+        links = lookup(links, F.broadcast(mapping).select(F.col("protein_id").alias(end)), end, "semi")
     return links
 
 
