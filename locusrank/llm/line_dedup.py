@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from locusrank.llm.bloom import suspected_repeats
 from locusrank.llm.texts import let, lines_of, lower_ascii, or_empty, stripped
-from locusrank.plans.joins import broadcast_if_small, lookup
+from locusrank.plans.joins import broadcast_if_small, fits_broadcast, lookup
 from locusrank.plans.scratch import materialize_counted, materialize_measured, temporary_tables
+from locusrank.plans.sieve import Sieve
 
 _ROW_BYTES = 96
 
@@ -44,7 +45,13 @@ def without_repeated_lines(
             _doomed(suspects, min_documents, keep_first).groupBy("document").agg(F.collect_set("line").alias("lines")),
             size=F.coalesce(F.sum(_ROW_BYTES + 4 * F.size("lines")), F.lit(0)),
         )
-        return _without(docs, broadcast_if_small(keep(drops), sizes["size"]), with_counts)
+        keep(drops)
+    if fits_broadcast(docs.sparkSession, sizes["size"]):
+        return _without(docs, F.broadcast(drops), with_counts)
+    # Only the texts that may lose a line are shuffled to their drops.
+    losers = Sieve(drops.select("document.doc_id"))
+    whole = _without(losers.stopped(docs, "doc_id"), drops.limit(0), with_counts)
+    return _without(losers.passed(docs, "doc_id"), drops, with_counts).union(whole)
 
 
 def _doomed(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
