@@ -23,9 +23,10 @@ from locusrank.llm.components import connected_components, local_roots
 from locusrank.llm.rare_shingles import rarest_shingles
 from locusrank.llm.signatures import Scheme
 from locusrank.llm.workers import as_matrix, map_batches, map_column, map_texts
-from locusrank.plans.joins import attach, broadcast_if_small, lookup
+from locusrank.plans.joins import attach, broadcast_if_small, fits_broadcast, lookup
 from locusrank.plans.products import multiply_out
 from locusrank.plans.scratch import compacted, materialize, materialize_counted, materialize_measured, temporary_tables
+from locusrank.plans.sieve import Sieve
 from locusrank.sources.schemas import quoted
 
 BLOCK_SHINGLES = 1 << 19
@@ -87,10 +88,20 @@ def drop_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFram
     verdicts = near_duplicate_texts(docs, scheme).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1")
     verdicts, sizes = materialize_measured(verdicts, ids=F.count("*"), repeated=F.count_if("kept"))
-    kept = docs.join(broadcast_if_small(verdicts.select("doc_id"), _ROW_BYTES * sizes["ids"]), "doc_id", "anti")
+    ids, size = verdicts.select("doc_id"), _ROW_BYTES * sizes["ids"]
+    concerned, others = _sifted(docs, ids, size)
+    kept = concerned.join(broadcast_if_small(ids, size), "doc_id", "anti")
     if sizes["repeated"]:
-        kept = kept.unionByName(docs.join(verdicts.where("kept"), "doc_id", "semi").dropDuplicates(["doc_id"]))
-    return kept.select(*map(quoted, docs.columns))
+        kept = kept.unionByName(concerned.join(verdicts.where("kept"), "doc_id", "semi").dropDuplicates(["doc_id"]))
+    return kept.select(*map(quoted, docs.columns)).union(others)
+
+
+def _sifted(texts: DataFrame, ids: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that must meet a table of these ``ids`` and this ``size``, and those that are spared its shuffle."""
+    if fits_broadcast(texts.sparkSession, size):
+        return texts, texts.limit(0)
+    sieve, (key,) = Sieve(ids), ids.columns
+    return sieve.passed(texts, key), sieve.stopped(texts, key)
 
 
 def _shared_keys(nodes: DataFrame, scheme: Scheme) -> DataFrame:
@@ -121,6 +132,7 @@ def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _full_sets(texts: DataFrame, indexed: DataFrame, size: int, scheme: Scheme) -> DataFrame:
     """The ``shingles`` and ``signature`` of the indexed nodes. Texts that share an id are each a ``member``."""
+    texts, _ = _sifted(texts, indexed.select("node"), size)
     wanted = texts.join(broadcast_if_small(indexed.select("node", "crowded"), size), "node")
     full = map_texts("text", scheme.full_sketches, "shingles array<long>, signature array<short>")
     sets = wanted.withColumn("full", full).select("node", "crowded", "full.*").distinct()

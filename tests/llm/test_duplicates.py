@@ -150,7 +150,7 @@ def test_the_threshold_itself_links_and_odd_rows_stand_alone(spark):
     assert {row.doc_id: row.component_id for row in found if not row.kept} == {101: 100, 104: 5}
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_plan):
     rows = [(3, "same text"), (2, "Same text"), (2, "Same text"), (4, None), (5, None), (None, "same text")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
