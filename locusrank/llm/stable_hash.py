@@ -9,7 +9,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ _SKETCH_BITS = 128
 _SKETCH_HALVES = ("low", "high")
 # The part of the allowed misses that is left to the sketches. The tables get the rest.
 _SKETCH_SHARE = 0.1
-_LARGEST_SCREENED_BUCKET = 2048
+_LARGEST_SCREENED_BUCKET = 16384
+_STRIP_ROWS = 32
 _PROJECTIONS_AT_ONCE = 1 << 20
 
 
@@ -69,7 +69,7 @@ def sketches(units: np.ndarray) -> np.ndarray:
 def contested_buckets(vectors: DataFrame, family: StableHash) -> DataFrame:
     """For stored rows of ``item``, ``space`` and ``vector``: the ``places`` where the item may have a close partner.
 
-    A place is a ``table`` and a ``bucket``. Items without any, the great majority, get no row. Entries are dealt out
+    A place is a ``table`` and a ``bucket``. Few entries pass, and items without any get no row. Entries are dealt out
     in ranges of bucket and sketch, which splits a crowded bucket. The entries of a split bucket all pass.
     """
 
@@ -118,22 +118,32 @@ def _screened(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Rec
 
 
 def _has_partner(rows: pa.RecordBatch, radius: int) -> np.ndarray:
-    """The members of a cluster find a partner in the next row, so only the others are held against the whole bucket."""
+    """Each row first meets the next few, which settles small buckets and the members of clusters.
+
+    The rows that are still lonely then meet the rest of their bucket, each pair once, in strips that fit a cache.
+    """
     low, high = (rows[half].to_numpy().view(np.uint64) for half in _SKETCH_HALVES)
 
-    def alike(one: np.ndarray | slice, other: slice) -> np.ndarray:
+    def alike(one: np.ndarray | slice, other: np.ndarray | slice) -> np.ndarray:
         return np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other]) <= radius
 
     buckets, found = rows["bucket"].to_numpy(), np.zeros(len(rows), bool)
-    continued = buckets[1:] == buckets[:-1]
-    found[1:] = continued & alike(slice(1, None), slice(-1))
-    found[:-1] |= found[1:]
-    for start, stop in pairwise([0, *(np.flatnonzero(~continued) + 1).tolist(), len(rows)]):
-        if stop - start > _LARGEST_SCREENED_BUCKET:
-            found[start:stop] = True
-        elif stop - start > 2:
-            lonely = start + np.flatnonzero(~found[start:stop])
-            found[lonely] = np.count_nonzero(alike(lonely[:, None], slice(start, stop)), axis=1) > 1
+    for gap in range(1, _STRIP_ROWS):
+        later, earlier = slice(gap, None), slice(-gap)
+        close = (buckets[later] == buckets[earlier]) & alike(later, earlier)
+        found[later] |= close
+        found[earlier] |= close
+
+    _, starts, sizes = np.unique(buckets, return_index=True, return_counts=True)
+    found |= np.repeat(sizes > _LARGEST_SCREENED_BUCKET, sizes)
+    for start, stop in np.column_stack([starts, starts + sizes])[sizes > _STRIP_ROWS]:
+        lonely_first = start + np.argsort(found[start:stop], kind="stable")
+        for first in range(0, np.count_nonzero(~found[start:stop]), _STRIP_ROWS):
+            strip, rest = lonely_first[first : first + _STRIP_ROWS], lonely_first[first:]
+            close = alike(strip[:, None], rest)
+            if np.count_nonzero(close) > len(strip):
+                np.fill_diagonal(close, False)
+                found[strip[close.any(axis=1)]] = found[rest[close.any(axis=0)]] = True
     return found
 
 
