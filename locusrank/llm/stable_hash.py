@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from locusrank.llm.cosines import unit_vectors
 from locusrank.llm.hashing import binomial_radius, mix, random_words
 from locusrank.llm.workers import map_batches
+from locusrank.plans.joins import union_all
+from locusrank.plans.scratch import materialize
 
+# An entry takes about 25 bytes, so a pass shuffles 600 for each vector at most.
+TABLES_PER_PASS = 24
 _GRID_IN_RADII = 4
 _BUCKET_ROWS = 256
 _SKETCH_BITS = 128
@@ -53,12 +57,12 @@ class StableHash:
         sketch_radius = binomial_radius(_SKETCH_BITS, math.acos(threshold) / math.pi, _SKETCH_SHARE * (1 - recall))
         return cls(tables, projections, width, sketch_radius)
 
-    def buckets(self, units: np.ndarray, tables: int | None = None) -> np.ndarray:
-        """Each unit vector's bucket in each table, or in the first ``tables``."""
+    def buckets(self, units: np.ndarray, tables: int | None = None, skipped: int = 0) -> np.ndarray:
+        """Each unit vector's bucket in each table, or in the first ``tables``, after the ``skipped`` ones."""
         directions, shifts, salts = _grids(units.shape[1], self.tables * self.projections)
-        count = (self.tables if tables is None else tables) * self.projections
-        cells = np.floor(units @ directions[:count].T / self.width + shifts[:count]).astype(np.int64)
-        return mix(cells.view(np.uint64) + salts[:count]).reshape(len(units), -1, self.projections).sum(axis=2)
+        own = slice(skipped * self.projections, (self.tables if tables is None else tables) * self.projections)
+        cells = np.floor(units @ directions[own].T / self.width + shifts[own]).astype(np.int64)
+        return mix(cells.view(np.uint64) + salts[own]).reshape(len(units), -1, self.projections).sum(axis=2)
 
 
 def sketches(units: np.ndarray) -> np.ndarray:
@@ -71,32 +75,41 @@ def contested_buckets(vectors: DataFrame, family: StableHash) -> DataFrame:
 
     A place is a ``table`` and a ``bucket``. Few entries pass, and items without any get no row. Entries are dealt out
     in ranges of bucket and sketch, which splits a crowded bucket. The entries of a split bucket all pass.
+
+    More vectors need more tables. These are screened in passes, and a pass is stored before the next starts, so that
+    the entries on disk at one time stay in proportion to the vectors.
     """
+    passes = np.array_split(np.arange(family.tables, dtype=np.int32), math.ceil(family.tables / TABLES_PER_PASS))
+    passed = union_all(materialize(_passing_entries(vectors, family, tables)) for tables in passes)
+    return passed.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("table", "bucket"))).alias("places"))
+
+
+def _passing_entries(vectors: DataFrame, family: StableHash, tables: np.ndarray) -> DataFrame:
+    """The entries of some consecutive ``tables`` that pass the screen."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = _PROJECTIONS_AT_ONCE // (family.tables * family.projections) + 1
+        step = _PROJECTIONS_AT_ONCE // (len(tables) * family.projections) + 1
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
             for rows in (batch.filter(lengths == length) for length in np.unique(lengths)):
-                yield from (_entries(rows[start : start + step], family) for start in range(0, len(rows), step))
+                yield from (_entries(rows.slice(start, step), family, tables) for start in range(0, len(rows), step))
 
     rows = vectors.select("item", F.xxhash64("space").alias("space"), "vector")
     entries = map_batches(rows, hashed, "item long, table int, bucket long, low long, high long")
     in_order = entries.repartitionByRange("bucket", "low", "item").sortWithinPartitions("bucket", "low")
-    passed = map_batches(in_order, lambda batches: _screened(batches, family.sketch_radius), entries.schema.toDDL())
-    return passed.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("table", "bucket"))).alias("places"))
+    return map_batches(in_order, lambda batches: _screened(batches, family.sketch_radius), entries.schema.toDDL())
 
 
-def _entries(rows: pa.RecordBatch, family: StableHash) -> pa.RecordBatch:
+def _entries(rows: pa.RecordBatch, family: StableHash, tables: np.ndarray) -> pa.RecordBatch:
     units = unit_vectors(rows["vector"])
-    buckets = mix(family.buckets(units) + rows["space"].to_numpy().view(np.uint64)[:, None])
+    buckets = mix(family.buckets(units, tables[-1] + 1, tables[0]) + rows["space"].to_numpy().view(np.uint64)[:, None])
     halves = sketches(units).view(np.int64).T
     return pa.record_batch(
         {
-            "item": np.repeat(rows["item"].to_numpy(), family.tables),
-            "table": np.tile(np.arange(family.tables, dtype=np.int32), len(rows)),
+            "item": np.repeat(rows["item"].to_numpy(), len(tables)),
+            "table": np.tile(tables, len(rows)),
             "bucket": buckets.view(np.int64).ravel(),
-            **{name: np.repeat(half, family.tables) for name, half in zip(_SKETCH_HALVES, halves)},
+            **{name: np.repeat(half, len(tables)) for name, half in zip(_SKETCH_HALVES, halves)},
         }
     )
 

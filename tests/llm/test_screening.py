@@ -5,6 +5,10 @@ import pyarrow as pa
 import pytest
 
 from locusrank.llm import stable_hash
+from locusrank.llm.embedding_dedup import near_duplicate_vectors
+from locusrank.llm.workers import as_lists
+from tests.llm.test_duplicates import exact_vector_groups
+from tests.support import assert_same_rows
 
 RADIUS = 44
 
@@ -26,3 +30,12 @@ def test_the_screen_equals_a_comparison_of_all_pairs(sizes):
 def test_a_bucket_too_large_to_screen_passes_whole(monkeypatch):
     monkeypatch.setattr(stable_hash, "_LARGEST_SCREENED_BUCKET", 50)
     assert stable_hash._has_partner(entries([50, 51]), 0).tolist() == [False] * 50 + [True] * 51
+
+
+def test_tables_screened_in_several_passes_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(stable_hash, "TABLES_PER_PASS", 3)
+    chance, labels = np.random.default_rng(8), np.zeros(300, np.int32)
+    matrix = (np.repeat(chance.normal(size=(100, 32)), 3, axis=0) + chance.normal(0, 0.27, (300, 32))).astype("f4")
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(300), "embedding": as_lists(matrix), "label": labels}))
+    assert stable_hash.StableHash.planned(0.93, 0.9999, 300).tables > 3
+    assert_same_rows(near_duplicate_vectors(vectors), exact_vector_groups(matrix, labels))
