@@ -5,13 +5,20 @@ have in common, each needs enough shingles left for the whole overlap (Xiao, Wan
 shingles come last in every page, so pages are not paired for sharing it, while a page and its copy meet at once.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.plans.joins import broadcast_if_small, lookup
-from locusrank.plans.scratch import materialize_counted
+from locusrank.llm.tiles import map_groups
+from locusrank.plans.joins import broadcast_if_small, lookup, union_all
+from locusrank.plans.scratch import materialize, materialize_counted
 
+BLOCK_SHINGLES = 1 << 19
 _ROW_BYTES = 64
+_COUNTS = "block long, key long, holders long"
+_RAREST = "node long, key long, holders long, size long, reach long"
 
 
 def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -20,18 +27,35 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     Each is a row of ``node``, ``key`` and its number of ``holders``, with the set's ``size`` and the size of the
     largest set that it could still match from there, its ``reach``. Two sets that are ``percent`` similar share a key
     at which each is within the other's reach, so the smaller one is also within its own.
+
+    Sets are handled in blocks of about ``BLOCK_SHINGLES``. A block sends each shingle once with its count, however many
+    of its sets have it, and gets the total back, so the shingles of a template or of a much copied text are never hot.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    held = sets.select("node", "member", size, "shingles").withColumn("key", F.explode("shingles")).drop("shingles")
-    shared, count = materialize_counted(held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
-    in_order = (
-        lookup(held, broadcast_if_small(shared, _ROW_BYTES * count), "key")
-        .groupBy("node", "member", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys"), F.count("*").alias("shared"))
-    )
-
-    spare = F.col("shared") - F.ceil(percent * F.col("size") / 100)
-    leading = F.slice("keys", 1, (spare + 1).cast("int"))
-    rarest = in_order.where(spare >= 0).select("node", "size", "shared", F.posexplode(leading))
-    reach = F.floor((F.col("shared") - F.col("pos")) * (100 + percent) / percent) - F.col("size")
-    return rarest.select("node", "col.key", "col.holders", "size", reach.alias("reach"))
+    blocks = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) // BLOCK_SHINGLES + 1
+    sets = sets.select(F.pmod(F.xxhash64("member"), F.lit(blocks)).alias("block"), "node", "shingles")
+    held = materialize(map_groups(sets, "block", lambda groups: map(_counted, groups), _COUNTS))
+    shared, count = materialize_counted(held.groupBy("key").agg(F.sum("holders").alias("holders")).where("holders > 1"))
+    totals = lookup(held.drop("holders"), broadcast_if_small(shared, _ROW_BYTES * count), "key")
+    answered = union_all([sets, totals])
+    return map_groups(answered, "block", lambda groups: (_rarest(block, percent) for block in groups), _RAREST)
+
+
+def _counted(block: pa.RecordBatch) -> pa.RecordBatch:
+    keys, holders = pc.value_counts(block["shingles"].flatten()).flatten()
+    return pa.record_batch({"block": pa.repeat(block["block"][0], len(keys)), "key": keys, "holders": holders})
+
+
+def _rarest(block: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """A block's rows are its sets and the totals of their shared shingles. Shingles without a total meet nothing."""
+    sets = block.filter(block["key"].is_null())
+    totals = block.select(["key", "holders"]).drop_null().sort_by([("holders", "ascending"), ("key", "ascending")])
+    ranks = pc.index_in(sets["shingles"].flatten(), totals["key"])
+    owners = pc.list_parent_indices(sets["shingles"]).filter(ranks.is_valid()).to_numpy()
+    ranks = ranks.drop_null().to_numpy()
+    keys, holders = totals.take(ranks[np.lexsort([ranks, owners])]).columns
+
+    size = sets["shingles"].value_lengths().to_numpy().astype(np.int64)[owners]
+    left = np.searchsorted(owners, owners, "right") - np.arange(len(owners))
+    reach = left * (100 + percent) // percent - size
+    rows = {"node": sets["node"].take(owners), "key": keys, "holders": holders, "size": size, "reach": reach}
+    return pa.record_batch(rows).filter(100 * left >= percent * size)

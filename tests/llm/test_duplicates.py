@@ -128,7 +128,8 @@ def test_pages_with_own_parts_of_any_length_match_brute_force(spark, either_plan
 
 
 @pytest.mark.parametrize("percent", [50, 85])
-def test_similar_sets_meet_at_a_rare_shingle_within_reach(spark, percent):
+def test_similar_sets_meet_at_a_rare_shingle_within_reach(spark, monkeypatch, percent):
+    monkeypatch.setattr("locusrank.llm.rare_shingles.BLOCK_SHINGLES", 100)
     chance = random.Random(percent)
     sets = [set(chance.sample(range(24), chance.randint(1, 24))) for _ in range(150)]
     rows = pa.table({"node": range(150), "member": range(150), "shingles": list(map(list, sets))})
