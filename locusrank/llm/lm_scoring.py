@@ -5,8 +5,7 @@ collected nor broadcast. Instead each *block* of texts fetches the part that it
 
 1. Texts are tokenised once, and stored in blocks of a few megabytes.
 2. For each order, a block sends its distinct n-grams to the *shards* that their hashes name, with their counts in its
-   training texts. A shard adds these up and answers with the totals. However common an n-gram is, a block sends it
-   once, and n-grams travel in packed arrays, one for each block and shard.
+   training texts, and gets the totals back (:mod:`.tallies`).
 3. With the answers a task makes the block's automaton (:mod:`.automaton`), and runs it over the tokens.
 """
 
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusrank.llm import packets
+from locusrank.llm import packets, tallies
 from locusrank.llm.automaton import END, Automaton, Level, Smoothing, ngram_levels
 from locusrank.llm.hashing import hash_strings, split_words
 from locusrank.llm.tiles import map_groups
@@ -32,8 +31,6 @@ BLOCK_BYTES = 4 << 20
 _TEXT_BYTES_PER_SHARD_ENTRY = 3
 
 _BLOCKS = "doc_ids array<long>, lengths array<int>, training array<boolean>, words binary, tokens binary, size long"
-_REQUESTS = "block long, shard long, gaps binary, counts binary"
-_ANSWERS = "block long, shard long, counts binary, seen long, distinct long"
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -109,44 +106,24 @@ def _corpus_counts(blocks: DataFrame, level: int, shards: int) -> DataFrame:
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_requests(block, level, shards) for batch in batches for block in batch.to_struct_array())
 
-    sent = map_batches(blocks.drop("doc_ids"), requests, _REQUESTS)
-    return map_groups(sent, "shard", lambda groups: map(_answers, groups), _ANSWERS).withColumn("level", F.lit(level))
+    sent = map_batches(blocks.drop("doc_ids"), requests, tallies.REQUESTS)
+    return tallies.answer(sent).withColumn("level", F.lit(level))
 
 
 def _requests(block: pa.StructScalar, level: int, shards: int) -> pa.RecordBatch:
-    """A shard is a range of keys. They are sent as the gaps between them, which are shorter."""
     ngrams = next(islice(_levels(block), level, None))
     training = np.repeat(block["training"].values.to_numpy(zero_copy_only=False), block["lengths"].values)
     counts = np.bincount(ngrams.ending_at[training & (ngrams.ending_at >= 0)], minlength=len(ngrams.keys))
-    in_order = ngrams.keys.argsort()
-    keys, counts = ngrams.keys[in_order], counts[in_order]
-    present, starts = np.unique((keys >> 32) * shards >> 32, return_index=True)
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    gaps[starts] = keys[starts]
-    borders = [*starts, len(keys)]
-    packed = {"gaps": packets.cut(gaps, borders), "counts": packets.cut(counts, borders)}
-    return pa.record_batch({"block": pa.repeat(block["block"], len(starts)), "shard": present.view("i8"), **packed})
-
-
-def _answers(shard: pa.RecordBatch) -> pa.RecordBatch:
-    """The first answer also says how many n-grams the shard has ``seen`` in training, and how many ``distinct``."""
-    keys = [np.cumsum(packets.unpack(gaps, np.uint64)) for gaps in shard["gaps"]]
-    _, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(which, packets.join(shard["counts"])).astype(np.int64)
-    first = np.arange(len(shard)) == 0
-    sums = {"seen": first * totals.sum(), "distinct": first * np.count_nonzero(totals)}
-    counts = packets.cut(totals[which], offsets_of(list(map(len, keys))))
-    return pa.record_batch({"block": shard["block"], "shard": shard["shard"], "counts": counts, **sums})
+    return tallies.requests(block["block"], ngrams.keys, counts, shards)
 
 
 def _scores(group: pa.RecordBatch, order: int, smoothing: Smoothing) -> pa.RecordBatch:
     (block,) = group.filter(group["shard"].is_null()).to_struct_array()
-    answers = group.select(["level", "shard", "counts"]).sort_by("shard")
-    levels, counts = list(islice(_levels(block), order)), []
-    for level, ngrams in enumerate(levels):
-        counts.append(np.empty(len(ngrams.keys), np.int64))
-        counts[-1][ngrams.keys.argsort()] = packets.join(answers["counts"].filter(pc.equal(answers["level"], level)))
-
+    answers, levels = group.select(["level", "shard", "counts"]), list(islice(_levels(block), order))
+    counts = [
+        tallies.totals(ngrams.keys, answers.filter(pc.equal(answers["level"], level)))
+        for level, ngrams in enumerate(levels)
+    ]
     tokens, lengths = levels[0].ending_at, block["lengths"].values.to_numpy().astype(np.int64)
 
     def per_text(values: np.ndarray) -> np.ndarray:

@@ -5,19 +5,19 @@ have in common, each needs enough shingles left for the whole overlap (Xiao, Wan
 shingles come last in every page, so pages are not paired for sharing it, while a page and its copy meet at once.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from locusrank.llm import tallies
 from locusrank.llm.tiles import map_groups
-from locusrank.plans.joins import broadcast_if_small, lookup, union_all
-from locusrank.plans.scratch import materialize, materialize_counted
+from locusrank.plans.joins import union_all
 
 BLOCK_SHINGLES = 1 << 19
-_ROW_BYTES = 64
-_COUNTS = "block long, key long, holders long"
 _RAREST = "node long, key long, holders long, size long, reach long"
 
 
@@ -28,31 +28,34 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     largest set that it could still match from there, its ``reach``. Two sets that are ``percent`` similar share a key
     at which each is within the other's reach, so the smaller one is also within its own.
 
-    Sets are handled in blocks of about ``BLOCK_SHINGLES``. A block sends each shingle once with its count, however many
-    of its sets have it, and gets the total back, so the shingles of a template or of a much copied text are never hot.
+    Sets are handled in blocks of about ``BLOCK_SHINGLES``, which learn how rare their shingles are from
+    :mod:`.tallies`. So the shingles of a template or of a much copied text are never hot.
     """
     blocks = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) // BLOCK_SHINGLES + 1
+
+    def requests(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in groups:
+            yield tallies.requests(block["block"][0], *np.unique(_shingles(block), return_counts=True), shards=blocks)
+
     sets = sets.select(F.pmod(F.xxhash64("member"), F.lit(blocks)).alias("block"), "node", "shingles")
-    held = materialize(map_groups(sets, "block", lambda groups: map(_counted, groups), _COUNTS))
-    shared, count = materialize_counted(held.groupBy("key").agg(F.sum("holders").alias("holders")).where("holders > 1"))
-    totals = lookup(held.drop("holders"), broadcast_if_small(shared, _ROW_BYTES * count), "key")
-    answered = union_all([sets, totals])
+    answers = tallies.answer(map_groups(sets, "block", requests, tallies.REQUESTS))
+    answered = union_all([sets, answers.select("block", "shard", "counts")])
     return map_groups(answered, "block", lambda groups: (_rarest(block, percent) for block in groups), _RAREST)
 
 
-def _counted(block: pa.RecordBatch) -> pa.RecordBatch:
-    keys, holders = pc.value_counts(block["shingles"].flatten()).flatten()
-    return pa.record_batch({"block": pa.repeat(block["block"][0], len(keys)), "key": keys, "holders": holders})
+def _shingles(sets: pa.RecordBatch) -> np.ndarray:
+    return sets["shingles"].flatten().to_numpy().view(np.uint64)
 
 
 def _rarest(block: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """A block's rows are its sets and the totals of their shared shingles. Shingles without a total meet nothing."""
-    sets = block.filter(block["key"].is_null())
-    totals = block.select(["key", "holders"]).drop_null().sort_by([("holders", "ascending"), ("key", "ascending")])
-    ranks = pc.index_in(sets["shingles"].flatten(), totals["key"])
-    owners = pc.list_parent_indices(sets["shingles"]).filter(ranks.is_valid()).to_numpy()
-    ranks = ranks.drop_null().to_numpy()
-    keys, holders = totals.take(ranks[np.lexsort([ranks, owners])]).columns
+    """A block's rows are its sets and the answers to its requests. Shingles with a single holder meet nothing."""
+    sets = block.filter(block["shard"].is_null())
+    distinct, which = np.unique(_shingles(sets), return_inverse=True)
+    totals = tallies.totals(distinct, block)
+    shared = totals[which] > 1
+    which, owners = which[shared], pc.list_parent_indices(sets["shingles"]).to_numpy()[shared]
+    which = which[np.lexsort([which, totals[which], owners])]
+    keys, holders = distinct[which].view(np.int64), totals[which]
 
     size = sets["shingles"].value_lengths().to_numpy().astype(np.int64)[owners]
     left = np.searchsorted(owners, owners, "right") - np.arange(len(owners))
