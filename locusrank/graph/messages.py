@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from locusrank.operators.network import degrees
 from locusrank.plans.groups import max_group_rows
 from locusrank.plans.joins import attach, flag_members
-from locusrank.plans.scratch import materialize_measured
+from locusrank.plans.scratch import materialize, materialize_measured
 
 _MOST_EDGES_PER_TASK = 5_000_000
 
@@ -21,6 +21,7 @@ class Graph:
     Attributes:
         nodes: ``id``, ``gene``, ``degree`` and, if known genes are given, ``known``. Ids sort as the symbols do.
         edges: Every edge in both directions, from ``id`` to ``to``.
+        hubs: The ``id`` and number of ``shards`` of each gene whose edges are too many for one task.
     """
 
     def __init__(self, network: DataFrame, known: DataFrame | None = None) -> None:
@@ -34,14 +35,16 @@ class Graph:
         )
         self.node_count: int = sizes["nodes"]
         self.edge_count: int = sizes["edges"]
+        self.hub_count: int = sizes["hubs"]
 
         shards = F.ceil(F.col("degree") / limit).alias("shards")
         edges = attach(network.select("gene", "neighbour"), self.nodes.select("gene", "id", shards), "gene")
         edges = attach(edges, self.nodes.select("gene", "id").toDF("neighbour", "to"), "neighbour")
         self.edges = edges.select("id", "to")
 
-        self._hubs = self.nodes.where(F.col("degree") > limit).select("id", shards)
-        self._keys = ["id", "shard"] if sizes["hubs"] else ["id"]
+        hubs = self.nodes.where(F.col("degree") > limit).select("id", shards)
+        self.hubs = materialize(hubs) if self.hub_count else hubs
+        self._keys = ["id", "shard"] if self.hub_count else ["id"]
         cores = network.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(2 * self.edge_count // limit, cores), self.edge_count // _MOST_EDGES_PER_TASK + 2)
         sharded = edges.withColumn("shard", F.pmod(F.xxhash64("to"), "shards")).select(*self._keys, "to")
@@ -58,5 +61,5 @@ class Graph:
         """Give each row of ``values`` to all neighbours of its ``id``. In the result ``id`` is the receiver."""
         if "shard" in self._keys:
             every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
-            values = values.join(self._hubs, "id", "left").withColumn("shard", every_shard).drop("shards")
+            values = values.join(self.hubs, "id", "left").withColumn("shard", every_shard).drop("shards")
         return self._by_sender.join(values, self._keys).drop(*self._keys).withColumnRenamed("to", "id")

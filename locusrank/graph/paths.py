@@ -1,23 +1,23 @@
 """Shortest paths from the known genes."""
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.values import or_zero
 from locusrank.graph.connectivity import label_components
 from locusrank.graph.messages import Graph
+from locusrank.graph.searches import Searches
 from locusrank.plans.groups import running
 from locusrank.plans.joins import attach, flag_members, lookup, union_all
-from locusrank.plans.scratch import materialize, materialize_counted, materialize_measured, release, temporary_tables
+from locusrank.plans.scratch import materialize, materialize_counted, release, temporary_tables
+from locusrank.plans.tasks import task_count
 
 
 def nearest_known_genes(network: DataFrame, known: DataFrame) -> DataFrame:
     """Each gene's fewest ``hops`` to a known gene, and the first such gene in sort order; null if out of reach."""
     with Graph(network, known) as graph:
         start = graph.nodes.where("known").select("id", F.col("id").alias("nearest"))
-        levels = _breadth_first(graph, start, [], F.min("nearest").alias("nearest"))
+        levels = _breadth_first(graph, start, F.min("nearest").alias("nearest"))
     reached = union_all(levels)
     named = attach(reached, graph.nodes.where("known").select("id", "gene").toDF("nearest", "nearest_known"), "nearest")
     return graph.nodes.join(named, "id", "left").select("gene", "hops", "nearest_known")
@@ -42,7 +42,7 @@ def estimate_betweenness(
         raise ValueError("an error can only be estimated from two or more sources a pass")
     with Graph(network, known) as graph:
         nodes = materialize(graph.nodes.join(label_components(graph.nodes, network, known), "gene"))
-        targets = nodes.where("known AND known_genes > 1").select("id", "gene", "component")
+        targets = materialize(nodes.where("known AND known_genes > 1").select("id", "gene", "component"))
         queue = materialize(running(targets, ["component"], [F.xxhash64("gene", F.lit(seed)), "id"], turn=F.lit(1)))
         totals = nodes.withColumns({"sources": F.lit(0), "total": F.lit(0.0), "squares": F.lit(0.0)})
         unsettled, left = materialize_counted(targets.select("component").distinct())
@@ -51,14 +51,14 @@ def estimate_betweenness(
             earlier = totals
             with temporary_tables() as keep:
                 sources = lookup(queue.where(F.col("turn").between(drawn + 1, drawn + batch)), unsettled, "component")
-                start = materialize(sources.select("id", F.col("id").alias("source"), F.lit(1.0).alias("paths")))
-                levels = _breadth_first(graph, start, ["source"], F.sum("paths").alias("paths"))
-                ends = lookup(union_all(levels), targets.select("id"), "id", "semi")
+                number = (F.col("turn") - drawn - 1).cast("int").alias("source")
+                sources = materialize(sources.select("id", "component", number))
+                searches = Searches(graph, sources, batch)
                 # Both ends of a path must divide it at the same place, so the first pass settles this for all.
-                remoteness = remoteness or keep(materialize(ends.groupBy("id").agg(F.rint(F.avg("hops")).alias("far"))))
+                remoteness = remoteness or keep(materialize(_remoteness(searches, targets)))
                 drawn += batch
-                shares = _trace_back(graph, levels, ends, remoteness)
-                totals = keep(materialize(_add_pass(earlier, shares, unsettled, drawn)))
+                gains = _trace_back(searches, sources, remoteness)
+                totals = keep(materialize(_add_pass(earlier, gains, unsettled, drawn)))
             release(earlier, unsettled)
             excess = totals.groupBy("component").agg(F.sum(_error() - tolerance * _estimate()).alias("excess"))
             unsettled, left = materialize_counted(excess.where("excess > 0").select("component"))
@@ -84,11 +84,8 @@ def _error() -> Column:
     return F.when((drawn > 1) & (drawn < known), F.sqrt(variance * known * (known - drawn) / drawn)).otherwise(0.0)
 
 
-def _add_pass(totals: DataFrame, shares: Iterator[DataFrame], components: DataFrame, drawn: int) -> DataFrame:
-    """Add what each source of a pass gives to each gene, and its square, and count the components' sources."""
-    nothing = totals.select("id", F.col("id").alias("source"), F.lit(0.0).alias("share")).limit(0)
-    per_source = union_all([nothing, *shares]).groupBy("id", "source").agg(F.sum("share").alias("share"))
-    gains = per_source.groupBy("id").agg(F.sum("share").alias("gain"), F.sum(F.col("share") ** 2).alias("square"))
+def _add_pass(totals: DataFrame, gains: DataFrame, components: DataFrame, drawn: int) -> DataFrame:
+    """Add what the sources of a pass give to each gene, and the squares, and count the components' sources."""
     updated = {
         "sources": F.when(F.col("searched"), F.least("known_genes", F.lit(drawn))).otherwise(F.col("sources")),
         "total": F.col("total") + or_zero("gain"),
@@ -98,37 +95,70 @@ def _add_pass(totals: DataFrame, shares: Iterator[DataFrame], components: DataFr
     return gained.withColumns(updated).select(*totals.columns)
 
 
-def _trace_back(graph: Graph, levels: list[DataFrame], ends: DataFrame, remoteness: DataFrame) -> Iterator[DataFrame]:
-    """Level by level from the deepest, each gene's ``share`` of the far parts of each source's paths to its ``ends``.
+def _remoteness(searches: Searches, targets: DataFrame) -> DataFrame:
+    """How ``far`` each target is from the sources of its ``component``, on average and in whole hops."""
+    reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(searches.levels))
+    far = F.rint(F.sum(F.col("hops") * searches.count()) / F.sum(searches.count()))
+    return reached.join(targets, "id").groupBy("id", "component").agg(far.alias("far"))
+
+
+def _trace_back(searches: Searches, sources: DataFrame, remoteness: DataFrame) -> DataFrame:
+    """Each gene's shares of the far parts of each source's paths: their sum as ``gain``, and that of their ``square``.
 
     A path is divided in the middle, moved away from whichever end is more remote from the sources. A chain that
     leads to a known gene is then credited by all the searches that end there, not by the one that starts there.
-    A gene's ``onward`` is what each path that arrives at it is worth to the targets with that ``border``.
+    On the way out a gene's ``value`` is its number of paths. On the way back it is what each of these is worth to
+    the targets with that ``border``.
     """
-    ends = attach(attach(ends, remoteness.toDF("id", "far"), "id"), remoteness.toDF("source", "source_far"), "source")
-    border = (F.col("hops") + F.col("source_far") - F.col("far")) / 2
-    ends = ends.select("id", "source", "hops", border.alias("border"), (1 / F.col("paths")).alias("onward"))
-    ends, extent = materialize_measured(ends, deepest=F.coalesce(F.max("hops"), F.lit(0)))
 
-    keys, trail = ["id", "source", "border"], ends.limit(0)
-    for hops in range(extent["deepest"] - 1, 0, -1):
-        behind = union_all([trail, ends.where(F.col("hops") == hops + 1)]).where(F.col("border") <= hops)
-        received = graph.send(behind.select(*keys, "onward")).groupBy(*keys).agg(F.sum("onward").alias("onward"))
-        trail = materialize(received.join(levels[hops], ["id", "source"]))
-        weight = F.when(F.col("border") == hops, 0.5).otherwise(1.0)
-        yield trail.select("id", "source", (weight * F.col("paths") * F.col("onward")).alias("share"))
+    def entry(source: Column, value: Column, **more: Column) -> Column:
+        return F.struct(*(field.alias(name) for name, field in {"source": source, "value": value, **more}.items()))
+
+    steps = searches.steps_towards(remoteness)
+    paths = [sources.select("id", F.array(entry(F.col("source"), F.lit(1.0))).alias("entries"))]
+    for step in steps:
+        paths.append(searches.carry(step, paths[-1]))
+
+    by_source = F.sort_array(F.collect_list(F.struct("source", "far")))["far"].alias("source_far")
+    origins = materialize(sources.join(remoteness.drop("component"), "id").groupBy("component").agg(by_source))
+
+    def ends(hops: int) -> DataFrame:
+        def worth(arrived: Column) -> Column:
+            border = (hops + F.col("source_far")[arrived["source"]] - F.col("far")) / 2
+            return entry(arrived["source"], 1 / arrived["value"], border=border)
+
+        reached = lookup(paths[hops], remoteness.select("id"), "id", "semi")
+        reached = attach(attach(reached, remoteness, "id"), origins, "component")
+        return reached.select("id", F.transform("entries", worth).alias("entries"))
+
+    trails: list[DataFrame] = []
+    for hops in range(len(steps) - 1, 0, -1):
+        behind = union_all([ends(hops + 1), *(trail.drop("hops") for trail in trails[-1:])])
+        trail = searches.carry(steps[hops].backwards(), behind, F.col("border") <= hops)
+        trails.append(trail.withColumn("hops", F.lit(hops)))
+
+    def weighed(onward: Column) -> Column:
+        return entry(onward["source"], F.when(onward["border"] == F.col("hops"), 0.5).otherwise(1.0) * onward["value"])
+
+    outward = [level.withColumn("back", F.lit(False)) for level in paths[:-1]]
+    back = [trail.select("id", F.transform("entries", weighed), F.lit(True)) for trail in trails]
+    both = union_all(rows.toDF("id", "entries", "back") for rows in [*outward, *back])
+    both = both.repartition(task_count(sources.sparkSession, sum(step.uses for step in steps)), "id")
+    arriving, onward = (F.sum(F.when(F.col("back") == way, F.col("value"))) for way in (False, True))
+    shares = both.select("id", "back", F.inline("entries")).groupBy("id", "source")
+    shares = shares.agg((arriving * onward).alias("share"))
+    return shares.groupBy("id").agg(F.sum("share").alias("gain"), F.sum(F.col("share") ** 2).alias("square"))
 
 
-def _breadth_first(graph: Graph, start: DataFrame, searches: Sequence[str], combine: Column) -> list[DataFrame]:
-    """The genes first reached after 0, 1, 2, ... ``hops``, apart for each value of the ``searches`` columns.
+def _breadth_first(graph: Graph, start: DataFrame, combine: Column) -> list[DataFrame]:
+    """The genes first reached after 0, 1, 2, ... ``hops``.
 
     In an undirected graph a step leads back one level at most, so only two levels are ever checked against.
     """
-    keys = ["id", *searches]
     levels = [start]
     while True:
-        seen = [level.select(*keys, F.lit(True).alias("seen")) for level in levels[-2:]]
-        arrivals = union_all([graph.send(levels[-1]), *seen]).groupBy(*keys).agg(combine, F.max("seen").alias("seen"))
+        seen = [level.select("id", F.lit(True).alias("seen")) for level in levels[-2:]]
+        arrivals = union_all([graph.send(levels[-1]), *seen]).groupBy("id").agg(combine, F.max("seen").alias("seen"))
         level, size = materialize_counted(arrivals.where(F.col("seen").isNull()).drop("seen"))
         if not size:
             return [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
