@@ -1,6 +1,6 @@
 """A network laid out for algorithms that pass values along its edges many times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.operators.network import degrees
@@ -19,16 +19,16 @@ class Graph:
     values are copied to more than one.
 
     Attributes:
-        nodes: ``id``, ``gene``, ``degree`` and, if known genes are given, ``known``. Ids sort as the symbols do.
+        nodes: ``id``, ``gene``, ``degree`` and, if known genes are given, ``known``. Ids sort as ``order`` does.
         edges: Every edge in both directions, from ``id`` to ``to``.
         hubs: The ``id`` and number of ``shards`` of each gene whose edges are too many for one task.
     """
 
-    def __init__(self, network: DataFrame, known: DataFrame | None = None) -> None:
+    def __init__(self, network: DataFrame, known: DataFrame | None = None, order: Column | str = "gene") -> None:
         nodes = degrees(network) if known is None else flag_members(degrees(network), known, "known")
         limit = max_group_rows(network.sparkSession)
         self.nodes, sizes = materialize_measured(
-            nodes.orderBy("gene").withColumn("id", F.monotonically_increasing_id()),
+            nodes.orderBy(order).withColumn("id", F.monotonically_increasing_id()),
             nodes=F.count("*"),
             edges=F.coalesce(F.sum("degree"), F.lit(0)),
             hubs=F.count_if(F.col("degree") > limit),

@@ -11,8 +11,10 @@ from locusrank.functions.values import or_zero
 from locusrank.graph.connectivity import label_components
 from locusrank.graph.messages import Graph
 from locusrank.operators.network import degrees, without_self_links
-from locusrank.plans.joins import attach, broadcast_if_small, flag_members, lookup
+from locusrank.plans.groups import max_group_rows
+from locusrank.plans.joins import attach, flag_members, lookup, with_group_aggregates
 from locusrank.plans.scratch import materialize, materialize_measured, release
+from locusrank.plans.tasks import task_count
 
 # Early levels ask for denser modules than the last ones. Otherwise a hub's module would swallow its neighbours
 # before they have found each other. They only give a start, so they settle for ten times the usual gain.
@@ -20,7 +22,48 @@ _WARM_UP_RESOLUTIONS = (4.0, 2.0)
 
 # If all nodes moved at once, neighbours would keep swapping modules. Each sits a sweep out by chance.
 _MOVING_SHARE = 0.8
-_NODE_BYTES = 64
+_SHARD = ["id", "shard"]
+
+
+class _Level:
+    """The weighted edges between a level's nodes, dealt out by node once for all the sweeps inside a ``with`` block.
+
+    A node of great volume is spread over several shards. Each node has an edge of weight 0 to itself, by which it
+    hears of its own module as it does of the others.
+    """
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame) -> None:
+        limit = max_group_rows(nodes.sparkSession)
+        shards = F.ceil(F.col("volume") / limit).alias("shards")
+        self._large = materialize(nodes.where(F.col("volume") > limit).select("id", shards))
+        edges = edges.unionByName(nodes.select("id", F.col("id").alias("to"), F.lit(0).alias("weight")))
+        self._tasks = task_count(nodes.sparkSession, edges.count())
+        edges = attach(attach(edges, self._large, "id"), self._large.toDF("to", "to_shards"), "to")
+        edges = edges.select("id", _shard_by("to", "shards"), "to", "to_shards", "weight")
+        self._edges = self._dealt(edges).sortWithinPartitions(*_SHARD)
+
+    def __enter__(self) -> "_Level":
+        self._edges.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._edges.unpersist()
+
+    def spread(self, nodes: DataFrame) -> DataFrame:
+        """Each node's row once for each of its shards, in the task that has the shard's edges."""
+        every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
+        copies = attach(nodes, self._large, "id").withColumn("shard", every_shard).drop("shards")
+        return self._dealt(copies).sortWithinPartitions(*_SHARD)
+
+    def links_to_modules(self, spread: DataFrame) -> DataFrame:
+        """Each node's ``weight`` towards each ``module``, with all else that the spread nodes say of their modules."""
+        about = [name for name in spread.columns if name not in _SHARD]
+        offers = self._edges.join(spread.hint("merge"), _SHARD)
+        offers = offers.select(F.col("to").alias("id"), _shard_by("module", "to_shards"), *about, "weight")
+        return self._dealt(offers).groupBy(*_SHARD, *about).agg(F.sum("weight").alias("weight"))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks, *_SHARD)
 
 
 def find_modules(network: DataFrame, min_gain: float = 1e-3, seed: int = 0) -> DataFrame:
@@ -30,9 +73,11 @@ def find_modules(network: DataFrame, min_gain: float = 1e-3, seed: int = 0) -> D
     gain ``min_gain``. The modules then become the nodes of the next level, until a level gains less than that. Then
     single genes may move once more, and a module that has fallen apart is split, so that every module is connected.
     """
-    graph = Graph(without_self_links(network))
+    # Ids rise with the random tags, and a module goes by its highest id, so ids alone can break ties.
+    tag = F.xxhash64("gene", F.lit(seed))
+    graph = Graph(without_self_links(network), order=tag)
     links = materialize(graph.edges.withColumn("weight", F.lit(1).cast("long")))
-    genes = graph.nodes.select("id", F.col("degree").alias("volume"), F.xxhash64("gene", F.lit(seed)).alias("tag"))
+    genes = graph.nodes.select("id", F.col("degree").alias("volume"), tag.alias("tag"))
     members = genes.withColumn("module", F.col("id"))
 
     nodes, edges, modularity = genes, links, -1.0
@@ -40,6 +85,8 @@ def find_modules(network: DataFrame, min_gain: float = 1e-3, seed: int = 0) -> D
         warming_up = level < len(_WARM_UP_RESOLUTIONS)
         resolution, least = (_WARM_UP_RESOLUTIONS[level], 10 * min_gain) if warming_up else (1.0, min_gain)
         placed = _settle(nodes.withColumn("module", F.col("id")), edges, graph, resolution, least)
+        placed = with_group_aggregates(placed, ["module"], top=F.max("id"))
+        placed = materialize(placed.select("id", "volume", "tag", F.col("top").alias("module")))
         merged = placed.select("id", "module").toDF("module", "merged")
         members = attach(members, merged, "module").withColumn("module", F.col("merged")).drop("merged")
         nodes, edges, reached = _merge_modules(placed, edges, graph.edge_count)
@@ -94,47 +141,55 @@ def _settle(placed: DataFrame, edges: DataFrame, graph: Graph, resolution: float
     less than ``min_gain``, half as many nodes move from then on.
     """
     best, highest, moving, has_moved = placed, -math.inf, _MOVING_SHARE, False
-    for sweep in count():
-        may_move = F.pmod(F.xxhash64("tag", F.lit(sweep)), 2**32) < moving * 2**32
-        moved, found = materialize_measured(
-            _move_nodes(placed, edges, graph, resolution, may_move),
-            quality=F.sum("home_worth") / graph.edge_count,
-            possible=F.sum("gain") / graph.edge_count,
-            moves=F.count_if("moves"),
-        )
-        if has_moved and found["quality"] - highest < min_gain:
-            moving /= 2
-        tables = {best, placed}
-        if found["quality"] > highest:
-            best, highest = placed, found["quality"]
-        release(*tables - {best})
-        if moving * found["possible"] < min_gain:
-            release(moved)
-            return best
-        placed, has_moved = moved, found["moves"] > 0
-
-
-def _move_nodes(placed: DataFrame, edges: DataFrame, graph: Graph, resolution: float, may_move: Column) -> DataFrame:
+    # The level's edges are made from the first placement, which therefore has to stay.
+    start = placed
+    with _Level(start, edges) as level:
+        for sweep in count():
+            may_move = F.pmod(F.xxhash64("tag", F.lit(sweep)), 2**32) < moving * 2**32
+            nodes = level.spread(_with_module_totals(placed)).persist()
+            try:
+                moved, found = materialize_measured(
+                    _move_nodes(nodes, level, resolution / graph.edge_count, may_move),
+                    quality=F.sum("home_worth") / graph.edge_count,
+                    possible=F.sum("gain") / graph.edge_count,
+                    moves=F.count_if("moves"),
+                )
+            finally:
+                nodes.unpersist()
+            if has_moved and found["quality"] - highest < min_gain:
+                moving /= 2
+            tables = {best, placed}
+            if found["quality"] > highest:
+                best, highest = placed, found["quality"]
+            release(*tables - {best, start})
+            if moving * found["possible"] < min_gain:
+                release(moved)
+                return best
+            placed, has_moved = moved, found["moves"] > 0
+
+
+def _with_module_totals(placed: DataFrame) -> DataFrame:
+    """The nodes with their module's volume, whether they are ``lone`` in it, and its highest id as its name."""
+    totals = {"module_volume": F.sum("volume"), "lone": F.count("*") == 1}
+    nodes = with_group_aggregates(placed, ["module"], top=F.max("id"), **totals)
+    return nodes.select("id", "volume", "tag", F.col("top").alias("module"), *totals)
+
+
+def _move_nodes(nodes: DataFrame, level: _Level, penalty: float, may_move: Column) -> DataFrame:
     """One sweep: a module is worth its links to the node, less those that their volumes would give by chance."""
-    penalty, size = resolution / graph.edge_count, _NODE_BYTES * graph.node_count
-    nodes = broadcast_if_small(placed.select("id", "volume", "tag", F.col("module").alias("home")), size)
-    offers = attach(edges, nodes.select("id", "home").toDF("to", "module"), "to").drop("to")
-    staying = placed.select("id", "module", F.lit(0).alias("weight"))
-    options = offers.unionByName(staying).groupBy("id", "module").agg(F.sum("weight").alias("weight"))
-    totals = placed.groupBy("module").agg(
-        F.sum("volume").alias("module_volume"), F.max("tag").alias("module_tag"), (F.count("*") == 1).alias("lone")
-    )
+    options = level.links_to_modules(nodes.drop("volume", "tag"))
+    own = nodes.select(*_SHARD, "volume", "tag", F.col("module").alias("home"))
 
     at_home = F.col("module") == F.col("home")
     others = F.col("module_volume") - F.when(at_home, F.col("volume")).otherwise(0)
     worth = F.col("weight") - penalty * F.col("volume") * others
-    best = F.max(F.struct(worth.alias("worth"), at_home, "module_tag", "module", "lone"))
+    best = F.max(F.struct(worth.alias("worth"), at_home, "module", "lone"))
     home, home_worth = F.max("home"), F.max(F.when(at_home, worth))
     # Of two lone nodes that want each other, one has to wait, or they would only trade places.
-    waits = F.bool_or(at_home & F.col("lone")) & best["lone"] & (best["module_tag"] < F.col("tag"))
+    waits = F.bool_or(at_home & F.col("lone")) & best["lone"] & (best["module"] < F.col("id"))
     moves = may_move & ~waits & (best["module"] != home)
     return (
-        attach(attach(options, nodes, "id"), broadcast_if_small(totals, size), "module")
+        options.join(own.hint("merge"), _SHARD)
         .groupBy("id", "volume", "tag")
         .agg(
             F.when(moves, best["module"]).otherwise(home).alias("module"),
@@ -145,6 +200,10 @@ def _move_nodes(placed: DataFrame, edges: DataFrame, graph: Graph, resolution: f
     )
 
 
+def _shard_by(column: str, shards: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.coalesce(shards, F.lit(1))).alias("shard")
+
+
 def _merge_modules(placed: DataFrame, edges: DataFrame, total: int) -> tuple[DataFrame, DataFrame, float]:
     """The nodes and edges of the next level, and the modularity of the partition that they stand for."""
     nodes, volumes = materialize_measured(
