@@ -16,6 +16,7 @@ from locusrank.plans.groups import join_items
 from locusrank.plans.joins import broadcast_if_small, fits_broadcast, lookup, union_all
 from locusrank.plans.scratch import materialize_sized
 from locusrank.plans.sieve import Sieve
+from locusrank.plans.spreading import Spread
 from locusrank.rules import INTENDED, Rules
 
 PAIR = ("gene", "neighbour")
@@ -40,7 +41,8 @@ def name_links(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED) ->
 def links_by_gene(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """Each mapped gene's link rows on ``side`` 1 and 2, wherever they lead; one row of nulls for an empty side.
 
-    The rows of nulls come from an anti join. An outer join from the genes could not split a hub's partition.
+    A hub's links are spread over as many tasks as they need. The rows of nulls come from an anti join, since an outer
+    join would give one for every shard of a hub that happens to be empty.
     """
 
     def end(side: int) -> Column:
@@ -54,7 +56,7 @@ def links_by_gene(links: DataFrame, mapping: DataFrame, rules: Rules = INTENDED)
     ends = links.select(F.inline(F.array(end(1), end(2))), *rules.channels)
     sides = genes.withColumn("side", F.explode(F.array(F.lit(1), F.lit(2))))
     empty_sides = lookup(sides, ends.select("protein_id", "side").distinct(), ["protein_id", "side"], "anti")
-    rows = union_all([lookup(ends, genes, "protein_id"), empty_sides])
+    rows = union_all([Spread(ends.select("protein_id")).lookup(ends, genes, "protein_id"), empty_sides])
     return rows.select("gene", "protein_id", "side", "other_protein", *rules.channels)
 
 
