@@ -2,25 +2,32 @@
 
 All that has been seen lies in the stream's keyed state, and a batch looks up only its own links there. A link counts
 when it is first seen. It adds to a secondary count when it meets the mark that its partner is *shared* with a known
-gene, which a join of the two streams reports exactly once, whichever of the two comes first.
+gene, which is reported exactly once, whichever of the two comes first.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from locusrank.functions.evidence import qualifies, unordered_pair
 from locusrank.operators.mapping import map_identifiers, within_species
 from locusrank.operators.network import stored_mapping, without_unmapped_ends
 from locusrank.operators.proximity import COUNTS, labelled_genes
 from locusrank.operators.revisions import LINK
-from locusrank.plans.joins import fits_broadcast, flag_members, lookup
-from locusrank.plans.scratch import materialize, materialize_sized
+from locusrank.plans.joins import fits_broadcast, flag_members, lookup, union_all
+from locusrank.plans.scratch import materialize, materialize_counted, materialize_sized
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources import files, readers, schemas
 from locusrank.sources.versioned import VersionedTable
-from locusrank.streaming.feeds import LiveTable, Pace, first_arrivals, keep_table, read_feed
+from locusrank.streaming.feeds import LiveTable, Pace, first_arrivals, keep_table, large_state, read_feed
 
 HUB_SHARDS = 16
+_PROTEINS_PER_BLOCK = 8192
+_PROTEINS_PER_TASK = 100_000
 _ALL_COUNTS = ("neighbour_count", *COUNTS)
 
 
@@ -37,8 +44,8 @@ def follow_counts(
 ) -> LiveTable:
     """Keep ``gene_counts``: each scored gene's neighbour count, direct count and secondary count.
 
-    A batch adds to the stored counts what its new links contribute, at a cost that does not grow with the links seen
-    before. A stream does not split hot keys by itself, so each protein's state is spread over ``hub_shards`` keys.
+    A batch adds to the stored counts what its new links contribute, and reads only the state of their proteins'
+    blocks. A stream does not split hot keys by itself, so each block's state is spread over ``hub_shards`` keys.
     The job refuses to resume with other static inputs, rules or shards.
     """
     rules.require_whole_symbols()
@@ -48,10 +55,10 @@ def follow_counts(
     (mapping, _), genes = stored_mapping(mapping), materialize(genes)
 
     counts = VersionedTable(spark, f"{output}/gene_counts", ["gene"])
-    settings = rules.network_settings, rules.scored_settings, rules.known_label, hub_shards
+    settings = rules.network_settings, rules.scored_settings, rules.known_label, hub_shards, _PROTEINS_PER_BLOCK
     zeros = genes.select("gene", *(F.lit(0).cast("long").alias(name) for name in _ALL_COUNTS))
     counts.create(zeros, files.fingerprint(spark, [gene_list, aliases, scored], *settings))
-    proteins = materialize(
+    proteins, protein_count = materialize_counted(
         flag_members(mapping, genes.where("known").select("gene"), "known")
         .groupBy("protein_id")
         .agg(F.count("*").alias("genes"), F.count_if("known").alias("known_genes"))
@@ -64,10 +71,12 @@ def follow_counts(
 
     usable = without_unmapped_ends(within_species(feed, rules).where(qualifies(rules)), mapping)
     known = proteins.where("known_genes > 0").select("protein_id")
-    return keep_table(_news(usable.select(*unordered_pair()), known, hub_shards), counts, apply_batch, pace)
+    news = _news(usable.select(*unordered_pair()), known, hub_shards, protein_count // _PROTEINS_PER_BLOCK + 1)
+    with large_state(spark, protein_count // _PROTEINS_PER_TASK + 1):
+        return keep_table(news, counts, apply_batch, pace)
 
 
-def _news(links: DataFrame, known: DataFrame, shards: int) -> DataFrame:
+def _news(links: DataFrame, known: DataFrame, shards: int, blocks: int) -> DataFrame:
     """A stream with each ``protein_id`` and ``partner`` once when they are linked, and once more if ``shared``."""
     own_shard, every_shard = _shard_by("protein_id", shards), F.explode(F.lit(list(range(shards))))
     known, size = materialize_sized(known)
@@ -78,9 +87,29 @@ def _news(links: DataFrame, known: DataFrame, shards: int) -> DataFrame:
         from_known = spread.join(known.withColumn("shard", every_shard), ["protein_id", "shard"])
     marks = first_arrivals(from_known.select("partner"), ["partner"]).withColumn("shard", every_shard)
 
-    pairs = _both_ways(first_arrivals(links, links.columns))
-    shared = pairs.withColumn("shard", own_shard).join(marks, ["partner", "shard"]).drop("shard")
-    return pairs.withColumn("shared", F.lit(False)).unionByName(shared.withColumn("shared", F.lit(True)))
+    pairs = _both_ways(first_arrivals(links, links.columns)).withColumn("shard", own_shard)
+    return _meet_marks(union_all([pairs, marks]).withColumn("block", _shard_by("partner", blocks)))
+
+
+def _meet_marks(arrivals: DataFrame) -> DataFrame:
+    """Report each pair as it arrives, and as ``shared`` once its partner has a mark: a row without ``protein_id``.
+
+    Each shard of a block of partners keeps one packed value, with its marks and the pairs that still wait for one.
+    A join of two streams would keep every pair for good, and an entry of its own for each shard's copy of a mark.
+    """
+
+    def meet(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [pd.read_parquet(pa.BufferReader(state.get[0]))] if state.exists else []
+        new = pd.concat(list(batches))[["protein_id", "partner"]]
+        rows = pd.concat([*parts, new], ignore_index=True)
+        is_mark = rows["protein_id"].isna()
+        met = ~is_mark & rows["partner"].isin(rows["partner"][is_mark])
+        state.update((rows[~met].to_parquet(index=False, compression="zstd"),))
+        yield pd.concat([new.dropna().assign(shared=False), rows[met].assign(shared=True)], ignore_index=True)
+
+    return arrivals.groupBy("block", "shard").applyInPandasWithState(
+        meet, "protein_id string, partner string, shared boolean", "rows binary", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

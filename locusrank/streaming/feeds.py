@@ -1,6 +1,7 @@
 """Starting a stream from a feed of files."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -8,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from locusrank.plans.scratch import materialize, temporary_tables
+from locusrank.session import SETTINGS
 from locusrank.sources import files, readers, schemas
 from locusrank.sources.versioned import VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Pace(NamedTuple):
     """How a stream takes its input. By default it works off all that has arrived, and then stops.
@@ -67,6 +72,28 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct_batches, stream.schema).dropDuplicates(list(keys))
 
 
+@contextmanager
+def large_state(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A new stream that starts in this block keeps its state off the heap, in at least that many ``partitions``.
+
+    A state store that the session names is respected. A stream that resumes keeps what it first started with.
+    """
+    wanted = {_STATE_STORE: SETTINGS[_STATE_STORE]} if spark.conf.get(_STATE_STORE, None) is None else {}
+    if partitions > int(spark.conf.get(_PARTITIONS)):
+        wanted[_PARTITIONS] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def keep_aggregate(aggregate: DataFrame, table: VersionedTable, pace: Pace) -> LiveTable:
     """Mirror a streaming aggregate in a table whose keys are the aggregate's."""
     table.create(table.spark.createDataFrame([], aggregate.schema).limit(0))
