@@ -81,7 +81,7 @@ def _merge_link_table(delivered: DataFrame, feed: DataFrame, path: str, made_fro
     table = VersionedTable(delivered.sparkSession, path, revise.LINK)
     table.create(revise.revisable_links(delivered), made_from)
     table.upsert(revise.revised_links(table.read(), feed))
-    return table.read()
+    return table.read(sifted=True)
 
 
 def _describe_changes(changes: DataFrame, new_lists: DataFrame) -> DataFrame:

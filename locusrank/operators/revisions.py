@@ -14,6 +14,8 @@ from locusrank.functions.values import finite
 from locusrank.operators.network import gene_pairs
 from locusrank.operators.selection import PLACE, with_finite_numbers
 from locusrank.plans.joins import lookup, union_all
+from locusrank.plans.scratch import materialize
+from locusrank.plans.sieve import sift
 from locusrank.rules import CHANNELS, INTENDED, Rules
 
 LINK = ("protein1", "protein2")
@@ -32,9 +34,10 @@ def revisable_links(links: DataFrame) -> DataFrame:
 
 def revised_links(table: DataFrame, revisions: DataFrame) -> DataFrame:
     """The one new row of each directed pair that the revisions change in a revisable link table."""
-    latest = _latest_per_key(revisions, LINK, *CHANNELS, "withdrawn")
+    latest = materialize(_latest_per_key(revisions, LINK, *CHANNELS, "withdrawn"))
+    maybe_revised, _ = sift(table, latest.select(*LINK))
     stored = (
-        lookup(table, latest.select(*LINK), LINK, "semi")
+        lookup(maybe_revised, latest.select(*LINK), LINK, "semi")
         .groupBy(*LINK)
         .agg(latest_revision().alias("stamp"), F.bool_or(F.col("change") != "inserted").alias("delivered"))
     )

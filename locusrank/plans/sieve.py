@@ -64,3 +64,10 @@ class Sieve:
         bits = reduce(lambda earlier, bit: earlier.bitwiseOR(bit), single_bits)
         word = F.shiftrightunsigned(hashed, 6 * _BITS_SET) % self._words
         return F.floor(word / _BLOCK_WORDS), (word % _BLOCK_WORDS).cast("int"), bits
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of the stored ``keys`` in all its columns, and the others, which surely do not."""
+    digest = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
+    sieve, digested = Sieve(keys.select(digest)), rows.withColumn("_digest", digest)
+    return sieve.passed(digested, "_digest").drop("_digest"), sieve.stopped(digested, "_digest").drop("_digest")

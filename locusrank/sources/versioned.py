@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusrank.plans.joins import lookup, union_all, with_group_aggregates
+from locusrank.plans.sieve import sift
 from locusrank.sources import files
 
 _FINISHED = "_FINISHED"
@@ -49,8 +50,12 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, sifted: bool = False) -> DataFrame:
+        """The rows as of ``version``, by default the latest.
+
+        ``sifted`` first stores a filter of the changed keys as a scratch table. The rows that it rules out are then
+        not shuffled, which pays for a large snapshot with few changes.
+        """
         versions = self._live_versions(version)
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no finished version")
@@ -59,7 +64,9 @@ class VersionedTable:
         if later:
             changes = self._changes(rows, later)
             newest = self._newest(changes) if len(later) > 1 else changes
-            rows = self._without_keys_of(changes, rows).unionByName(newest.where("NOT _deleted").drop(*_BOOKKEEPING))
+            suspects, *unchanged = sift(rows, changes.select(*self.keys)) if sifted else (rows,)
+            current = newest.where("NOT _deleted").drop(*_BOOKKEEPING)
+            rows = union_all([self._without_keys_of(changes, suspects), current, *unchanged])
         return rows
 
     def create(self, rows: DataFrame, made_from: str = "") -> None:
