@@ -102,14 +102,14 @@ def compare_counts(contenders: DataFrame, counts: Mapping[str, DataFrame]) -> Da
 def isolate_flaws(contenders: DataFrame, scored: DataFrame, links: DataFrame, mapping: DataFrame) -> DataFrame:
     """The places that each ``flaw`` of older results, by itself, makes ``gained`` or ``lost`` as winners."""
     mapping, _ = stored_mapping(mapping)
-    known, network = known_genes(scored), materialize(build_network(links, mapping))
-    usual, glued = count_neighbours(network, known), Rules(glued_lists=True)
+    known, network = materialize(known_genes(scored)), materialize(build_network(links, mapping))
+    usual, glued = materialize(count_neighbours(network, known)), Rules(glued_lists=True)
     flaws = {
         "no_cutoff": count_neighbours(materialize(build_network(links, mapping, Rules(min_strength=None))), known),
         "glued_lists": count_in_pairs(scored, materialize(glued_items(links, mapping, glued)), glued),
-        "substring_matches": count_in_pairs(scored, network, Rules(substring_matches=True)),
-        "null_matches": count_in_pairs(scored, network, Rules(null_matches=True)),
-        "count_repeats": count_in_pairs(scored, network, Rules(count_repeats=True)),
+        "substring_matches": count_in_pairs(scored, network, Rules(substring_matches=True), plain_counts=usual),
+        "null_matches": count_in_pairs(scored, network, Rules(null_matches=True), plain_counts=usual),
+        "count_repeats": count_in_pairs(scored, network, Rules(count_repeats=True), plain_counts=usual),
     }
     won = winners_per_counts(contenders, {**flaws, BASELINE: usual})
     return changes_from_baseline(won, list(flaws)).withColumnRenamed("variant", "flaw")

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.lists import SEPARATOR
-from locusrank.plans.joins import lookup
+from locusrank.plans.joins import broadcast_if_small, fits_broadcast, lookup
+from locusrank.plans.scratch import materialize_sized
+from locusrank.plans.sieve import Sieve
 
 
 def count_occurrences(texts: DataFrame, key: str, text: str, words: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def count_occurrences(texts: DataFrame, key: str, text: str, words: DataFrame) -
     A text is read from left to right. At each position the shortest word that fits, which is also the first in
     sort order, counts once, and reading resumes after it.
     """
-    words = words.toDF("word").where(F.col("word") != "")
+    words, word_bytes = materialize_sized(words.toDF("word").where(F.col("word") != ""))
     lengths, before_commas = _describe(words)
     pieces = texts.select(key, F.explode(F.split(text, _safe_cuts(before_commas))).alias("piece"))
 
@@ -32,6 +34,10 @@ def count_occurrences(texts: DataFrame, key: str, text: str, words: DataFrame) -
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("piece") - F.col("size") + 1)))
         .withColumn("word", F.substr("piece", "start", "size"))
     )
+    # A piece has dozens of substrings and hardly any is a word, so these are dropped before any shuffle.
+    if not fits_broadcast(texts.sparkSession, word_bytes):
+        substrings = Sieve(words).passed(substrings, "word")
+    words = broadcast_if_small(words, word_bytes)
     matches = F.sort_array(F.collect_list(F.struct("start", "size")))
     per_piece = lookup(substrings, words, "word", "semi").groupBy("piece").agg(_count_disjoint(matches).alias("found"))
     return lookup(pieces, per_piece, "piece").groupBy(key).agg(F.sum("found").alias("occurrences"))

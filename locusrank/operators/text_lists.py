@@ -68,10 +68,15 @@ def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN
     return _with_occurrences(counts, stretches, genes) if rules.substring_matches else counts
 
 
-def count_in_pairs(scored: DataFrame, items: DataFrame, rules: Rules, order: str = "neighbour") -> DataFrame:
-    """The same from a stored table with a row for each item of a list, which stand there in the given ``order``."""
+def count_in_pairs(
+    scored: DataFrame, items: DataFrame, rules: Rules, order: str = "neighbour", plain_counts: DataFrame | None = None
+) -> DataFrame:
+    """The same from a stored table with a row for each item of a list, which stand there in the given ``order``.
+
+    To count the same items under several rules, pass their stored :func:`count_neighbours` as ``plain_counts``.
+    """
     genes, open_ends = _scored_genes(scored, rules)
-    counts = _count_items(genes, items, rules)
+    counts = _count_items(genes, items, rules, plain_counts)
     if not rules.substring_matches:
         return counts
 
@@ -152,11 +157,16 @@ def _scored_genes(scored: DataFrame, rules: Rules) -> tuple[DataFrame, str]:
     return genes, reaching_across(genes.where("known").select("gene")) if with_commas else ""
 
 
-def _count_items(genes: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+def _count_items(genes: DataFrame, items: DataFrame, rules: Rules, plain_counts: DataFrame | None = None) -> DataFrame:
+    """A gene without a list gets a null item, which adds nothing to the ``plain_counts`` of those that have one."""
+    counted, uncounted = ([], [items.select("gene", "neighbour")]) if plain_counts is None else ([plain_counts], [])
     if rules.null_matches:
-        unlinked = lookup(genes.select("gene"), items.select("gene").distinct(), "gene", "anti")
-        items = union_all([items.select("gene", "neighbour"), materialize(unlinked)])
-    counts = lookup_counts(genes, count_neighbours(items, genes.where("known").select("gene")), ["gene"])
+        listed = (items if plain_counts is None else plain_counts).select("gene").distinct()
+        unlinked = materialize(lookup(genes.select("gene"), listed, "gene", "anti"))
+        uncounted.append(unlinked.withColumn("neighbour", F.lit(None).cast("string")))
+    if uncounted:
+        counted.append(count_neighbours(union_all(uncounted), materialize(genes.where("known").select("gene"))))
+    counts = lookup_counts(genes, union_all(counted), ["gene"])
     repeats = F.col("scored_rows") if rules.count_repeats else 1
     return counts.select("gene", DIRECT, (F.col(SECONDARY) * repeats).alias(SECONDARY))
 
