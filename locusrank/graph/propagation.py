@@ -2,14 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.graph.messages import Graph
-from locusrank.plans.joins import union_all
 from locusrank.plans.scratch import materialize_counted, release
 
 _SMALLEST = 1e-305
+_DOUBLE_BITS = 53
+_LEAST_BITS = 8
 
 
 def propagate_known_genes(
@@ -21,26 +22,38 @@ def propagate_known_genes(
     proximity in equal parts. The iteration goes on until every gene satisfies that within ``tolerance`` of its own
     value, so the tiny values far from any known gene are as accurate as the large ones. Second-order
     over-relaxation about halves the number of steps.
+
+    A step sends only the ``change`` in what a gene hands to each neighbour, rounded to a few bits so that it
+    compresses. What the rounding leaves out stays ``owed`` and is sent later, so no accuracy is lost.
     """
     if not 0 < restart <= 1:
         raise ValueError(f"restart must be above 0 and at most 1, got {restart}")
     relaxation = 2 / (1 + math.sqrt(1 - (1 - restart) ** 2))
-    estimate, proximity = F.col("estimate"), F.col("proximity")
+    proximity, owed, change, degree = map(F.col, ("proximity", "owed", "change", "degree"))
+    # The slower the walk forgets, the less noise its steps can bear.
+    bits = min(_LEAST_BITS + math.ceil(-math.log2(restart)), _DOUBLE_BITS - 1)
 
     own = F.col("known").cast("double") * restart
-    part = (estimate / F.col("degree")).alias("part")
-    carried = [F.max(name).alias(name) for name in ("degree", "own", "estimate", "before")]
-    updated = (F.max("own") + (1 - restart) * F.coalesce(F.sum("part"), F.lit(0.0))).alias("proximity")
-    is_moving = F.abs(proximity - estimate) > tolerance * proximity + _SMALLEST
-    relaxed = (relaxation * proximity + (1 - relaxation) * F.col("before")).alias("estimate")
+    gained = (1 - restart) * F.coalesce("heard", F.lit(0.0))
+    updated = {"proximity": proximity + gained, "owed": owed - change * degree + gained}
+    is_moving = F.abs(owed) > tolerance * proximity + _SMALLEST
+    relaxed = _rounded(relaxation * owed / degree + (relaxation - 1) * change, bits)
 
     with Graph(network, known) as graph:
-        state = graph.nodes.select("id", "degree", own.alias("own"), own.alias("estimate"), F.lit(0.0).alias("before"))
+        start = {"proximity": own, "owed": own, "change": _rounded(own / degree, bits)}
+        state = graph.nodes.withColumns(start).select("id", "degree", *start)
         stored, moving = state, True
         while moving:
-            earlier, parts = stored, graph.send(state.select("id", part).where("part != 0"))
-            step = union_all([state, parts]).groupBy("id").agg(*carried, updated)
+            earlier, changes = stored, graph.send(state.select("id", "change").where(change != 0))
+            heard = changes.groupBy("id").agg(F.sum(change).alias("heard"))
+            step = state.join(heard, "id", "left").withColumns(updated).drop("heard")
             stored, moving = materialize_counted(step, is_moving)
-            state = stored.select("id", "degree", "own", relaxed, estimate.alias("before"))
+            state = stored.withColumn("change", relaxed)
             release(earlier)
     return graph.nodes.join(stored.select("id", "proximity"), "id").select("gene", "known", "degree", "proximity")
+
+
+def _rounded(value: Column, bits: int) -> Column:
+    """The nearest double with only that many significant bits (Veltkamp's splitting)."""
+    scaled = value * (2.0 ** (_DOUBLE_BITS - bits) + 1)
+    return scaled - (scaled - value)
