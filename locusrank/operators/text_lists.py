@@ -16,7 +16,8 @@ from locusrank.operators.proximity import DIRECT, SECONDARY, count_neighbours, i
 from locusrank.operators.substrings import count_occurrences, reaching_across
 from locusrank.plans.groups import by_group_size, join_items_in_slices, joined_in_order, running
 from locusrank.plans.joins import lookup, lookup_counts, union_all, with_group_aggregates
-from locusrank.plans.scratch import materialize, materialize_counted, with_row_count
+from locusrank.plans.scratch import known_row_count, materialize, materialize_counted, with_row_count
+from locusrank.plans.tasks import task_count
 from locusrank.rules import AS_WRITTEN, Rules
 
 _SIDES = ("incoming", "outgoing")
@@ -52,8 +53,22 @@ def glued_lists(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN,
 
 
 def glued_items(links: DataFrame, mapping: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
-    """The items of :func:`glued_lists` without their text: ``gene``, ``neighbour`` and a ``position`` to sort by."""
-    return _glued_items(_list_entries(links, mapping, rules))
+    """The items of :func:`glued_lists` without their text: ``gene``, ``neighbour`` and a ``position`` to sort by.
+
+    A list of ordinary length is put together and split again in one shuffle. Only a hub's is worked on as rows.
+    """
+
+    def at_once(entries: DataFrame) -> DataFrame:
+        sides = entries.repartition(tasks, "gene").groupBy("gene")
+        sides = sides.agg(*(joined_in_order(side, _ENTRY_ORDER) for side in _SIDES))
+        distinct_items = F.array_distinct(text.plain_items(text.glue_lists(*_stripped_sides())))
+        items = sides.select("gene", F.posexplode(distinct_items).alias("place", "neighbour"))
+        position = F.struct(F.lit(0).cast("long").alias("piece"), "place")
+        return items.select("gene", "neighbour", position.alias("position"))
+
+    entries = _list_entries(links, mapping, rules)
+    tasks = task_count(links.sparkSession, known_row_count(entries))
+    return by_group_size(entries, ["gene"], at_once, _glued_items)
 
 
 def count_in_text(scored: DataFrame, lists: DataFrame, rules: Rules = AS_WRITTEN) -> DataFrame:
