@@ -9,6 +9,7 @@ from locusrank.plans.scratch import materialize
 from locusrank.sources.schemas import ARCHIVE_HEADINGS, LOCUS_STATISTICS, REPORT
 
 TOLERANCE = 1e-9
+_COMPARED = {name: position for position, name in enumerate(REPORT) if name not in PLACE}
 
 
 def compare_reports(rows: DataFrame) -> DataFrame:
@@ -16,16 +17,14 @@ def compare_reports(rows: DataFrame) -> DataFrame:
 
     ``archived`` tells the reports apart. A column differs if one of the place's values in either report matches none
     in the other. Locus statistics match within ``TOLERANCE``, and all else exactly. Places whose rows are the same in
-    both are settled by a digest of each row. The others' values are compared as rows, so there may be any number.
+    both are settled by a digest of each row, and those with one row in each by laying the two side by side. The others'
+    values are compared as rows, so there may be any number.
     """
     places = materialize(_by_digests(rows))
-    rows = lookup(rows, places.where("archived AND current AND NOT same").select(*PLACE), PLACE, "semi")
-    cells = [_cell(position, name) for position, name in enumerate(REPORT) if name not in PLACE]
-    values = rows.select(*PLACE, "archived", F.inline(F.array(*cells))).groupBy(*PLACE, "column", "text", "number")
-    values = materialize(values.agg(F.collect_set("archived").alias("sides")))
-    one_sided = values.where(F.size("sides") == 1).withColumn("side", F.col("sides")[0])
-    unmatched = lookup(one_sided, _nearly_matched(one_sided, values), [*PLACE, "column", "number"], "anti")
-    differing = unmatched.groupBy(*PLACE).agg(F.sort_array(F.collect_set("column")).alias("columns"))
+    disputed = places.where("archived AND current AND NOT same")
+    single, several = (materialize(disputed.where(size).select(*PLACE)) for size in ("rows = 2", "rows > 2"))
+    differing = _compare_two_rows(lookup(rows, single, PLACE, "semi"))
+    differing = differing.unionByName(_compare_values(lookup(rows, several, PLACE, "semi")))
 
     status = F.when(~F.col("current"), "only_archived").when(~F.col("archived"), "only_current")
     status = status.when(F.col("columns").isNull(), "same").otherwise("differs")
@@ -34,13 +33,41 @@ def compare_reports(rows: DataFrame) -> DataFrame:
     return lookup(places, differing, PLACE, "left").select(*PLACE, status.alias("status"), headings)
 
 
+def _compare_two_rows(rows: DataFrame) -> DataFrame:
+    """The positions of the differing ``columns``, for the places that have any. Each has one row in each report."""
+
+    def if_different(position: int, name: str) -> Column:
+        old, new = F.col(name), F.col(f"current_{name}")
+        matches = old.eqNullSafe(new)
+        if name in LOCUS_STATISTICS:
+            matches |= F.abs(old - new) <= TOLERANCE
+        return F.when(matches, None).otherwise(position)
+
+    current = rows.where("NOT archived").select(*PLACE, *(F.col(name).alias(f"current_{name}") for name in _COMPARED))
+    columns = F.array_compact(F.array(*(if_different(position, name) for name, position in _COMPARED.items())))
+    compared = lookup(rows.where("archived"), current, PLACE).select(*PLACE, columns.alias("columns"))
+    return compared.where(F.size("columns") > 0)
+
+
+def _compare_values(rows: DataFrame) -> DataFrame:
+    """The same for places with any number of rows."""
+    cells = [_cell(position, name) for name, position in _COMPARED.items()]
+    values = rows.select(*PLACE, "archived", F.inline(F.array(*cells))).groupBy(*PLACE, "column", "text", "number")
+    values = materialize(values.agg(F.array_distinct(F.array(F.min("archived"), F.max("archived"))).alias("sides")))
+    one_sided = values.where(F.size("sides") == 1).withColumn("side", F.col("sides")[0])
+    unmatched = lookup(one_sided, _nearly_matched(one_sided, values), [*PLACE, "column", "number"], "anti")
+    return unmatched.groupBy(*PLACE).agg(F.sort_array(F.collect_set("column")).alias("columns"))
+
+
 def _by_digests(rows: DataFrame) -> DataFrame:
     """Whether each place is in the ``archived`` and in the ``current`` report, and has the ``same`` rows in both."""
     archived, current = F.col("archived"), F.col("current")
     digests = rows.groupBy(*PLACE, F.unhex(F.sha2(F.to_json(F.struct(*REPORT)), 256)))
-    digests = digests.agg(F.bool_or(archived).alias("archived"), F.bool_or(~archived).alias("current"))
+    digests = digests.agg(
+        F.bool_or(archived).alias("archived"), F.bool_or(~archived).alias("current"), F.count("*").alias("rows")
+    )
     sides = (F.bool_or(side).alias(side) for side in ("archived", "current"))
-    return digests.groupBy(*PLACE).agg(F.bool_and(archived & current).alias("same"), *sides)
+    return digests.groupBy(*PLACE).agg(F.bool_and(archived & current).alias("same"), F.sum("rows").alias("rows"), *sides)
 
 
 def _cell(position: int, name: str) -> Column:
