@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.functions.evidence import has_evidence, qualifies, unordered_pair
+from locusrank.functions.values import or_false
 from locusrank.operators.mapping import listed_genes, of_species, protein_names
 from locusrank.plans.groups import collect_items
 from locusrank.plans.joins import flag_members, lookup
 from locusrank.plans.scratch import materialize
+from locusrank.plans.spreading import Spread, aggregate_small_groups
 from locusrank.rules import INTENDED, Rules
 
 LINK_STAGES = ("all", "one_end_mapped", "both_ends_mapped", "any_evidence", "confident")
@@ -71,17 +73,23 @@ def count_link_stages(links: DataFrame, mapping: DataFrame, rules: Rules = INTEN
     that gives all the distinct counts.
     """
     supported = has_evidence(rules.channels)
-    pairs = links.groupBy(*unordered_pair()).agg(
+    pairs = aggregate_small_groups(
+        links.select(*unordered_pair(), supported.alias("supported"), qualifies(rules).alias("qualifies")),
+        ["protein_a", "protein_b"],
         F.count("*").alias("rows"),
-        F.count_if(supported).alias("supported"),
-        F.count_if(supported & qualifies(rules)).alias("confident"),
+        F.count_if("supported").alias("supported"),
+        F.count_if(F.col("supported") & F.col("qualifies")).alias("confident"),
     )
+    by_protein = Spread(links.select(F.explode(F.array("protein1", "protein2"))))
+    mapped = materialize(mapping.select("protein_id", F.lit(True).alias("mapped")).distinct())
+    for end, flag in (("protein_a", "mapped_a"), ("protein_b", "mapped_b")):
+        pairs = by_protein.lookup(pairs, mapped.toDF(end, flag), end, "left").withColumn(flag, or_false(flag))
     either, both = F.col("mapped_a") | F.col("mapped_b"), F.col("mapped_a") & F.col("mapped_b")
     surviving = [(F.lit(True), "rows"), (either, "rows"), (both, "rows"), (both, "supported"), (both, "confident")]
     rows_at = {stage: kept.cast("int") * F.col(rows) for stage, (kept, rows) in enumerate(surviving, start=1)}
 
     # A pair is counted with the first of its two ends only.
-    ends = _flag_mapped_ends(pairs, mapping).select("*", F.posexplode(F.array("protein_a", "protein_b")))
+    ends = pairs.select("*", F.posexplode(F.array("protein_a", "protein_b")))
     first_end = F.col("pos") == 0
     proteins = ends.groupBy("col").agg(
         F.max(sum((rows > 0).cast("int") for rows in rows_at.values())).alias("last_stage"),

@@ -3,11 +3,13 @@
 A sample finds the hot keys. It only decides where rows go, so the results are exact whatever it finds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusrank.plans.groups import max_group_rows
-from locusrank.plans.joins import attach
+from locusrank.plans.joins import attach, lookup
 from locusrank.plans.scratch import materialize_counted
 from locusrank.plans.tasks import task_count
 
@@ -40,6 +42,19 @@ class Spread:
         return joined.withColumn(key, F.col("_place")[key]).drop("_place")
 
 
+def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` for nearly as many groups as rows. The rows are read more than once.
+
+    Merging such rows before the shuffle would hold almost all that a task reads in memory. So only hot groups are
+    merged there, and the others after they have been dealt out.
+    """
+    tasks = task_count(rows.sparkSession, rows.count())
+    hot, hot_count = _hot_keys(rows.select(*keys))
+    ordinary = lookup(rows, hot, keys, "anti") if hot_count else rows
+    merged = ordinary.repartition(tasks, *keys).groupBy(*keys).agg(*aggregates)
+    return merged.union(lookup(rows, hot, keys, "semi").groupBy(*keys).agg(*aggregates)) if hot_count else merged
+
+
 def _hot_keys(keys: DataFrame) -> tuple[DataFrame, int]:
     """The keys that seem to have more than ``maxGroupRows`` rows, with the ``_shards`` they need, and their number."""
     limit = max_group_rows(keys.sparkSession)
