@@ -8,9 +8,9 @@ from locusrank.graph.messages import Graph
 from locusrank.operators.network import degrees
 from locusrank.plans.groups import max_group_rows
 from locusrank.plans.joins import attach, lookup, union_all
-from locusrank.plans.scratch import materialize, materialize_counted, release
+from locusrank.plans.scratch import materialize, materialize_counted, release, temporary_tables
 
-_FEW = 0.02
+_FEW = 0.15
 
 
 def count_triangles(network: DataFrame) -> DataFrame:
@@ -49,14 +49,16 @@ def find_core_numbers(network: DataFrame) -> DataFrame:
     hub's task sees its few distinct values and not its neighbours.
     """
     with Graph(network) as graph:
-        state = graph.nodes.select("id", F.col("degree").alias("core"), F.lit(True).alias("lowered"))
+        state = graph.nodes.select("id", F.col("degree").alias("core"))
         lowered = graph.node_count
         # Finding the genes that can still move takes extra stages, which pay off only if they spare many edges.
         is_large = graph.edge_count > 100 * max_group_rows(network.sparkSession)
         while lowered:
             step = _lower_near_changes if is_large and lowered < _FEW * graph.node_count else _lower_everywhere
             earlier = state
-            state, lowered = materialize_counted(step(graph, earlier), F.col("lowered"))
+            with temporary_tables() as keep:
+                state, lowered = materialize_counted(step(graph, earlier), F.col("core") < F.col("before"))
+                keep(state)
             release(earlier)
     return graph.nodes.join(state, "id").select("gene", "degree", F.col("core").cast("int").alias("core_number"))
 
@@ -66,11 +68,18 @@ def _lower_everywhere(graph: Graph, state: DataFrame) -> DataFrame:
 
 
 def _lower_near_changes(graph: Graph, state: DataFrame) -> DataFrame:
-    """Only the neighbours of genes that have just dropped ask for their own neighbours' values."""
-    affected = graph.send(state.where("lowered").select("id")).distinct()
-    answers = attach(graph.send(affected.withColumn("asker", F.col("id"))), state, "id")
-    updated = _lower(state.join(affected, "id", "semi"), answers.select(F.col("asker").alias("id"), "core"))
-    return updated.unionByName(state.join(affected, "id", "anti").withColumn("lowered", F.lit(False)))
+    """Only the genes that a neighbour has just dropped below ask for their own neighbours' values.
+
+    The few messages are stored before they meet the table of all genes, so Spark knows their size and can leave
+    that table where it lies.
+    """
+    cores = state.select("id", "core")
+    drops = materialize(graph.send(state.where("core < before").select("id", F.col("core").alias("after"), "before")))
+    passed = lookup(drops, cores, "id").where("after < core AND core <= before")
+    affected = materialize(passed.select("id", "core").distinct())
+    answers = lookup(materialize(graph.send(affected.select("id", F.col("id").alias("asker")))), cores, "id")
+    updated = _lower(affected, answers.select(F.col("asker").alias("id"), "core"))
+    return updated.unionByName(cores.join(affected, "id", "anti").withColumn("before", F.col("core")))
 
 
 def _lower(own: DataFrame, of_neighbours: DataFrame) -> DataFrame:
@@ -79,4 +88,4 @@ def _lower(own: DataFrame, of_neighbours: DataFrame) -> DataFrame:
     reaching = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc_nulls_first("core")))
     supported = F.max(F.least("core", "reaching"))
     genes = tallies.withColumn("reaching", reaching).groupBy("id")
-    return genes.agg(supported.alias("core"), (supported < F.max("before")).alias("lowered"))
+    return genes.agg(supported.alias("core"), F.max("before").alias("before"))
