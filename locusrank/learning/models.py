@@ -14,6 +14,7 @@ from locusrank.operators.network import without_self_links
 from locusrank.operators.proximity import known_genes
 from locusrank.plans.joins import flag_members, lookup_counts
 from locusrank.plans.scratch import materialize
+from locusrank.plans.spreading import aggregate_small_groups
 from locusrank.rules import INTENDED, Rules
 from locusrank.sources.schemas import LINK_SCORES, SCORERS
 
@@ -61,8 +62,10 @@ def classify_links(links: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     The provider's combined score is left out, since it is made from the channels that decide the support.
     """
     ignored = [name for name in LINK_SCORES if name not in (*rules.channels, "combined_score")]
-    pairs = links.groupBy(*unordered_pair()).agg(
-        F.bool_or(qualifies(rules)).alias("supported"),
+    pairs = aggregate_small_groups(
+        links.select(*unordered_pair(), qualifies(rules).alias("supported"), *ignored),
+        ["protein_a", "protein_b"],
+        F.bool_or("supported").alias("supported"),
         *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ignored),
     )
     pairs = materialize(pairs.withColumn("fold", fold_of("protein_a", "protein_b")))
