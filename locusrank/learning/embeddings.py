@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from locusrank.graph.blocks import mixed_vectors
 from locusrank.graph.messages import Graph
-from locusrank.plans.scratch import materialize, release
+from locusrank.plans.scratch import materialize
 
 
 def embed_genes(network: DataFrame, dimensions: int = 32, steps: int = 8, seed: int = 0) -> DataFrame:
@@ -16,20 +17,15 @@ def embed_genes(network: DataFrame, dimensions: int = 32, steps: int = 8, seed:
     is held anywhere but in the genes' own rows, and the same network and seed give the same vectors.
     """
     names = [f"x{index}" for index in range(dimensions)]
-    with Graph(network) as graph:
-        mean_degree = graph.edge_count / max(graph.nodes.count(), 1)
-        signs = [F.signum(F.xxhash64("gene", F.lit(seed), F.lit(name))).alias(name) for name in names]
-        vectors = graph.nodes.select("id", F.pow(F.col("degree") + mean_degree, -0.5).alias("damping"), *signs)
+    signs = [F.signum(F.xxhash64("gene", F.lit(seed), F.lit(name))).cast("byte") for name in names]
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    scaled = [F.try_divide(F.get("vector", index), "length").cast("float") for index in range(dimensions)]
 
-        damped = [(F.col(name) * F.col("damping")).alias(name) for name in names]
-        mixed = [(F.sum(name) * F.max("damping")).alias(name) for name in names]
-        for _ in range(steps):
-            earlier, own = vectors, vectors.select("id", "damping", *damped)
-            heard = own.unionByName(graph.send(own.drop("damping")), allowMissingColumns=True)
-            vectors = materialize(heard.groupBy("id").agg(F.max("damping").alias("damping"), *mixed))
-            release(earlier)
+    with Graph(network) as graph:
+        mean_degree = graph.edge_count / max(graph.node_count, 1)
+        with mixed_vectors(graph, signs, F.pow(F.col("degree") + mean_degree, -0.5), steps) as vectors:
+            measured = vectors.withColumn("length", length)
+            stored = materialize(measured.select("gene", "degree", F.array(*scaled).alias("scaled")))
 
-    packed = vectors.select("id", F.array(*names).alias("vector"))
-    packed = packed.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
-    embedding = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)).cast("float"))
-    return graph.nodes.join(packed, "id").select("gene", "degree", embedding.alias("embedding"))
+    embedding = F.array(*(F.coalesce(F.get("scaled", index), F.lit(0.0).cast("float")) for index in range(dimensions)))
+    return stored.select("gene", "degree", embedding.alias("embedding"))
